@@ -17,11 +17,6 @@ def varies(value: ColumnOrName, tolerance: float = 0.0) -> Column:
     return F.max(value) - F.min(value) > tolerance
 
 
-def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean, free of floating-point residue where all values are equal."""
-    return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
-
-
 def sample_std(value: ColumnOrName) -> Column:
     """Aggregate: the sample standard deviation; null for one value and exactly 0 for equal ones."""
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyseq.functions.statistics import exact_mean
+from tallyseq.functions.statistics import varies
 from tallyseq.scaling.array_sums import add_packed, reduce_parts
 from tallyseq.scaling.lookup import Lookup
 from tallyseq.scaling.ordering import with_position
@@ -39,7 +39,8 @@ class ProfileMatrix:
     """One profile per sample: each value minus its gene's mean, and 0 for a gene that it lacks.
 
     ``rows`` has sample_id, the gene ``slots`` and ``cells`` of the profile, and its squared length
-    ``squares``. ``genes`` maps gene_id to slot and gene_mean.
+    ``squares``. ``genes`` maps gene_id to slot and gene_mean. A gene that never varies, such as a feature that
+    only one sample has, is 0 in every profile and gets no slot.
     """
 
     rows: DataFrame
@@ -51,15 +52,17 @@ class ProfileMatrix:
     @classmethod
     def of(cls, values: DataFrame, min_length: float = 0.0) -> "ProfileMatrix":
         """Build the matrix from ``genes.log_values``, leaving out profiles shorter than ``min_length``."""
-        means = values.groupBy("gene_id").agg(exact_mean("value").alias("gene_mean"))
-        numbered = with_position(means, [], ["gene_id"], "slot")
+        means = values.groupBy("gene_id").agg(F.avg("value").alias("gene_mean"), varies("value").alias("varies"))
+        numbered = with_position(means.where("varies").drop("varies"), [], ["gene_id"], "slot")
         genes = Lookup(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")), ["gene_id"])
         if genes.n_rows > MAX_GENES:
-            raise ValueError(f"Profiles hold up to {MAX_GENES} genes, not {genes.n_rows}; select genes first")
+            raise ValueError(f"Profiles hold up to {MAX_GENES} varying genes, not {genes.n_rows}; select genes first")
         cell = F.col("value") - F.col("gene_mean")
-        profile = F.sort_array(F.collect_list(F.struct("slot", cell.alias("cell"))))
-        rows = genes.attach(values).groupBy("sample_id").agg(
-            profile["slot"].alias("slots"), profile["cell"].alias("cells"), F.sum(cell * cell).alias("squares")
+        profile = F.sort_array(F.collect_list(F.when(cell.isNotNull(), F.struct("slot", cell.alias("cell")))))
+        rows = genes.attach(values, "left").groupBy("sample_id").agg(
+            profile["slot"].alias("slots"),
+            profile["cell"].alias("cells"),
+            F.zeroifnull(F.sum(cell * cell)).alias("squares"),
         )
         rows, found = checkpoint_measured(
             rows.where(F.sqrt("squares") >= min_length),

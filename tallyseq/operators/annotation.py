@@ -4,6 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.functions.identifiers import biotype_from_id, clean_id, symbol_from_id
+from tallyseq.functions.numbers import is_finite
+
+
+def usable_lengths(annotation: DataFrame) -> DataFrame:
+    """The positive, finite gene_length of each gene that has one; the greatest, should a gene be listed twice."""
+    usable = annotation.where(is_finite("gene_length") & (F.col("gene_length") > 0))
+    return usable.groupBy("gene_id").agg(F.max("gene_length").alias("gene_length"))
 
 
 def with_annotation(genes: DataFrame, annotation: DataFrame, *columns: str) -> DataFrame:

@@ -60,6 +60,27 @@ def first_listed(metadata: DataFrame, column: str, name: str) -> DataFrame:
     return listed.groupBy("sample_id").agg(F.min(column).alias(name))
 
 
+def factor_levels(metadata: DataFrame) -> DataFrame:
+    """Each sample's ``level`` of the ``factor`` CONDITION, TISSUE, SERIES and PLATFORM.
+
+    A sample has no row for a factor about which the catalogue says nothing, or contradicts itself.
+    """
+    factors = {
+        "CONDITION": F.nullif(curated_condition("condition"), F.lit(UNKNOWN)),
+        "TISSUE": F.upper(blank_to_null("tissue")),
+        "SERIES": F.col("geo_accession"),
+        "PLATFORM": F.col("platform_id"),
+    }
+    return (
+        _cleaned(metadata)
+        .select("sample_id", *(level.alias(factor) for factor, level in factors.items()))
+        .unpivot("sample_id", None, "factor", "level")
+        .groupBy("sample_id", "factor")
+        .agg(F.when(F.min("level") == F.max("level"), F.min("level")).alias("level"))
+        .dropna()
+    )
+
+
 def label_audit(inferred: DataFrame, metadata: DataFrame) -> DataFrame:
     """Cross-tabulate the conditions inferred from keywords with the curated ones."""
     listings = inferred.groupBy(

@@ -1,6 +1,7 @@
 """What each sample's sequencing library consists of, and how deep it is."""
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseq.functions.numbers import share
+from tallyseq.functions.statistics import pearson, varies
+from tallyseq.operators.annotation import usable_lengths
 from tallyseq.operators.quality import DEFAULT_LIMITS
 from tallyseq.operators.runs import identified_counts
 from tallyseq.scaling.lookup import Lookup, attach
@@ -55,6 +58,39 @@ def library_complexity(counts: DataFrame) -> DataFrame:
     )
 
 
+def saturation_curves(counts: DataFrame, fractions: Sequence[float] = (0.1, 0.25, 0.5, 0.75)) -> DataFrame:
+    """How many genes each sample with reads would be expected to detect at ``fractions`` of its depth.
+
+    A curve that still rises says that deeper sequencing would rescue a sample with too few genes; a flat one, that
+    the library itself is narrow. A gene with n reads is missed with probability (1 - fraction)^n, so nothing has
+    to be drawn at random.
+    """
+    count = F.col("raw_count")
+    points = (
+        F.struct(F.lit(fraction).alias("depth_fraction"), F.sum(1 - F.pow(1 - fraction, count)).alias("expected_genes"))
+        for fraction in fractions
+    )
+    samples = gene_sums(counts.where(count > 0)).groupBy("sample_id")
+    curves = samples.agg(F.count("*").alias("n_detected"), F.array(*points).alias("points"))
+    listed = curves.select("sample_id", F.inline("points"), "n_detected")
+    return listed.withColumn("detected_share", F.col("expected_genes") / F.col("n_detected"))
+
+
+def length_bias(counts: DataFrame, annotation: DataFrame) -> DataFrame:
+    """Per sample, the slope and correlation of log count on log length over its detected genes of known length.
+
+    TPM divides by length, which suits a slope near 1. Protocols that read only the end of a transcript have a
+    slope near 0, and are better normalised without lengths.
+    """
+    lengths = usable_lengths(annotation).select("gene_id", F.log2("gene_length").alias("log_length"))
+    detected = gene_sums(counts.where(F.col("raw_count") > 0)).withColumn("log_count", F.log2("raw_count"))
+    return attach(detected, lengths, ["gene_id"]).groupBy("sample_id").agg(
+        F.count("*").alias("n_genes"),
+        F.when(varies("log_length"), F.regr_slope("log_count", "log_length")).alias("slope"),
+        pearson("log_length", "log_count").alias("correlation"),
+    )
+
+
 def size_factors(sums: DataFrame) -> DataFrame:
     """Each sample's depth as the median ratio of its counts to each gene's geometric mean.
 

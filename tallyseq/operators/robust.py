@@ -17,7 +17,7 @@ from tallyseq.functions.statistics import pearson, sample_std
 from tallyseq.operators.catalogue import first_listed
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.scaling.medians import grouped_median, overall_median
-from tallyseq.scaling.ordering import largest_group
+from tallyseq.scaling.ordering import largest_group, running_sum, with_position, with_preceding
 from tallyseq.settings import max_group_rows
 from tallyseq.sources.scratch import checkpoint
 
@@ -67,6 +67,28 @@ def center_series(values: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
+def quantile_normalize(values: DataFrame, n_quantiles: int = 10_000) -> DataFrame:
+    """Give all samples one distribution, that of their pooled values, keeping the order of genes within each.
+
+    The pooled values are cut into ``n_quantiles`` equal parts. A value becomes the mean of the part that lies at
+    its mid-rank in its own sample, so samples may differ in size and tied values stay tied.
+    """
+    pooled = with_position(values, [], ["value", "sample_id", "gene_id"], "position")
+    n_values = max(pooled.count(), 1)
+    n_parts = min(n_quantiles, n_values)
+    part = F.expr(f"(position - 1) * {n_parts} DIV {n_values} AS part")
+    targets = pooled.groupBy(part).agg(F.avg("value").alias("normalized_log2"))
+
+    levels = values.groupBy("sample_id", "value").agg(F.count("*").alias("tied"))
+    levels = with_preceding(levels, ["sample_id"], ["value"], below=running_sum("tied"))
+    sizes = levels.groupBy("sample_id").agg(F.sum("tied").alias("size"))
+    ranks = attach(levels, sizes, ["sample_id"]).selectExpr(
+        "sample_id", "value", f"(2 * below + tied) * {n_parts} DIV (2 * size) AS part"
+    )
+    placed = attach(attach(values, ranks, ["sample_id", "value"]), targets, ["part"])
+    return placed.select("gene_id", "sample_id", "normalized_log2")
+
+
 def median_polish(values: DataFrame, sweeps: int = 5) -> DataFrame:
     """Tukey's median polish: a level per GENE and an offset per SAMPLE whose sum approximates each value."""
     largest = {member: largest_group(values, [member]) for member in ("gene_id", "sample_id")}

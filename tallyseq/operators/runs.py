@@ -70,11 +70,11 @@ def run_concordance(counts: DataFrame) -> DataFrame:
 def duplicate_samples(counts: DataFrame) -> DataFrame:
     """The samples whose set of positive (gene, count) pairs equals that of another sample.
 
-    Samples are grouped by a fingerprint of the set, and each is then compared in full with the first of its
-    group only. Any that merely collided with it are grouped again among themselves.
+    The suspects are grouped by a fingerprint of the set, and each is then compared in full with the first of
+    its group only. Any that merely collided with it are grouped again among themselves.
     """
-    positive = identified_counts(counts).where(F.col("raw_count") > 0)
-    pairs = materialize(positive.select("sample_id", "gene_id", "raw_count").distinct())
+    positive = identified_counts(counts).where(F.col("raw_count") > 0).select("sample_id", "gene_id", "raw_count")
+    pairs = materialize(attach(positive, _suspects(positive), ["sample_id"], "left_semi").distinct())
     fingerprints = F.count("*").alias("n_pairs"), F.bit_xor(_pair_hash()).alias("fingerprint")
     unsettled = checkpoint(pairs.groupBy("sample_id").agg(*fingerprints))
     confirmed = None
@@ -96,6 +96,17 @@ def _pair_hash() -> Column:
     return F.xxhash64("gene_id", "raw_count")
 
 
+def _suspects(positive: DataFrame) -> DataFrame:
+    """The samples that share their least and greatest pair hash with another, as all duplicates must.
+
+    Repeated rows cannot change these two, so this clears most samples without shuffling their counts.
+    """
+    extremes = F.min(_pair_hash()).alias("least"), F.max(_pair_hash()).alias("greatest")
+    samples = checkpoint(positive.groupBy("sample_id").agg(*extremes))
+    shared = samples.groupBy("least", "greatest").count().where(F.col("count") > 1)
+    return attach(samples, shared, ["least", "greatest"], "left_semi").select("sample_id")
+
+
 def _compare_with_first(samples: DataFrame, pairs: DataFrame) -> DataFrame:
     """The samples that share a fingerprint, and whether each is_equal to the first that has it."""
     groups = samples.groupBy("n_pairs", "fingerprint").agg(

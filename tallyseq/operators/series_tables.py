@@ -29,7 +29,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     block_size = min(_LINES_PER_BLOCK, max_group_rows(lines.sparkSession))
-    so_far = Window.partitionBy("file_name", "block").orderBy("line_no")
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     marked = (
         lines.where(~text.startswith(SAMPLE_LINE_PREFIX))
         .select(
@@ -40,7 +40,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
             F.when(text == TABLE_BEGIN, True).when(text == TABLE_END, False).alias("marker"),
         )
         .where(F.col("block").isNotNull())
-        .withColumn("is_open", F.last("marker", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(
+            "*",
+            F.last("marker", True).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("is_open"),
+            F.lag("marker", default=False).over(in_block).isNotNull().alias("starts_stretch"),
+        )
     )
     # The window leaves the lines partitioned and sorted by block, so a merge join moves only the summaries.
     placed = marked.join(_block_context(marked).hint("merge"), ["file_name", "block"])
@@ -54,7 +58,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def _block_context(marked: DataFrame) -> DataFrame:
     """For each block, whether the table is open where it starts, and the header of its file."""
     line = F.struct("line_no", "line_text")
-    blocks = marked.groupBy("file_name", "block").agg(
+    turning_points = marked.where(F.col("marker").isNotNull() | F.col("starts_stretch"))
+    blocks = turning_points.groupBy("file_name", "block").agg(
         F.max_by("is_open", "line_no").alias("ends_open"),
         F.min(F.when(F.col("is_open").isNull(), line)).alias("first_before_markers"),
         F.min(F.when(F.col("is_open") & F.col("marker").isNull(), line)).alias("first_after_begin"),

@@ -17,10 +17,10 @@ def with_labels(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     return attach(rows, labelled_samples(metadata), ["sample_id"])
 
 
-def label_summaries(labelled: DataFrame) -> DataFrame:
-    """Per gene, the number and variance of its values under each label, and the difference of their means."""
+def label_summaries(labelled: DataFrame, *within: str) -> DataFrame:
+    """Per gene, and value of ``within``: the number and variance of its values by label, and their difference."""
     tumor, normal = F.when(F.col("is_tumor"), F.col("value")), F.when(~F.col("is_tumor"), F.col("value"))
-    return labelled.groupBy("gene_id").agg(
+    return labelled.groupBy("gene_id", *within).agg(
         F.count(tumor).alias("n_tumor"),
         F.count(normal).alias("n_normal"),
         (F.avg(tumor) - F.avg(normal)).alias("log2_fold_change"),

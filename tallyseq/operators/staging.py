@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyseq.functions.identifiers import blank_to_null, clean_id
@@ -35,22 +35,35 @@ def _cleaned(loads: DataFrame) -> DataFrame:
     )
 
 
+def valid_rows(loads: DataFrame) -> DataFrame:
+    """The valid delivered rows in their staged form, several of which may still share a key."""
+    return _cleaned(loads.where(is_valid_delivery()))
+
+
 def stage(loads: DataFrame) -> DataFrame:
     """The winning valid row of each cleaned key. An invalid correction never displaces a valid older row."""
-    return keep_winners(_cleaned(loads.where(is_valid_delivery())))
+    return keep_winners(valid_rows(loads))
+
 
+def keep_winners(rows: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+    """One whole row per key, the greatest by ``precedence``. As an aggregate, it drops copies before the shuffle."""
+    others = [name for name in rows.columns if name not in (*KEY, *precedence)]
+    winner = F.max(F.struct(*precedence, *others)).alias("winner")
+    return _by_key(rows).agg(winner).select(*KEY, "winner.*").select(*rows.columns)
 
-def keep_winners(rows: DataFrame) -> DataFrame:
-    """One whole row per key by ``PRECEDENCE``. As an aggregate, it drops copies before the shuffle."""
-    others = [name for name in rows.columns if name not in KEY + PRECEDENCE]
-    winner = F.max(F.struct(*PRECEDENCE, *others)).alias("winner")
-    # Rows arrive sample by sample, which makes sample_id the cheaper column for the aggregate to sort first.
-    return rows.groupBy("sample_id", "gene_id").agg(winner).select(*KEY, "winner.*").select(*rows.columns)
+
+def _by_key(rows: DataFrame) -> GroupedData:
+    """Group by key, behind a number that makes the aggregate's sort cheap and keeps each sample's rows together.
+
+    Spark sorts on the first eight bytes of the first column before it compares rows, and the ids all start alike.
+    """
+    sort_key = F.shiftleft(F.hash("sample_id").cast("bigint"), 31) + F.hash("gene_id")
+    return rows.groupBy(sort_key, *KEY)
 
 
 def trace_keys(loads: DataFrame) -> DataFrame:
     """Like ``stage``, but keeping every delivered key, with its n_delivered rows and whether it is_staged."""
-    traced = _cleaned(loads).groupBy("sample_id", "gene_id").agg(
+    traced = _by_key(_cleaned(loads)).agg(
         F.count("*").alias("n_delivered"),
         F.max(F.when(is_valid_delivery(), F.struct(*PRECEDENCE))).alias("winner"),
     )

@@ -3,3 +3,22 @@
 A query that runs a job gives it a fresh folder below ``spark.checkpoint.dir`` and returns what the job wrote.
 Where SQL can state a query's result, a DuckDB statement of the same name lies beside it; see ``statements``.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("ingestion", "counts", "warehouse", "checks", "differential", "exploration", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all areas by name."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

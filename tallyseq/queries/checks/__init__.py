@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseq.operators import attrition, checks, staging
+from tallyseq.operators import attrition, checks, revisions, staging
 from tallyseq.plans import normalization, validation
 from tallyseq.queries import layers
 from tallyseq.sources.inputs import input_path, read_input
@@ -66,3 +66,8 @@ def gene_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which newly arrived rows each scheduled staging run takes, and which its watermark skips."""
     return staging.audit_watermarks(layers.loads(spark, data_dir), layers.STAGING_CUTOFFS)
+
+
+def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later delivery of a sample added, changed or judged differently."""
+    return revisions.delivery_revisions(layers.loads(spark, data_dir))

@@ -86,6 +86,16 @@ def library_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     return libraries.library_complexity(_counts(spark, data_dir))
 
 
+def saturation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genes that each sample would detect at lower depths, which tells whether more depth would help."""
+    return libraries.saturation_curves(_counts(spark, data_dir))
+
+
+def gene_length_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each sample's counts grow with gene length, and so whether correcting for length suits it."""
+    return libraries.length_bias(_counts(spark, data_dir), layers.annotation(spark, data_dir))
+
+
 def size_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's sequencing depth by the median of ratios."""
     return libraries.size_factors(materialize(libraries.gene_sums(_counts(spark, data_dir))))

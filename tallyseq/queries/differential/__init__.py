@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseq.models import count_model, expression_classifier, holdout
-from tallyseq.operators import resampling, signature_reports, signatures, significance, sketches
+from tallyseq.operators import resampling, signature_reports, signatures, significance, sketches, strata
 from tallyseq.plans import classification
 from tallyseq.queries import layers
 from tallyseq.sources.inputs import read_input
@@ -22,6 +22,11 @@ def signature_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     return signature_reports.series_replication(changed, expression, metadata)
 
 
+def signature_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gene's change pooled from comparisons within single series, and how much those series disagree."""
+    return strata.meta_analysis(layers.values(spark, data_dir), layers.metadata(spark, data_dir))
+
+
 def signature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tumour-like the signature genes of each passing sample are, labelled or not."""
     expression, metadata = layers.expression(spark, data_dir), layers.metadata(spark, data_dir)

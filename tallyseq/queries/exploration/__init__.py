@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseq.models import clustering, neighbors, pca, programs, variance_trend
-from tallyseq.operators import coexpression, genes, robust
+from tallyseq.operators import coexpression, genes, robust, strata
 from tallyseq.queries import layers
 
 
@@ -37,6 +37,21 @@ def center_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust.center_series(layers.values(spark, data_dir), layers.metadata(spark, data_dir))
 
 
+def quantile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log expression with every sample given the same distribution, which evens out differences in spread."""
+    return robust.quantile_normalize(layers.values(spark, data_dir))
+
+
+def variance_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each gene's variance is biology (condition, tissue) and how much is batch (series, platform)."""
+    return strata.variance_by_factor(layers.values(spark, data_dir), layers.metadata(spark, data_dir))
+
+
+def tissue_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each gene is confined to one tissue, in which case a pooled signature may only reflect that tissue."""
+    return strata.tissue_specificity(layers.values(spark, data_dir), layers.metadata(spark, data_dir))
+
+
 def gene_coexpression(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of genes that rise and fall together, or in opposition, across samples."""
     return coexpression.correlated_pairs(layers.values(spark, data_dir))

@@ -64,4 +64,5 @@ def stream_platform_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero and mitochondrial shares of each sequencing platform over sliding two-week windows."""
     folder, counts = scratch_folder(spark, "stream"), stream_input(spark, data_dir, "read_counts")
     query = monitors.monitor_platforms(counts, layers.metadata(spark, data_dir), folder)
-    return _caught_up(spark, query, folder).read(monitors.PLATFORM_WINDOWS).drop("detected_genes", "mito_counts")
+    windows = _caught_up(spark, query, folder).read(monitors.PLATFORM_WINDOWS)
+    return windows.select("platform_id", "window_start", "n_rows", "total_counts", "zero_share", "mito_fraction")

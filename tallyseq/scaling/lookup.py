@@ -37,8 +37,8 @@ class Lookup:
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         """Spread each hot key over as many tasks as it needs, repeating only that key's summary rows.
 
-        The salt is a hash of the row rather than a random number, so a retried task routes its rows the same
-        way as the lost one did.
+        The salt is a hash of the row and of the partition that it comes from, which spreads identical copies too.
+        Unlike a random number, it makes a retried task route its rows the same way as the lost one did.
         """
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
         sizes, measured = checkpoint_measured(sizes, total=F.sum("_size"))
@@ -52,7 +52,7 @@ class Lookup:
             sized = side.select("*", key).join(F.broadcast(hot), "_key", "left")
             return sized.select(*side.columns, salt.alias("_salt"))
 
-        spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+        spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
         repeated = salted(self.frame, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return spread.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Refreshes, micro-batches and fits repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -24,11 +26,13 @@ def build_session(name: str = "tallyseq", settings: Mapping[str, str] | None = N
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for one machine: a shuffle partition per core, and small files split across cores."""
+    """A session for one machine: a shuffle partition per core, and small files and shuffles split across cores."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": str(256 * 1024),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark is configured for: local, HDFS or an object store."""
+"""Listings and small text files on whichever file system Spark is configured for: local, HDFS or an object store."""
 
 import uuid
 from contextlib import closing
@@ -19,6 +19,11 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))]
 
+    def size(self, pattern: str) -> int:
+        """The bytes in the files and folders that a path or glob names."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return sum(self._hadoop.getContentSummary(status.getPath()).getLength() for status in found)
+
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

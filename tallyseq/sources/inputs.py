@@ -3,9 +3,15 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyseq.sources.filesystem import FileSystem
 from tallyseq.sources.schemas import INPUT_TABLES, conform
 
+_MEASUREMENT_TABLES = {"count_matrix", "read_counts", "expression_loads"}
+_BYTES_TO_FILL_A_CORE = 1024 * 1024
+_ROWS_PER_CHUNK = 512
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -13,13 +19,26 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, checked against its declared columns if it has any."""
-    table = spark.read.parquet(input_path(data_dir, name))
+    path = input_path(data_dir, name)
+    table = read_measurements(spark, path) if name in _MEASUREMENT_TABLES else spark.read.parquet(path)
     return conform(table, INPUT_TABLES[name], name) if name in INPUT_TABLES else table
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_measurements(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet counts so that every core gets a share of them.
+
+    Spark plans a task per few megabytes and never splits a row group, yet a few megabytes hold millions of
+    counts. So an input that is too small to fill the cores is dealt out to them, in chunks of neighbouring rows
+    that still aggregate and compress well. Any larger one is scanned as it lies.
+    """
+    scan, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if FileSystem(spark, path).size(path) >= cores * _BYTES_TO_FILL_A_CORE:
+        return scan
+    chunk = F.hash("_metadata.file_size", F.expr(f"_metadata.row_index DIV {_ROWS_PER_CHUNK}"))
+    return scan.withColumn("_chunk", chunk).repartition(cores, "_chunk").drop("_chunk")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input table as a stream with its declared schema, taking files as they are added."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch is not None:

@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from tallyseq.errors import ConcurrentWriteError, SchemaError
 from tallyseq.sources.filesystem import FileSystem
-from tallyseq.sources.scratch import checkpoint_counted
 
 # The name of the Parquet file that a row was read from, unique within a table.
 SOURCE_FILE = "_metadata.file_name"
 
+# Up to this many values are sought with a filter, for which Parquet skips the row groups that lack them.
+MOST_FILTER_VALUES = 1_000
+
 
 class Rewrite(NamedTuple):
     """What a merge did: the names of the files it retired, and the rows that took their place."""
@@ -74,35 +76,32 @@ class TableStore:
         return self._read_parts(table, [part])
 
     def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        on: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        self, table: str, rows: DataFrame, on: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Rewrite:
         """Fold ``rows`` into an unpartitioned table, rewriting only the files that they concern.
 
-        The files that hold any of the ``on`` values in ``rows`` give way to ``combine(stored, rows)``, where
-        ``stored`` is all the rows of those files.
+        The files that share a value of the non-null column ``on`` with ``rows`` give way to
+        ``combine(stored, rows)``, where ``stored`` is all the rows of those files. ``rows`` is read more than once.
         """
-        rows, n_rows = checkpoint_counted(rows)
         if table not in self:
             return Rewrite([], self.replace(table, combine(rows.limit(0), rows)))
-        if n_rows == 0:
-            return Rewrite([], self.read(table).where(F.lit(False)))
-        stored = self.read(table)
-        parts = {uri.split("/")[-1]: "/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
-        located = stored.select(*on, F.col(SOURCE_FILE).alias("_file")).distinct()
-        concerned = located.join(rows.select(*on).distinct(), list(on), "left_semi").select("_file")
-        retired = [row["_file"] for row in concerned.distinct().collect()]
-        merged = combine(self._read_parts(table, [parts.pop(name) for name in retired]), rows)
+        stored, arriving = self.read(table), rows.select(on).distinct()
+        values = [row[on] for row in arriving.take(MOST_FILTER_VALUES + 1)]
+        if not values:
+            return Rewrite([], stored.where(F.lit(False)))
+
+        located = stored.select(on, F.col(SOURCE_FILE).alias("_file"))
+        if len(values) <= MOST_FILTER_VALUES:
+            located = located.where(F.col(on).isin(values))
+        else:
+            located = located.distinct().join(arriving, on, "left_semi")
+        retired_files = [row["_file"] for row in located.select("_file").distinct().collect()]
+
+        kept, retired = self._split_parts(table, stored, set(retired_files))
+        merged = combine(self._read_parts(table, retired) if retired else stored.limit(0), rows)
         part = self._write_part(table, self._matching(table, merged))
-        self._tables[table]["parts"] = [*parts.values(), part]
-        return Rewrite(retired, self._read_parts(table, [part]))
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Let each of ``rows`` replace the stored row with its key, or add it if there is none."""
-        self.merge(table, rows, keys, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
+        self._tables[table]["parts"] = [*kept, part]
+        return Rewrite(retired_files, self._read_parts(table, [part]))
 
     def commit(self, **notes: Any) -> None:
         """Publish all writes since the last commit at once, together with ``notes``."""
@@ -126,9 +125,15 @@ class TableStore:
             raise SchemaError(f"Cannot add rows of {dict(rows.dtypes)} to {table}, which has {expected}")
         return rows.select(*expected)
 
+    def _split_parts(self, table: str, stored: DataFrame, names: set[str]) -> tuple[list[str], list[str]]:
+        """The table without the named files, and those files. A folder that loses none stays a single part."""
+        files = [tuple(uri.split("/")[-2:]) for uri in stored.inputFiles()] if names else []
+        opened = {folder for folder, name in files if name in names}
+        whole = [part for part in self._entry(table)["parts"] if part.split("/")[0] not in opened]
+        spared = [f"{folder}/{name}" for folder, name in files if folder in opened and name not in names]
+        return whole + spared, [f"{folder}/{name}" for folder, name in files if name in names]
+
     def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return self.read(table).limit(0)
         schema = self._schema(table)
         paths = (self._part_path(table, part) for part in parts)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
@@ -143,3 +148,10 @@ class TableStore:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:06d}.json"
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``FOLDER/TABLE`` from a job's output folder, or else the plain Parquet file or folder at that path."""
+    folder, _, table = str(path).rstrip("/").rpartition("/")
+    store = TableStore(spark, folder or ".")
+    return store.read(table) if table in store else spark.read.parquet(str(path))

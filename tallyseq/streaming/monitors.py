@@ -12,7 +12,7 @@ from tallyseq.operators.staging import is_valid_delivery
 from tallyseq.scaling.lookup import Lookup
 from tallyseq.sources import schemas
 from tallyseq.sources.schemas import conform
-from tallyseq.sources.scratch import checkpoint
+from tallyseq.sources.scratch import checkpoint_measured
 from tallyseq.sources.store import TableStore
 from tallyseq.streaming.sink import accumulate, add_up, start_into_store
 
@@ -31,10 +31,11 @@ def monitor_loads(loads: DataFrame, folder: str, every: str | None = None) -> St
     seen_key = ["arrival_day", "sample_id"]
 
     def tally(store: TableStore, batch: DataFrame) -> None:
-        arrived = checkpoint(_sample_day_tallies(batch))
+        arrived, span = checkpoint_measured(_sample_day_tallies(batch), first_day=F.min("arrival_day"))
         first_seen = arrived.select(*seen_key).dropna()
         if SAMPLE_DAYS in store:
-            first_seen = first_seen.join(store.read(SAMPLE_DAYS), seen_key, "left_anti")
+            seen = store.read(SAMPLE_DAYS).where(F.col("arrival_day") >= F.lit(span["first_day"]))
+            first_seen = first_seen.join(seen, seen_key, "left_anti")
         newcomers = store.append(SAMPLE_DAYS, first_seen).withColumn("n_samples", F.lit(1))
         counts = arrived.unionByName(newcomers, allowMissingColumns=True).drop("sample_id").fillna(0)
         accumulate(store, DAILY_LOADS, add_up(counts, ["arrival_day"]), ["arrival_day"], _daily_columns)
@@ -63,29 +64,26 @@ def monitor_platforms(
 ) -> StreamingQuery:
     """Keep the zero and mitochondrial shares of each platform in ``platform_windows``.
 
-    Windows last two weeks and one starts every Monday. Counts are summed per sample and window before they
-    meet the catalogue, so a heavily sequenced control is a single row by then.
+    Windows last two weeks and one starts every Monday. Counts are summed per sample and day before they meet
+    the catalogue, so a heavily sequenced control is only a few rows by then.
     """
     platforms = Lookup(first_listed(metadata, "platform_id", "platform_id"), ["sample_id"])
-    window_key = ["platform_id", "window_start"]
+    window_key = ["window_start", "platform_id"]
+    # Windows are laid out from 1 January 1970, a Thursday; four days later is a Monday.
+    fortnight = F.window(F.col("day").cast("timestamp_ntz"), "14 days", "7 days", "4 days")
 
     def tally(store: TableStore, batch: DataFrame) -> None:
-        placed = platforms.attach(_sample_window_tallies(batch), "left").fillna(UNKNOWN, ["platform_id"])
-        accumulate(store, PLATFORM_WINDOWS, add_up(placed.drop("sample_id"), window_key), window_key, _with_shares)
+        placed = platforms.attach(_counts_per_day(batch), "left").fillna(UNKNOWN, ["platform_id"])
+        windowed = placed.withColumn("window_start", fortnight["start"].cast("date")).drop("sample_id", "day")
+        accumulate(store, PLATFORM_WINDOWS, add_up(windowed, window_key), window_key, _with_shares)
 
     return start_into_store(conform(counts, schemas.DATED_COUNTS, "the counts"), folder, tally, every)
 
 
-def _sample_window_tallies(counts: DataFrame) -> DataFrame:
-    # Windows are laid out from 1 January 1970, a Thursday; four days later is a Monday.
-    fortnight = F.window("counted_at", "14 days", "7 days", "4 days")
-    return (
-        usable_counts(counts)
-        .groupBy(clean_id("sample_id").alias("sample_id"), fortnight)
-        .agg(F.count("*").alias("n_rows"), *library_totals())
-        .withColumn("window_start", F.col("window.start").cast("date"))
-        .drop("window")
-    )
+def _counts_per_day(counts: DataFrame) -> DataFrame:
+    day = F.col("counted_at").cast("date").alias("day")
+    totals = usable_counts(counts).groupBy("sample_id", day).agg(F.count("*").alias("n_rows"), *library_totals())
+    return totals.withColumn("sample_id", clean_id("sample_id"))
 
 
 def _with_shares(windows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyseq.plans.normalization import SAMPLE_QC, checked_lengths
 from tallyseq.scaling.lookup import Lookup
 from tallyseq.sources import schemas
 from tallyseq.sources.schemas import conform
+from tallyseq.sources.scratch import materialize
 from tallyseq.sources.store import TableStore
 from tallyseq.streaming.sink import accumulate, start_into_store
 
@@ -21,8 +22,11 @@ def maintain_sample_qc(
 ) -> StreamingQuery:
     """Keep one current row per sample in ``sample_qc``. The streaming state is three numbers per sample."""
 
+    def supersede(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, "sample_id", "left_anti").unionByName(changed)
+
     def publish(store: TableStore, changed: DataFrame) -> None:
-        store.upsert(SAMPLE_QC, changed, ["sample_id"])
+        store.merge(SAMPLE_QC, materialize(changed), "sample_id", supersede)
 
     verdicts = sample_qc(conform(counts, schemas.COUNTS, "the counts"), limits)
     return start_into_store(verdicts, folder, publish, every, output_mode="update")

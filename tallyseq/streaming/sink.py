@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyseq.sources.scratch import checkpoint
 from tallyseq.sources.store import TableStore
 
 
@@ -48,9 +49,12 @@ def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def accumulate(
     store: TableStore, table: str, totals: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Add one batch's ``totals`` to the stored ones, and ``derive`` the table's other columns anew."""
+    """Add one batch's ``totals`` to the stored ones, and ``derive`` the table's other columns anew.
+
+    The first of the ``keys`` decides which stored files are rewritten.
+    """
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return derive(add_up(arrived.unionByName(stored.select(*arrived.columns)), keys))
 
-    store.merge(table, totals, keys, add)
+    store.merge(table, checkpoint(totals), keys[0], add)

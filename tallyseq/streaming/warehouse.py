@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyseq.operators import signatures, staging
 from tallyseq.operators.genes import passing_rows
-from tallyseq.plans.warehouse import STAGING, filed_by_sample, staged_run, utc_now, write_signatures
+from tallyseq.plans.warehouse import STAGING, merge_staging, utc_now, write_signatures
 from tallyseq.scaling.lookup import Lookup
 from tallyseq.sources import schemas
 from tallyseq.sources.schemas import conform
@@ -48,10 +48,7 @@ def maintain_signatures(
 
 
 def _merge(store: TableStore, batch: DataFrame) -> Rewrite:
-    def keep_winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return filed_by_sample(staging.keep_winners(stored.unionByName(arrived)))
-
-    return store.merge(STAGING, staged_run(store, batch, utc_now()), ["sample_id"], keep_winners)
+    return merge_staging(store, batch, utc_now(), staging.PRECEDENCE)
 
 
 def _file_totals(staged: DataFrame, sides: Lookup) -> DataFrame:
