@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyseq.models.holdout import has_both_labels
+from tallyseq.models.holdout import prior_log_odds
 from tallyseq.models.profiles import ProfileMatrix, as_lists
 from tallyseq.operators.significance import label_summaries
 from tallyseq.scaling.lookup import Lookup, attach
@@ -22,14 +22,19 @@ _VARIANCE_FLOOR = 0.25
 
 
 def fit_classifier(values: DataFrame, labels: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """Ridge logistic regression on all genes of the labelled samples; empty if a label is missing."""
-    training = attach(values, labels.select("sample_id"), ["sample_id"], "left_semi")
-    matrix = ProfileMatrix.of(training)
-    if matrix.n_genes == 0 or not has_both_labels(labels):
-        return values.sparkSession.createDataFrame([], MODEL_COLUMNS)
+    """Ridge logistic regression on all genes that vary among the labelled samples; empty if a label is missing.
+
+    If no gene varies, a single row without a gene carries the intercept.
+    """
+    spark, prior = values.sparkSession, prior_log_odds(labels)
+    if prior is None:
+        return spark.createDataFrame([], MODEL_COLUMNS)
+    matrix = ProfileMatrix.of(attach(values, labels.select("sample_id"), ["sample_id"], "left_semi"))
+    if matrix.n_genes == 0:
+        return spark.createDataFrame([(None, 0.0, None, prior)], MODEL_COLUMNS)
     profiles = matrix.with_columns(lambda block: [as_lists(block.dense)], "profile array<double>")
-    profile = F.coalesce("profile", F.array_repeat(F.lit(0.0), matrix.n_genes))
-    examples = labels.join(profiles, "sample_id", "left").select("label", array_to_vector(profile).alias("features"))
+    features = array_to_vector(F.coalesce("profile", F.array_repeat(F.lit(0.0), matrix.n_genes)))
+    examples = labels.join(profiles, "sample_id", "left").select("label", features.alias("features"))
     fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(examples)
     return matrix.per_gene(weight=fitted.coefficients.toArray()).select(
         "gene_id", "weight", F.col("gene_mean").alias("train_mean"), F.lit(fitted.intercept).alias("intercept")

@@ -1,5 +1,7 @@
 """What the condition classifiers share: which samples they may learn from, and how they report."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,10 @@ def training_labels(split: DataFrame) -> DataFrame:
     return split.where(F.col("data_split") == TRAIN).select("sample_id", label)
 
 
-def has_both_labels(labels: DataFrame) -> bool:
-    return bool(labels.agg(F.min("label") < F.max("label")).first()[0])
+def prior_log_odds(labels: DataFrame) -> float | None:
+    """The log-odds of a tumour among ``training_labels``; None unless both conditions occur."""
+    n_tumor, n_normal = labels.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    return math.log(n_tumor / n_normal) if n_tumor and n_normal else None
 
 
 def with_predictions(split: DataFrame, probabilities: DataFrame) -> DataFrame:

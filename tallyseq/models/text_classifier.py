@@ -11,7 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyseq.models.holdout import has_both_labels, split_samples, training_labels, with_predictions
+from tallyseq.models.holdout import prior_log_odds, split_samples, training_labels, with_predictions
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.sources.scratch import checkpoint
 
@@ -50,7 +50,7 @@ def fit_terms(terms: DataFrame, labels: DataFrame, n_terms: int = 50_000, penalt
     intercept even if no word tells the conditions apart.
     """
     spark = terms.sparkSession
-    if not has_both_labels(labels):
+    if prior_log_odds(labels) is None:
         return spark.createDataFrame([], MODEL_COLUMNS)
     training = attach(terms, labels, ["sample_id"])
     commonest = training.dropna().groupBy("term").count().orderBy(F.desc("count"), "term").limit(n_terms)

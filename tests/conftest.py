@@ -1,43 +1,102 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyseq.queries import all_queries
 from tallyseq.session import local_session
 from tallyseq.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tallyseq.sources.store import TableStore
+from tests import made_up
+from tests.support import Case, Stopped, data_dir
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.log.level": "FATAL"}
-    session = local_session(cores=4, settings=settings)
+    settings = {
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "2",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.log.level": "FATAL",
+    }
+    session = local_session(cores=8, settings=settings)
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session whose size limits are so low that small inputs take the salted, sliced and sketched paths."""
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, 0)
+    session.conf.set(MAX_GROUP_ROWS, 7)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+@pytest.fixture(params=["spark", "cramped_spark"])
+def either_spark(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Shrink the size limits, so that small inputs take the salted, sliced and sketched paths."""
-    settings = {
-        MAX_BROADCAST_BYTES: "0",
-        MAX_GROUP_ROWS: "7",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Call this to make the nth commit from now on raise ``Stopped``, as if the job had been killed there."""
+
+    def arm(nth: int = 1) -> None:
+        commit, to_go = TableStore.commit, [False] * (nth - 1) + [True]
+
+        def failing_commit(store: TableStore, **notes) -> None:
+            if to_go and to_go.pop(0):
+                raise Stopped
+            commit(store, **notes)
+
+        monkeypatch.setattr(TableStore, "commit", failing_commit)
+
+    return arm
+
+
+@pytest.fixture(scope="session")
+def data_folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    tables = made_up.tables()
+    return {
+        "made_up": made_up.write(tables, tmp_path_factory.mktemp("made_up")),
+        "empty": made_up.write({name: rows[:0] for name, rows in tables.items()}, tmp_path_factory.mktemp("empty")),
+        **{given.name: str(given) for given in Path(data_dir("")).iterdir()},
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
-@pytest.fixture(params=["direct", "split"])
-def either_path(request: pytest.FixtureRequest) -> None:
-    """Run a test once with the usual size limits and once ``as_if_huge``."""
-    if request.param == "split":
-        request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def data(case: Case, data_folders: dict[str, str]) -> str:
+    return data_folders[case.data]
+
+
+@pytest.fixture
+def result(case: Case, started_cases: dict[Case, Future]) -> pa.Table:
+    """What the query of the test's ``case`` returns."""
+    return started_cases[case].result()
+
+
+@pytest.fixture(scope="module")
+def started_cases(
+    request: pytest.FixtureRequest, spark: SparkSession, cramped_spark: SparkSession, data_folders: dict[str, str]
+) -> Iterator[dict[Case, Future]]:
+    """The module's selected cases, run side by side: a small query spends its time planning, on one core."""
+
+    def run(case: Case) -> pa.Table:
+        return all_queries()[case.query](cramped_spark if case.cramped else spark, data_folders[case.data]).toArrow()
+
+    tests = (item for item in request.session.items if item.module is request.module and "result" in item.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, case) for case in dict.fromkeys(item.callspec.params["case"] for item in tests)}
+    pool.shutdown(cancel_futures=True)

@@ -1,11 +1,9 @@
 """Helpers that the tests share: finding the data, building small inputs, and comparing tables."""
 
-import importlib
-import inspect
 import os
-import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -13,30 +11,39 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tallyseq.queries
 from tallyseq.queries.statements import statement
 from tallyseq.sources.schemas import INPUT_TABLES
 
 TABLES = [*INPUT_TABLES, "count_matrix"]
 
 
-def data_dir(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+class Case(NamedTuple):
+    query: str
+    data: str
+    cramped: bool = False
 
+    def __str__(self) -> str:
+        return f"{self.query}-{self.data}{'-cramped' if self.cramped else ''}"
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    areas = (found.name for found in pkgutil.iter_modules(tallyseq.queries.__path__) if found.ispkg)
-    modules = (importlib.import_module(f"tallyseq.queries.{area}") for area in areas)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+
+def cases(*queries: str, data: Sequence[str] = ("made_up", "sf0.01"), cramped: bool = False) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of each query on each data set and, if asked, in the cramped session too."""
+    chosen = [Case(query, name) for name in data for query in queries]
+    chosen += [Case(query, "made_up", cramped=True) for query in queries if cramped]
+    return pytest.mark.parametrize("case", chosen, ids=str)
+
+
+def data_dir(name: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def arrow_table(rows: Iterable[Sequence | dict], schema: StructType) -> pa.Table:
@@ -70,11 +77,24 @@ def expected(name: str, folder: str | None = None, **tables: pa.Table) -> pa.Tab
     return run_sql(statement(name), folder, **tables)
 
 
+def value_matrix(folder: str) -> pd.DataFrame:
+    """The log expression of a data folder with a row per sample and a column per gene; NaN where absent."""
+    return expected("log_values", folder).to_pandas().pivot(index="sample_id", columns="gene_id", values="value")
+
+
+def labelled_matrix(folder: str) -> tuple[pd.DataFrame, pd.Series]:
+    """The rows of ``value_matrix`` whose sample has exactly one condition, and whether that is TUMOR."""
+    sides = expected("sample_sides", folder).to_pandas().query("is_tumor != is_normal").set_index("sample_id")
+    matrix = value_matrix(folder)
+    matrix = matrix[matrix.index.isin(sides.index)]
+    return matrix, sides.loc[matrix.index, "is_tumor"]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table | pd.DataFrame) -> None:
     """Same columns, and the same rows in any order. Floats may differ in their last digits."""
     actual, wanted = _as_arrow(actual), _as_arrow(wanted)
-    assert actual.column_names == wanted.column_names
-    assert len(actual) == len(wanted)
+    assert actual.column_names == wanted.column_names, f"columns {actual.column_names}, not {wanted.column_names}"
+    assert len(actual) == len(wanted), f"{len(actual)} rows, not {len(wanted)}"
     schema = pa.schema([(field.name, _nullable(field.type)) for field in actual.schema])
     actual, wanted = _ordered(actual.cast(schema)), _ordered(wanted.cast(schema))
     for name, one, other in zip(schema.names, actual.columns, wanted.columns):
@@ -82,8 +102,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table
             assert one.is_null().equals(other.is_null()), f"nulls of {name} differ"
             np.testing.assert_allclose(one.to_numpy(), other.to_numpy(), rtol=1e-8, atol=1e-11, err_msg=name)
         elif not one.equals(other):
-            differing = (pair for pair in zip(actual.to_pylist(), wanted.to_pylist()) if pair[0][name] != pair[1][name])
-            raise AssertionError(f"{name} differs: {next(differing)}")
+            pairs = zip(actual.to_pylist(), wanted.to_pylist())
+            raise AssertionError(f"{name} differs: {next(pair for pair in pairs if pair[0][name] != pair[1][name])}")
 
 
 def _as_arrow(table: DataFrame | pa.Table | pd.DataFrame) -> pa.Table:
