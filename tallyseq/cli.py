@@ -14,7 +14,7 @@ from tallyseq.operators.quality import DEFAULT_LIMITS, QcLimits
 from tallyseq.plans import ingestion, normalization, validation, warehouse
 from tallyseq.queries import all_queries
 from tallyseq.session import build_session
-from tallyseq.sources import schemas
+from tallyseq.sources import archives, schemas
 from tallyseq.sources.store import TableStore, read_table
 from tallyseq.streaming.warehouse import maintain_signatures
 
@@ -38,9 +38,11 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Parse a folder of plain or gzip series files into the tables expression and sample_metadata."""
     if options.accessions:
         store = ingestion.ingest_requested(spark, options.accessions, options.downloads, options.output)
+    elif options.plain:
+        store = ingestion.ingest_series(archives.read_plain_files(spark, options.downloads), options.output)
     else:
         store = ingestion.ingest_archives(spark, options.downloads, options.output)
-    store.read(ingestion.FILES).groupBy("status").count().show()
+    store.read(ingestion.FILES).show(truncate=40)
 
 
 def normalize(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    ingesting = add(ingest, "downloads", "output")
+    ingesting = add(ingest, "downloads", "output").add_mutually_exclusive_group()
+    ingesting.add_argument("--plain", action="store_true", help="no file is compressed: split long ones across tasks")
     ingesting.add_argument("--accessions", nargs="+", help="add only these series, skipping files already ingested")
 
     normalizing = add(normalize, "counts", "output")

@@ -32,8 +32,9 @@ _DISPERSION_RANGE = (1e-4, 10.0)
 # A wide normal prior on the effect keeps it finite when a gene has reads under only one condition.
 _EFFECT_PRECISION = 1 / 25
 
-_MAX_STEP = 2.0
+# A fit has converged once a step is less than this fraction of its standard error.
 _TOLERANCE = 1e-3
+_MAX_STEP = 2.0
 _MAX_PASSES = 50
 
 
@@ -53,6 +54,7 @@ def count_model_tests(counts: DataFrame, metadata: DataFrame, limits: QcLimits =
         *designs.columns,
         "base_mean",
         "dispersion",
+        "is_converged",
         (effect / math.log(2)).alias("log2_fold_change"),
         (std_error / math.log(2)).alias("std_error"),
         student_p_value(effect / std_error, F.col("replicates") + _PRIOR_REPLICATES).alias("p_value"),
@@ -133,28 +135,36 @@ def _contrasts(cells: DataFrame) -> DataFrame:
 
 
 def _fit_effects(contrasts: DataFrame) -> DataFrame:
-    """gene_id, effect and information, by Fisher scoring from a weighted mean of the series' log ratios."""
+    """Each gene's effect and information, and whether the fit is_converged.
+
+    The search for the root of the score starts at a weighted mean of the series' log ratios. Where series
+    disagree, the information overstates the score's slope, so later steps measure that slope by the secant.
+    """
 
     def log_rate(side: str) -> Column:
         return F.log((F.col(f"reads_{side}") + 0.5) / F.col(f"depth_{side}"))
 
     precision = 1 / sum(1 / (F.col(f"reads_{side}") + 0.5) + F.col(f"spread_{side}") for side in ("tumor", "normal"))
     start = F.sum(precision * (log_rate("tumor") - log_rate("normal"))) / F.sum(precision)
-    effects = Lookup(contrasts.groupBy("gene_id").agg(start.alias("effect")), ["gene_id"])
-    effect = F.col("effect")
+    unmoved = contrasts.groupBy("gene_id").agg(start.alias("effect")).selectExpr("*", "0d AS score", "0d AS step")
+    effects = Lookup(unmoved, ["gene_id"])
+
+    score = F.sum("score_part") - _EFFECT_PRECISION * F.col("effect")
     information = F.sum("information_part") + _EFFECT_PRECISION
-    step = clamp((F.sum("score_part") - _EFFECT_PRECISION * effect) / information, -_MAX_STEP, _MAX_STEP)
+    secant = F.coalesce(F.try_divide(F.col("score") - score, "step"), information)
+    step = clamp(score / clamp(secant, information / 10, information * 10), -_MAX_STEP, _MAX_STEP)
     for _ in range(_MAX_PASSES):
-        scored = _with_scores(effects.attach(contrasts))
-        stepped = scored.groupBy("gene_id", "effect").agg(information.alias("information"), step.alias("step"))
-        effects = Lookup(
-            stepped.withColumn("effect", effect + F.col("step")),
-            ["gene_id"],
-            step_in_std_errors=F.max(F.abs("step") * F.sqrt("information")),
+        stepped = (
+            _with_scores(effects.attach(contrasts))
+            .groupBy("gene_id", "effect", "score", "step")
+            .agg(F.struct(score.alias("score"), step.alias("step"), information.alias("information")).alias("next"))
+            .selectExpr("gene_id", "effect + next.step AS effect", "next.*")
+            .withColumn("is_converged", F.abs("step") * F.sqrt("information") < _TOLERANCE)
         )
-        if (effects.measured["step_in_std_errors"] or 0) < _TOLERANCE:
+        effects = Lookup(stepped, ["gene_id"], n_moving=F.count_if(~F.col("is_converged")))
+        if not effects.measured["n_moving"]:
             break
-    return effects.frame.drop("step")
+    return effects.frame
 
 
 def _with_scores(contrasts: DataFrame) -> DataFrame:
@@ -164,8 +174,7 @@ def _with_scores(contrasts: DataFrame) -> DataFrame:
     ``a * level² + b * level - reads``.
     """
     return contrasts.selectExpr(
-        "gene_id",
-        "effect",
+        "*",
         "depth_tumor * exp(effect) AS exposure",
         "reads_tumor + reads_normal AS reads",
         "exposure * depth_normal * (spread_tumor + spread_normal) AS a",

@@ -20,7 +20,6 @@ from tallyseq.sources.scratch import checkpoint
 
 PROFILES_PER_SHARD = 2_000
 
-_MIN_LENGTH = 1e-6
 _PILOT_SAMPLES = 200
 _INDEX_PASSES = 2
 _MATCHES = "sample_id string, neighbor_id string, similarity double"
@@ -31,10 +30,10 @@ def similar_samples(values: DataFrame, n_neighbors: int = 5, recall: float = 0.9
 
     About ``recall`` of them, or more, are among the sample's true best.
     """
-    matrix = ProfileMatrix.of(values, _MIN_LENGTH)
+    matrix = ProfileMatrix.of(values, unit_length=True)
     if matrix.n_samples < 2:
         return _best(values.sparkSession.createDataFrame([], _MATCHES), n_neighbors)
-    centres = _unit(matrix.pilot(math.isqrt(matrix.n_samples), seed).dense)
+    centres = matrix.pilot(math.isqrt(matrix.n_samples), seed).dense
     for _ in range(_INDEX_PASSES):
         centres = _unit(cluster_means(matrix, centres)[1])
     depth = _search_depth(matrix, centres, n_neighbors, recall, seed + 1)
@@ -64,8 +63,8 @@ def _cell_order(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _matches(seekers: Block, filed: Block, n_neighbors: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
     """The best matches of each seeker among the filed profiles, and the row numbers of both partners."""
     seeker_ids, filed_ids = seekers.rows["sample_id"], filed.rows["sample_id"]
-    # Twelve decimals make copies of one profile tie exactly, so that their ids decide.
-    cosines = np.round(_unit(seekers.dense) @ _unit(filed.dense).T, 12)
+    # Rounding makes copies of one profile tie exactly, so that their ids decide.
+    cosines = np.round(seekers.dense @ filed.dense.T, 10)
     by_id = pc.sort_indices(filed_ids).to_numpy()
     best = by_id[np.argsort(-cosines[:, by_id], axis=1, kind="stable")[:, : n_neighbors + 1]]
     seeker, match = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
@@ -116,7 +115,7 @@ def _route(matrix: ProfileMatrix, centres: np.ndarray, depth: int, n_neighbors:
 def _shards(routed: DataFrame, n_neighbors: int, shard_size: int) -> DataFrame:
     """Pair the profiles filed in each cell with those that search it, in shards of bounded size.
 
-    Of identical profiles only the first few by id are filed, since no later one could win a tie.
+    Of profiles with one direction only the first few by id are filed, since no later one could win a tie.
     """
     seekers = routed.select("*", F.explode("searched").alias("cell"), F.lit(False).alias("is_filed"))
     copy_no = F.row_number().over(Window.partitionBy(profile_hash()).orderBy("sample_id"))

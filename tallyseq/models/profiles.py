@@ -4,6 +4,7 @@ Samples grow without limit and genes do not. So the matrix is distributed by sam
 few numbers per gene travel to the tasks and back.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,6 +26,9 @@ MAX_GENES = 1_000_000
 # Most numbers in a dense array of profiles, whether a task works on it or it is sent to all tasks.
 MAX_DENSE_CELLS = 8_000_000
 
+# A shorter profile is floating-point residue around the mean, and points nowhere.
+_SHORTEST_DIRECTION = 1e-6
+
 
 class Block(NamedTuple):
     """Some rows of the matrix, with their profiles as a dense array and which of its cells were measured."""
@@ -50,8 +54,8 @@ class ProfileMatrix:
     n_partitions: int
 
     @classmethod
-    def of(cls, values: DataFrame, min_length: float = 0.0) -> "ProfileMatrix":
-        """Build the matrix from ``genes.log_values``, leaving out profiles shorter than ``min_length``."""
+    def of(cls, values: DataFrame, unit_length: bool = False) -> "ProfileMatrix":
+        """Build the matrix from ``genes.log_values``. With ``unit_length``, it holds only the profiles' directions."""
         means = values.groupBy("gene_id").agg(F.avg("value").alias("gene_mean"), varies("value").alias("varies"))
         numbered = with_position(means.where("varies").drop("varies"), [], ["gene_id"], "slot")
         genes = Lookup(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")), ["gene_id"])
@@ -65,7 +69,7 @@ class ProfileMatrix:
             F.zeroifnull(F.sum(cell * cell)).alias("squares"),
         )
         rows, found = checkpoint_measured(
-            rows.where(F.sqrt("squares") >= min_length),
+            _directions(rows) if unit_length else rows,
             n_samples=F.count("*"),
             sum_of_squares=F.coalesce(F.sum("squares"), F.lit(0.0)),
         )
@@ -88,8 +92,8 @@ class ProfileMatrix:
             yield pa.record_batch({"packed": [partial.tobytes()]})
 
         parts = self.rows.mapInArrow(add_partition, "packed binary").withColumn("part", F.spark_partition_id())
-        last_parts = reduce_parts(parts, [], self.n_partitions).toArrow()["packed"].to_pylist()
-        return add_packed(last_parts).reshape(shape)
+        last_parts = reduce_parts(parts, [], self.n_partitions, math.prod(shape)).toArrow()
+        return add_packed(last_parts["packed"].to_pylist()).reshape(shape)
 
     def with_columns(self, compute: Callable[[Block], Iterable[pa.Array]], columns: str) -> DataFrame:
         """``rows`` with further ``columns``, declared in DDL, whose values ``compute`` gives for a block."""
@@ -118,6 +122,12 @@ class ProfileMatrix:
         return self.genes.frame.join(self.rows.sparkSession.createDataFrame(table), "slot").drop("slot")
 
 
+def _directions(rows: DataFrame) -> DataFrame:
+    """The profiles that have a direction, scaled to length 1. Twelve decimals make parallel ones equal."""
+    scaled = F.transform("cells", lambda cell: F.rint(cell / F.sqrt("squares") * 1e12) / 1e12)
+    return rows.where(F.sqrt("squares") >= _SHORTEST_DIRECTION).withColumns({"cells": scaled, "squares": F.lit(1.0)})
+
+
 def profile_hash() -> Column:
     """A hash on which equal profiles agree; a cell of 0 is the same as an absent one."""
     return F.expr("xxhash64(filter(arrays_zip(slots, cells), entry -> entry.cells != 0))")

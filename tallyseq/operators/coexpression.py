@@ -48,7 +48,7 @@ def correlated_pairs(values: DataFrame, min_correlation: float = 0.8, min_sample
         pairs = by_tile.applyInPandas(from_tile, _PAIRS)
     else:
         parts = by_tile.applyInPandas(_packed_sums, "left bigint, right bigint, part bigint, packed binary")
-        parts = reduce_parts(parts, ["left", "right"], n_chunks)
+        parts = reduce_parts(parts, ["left", "right"], n_chunks, n_cells=6 * GENES_PER_BLOCK**2)
         pairs = parts.groupBy("left", "right").applyInPandas(from_parts, _PAIRS)
 
     pairs = checkpoint(pairs)

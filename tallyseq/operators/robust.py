@@ -6,10 +6,9 @@ gives. Every function here reads it more than once.
 
 import itertools
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyseq.functions.labels import UNKNOWN
 from tallyseq.functions.numbers import snap_to_zero
@@ -19,18 +18,10 @@ from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.scaling.medians import grouped_median, overall_median
 from tallyseq.scaling.ordering import largest_group, running_sum, with_position, with_preceding
 from tallyseq.settings import max_group_rows
-from tallyseq.sources.scratch import checkpoint
+from tallyseq.sources.scratch import checkpoint, checkpoint_measured
 
-_CLIPPED = pa.schema(
-    [
-        ("gene_id", pa.string()),
-        ("n_values", pa.int64()),
-        ("n_kept", pa.int64()),
-        ("n_rounds", pa.int32()),
-        ("clipped_mean", pa.float64()),
-        ("clipped_std", pa.float64()),
-    ]
-)
+_CLIPPED = "gene_id string, n_values bigint, n_kept bigint, n_rounds int, clipped_mean double, clipped_std double"
+_VALUES_PER_BUCKET = 50_000
 
 
 def sample_outliers(values: DataFrame, deviations: float = 5.0) -> DataFrame:
@@ -118,25 +109,41 @@ def median_polish(values: DataFrame, sweeps: int = 5) -> DataFrame:
 def clipped_stats(values: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each gene's mean and spread once no value lies more than ``deviations`` standard deviations out.
 
-    A gene that is small enough for one task is clipped there, however many steps it takes. Larger genes are
-    clipped together by one aggregate per step.
+    Genes that are small enough for one task are clipped there, a bucket of them at a time, however many steps it
+    takes. Larger genes are clipped together by one aggregate per step.
     """
-    sizes = values.groupBy("gene_id").agg(F.count("*").alias("n_values"))
-    large = Lookup(sizes.where(F.col("n_values") > max_group_rows(values.sparkSession)), ["gene_id"])
+    n_values = F.col("n_values")
+    is_large = n_values > max_group_rows(values.sparkSession)
+    sizes, found = checkpoint_measured(
+        values.groupBy("gene_id").agg(F.count("*").alias("n_values")),
+        total=F.coalesce(F.sum(n_values), F.lit(0)),
+        n_large=F.count_if(is_large),
+    )
+
+    def clip_in_buckets(rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("gene_id"), F.lit(1 + found["total"] // _VALUES_PER_BUCKET))
+        grouped = rows.select("gene_id", "value").groupBy(bucket)
+        return grouped.applyInPandas(lambda genes: _clip_bucket(genes, deviations), _CLIPPED)
+
+    if not found["n_large"]:
+        return clip_in_buckets(values)
+    large = Lookup(sizes.where(is_large), ["gene_id"])
+    small = clip_in_buckets(large.attach(values, "left_anti"))
+    return small.union(_clip_by_aggregates(values, large, deviations).select(*small.columns))
 
-    def clip(gene: pa.Table) -> pa.Table:
-        kept = gene["value"].to_numpy()
-        for step in itertools.count():
-            std = kept.std(ddof=1) if kept.min() < kept.max() else 0.0
-            inside = abs(kept - kept.mean()) <= deviations * std
-            if std == 0 or inside.all():
-                row = gene["gene_id"][0], len(gene), len(kept), step, kept.mean(), std if len(kept) > 1 else None
-                return pa.table([[cell] for cell in row], schema=_CLIPPED)
-            kept = kept[inside]
 
-    small = large.attach(values, "left_anti").select("gene_id", "value")
-    clipped = small.groupBy("gene_id").applyInArrow(clip, from_arrow_schema(_CLIPPED))
-    return clipped.union(_clip_by_aggregates(values, large, deviations)) if large.n_rows else clipped
+def _clip_bucket(remaining: pd.DataFrame, deviations: float) -> pd.DataFrame:
+    n_values, finished = remaining.groupby("gene_id").size(), []
+    while len(remaining):
+        by_gene = remaining.groupby("gene_id")["value"]
+        genes = by_gene.agg(n_kept="size", clipped_mean="mean", clipped_std="std")
+        distance = abs(remaining["value"] - by_gene.transform("mean"))
+        reach = deviations * by_gene.transform("std")
+        is_out = (distance > reach) & (reach > 0)
+        unfinished = remaining["gene_id"][is_out].unique()
+        finished.append(genes.drop(unfinished).assign(n_rounds=len(finished)))
+        remaining = remaining[remaining["gene_id"].isin(unfinished) & ~is_out]
+    return pd.concat(finished).assign(n_values=n_values).reset_index()
 
 
 def _clip_by_aggregates(values: DataFrame, genes: Lookup, deviations: float) -> DataFrame:
@@ -155,7 +162,7 @@ def _clip_by_aggregates(values: DataFrame, genes: Lookup, deviations: float) ->
         )
         discards = (reach > 0) & ((F.col("least") < mean - reach) | (F.col("greatest") > mean + reach))
         state = checkpoint(state.withColumn("discards", F.coalesce(discards, F.lit(False))))
-        done = state.where("NOT discards").withColumn("n_rounds", F.lit(step)).select(*_CLIPPED.names)
+        done = state.where("NOT discards").withColumn("n_rounds", F.lit(step))
         finished = done if finished is None else finished.union(done)
         bounds = F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")
         unfinished = Lookup(state.where("discards").select("gene_id", "n_values", *bounds), ["gene_id"])

@@ -8,21 +8,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FAN_IN = 16
+MAX_FAN_IN = 16
+_MAX_GATHERED_CELLS = 32_000_000
 
 
-def reduce_parts(parts: DataFrame, keys: Sequence[str], n_parts: int) -> DataFrame:
-    """Add arrays in a tree until each key has at most ``FAN_IN`` of them left for ``add_packed``.
+def reduce_parts(parts: DataFrame, keys: Sequence[str], n_parts: int, n_cells: int) -> DataFrame:
+    """Add arrays in a tree until each key has so few left that ``add_packed`` can take them in one place.
 
-    ``parts`` has the keys, a ``part`` number below ``n_parts``, and the float64 bytes of an array as
-    ``packed``.
+    ``parts`` has the keys, a ``part`` number below ``n_parts``, and the bytes of an array of ``n_cells`` float64
+    numbers as ``packed``.
     """
 
     def add_group(group: pd.DataFrame) -> pd.DataFrame:
         return group.head(1).assign(packed=[add_packed(group["packed"]).tobytes()])
 
-    while n_parts > FAN_IN:
-        n_parts = math.ceil(n_parts / FAN_IN)
+    fan_in = max(2, min(MAX_FAN_IN, _MAX_GATHERED_CELLS // n_cells))
+    while n_parts > fan_in:
+        n_parts = math.ceil(n_parts / fan_in)
         merged = parts.withColumn("part", F.col("part") % n_parts)
         parts = merged.groupBy(*keys, "part").applyInPandas(add_group, merged.schema)
     return parts

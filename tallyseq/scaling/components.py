@@ -19,8 +19,9 @@ _EDGES = "node string, parent string"
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: the smallest id that each ``node`` reaches through the two-column ``links``."""
-    edges = _downhill(links, *links.columns).mapInArrow(_contract_batches, _EDGES)
+    edges = _downhill(links, *links.columns)
     while True:
+        # How a batch contracts depends on row order, so the outcome is stored before any shuffle relies on it.
         edges = materialize(edges.distinct().mapInArrow(_contract_batches, _EDGES))
         if _is_forest_of_stars(edges):
             break

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyseq.settings import max_broadcast_bytes, max_group_rows
 from tallyseq.sources.scratch import checkpoint_measured
 
+MOST_FILTER_VALUES = 1_000
+
 # A key is hot only if it holds more than this fraction of the rows, so there are fewer hot keys than this.
 _MOST_HOT_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
@@ -34,11 +36,19 @@ class Lookup:
             return rows.join(F.broadcast(self.frame), self.keys, how)
         return self._salted_join(rows, how)
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose single key is in the summary. A few keys become a filter that the scan can skip by."""
+        if self.n_rows > MOST_FILTER_VALUES:
+            return self.attach(rows, "left_semi")
+        (key,) = self.keys
+        return rows.where(F.col(key).isin([row[key] for row in self.frame.select(key).collect()]))
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         """Spread each hot key over as many tasks as it needs, repeating only that key's summary rows.
 
         The salt is a hash of the row and of the partition that it comes from, which spreads identical copies too.
-        Unlike a random number, it makes a retried task route its rows the same way as the lost one did.
+        A retried task must route its rows as the lost one did, so it involves neither random numbers nor floats,
+        whose last digits depend on the order of summation.
         """
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
         sizes, measured = checkpoint_measured(sizes, total=F.sum("_size"))
@@ -52,7 +62,8 @@ class Lookup:
             sized = side.select("*", key).join(F.broadcast(hot), "_key", "left")
             return sized.select(*side.columns, salt.alias("_salt"))
 
-        spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
+        exact = (name for name, kind in rows.dtypes if kind in ("string", "int", "bigint"))
+        spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *exact), n_salts))
         repeated = salted(self.frame, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return spread.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

@@ -65,11 +65,11 @@ def with_preceding(
 
     # Range boundaries are sampled anew on every execution, so the checkpoint is what pins rows to slices.
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced, measured = checkpoint_measured(sliced, several=F.max("_slice") > F.min("_slice"))
-    slice_keys = ["_slice", *keys]
-    if measured["several"]:
-        sliced = attach(sliced, _carries(sliced, keys, totals), slice_keys, "left")
-    return _accumulate(sliced, _earlier(slice_keys, order), totals, measured["several"]).drop("_slice")
+    sliced, measured = checkpoint_measured(sliced, last_slice=F.max("_slice"))
+    slice_keys, n_slices = ["_slice", *keys], 1 + (measured["last_slice"] or 0)
+    if n_slices > 1:
+        sliced = attach(sliced, _carries(sliced, keys, totals), slice_keys, "left").repartitionById(n_slices, "_slice")
+    return _accumulate(sliced, _earlier(slice_keys, order), totals, carried=n_slices > 1).drop("_slice")
 
 
 def _earlier(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

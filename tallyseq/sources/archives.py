@@ -9,6 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyseq.scaling.lookup import attach
+from tallyseq.scaling.ordering import running_sum, with_preceding
+from tallyseq.sources.scratch import materialize
+
 GZIP_SUFFIX = ".gz"
 
 _GZIP_FRAMING = zlib.MAX_WBITS | 16
@@ -32,6 +36,28 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("series_id", series_of("file_name"))
 
 
+def read_plain_files(spark: SparkSession, path: str) -> DataFrame:
+    """Uncompressed series files, named by a folder or glob, as the rows of the table series_lines.
+
+    Whereas ``decode_files`` takes a file in one task, here a file of any length is split into blocks. Lines are
+    numbered within their block, and then moved up by the lines of the file's earlier blocks.
+    """
+    scan = spark.read.text(str(path)).select(
+        file_name_of("_metadata.file_path").alias("file_name"),
+        utc_time_of("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.make_valid_utf8("value").alias("line_text"),
+    )
+    lines = materialize(scan)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
+    blocks = with_preceding(blocks, ["file_name"], ["block"], lines_before=running_sum("n_lines"))
+    line_no = F.col("lines_before") + F.col("row") - F.col("first_row") + 1
+    return attach(lines, blocks, ["file_name", "block"]).select(
+        "file_name", line_no.alias("line_no"), "line_text", "fetched_at", series_of("file_name").alias("series_id")
+    )
+
+
 def file_name_of(uri: str) -> Column:
     """The last segment of a file URI, with its percent escapes undone."""
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

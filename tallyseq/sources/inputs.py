@@ -11,6 +11,7 @@ from tallyseq.sources.schemas import INPUT_TABLES, conform
 _MEASUREMENT_TABLES = {"count_matrix", "read_counts", "expression_loads"}
 _BYTES_TO_FILL_A_CORE = 1024 * 1024
 _ROWS_PER_CHUNK = 512
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -39,9 +40,14 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow an input table as a stream with its declared schema, taking files as they are added."""
+    """Follow an input table as a stream with its declared schema, taking files as they are added.
+
+    By default a batch is a few tasks' worth of files per core, so a backlog is worked off in committed steps.
+    """
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, whereas a glob matches a file or a folder.
     literal_dir = re.sub(r"([*?\[\]{}])", r"\\\1", str(data_dir))

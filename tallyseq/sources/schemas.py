@@ -30,6 +30,7 @@ DATED_LINES = _schema(LINES, fetched_at=TIMESTAMP)
 COUNTS = _schema(gene_id=STRING, sample_id=STRING, raw_count=DOUBLE)
 DATED_COUNTS = _schema(COUNTS, counted_at=TIMESTAMP)
 GENE_LENGTHS = _schema(gene_id=STRING, gene_length=DOUBLE)
+NAMED_GENES = _schema(GENE_LENGTHS, gene_symbol=STRING)
 CONDITIONS = _schema(sample_id=STRING, condition=STRING)
 EXPRESSION = _schema(sample_id=STRING, gene_id=STRING, raw_count=DOUBLE, tpm=DOUBLE, log2_tpm_plus1=DOUBLE)
 NORMALIZED = _schema(EXPRESSION, qc_pass=BOOLEAN, qc_fail_reason=STRING)
@@ -46,7 +47,7 @@ INPUT_TABLES = {
     "sample_metadata": _schema(
         CONDITIONS, tissue=STRING, organism=STRING, platform_id=STRING, geo_accession=STRING
     ),
-    "gene_annotation": _schema(GENE_LENGTHS, gene_symbol=STRING, gene_biotype=STRING, chromosome=STRING),
+    "gene_annotation": _schema(NAMED_GENES, gene_biotype=STRING, chromosome=STRING),
 }
 
 

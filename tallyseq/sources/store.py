@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyseq.errors import ConcurrentWriteError, SchemaError
+from tallyseq.scaling.lookup import Lookup
 from tallyseq.sources.filesystem import FileSystem
 
 # The name of the Parquet file that a row was read from, unique within a table.
 SOURCE_FILE = "_metadata.file_name"
 
-# Up to this many values are sought with a filter, for which Parquet skips the row groups that lack them.
-MOST_FILTER_VALUES = 1_000
-
 
 class Rewrite(NamedTuple):
     """What a merge did: the names of the files it retired, and the rows that took their place."""
@@ -85,18 +83,11 @@ class TableStore:
         """
         if table not in self:
             return Rewrite([], self.replace(table, combine(rows.limit(0), rows)))
-        stored, arriving = self.read(table), rows.select(on).distinct()
-        values = [row[on] for row in arriving.take(MOST_FILTER_VALUES + 1)]
-        if not values:
+        stored, arriving = self.read(table), Lookup(rows.select(on).distinct(), [on])
+        if not arriving.n_rows:
             return Rewrite([], stored.where(F.lit(False)))
-
-        located = stored.select(on, F.col(SOURCE_FILE).alias("_file"))
-        if len(values) <= MOST_FILTER_VALUES:
-            located = located.where(F.col(on).isin(values))
-        else:
-            located = located.distinct().join(arriving, on, "left_semi")
+        located = arriving.restrict(stored.select(on, F.col(SOURCE_FILE).alias("_file")).distinct())
         retired_files = [row["_file"] for row in located.select("_file").distinct().collect()]
-
         kept, retired = self._split_parts(table, stored, set(retired_files))
         merged = combine(self._read_parts(table, retired) if retired else stored.limit(0), rows)
         part = self._write_part(table, self._matching(table, merged))

@@ -28,19 +28,24 @@ def maintain_signatures(
 
     Sums per gene are kept for each staging file. A batch drops the sums of the files that it retires and adds
     those of the files that it writes, so the other staged rows are not read again, and no correction is ever
-    subtracted, which would leave floating-point residue. Changed labels take effect at the next start.
+    subtracted, which would leave floating-point residue. If the labels changed, or a batch job staged rows, while
+    the query was stopped, all sums are taken anew with its next batch.
     """
     sides = signatures.sample_sides(conform(metadata, schemas.CONDITIONS, "the sample metadata"))
     labels_digest = sides.frame.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*sides.frame.columns)))).first()[0]
 
+    def basis(store: TableStore) -> list[int]:
+        return [labels_digest, store.notes.get("staging_runs", 0)]
+
     def publish(store: TableStore, batch: DataFrame) -> None:
+        were_current = store.notes.get("totals_basis") == basis(store)
         rewrite = _merge(store, batch)
-        if store.notes.get("labels_digest") == labels_digest:
+        if were_current:
             still_valid = store.read(FILE_TOTALS).where(~F.col("staging_file").isin(rewrite.retired_files))
             totals = still_valid.unionByName(_file_totals(rewrite.written, sides))
         else:
             totals = _file_totals(store.read(STAGING), sides)
-        store.notes["labels_digest"] = labels_digest
+        store.notes["totals_basis"] = basis(store)
         per_gene = add_up(store.replace(FILE_TOTALS, totals).drop("staging_file"), ["gene_id"])
         write_signatures(store, signatures.expressed_genes(signatures.side_means(per_gene)), utc_now())
 

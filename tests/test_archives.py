@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyseq.plans import ingestion
 from tallyseq.sources import schemas
-from tallyseq.sources.archives import decode_files
+from tallyseq.sources.archives import decode_files, read_plain_files
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.store import TableStore
 from tests.support import Stopped, arrow_table, assert_same_rows, cases, expected, frame, rows_of, run_sql
@@ -87,6 +87,21 @@ def test_file_larger_than_a_batch_is_read_whole(spark):
     assert tuple(lines.agg(F.count("*"), F.bool_and(is_in_place)).first()) == (40_000, True)
 
 
+def test_plain_files_split_into_blocks_give_the_same_numbered_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 997)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    # Made up for the test: every kind of line end, blank lines, and bytes that are not UTF-8.
+    ends = [b"\n", b"\r\n", b"\r", b"\r\n\n", b"\xe7\xb5\n", "é\n".encode()]
+    long = b"".join(b"%d%b" % (number, ends[number % 6]) for number in range(3_000))
+    files = {"GSE1 a+b%.txt": long + b"no line end", "GSE2.txt": b"\xff\n", "GSE3.txt": b"a\nb", "GSE4.txt": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+
+    wanted = decode_files(frame(spark, files.items(), schemas.FILES))
+    assert_same_rows(read_plain_files(session, tmp_path).select(*wanted.columns), wanted)
+
+
 def test_folder_of_downloads_is_ingested_like_a_table(spark, data_folders, tmp_path, folder):
     data, downloads = data_folders["made_up"], Path(tmp_path, "my downloads")
     downloads.mkdir()

@@ -7,7 +7,9 @@ import pytest
 
 from tallyseq.cli import main
 from tallyseq.queries import all_queries
+from tallyseq.sources.store import read_table
 from tests.made_up import BEGIN, END
+from tests.support import assert_same_rows
 
 # A series that is made up for the test.
 SERIES = [
@@ -46,6 +48,22 @@ def test_downloads_become_signatures_step_by_step(run, tmp_path, capsys):
     assert "warehouse/gene_expression/v" in capsys.readouterr().out
 
 
+def test_wide_matrix_is_normalised_with_real_lengths(run, data_folders):
+    data = data_folders["made_up"]
+    assert run(f"normalize {data}/count_matrix.parquet ~/out --lengths {data}/gene_annotation.parquet") == 0
+    assert run("validate ~/out/expression_normalized ~/out/sample_qc --real-lengths") == 0
+    assert run("validate ~/out/expression_normalized ~/out/sample_qc") == 1
+
+
+def test_following_a_folder_gives_the_signatures_of_a_full_build(spark, run, data_folders, tmp_path):
+    data = data_folders["made_up"]
+    pq.write_to_dataset(pq.read_table(f"{data}/expression_loads.parquet"), tmp_path / "inbox")
+    assert run(f"follow ~/inbox {data}/sample_metadata.parquet ~/followed") == 0
+    assert run(f"refresh ~/inbox {data}/sample_metadata.parquet ~/built --full") == 0
+    followed, built = (read_table(spark, tmp_path / name / "signatures") for name in ("followed", "built"))
+    assert_same_rows(followed.drop("updated_at"), built.drop("updated_at"))
+
+
 def test_unusable_input_gives_a_message_and_status_one(run, data_folders, caplog):
     assert run(f"normalize {data_folders['made_up']}/gene_annotation.parquet ~/normalized") == 1
     assert "no sample columns" in caplog.text

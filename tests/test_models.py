@@ -117,6 +117,7 @@ def test_marker_panel_is_right_on_held_out_samples(data, result):
 def test_count_model_agrees_with_the_plain_signature_on_strong_changes(data, result):
     plain = expected("counts_to_signatures", data).to_pandas()
     both = result.to_pandas().query("q_value < 0.01").merge(plain, on="gene_id")
+    assert all(result["is_converged"].to_pylist())
     assert len(both) > 100 and np.mean(both["log2_fold_change_x"] * both["log2_fold_change_y"] > 0) > 0.95
 
 
@@ -163,6 +164,12 @@ def test_neighbor_search_holds_when_cells_are_sharded(spark, data_folders, monke
     assert_mostly_true_neighbors(neighbors.similar_samples(layers.values(spark, data)).toPandas(), data)
 
 
+def test_thousands_of_parallel_profiles_all_get_the_first_of_their_kind(spark):
+    scales = np.arange(-2_000, 2_001)
+    found = neighbors.similar_samples(as_values(spark, np.outer(scales, [0.1, 0.2, -0.3]))).toPandas()
+    assert len(found) == 5 * 4_000 and (found["similarity"] == 1).all() and found["neighbor_id"].nunique() == 12
+
+
 def test_clusters_do_not_depend_on_partitioning(spark, cramped_spark):
     matrix = np.random.default_rng(0).normal(size=(40, 6))
     assert_same_rows(*(clustering.cluster_samples(as_values(session, matrix)) for session in (spark, cramped_spark)))

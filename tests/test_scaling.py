@@ -83,6 +83,6 @@ def test_components_follow_long_chains_across_partitions(cramped_spark):
 
 def test_arrays_are_added_in_a_tree(spark):
     parts = frame(spark, [(at, np.array([at, 1.0]).tobytes()) for at in range(300)], "part int, packed binary")
-    left = [row["packed"] for row in array_sums.reduce_parts(parts, [], 300).collect()]
-    assert len(left) <= array_sums.FAN_IN
+    left = [row["packed"] for row in array_sums.reduce_parts(parts, [], 300, n_cells=2).collect()]
+    assert len(left) <= array_sums.MAX_FAN_IN
     assert array_sums.add_packed(left).tolist() == [sum(range(300)), 300]

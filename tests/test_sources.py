@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyseq.errors import ConcurrentWriteError, SchemaError
+from tallyseq.scaling import lookup
 from tallyseq.sources import schemas
-from tallyseq.sources import store as store_module
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
 from tallyseq.sources.store import TableStore, read_table
@@ -69,7 +69,7 @@ def test_second_writer_and_mismatched_rows_are_refused(spark, folder):
 
 @pytest.mark.parametrize("most_filter_values", [1, 1_000])
 def test_merge_rewrites_only_the_files_that_it_concerns(spark, folder, monkeypatch, most_filter_values):
-    monkeypatch.setattr(store_module, "MOST_FILTER_VALUES", most_filter_values)
+    monkeypatch.setattr(lookup, "MOST_FILTER_VALUES", most_filter_values)
     store = TableStore(spark, folder)
     store.append("numbers", spark.range(0, 6, 1, 3))
     store.append("numbers", spark.range(10, 12))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyseq.plans.ingestion import CORRUPT_FILES, EXPRESSION
 from tallyseq.plans.normalization import SAMPLE_QC
-from tallyseq.plans.warehouse import SIGNATURES, STAGING
+from tallyseq.plans.warehouse import SIGNATURES, STAGING, stage_increment
 from tallyseq.sources import schemas
 from tallyseq.sources.inputs import read_input, stream_input
 from tallyseq.sources.store import TableStore
@@ -94,7 +94,7 @@ def test_platform_monitor(spark, follow, data, folder):
     assert_holds(store.read(monitors.PLATFORM_WINDOWS), "stream_platform_drift", data)
 
 
-def test_signatures_follow_new_samples_withdrawals_and_changed_labels(spark, tmp_path, folder):
+def test_signatures_follow_new_samples_withdrawals_changed_labels_and_batch_jobs(spark, tmp_path, folder):
     def after(labels: str, *rows: dict) -> list[tuple]:
         arrivals = arrow_table(rows, schemas.INPUT_TABLES["expression_loads"])
         pq.write_to_dataset(arrivals, tmp_path / "expression_loads.parquet")
@@ -107,3 +107,6 @@ def test_signatures_follow_new_samples_withdrawals_and_changed_labels(spark, tmp
     assert after("tumor normal tumor", delivered("A", "S3", 3)) == [(2,)]
     assert after("tumor normal tumor", delivered("A", "S3", 3, day=1) | {"qc_pass": False}) == [(3,)]
     assert after("normal tumor tumor", delivered("B", "S3", 3)) == [(-3,)]
+
+    stage_increment(frame(spark, [delivered("A", "S2", 3, day=2)], schemas.DELIVERED), folder)
+    assert after("normal tumor tumor", delivered("B", "S4", 3)) == [(-2,)]

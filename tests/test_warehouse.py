@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tallyseq.errors import DataQualityError, SchemaError
 from tallyseq.operators import genes, staging
@@ -15,7 +16,7 @@ from tallyseq.sources import schemas
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.store import TableStore
 from tests.made_up import delivered
-from tests.support import Stopped, frame, rows_of
+from tests.support import Stopped, assert_same_rows, expected, frame, rows_of
 
 NO_LIMITS = QcLimits(0, 0, 1)
 
@@ -151,6 +152,19 @@ def test_job_with_other_input_starts_over_after_a_stop(spark, metadata, folder,
     assert rows_of(store.read(SIGNATURES), "gene_id", "direction") == [("B", "DOWN"), ("Y", "UP")]
 
 
+def test_result_survives_tasks_that_fail_after_doing_their_work(cramped_spark, data_folders, folder):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    data = data_folders["made_up"]
+    loads, metadata = (read_input(cramped_spark, data, name) for name in ("expression_loads", "sample_metadata"))
+    loads, metadata = (rows.mapInArrow(fail_first_attempt, rows.schema) for rows in (loads, metadata))
+    signatures = warehouse.build_warehouse(loads, metadata, folder).read(SIGNATURES)
+    assert_same_rows(signatures.drop("updated_at"), expected("build_signatures", data))
+
+
 def test_faulty_rows_are_quarantined_once_with_all_their_faults(loads, folder):
     rows = loads(
         delivered("FINE", "S", 3),
