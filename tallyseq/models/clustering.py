@@ -17,8 +17,8 @@ _PILOT_PROFILES = 256
 _STARTS = 20
 _MAX_PASSES = 100
 
-# The fit stops once a pass lowers the sum of squared distances by less than this share of the total.
-_TOLERANCE = 1e-7
+# The fit stops once no more than this share of the samples is nearer to another cluster's mean than to its own.
+_UNSETTLED_SHARE = 0.01
 
 
 def cluster_samples(values: DataFrame, n_clusters: int = 4, seed: int = 0) -> DataFrame:
@@ -67,17 +67,29 @@ def _fit(matrix: ProfileMatrix, n_clusters: int, seed: int) -> tuple[np.ndarray,
     pilot = matrix.pilot(_PILOT_PROFILES, seed).dense
     rng = np.random.default_rng(seed)
     starts = (_settle(pilot, rng.choice(pilot, min(n_clusters, len(pilot)), replace=False)) for _ in range(_STARTS))
-    means = min(starts, key=lambda start: _misfit(pilot, start).sum())
+    centres = means = min(starts, key=lambda start: _misfit(pilot, start).sum())
+    are_true_means = False
     for _ in range(_MAX_PASSES):
-        centres = means
-        sizes, means = cluster_means(matrix, centres)
-        if not sizes.all():
-            means[sizes.argmin()] = pilot[_misfit(pilot, means).argmax()]
-        elif sizes @ ((means - centres) ** 2).sum(axis=1) <= _TOLERANCE * matrix.sum_of_squares:
+        sizes, next_means, n_moved = _reassign(matrix, centres, means)
+        if are_true_means and n_moved <= _UNSETTLED_SHARE * matrix.n_samples:
             break
+        centres, means, are_true_means = means, next_means, sizes.all()
+        if not are_true_means:
+            means[sizes.argmin()] = pilot[_misfit(pilot, means).argmax()]
     return centres, means
 
 
+def _reassign(matrix: ProfileMatrix, old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The ``cluster_means`` of the new centres, and how many profiles they take away from their old cluster."""
+
+    def sums(block: Block) -> np.ndarray:
+        moved = nearest_centres(block.dense, old) != nearest_centres(block.dense, new)
+        return np.append(_cluster_sums(block.dense, new), moved.sum())
+
+    total = matrix.total(sums, (new.size + len(new) + 1,))
+    return *_means(total[:-1].reshape(len(new), -1), new), total[-1]
+
+
 def _settle(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_PASSES):
         previous, centres = centres, _means(_cluster_sums(profiles, centres), centres)[1]

@@ -35,7 +35,8 @@ def fit_classifier(values: DataFrame, labels: DataFrame, penalty: float = 1.0) -
     profiles = matrix.with_columns(lambda block: [as_lists(block.dense)], "profile array<double>")
     features = array_to_vector(F.coalesce("profile", F.array_repeat(F.lit(0.0), matrix.n_genes)))
     examples = labels.join(profiles, "sample_id", "left").select("label", features.alias("features"))
-    fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(examples)
+    # All genes share one unit. Standardising would give a huge weight to one that was hardly seen to vary.
+    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(examples)
     return matrix.per_gene(weight=fitted.coefficients.toArray()).select(
         "gene_id", "weight", F.col("gene_mean").alias("train_mean"), F.lit(fitted.intercept).alias("intercept")
     )

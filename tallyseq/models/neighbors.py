@@ -20,6 +20,7 @@ from tallyseq.sources.scratch import checkpoint
 
 PROFILES_PER_SHARD = 2_000
 
+_FEWEST_CELLS = 8
 _PILOT_SAMPLES = 200
 _INDEX_PASSES = 2
 _MATCHES = "sample_id string, neighbor_id string, similarity double"
@@ -33,7 +34,9 @@ def similar_samples(values: DataFrame, n_neighbors: int = 5, recall: float = 0.9
     matrix = ProfileMatrix.of(values, unit_length=True)
     if matrix.n_samples < 2:
         return _best(values.sparkSession.createDataFrame([], _MATCHES), n_neighbors)
-    centres = matrix.pilot(math.isqrt(matrix.n_samples), seed).dense
+    # A profile is sent to every cell that it searches, so cells far smaller than a shard cost more than they save.
+    n_cells = min(math.isqrt(matrix.n_samples), max(_FEWEST_CELLS, 2 * matrix.n_samples // PROFILES_PER_SHARD))
+    centres = matrix.pilot(n_cells, seed).dense
     for _ in range(_INDEX_PASSES):
         centres = _unit(cluster_means(matrix, centres)[1])
     depth = _search_depth(matrix, centres, n_neighbors, recall, seed + 1)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyseq.plans.ingestion import EXPRESSION
 from tallyseq.plans.normalization import SAMPLE_QC
-from tallyseq.plans.warehouse import SIGNATURES, STAGING
+from tallyseq.plans.warehouse import STAGING, read_signatures
 from tallyseq.queries import layers
 from tallyseq.sources.inputs import stream_input
 from tallyseq.sources.scratch import scratch_folder
@@ -50,7 +50,7 @@ def stream_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked signature table, kept current as deliveries and corrections arrive."""
     folder, loads = scratch_folder(spark, "stream"), stream_input(spark, data_dir, "expression_loads")
     query = warehouse.maintain_signatures(loads, layers.metadata(spark, data_dir), folder)
-    return _caught_up(spark, query, folder).read(SIGNATURES).drop("updated_at")
+    return read_signatures(_caught_up(spark, query, folder))
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

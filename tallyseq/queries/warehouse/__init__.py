@@ -65,7 +65,7 @@ def condition_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all warehouse layers, and return the genes ranked by their tumour-normal difference."""
     loads, metadata = layers.loads(spark, data_dir), layers.metadata(spark, data_dir)
-    return _content(warehouse.build_warehouse(loads, metadata, _folder(spark)), warehouse.SIGNATURES)
+    return warehouse.read_signatures(warehouse.build_warehouse(loads, metadata, _folder(spark)))
 
 
 def refresh_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,20 +79,20 @@ def refresh_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked signatures straight from the series files, with conditions inferred from their metadata."""
     store = end_to_end.series_to_signatures(read_input(spark, data_dir, "series_lines"), _folder(spark))
-    return _content(store, warehouse.SIGNATURES)
+    return warehouse.read_signatures(store)
 
 
 def matrix_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked signatures straight from the wide count matrix."""
     matrix, metadata = read_input(spark, data_dir, "count_matrix"), layers.metadata(spark, data_dir)
-    return _content(end_to_end.matrix_to_signatures(matrix, metadata, _folder(spark)), warehouse.SIGNATURES)
+    return warehouse.read_signatures(end_to_end.matrix_to_signatures(matrix, metadata, _folder(spark)))
 
 
 def counts_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked signatures with gene symbols straight from the long counts, normalised with gene lengths."""
     counts, annotation = read_input(spark, data_dir, "read_counts"), layers.annotation(spark, data_dir)
     store = end_to_end.counts_to_signatures(counts, annotation, layers.metadata(spark, data_dir), _folder(spark))
-    return _content(store, warehouse.SIGNATURES)
+    return warehouse.read_signatures(store)
 
 
 def top_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ CONDITIONS = _schema(sample_id=STRING, condition=STRING)
 EXPRESSION = _schema(sample_id=STRING, gene_id=STRING, raw_count=DOUBLE, tpm=DOUBLE, log2_tpm_plus1=DOUBLE)
 NORMALIZED = _schema(EXPRESSION, qc_pass=BOOLEAN, qc_fail_reason=STRING)
 DELIVERED = _schema(NORMALIZED, loaded_at=TIMESTAMP)
+RAW_LOADS = _schema(DELIVERED, arrived_at=TIMESTAMP, load_id=BIGINT)
 MITO_FRACTIONS = _schema(sample_id=STRING, mito_fraction=DOUBLE)
 
 # The tables of a data folder. The wide count matrix is absent because its columns depend on its samples.
@@ -43,7 +44,7 @@ INPUT_TABLES = {
     "archive_files": _schema(CACHED_FILES, fetched_at=TIMESTAMP),
     "series_lines": _schema(DATED_LINES, series_id=STRING),
     "read_counts": _schema(DATED_COUNTS, run_id=BIGINT),
-    "expression_loads": _schema(DELIVERED, arrived_at=TIMESTAMP, load_id=BIGINT),
+    "expression_loads": RAW_LOADS,
     "sample_metadata": _schema(
         CONDITIONS, tissue=STRING, organism=STRING, platform_id=STRING, geo_accession=STRING
     ),

@@ -34,7 +34,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it as a reliable checkpoint, which is quicker for summaries."""
     _checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities let the result be joined back to the rows that it came from in any session.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -40,7 +40,7 @@ def monitor_loads(loads: DataFrame, folder: str, every: str | None = None) -> St
         counts = arrived.unionByName(newcomers, allowMissingColumns=True).drop("sample_id").fillna(0)
         accumulate(store, DAILY_LOADS, add_up(counts, ["arrival_day"]), ["arrival_day"], _daily_columns)
 
-    loads = conform(loads, schemas.INPUT_TABLES["expression_loads"], "the delivered rows")
+    loads = conform(loads, schemas.RAW_LOADS, "the delivered rows")
     return start_into_store(loads, folder, tally, every)
 
 

@@ -207,6 +207,13 @@ def test_saved_classifier_scores_later_samples_and_never_sees_held_out_ones(spar
     assert_same_rows(again.read(classification.MODEL), model)
 
 
+def test_gene_that_hardly_varied_in_training_cannot_overrule_the_others(spark, folder):
+    metadata = frame(spark, [(f"S{at:02d}", ["normal", "tumor"][at % 2]) for at in range(4)], schemas.CONDITIONS)
+    values = as_values(spark, [[0, 3.0], [5, 3.001], [0, np.nan], [5, np.nan], [0, 6.0]])
+    predictions = classification.train_classifier(values, metadata, folder).read(classification.PREDICTIONS)
+    assert rows_of(predictions.where("data_split = 'UNLABELLED'"), "predicted_condition") == [("NORMAL",)]
+
+
 def test_classifier_without_evidence_falls_back_on_the_share_of_tumours(spark, folder):
     metadata = frame(spark, [("S00", "tumor"), ("S01", "tumor"), ("S02", "normal")], schemas.CONDITIONS)
     store = classification.train_classifier(as_values(spark, [[1]] * 3), metadata, folder)

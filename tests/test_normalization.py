@@ -13,6 +13,7 @@ from tallyseq.operators.matrix import melt
 from tallyseq.operators.normalization import normalize
 from tallyseq.operators.quality import QcLimits, sample_qc
 from tallyseq.plans import normalization, validation
+from tallyseq.queries.counts import normalize_counts
 from tallyseq.sources import schemas
 from tallyseq.sources.inputs import read_input
 from tests.support import assert_same_rows, expected, frame, rows_of
@@ -79,6 +80,12 @@ def test_counts_job_stores_the_quality_table(spark, data_folders, folder):
     assert_same_rows(store.read(normalization.SAMPLE_QC), expected("sample_qc", data))
 
 
+def test_normalisation_does_not_need_adaptive_execution(spark, data_folders):
+    session, data = spark.newSession(), data_folders["made_up"]
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    assert_same_rows(normalize_counts(session, data), expected("normalize_counts", data))
+
+
 def test_acceptance_checks_catch_each_kind_of_damage(spark):
     rows = [("S1", "A", 1.0, 9e5, -1.0), ("S1", "B", 2.0, 1e5, 1.0), ("S2", "A", 1.0, 999_999.0, 1.0)]
     expression = frame(spark, rows, schemas.EXPRESSION)

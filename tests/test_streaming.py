@@ -96,7 +96,7 @@ def test_platform_monitor(spark, follow, data, folder):
 
 def test_signatures_follow_new_samples_withdrawals_changed_labels_and_batch_jobs(spark, tmp_path, folder):
     def after(labels: str, *rows: dict) -> list[tuple]:
-        arrivals = arrow_table(rows, schemas.INPUT_TABLES["expression_loads"])
+        arrivals = arrow_table(rows, schemas.RAW_LOADS)
         pq.write_to_dataset(arrivals, tmp_path / "expression_loads.parquet")
         metadata = frame(spark, zip(["S1", "S2", "S3"], labels.split()), schemas.CONDITIONS)
         loads = stream_input(spark, tmp_path, "expression_loads")

@@ -23,7 +23,7 @@ NO_LIMITS = QcLimits(0, 0, 1)
 
 @pytest.fixture
 def loads(spark):
-    return lambda *rows: frame(spark, rows, schemas.INPUT_TABLES["expression_loads"])
+    return lambda *rows: frame(spark, rows, schemas.RAW_LOADS)
 
 
 @pytest.fixture
