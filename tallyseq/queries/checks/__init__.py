@@ -29,7 +29,7 @@ def validate_normalized_outputs(spark: SparkSession, data_dir: str) -> DataFrame
 
 def check_tpm_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the TPM values of each delivery add up to one million."""
-    return checks.tpm_totals(layers.loads(spark, data_dir))
+    return checks.tpm_totals(read_input(spark, data_dir, "expression_loads"))
 
 
 def check_tpm_monotone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def gene_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which newly arrived rows each scheduled staging run takes, and which its watermark skips."""
-    return staging.audit_watermarks(layers.loads(spark, data_dir), layers.STAGING_CUTOFFS)
+    return staging.audit_watermarks(read_input(spark, data_dir, "expression_loads"), layers.STAGING_CUTOFFS)
 
 
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

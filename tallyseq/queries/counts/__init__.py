@@ -9,27 +9,19 @@ from tallyseq.sources.inputs import input_path, read_input
 from tallyseq.sources.scratch import materialize, scratch_folder
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "read_counts")
-
-
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "count_matrix")
-
-
 def melt_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable cells of the wide count matrix as long rows."""
-    return matrix.melt(_matrix(spark, data_dir))
+    return matrix.melt(layers.matrix(spark, data_dir))
 
 
 def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the count matrix, and the null, non-finite, negative, zero and positive cells per sample."""
-    return matrix.profile(_matrix(spark, data_dir))
+    return matrix.profile(layers.matrix(spark, data_dir))
 
 
 def annotate_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A symbol and biotype for every gene of the count matrix, annotated or not."""
-    return annotation.annotate_genes(_matrix(spark, data_dir), layers.annotation(spark, data_dir))
+    return annotation.annotate_genes(read_input(spark, data_dir, "count_matrix"), layers.annotation(spark, data_dir))
 
 
 def normalize_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +34,13 @@ def normalize_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the long counts to TPM with annotated gene lengths, and return the rows with their verdicts."""
     folder = scratch_folder(spark, "normalized")
-    store = normalization.normalize_counts(_counts(spark, data_dir), folder, layers.annotation(spark, data_dir))
+    store = normalization.normalize_counts(layers.counts(spark, data_dir), folder, layers.annotation(spark, data_dir))
     return store.read(normalization.EXPRESSION_NORMALIZED)
 
 
 def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library size, detected genes and mitochondrial share of every sample, and why it fails if it does."""
-    return quality.sample_qc(_counts(spark, data_dir))
+    return quality.sample_qc(read_input(spark, data_dir, "read_counts"))
 
 
 def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,54 +55,54 @@ def qc_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per sample and gene over all its runs, a repeated delivery counting once."""
-    return runs.collapse_runs(_counts(spark, data_dir))
+    return runs.collapse_runs(layers.counts(spark, data_dir))
 
 
 def run_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each run agrees with the other runs of its sample, which exposes mix-ups and drift."""
-    return runs.run_concordance(_counts(spark, data_dir))
+    return runs.run_concordance(read_input(spark, data_dir, "read_counts"))
 
 
 def duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples with identical counts under different ids, which would count twice in every mean."""
-    return runs.duplicate_samples(_counts(spark, data_dir))
+    return runs.duplicate_samples(read_input(spark, data_dir, "read_counts"))
 
 
 def biotype_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's reads broken down by gene biotype."""
-    return libraries.biotype_composition(_counts(spark, data_dir), layers.annotation(spark, data_dir))
+    return libraries.biotype_composition(layers.counts(spark, data_dir), layers.annotation(spark, data_dir))
 
 
 def library_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a few genes dominate each sample's reads."""
-    return libraries.library_complexity(_counts(spark, data_dir))
+    return libraries.library_complexity(layers.counts(spark, data_dir))
 
 
 def saturation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genes that each sample would detect at lower depths, which tells whether more depth would help."""
-    return libraries.saturation_curves(_counts(spark, data_dir))
+    return libraries.saturation_curves(layers.counts(spark, data_dir))
 
 
 def gene_length_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each sample's counts grow with gene length, and so whether correcting for length suits it."""
-    return libraries.length_bias(_counts(spark, data_dir), layers.annotation(spark, data_dir))
+    return libraries.length_bias(layers.counts(spark, data_dir), layers.annotation(spark, data_dir))
 
 
 def size_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's sequencing depth by the median of ratios."""
-    return libraries.size_factors(materialize(libraries.gene_sums(_counts(spark, data_dir))))
+    return libraries.size_factors(materialize(libraries.gene_sums(layers.counts(spark, data_dir))))
 
 
 def downsample_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """All samples thinned at random to the minimum library size, so that they compare at equal depth."""
-    return libraries.downsample(_counts(spark, data_dir))
+    return libraries.downsample(layers.counts(spark, data_dir))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and the 99th percentile of each sample's counts, for box plots."""
-    return sketches.count_distributions(_counts(spark, data_dir))
+    return sketches.count_distributions(read_input(spark, data_dir, "read_counts"))
 
 
 def approx_count_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately how many different genes, samples and pairs were counted, per month and overall."""
-    return sketches.monthly_shape(_counts(spark, data_dir))
+    return sketches.monthly_shape(read_input(spark, data_dir, "read_counts"))

@@ -6,7 +6,6 @@ from tallyseq.models import count_model, expression_classifier, holdout
 from tallyseq.operators import resampling, signature_reports, signatures, significance, sketches, strata
 from tallyseq.plans import classification
 from tallyseq.queries import layers
-from tallyseq.sources.inputs import read_input
 from tallyseq.sources.scratch import scratch_folder
 
 
@@ -61,8 +60,7 @@ def signature_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_model_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests of each gene's change on the raw counts, adjusted for sequencing depth and series."""
-    counts = read_input(spark, data_dir, "read_counts")
-    return count_model.count_model_tests(counts, layers.metadata(spark, data_dir))
+    return count_model.count_model_tests(layers.counts(spark, data_dir), layers.metadata(spark, data_dir))
 
 
 def approx_gene_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

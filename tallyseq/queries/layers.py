@@ -1,4 +1,4 @@
-"""The warehouse layers of a data folder, derived on the fly for queries that only read them.
+"""The inputs of a data folder, and its warehouse layers derived on the fly for queries that only read them.
 
 With a stored warehouse, give the operators its tables instead.
 """
@@ -15,8 +15,16 @@ from tallyseq.sources.scratch import materialize
 STAGING_CUTOFFS = (datetime(2025, 3, 1), datetime(2025, 5, 1))
 
 
+def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "count_matrix", spread=True)
+
+
+def counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "read_counts", spread=True)
+
+
 def loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "expression_loads")
+    return read_input(spark, data_dir, "expression_loads", spread=True)
 
 
 def metadata(spark: SparkSession, data_dir: str) -> DataFrame:

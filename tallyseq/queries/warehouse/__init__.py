@@ -42,7 +42,7 @@ def load_matrix_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the count matrix to a warehouse of the delivered rows, and summarise the staging table by sample."""
     folder = _folder(spark)
     warehouse.create_warehouse(layers.loads(spark, data_dir), folder)
-    stamp = warehouse.add_matrix(read_input(spark, data_dir, "count_matrix"), folder, first_stamp=FIRST_LOAD_STAMP)
+    stamp = warehouse.add_matrix(layers.matrix(spark, data_dir), folder, first_stamp=FIRST_LOAD_STAMP)
     return staging.sample_summary(TableStore(spark, folder).read(warehouse.STAGING), stamp)
 
 
@@ -84,13 +84,13 @@ def series_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked signatures straight from the wide count matrix."""
-    matrix, metadata = read_input(spark, data_dir, "count_matrix"), layers.metadata(spark, data_dir)
+    matrix, metadata = layers.matrix(spark, data_dir), layers.metadata(spark, data_dir)
     return warehouse.read_signatures(end_to_end.matrix_to_signatures(matrix, metadata, _folder(spark)))
 
 
 def counts_to_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked signatures with gene symbols straight from the long counts, normalised with gene lengths."""
-    counts, annotation = read_input(spark, data_dir, "read_counts"), layers.annotation(spark, data_dir)
+    counts, annotation = layers.counts(spark, data_dir), layers.annotation(spark, data_dir)
     store = end_to_end.counts_to_signatures(counts, annotation, layers.metadata(spark, data_dir), _folder(spark))
     return warehouse.read_signatures(store)
 

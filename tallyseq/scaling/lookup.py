@@ -65,7 +65,13 @@ class Lookup:
         exact = (name for name, kind in rows.dtypes if kind in ("string", "int", "bigint"))
         spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *exact), n_salts))
         repeated = salted(self.frame, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return spread.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return spread.join(repeated.hint(self._shuffled_strategy()), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _shuffled_strategy(self) -> str:
+        """A hash join spares sorting the large table, provided that each task can hold its share of the summary."""
+        spark = self.frame.sparkSession
+        bytes_per_task = self.measured["n_bytes"] / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return "shuffle_hash" if bytes_per_task <= max_broadcast_bytes(spark) else "merge"
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

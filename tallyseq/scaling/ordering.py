@@ -5,16 +5,21 @@ rows are cut into consecutive slices instead. Every slice runs its own window an
 earlier slices of the same group add up to.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyseq.functions import ColumnOrName
 from tallyseq.scaling.lookup import attach
 from tallyseq.settings import max_group_rows
-from tallyseq.sources.scratch import checkpoint_counted, checkpoint_measured
+from tallyseq.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
+
+# monotonically_increasing_id has a row's number within its partition in this many bits, and the partition above them.
+_ROW_NUMBER_BITS = 33
 
 
 class Running(NamedTuple):
@@ -46,6 +51,8 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of each group from 1 without gaps. With no keys, number the whole table."""
+    if not keys:
+        return _with_global_position(rows, order, name)
     counted = with_preceding(rows, keys, order, **{name: running_sum(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
 
@@ -72,6 +79,16 @@ def with_preceding(
     return _accumulate(sliced, _earlier(slice_keys, order), totals, carried=n_slices > 1).drop("_slice")
 
 
+def _with_global_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """After a distributed sort, a position is the row's number in its slice plus the sizes of the earlier slices."""
+    numbered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    slice_no = F.shiftright("_id", _ROW_NUMBER_BITS).cast("int")
+    sizes = dict(numbered.groupBy(slice_no).count().collect())
+    starts = itertools.accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    start = F.lit(np.fromiter(starts, np.int64))[slice_no]
+    return numbered.withColumn(name, start + F.col("_id") % 2**_ROW_NUMBER_BITS).drop("_id")
+
+
 def _earlier(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

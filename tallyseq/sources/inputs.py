@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyseq.sources.filesystem import FileSystem
 from tallyseq.sources.schemas import INPUT_TABLES, conform
 
-_MEASUREMENT_TABLES = {"count_matrix", "read_counts", "expression_loads"}
 _BYTES_TO_FILL_A_CORE = 1024 * 1024
 _ROWS_PER_CHUNK = 512
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -18,15 +17,15 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, checked against its declared columns if it has any."""
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read an input table, checked against its declared columns if it has any. For ``spread``, see ``read_spread``."""
     path = input_path(data_dir, name)
-    table = read_measurements(spark, path) if name in _MEASUREMENT_TABLES else spark.read.parquet(path)
+    table = read_spread(spark, path) if spread else spark.read.parquet(path)
     return conform(table, INPUT_TABLES[name], name) if name in INPUT_TABLES else table
 
 
-def read_measurements(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet counts so that every core gets a share of them.
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet so that every core gets a share, for work that costs more per row than a shuffle does.
 
     Spark plans a task per few megabytes and never splits a row group, yet a few megabytes hold millions of
     counts. So an input that is too small to fill the cores is dealt out to them, in chunks of neighbouring rows

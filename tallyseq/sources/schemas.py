@@ -66,3 +66,8 @@ def conform(frame: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     if problems:
         raise SchemaError(f"Cannot use {name}: {'; '.join(problems)}")
     return frame.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+
+
+def with_origin(schema: T.StructType, frame: DataFrame) -> T.StructType:
+    """``schema``, extended by file_name if the frame says which series file each row came from."""
+    return _schema(schema, file_name=STRING) if "file_name" in frame.columns else schema

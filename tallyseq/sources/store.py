@@ -78,8 +78,8 @@ class TableStore:
     ) -> Rewrite:
         """Fold ``rows`` into an unpartitioned table, rewriting only the files that they concern.
 
-        The files that share a value of the non-null column ``on`` with ``rows`` give way to
-        ``combine(stored, rows)``, where ``stored`` is all the rows of those files. ``rows`` is read more than once.
+        The ``stored`` rows that share a value of the non-null column ``on`` with ``rows`` give way to
+        ``combine(stored, rows)``. The other rows of their files are just copied. ``rows`` is read more than once.
         """
         if table not in self:
             return Rewrite([], self.replace(table, combine(rows.limit(0), rows)))
@@ -89,8 +89,9 @@ class TableStore:
         located = arriving.restrict(stored.select(on, F.col(SOURCE_FILE).alias("_file")).distinct())
         retired_files = [row["_file"] for row in located.select("_file").distinct().collect()]
         kept, retired = self._split_parts(table, stored, set(retired_files))
-        merged = combine(self._read_parts(table, retired) if retired else stored.limit(0), rows)
-        part = self._write_part(table, self._matching(table, merged))
+        reread = self._read_parts(table, retired) if retired else stored.limit(0)
+        merged = self._matching(table, combine(arriving.attach(reread, "left_semi"), rows))
+        part = self._write_part(table, merged.unionByName(arriving.attach(reread, "left_anti")))
         self._tables[table]["parts"] = [*kept, part]
         return Rewrite(retired_files, self._read_parts(table, [part]))
 

@@ -22,11 +22,8 @@ def maintain_sample_qc(
 ) -> StreamingQuery:
     """Keep one current row per sample in ``sample_qc``. The streaming state is three numbers per sample."""
 
-    def supersede(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "sample_id", "left_anti").unionByName(changed)
-
     def publish(store: TableStore, changed: DataFrame) -> None:
-        store.merge(SAMPLE_QC, materialize(changed), "sample_id", supersede)
+        store.merge(SAMPLE_QC, materialize(changed), "sample_id", lambda _, current: current)
 
     verdicts = sample_qc(conform(counts, schemas.COUNTS, "the counts"), limits)
     return start_into_store(verdicts, folder, publish, every, output_mode="update")

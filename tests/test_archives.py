@@ -1,12 +1,9 @@
 """Reading downloads, checked against decoding each file in plain Python."""
 
 import gzip
-import re
-import zlib
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,29 +12,8 @@ from tallyseq.sources import schemas
 from tallyseq.sources.archives import decode_files, read_plain_files
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.store import TableStore
-from tests.support import Stopped, arrow_table, assert_same_rows, cases, expected, frame, rows_of, run_sql
-
-
-def content_of(file: dict) -> bytes | None:
-    if not file["file_name"].endswith(".gz"):
-        return file["file_bytes"]
-    try:
-        return gzip.decompress(file["file_bytes"]) if file["file_bytes"] else None
-    except (OSError, EOFError, zlib.error):
-        return None
-
-
-def cached_files(data: str) -> list[dict]:
-    return pq.read_table(f"{data}/archive_files.parquet").to_pylist()
-
-
-def decoded_lines(data: str) -> pa.Table:
-    rows = []
-    for file in cached_files(data):
-        lines = re.split("\r\n|\r|\n", (content_of(file) or b"").decode(errors="replace"))
-        numbered = enumerate(lines if lines[-1] else lines[:-1], start=1)
-        rows += [file | {"line_no": line_no, "line_text": text} for line_no, text in numbered]
-    return arrow_table(rows, schemas.INPUT_TABLES["series_lines"])
+from tests.plain_decoding import cached_files, content_of, decoded_lines
+from tests.support import Stopped, assert_same_rows, cases, expected, frame, rows_of, run_sql
 
 
 def file_reports(data: str) -> pa.Table:

@@ -32,6 +32,7 @@ def run(spark, tmp_path):
 def test_downloads_become_signatures_step_by_step(run, tmp_path, capsys):
     (tmp_path / "downloads").mkdir()
     (tmp_path / "downloads/GSE1_series_matrix.txt.gz").write_bytes(gzip.compress("\n".join(SERIES).encode()))
+    (tmp_path / "downloads/GSE1-1_series_matrix.txt").write_text("\n".join(SERIES))
     commands = [
         "ingest ~/downloads ~/ingested --accessions GSE1",
         "normalize ~/ingested/expression ~/normalized --min-library-size 100 --min-detected-genes 3",
@@ -45,6 +46,7 @@ def test_downloads_become_signatures_step_by_step(run, tmp_path, capsys):
 
     ranked = pq.read_table(tmp_path / "signatures.parquet").sort_by("rank_by_change").to_pydict()
     assert (ranked["gene_id"], ranked["direction"]) == (["SMAD4", "KRAS"], ["DOWN", "UP"])
+    assert ranked["mean_tpm_tumor"] == pytest.approx([1e6 * 5 / 195, 1e6 * 90 / 195])
     assert "warehouse/gene_expression/v" in capsys.readouterr().out
 
 

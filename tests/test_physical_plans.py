@@ -8,7 +8,7 @@ import pytest
 from tallyseq.operators import quality, requests, series_samples, series_tables, signatures, staging
 from tallyseq.operators.normalization import normalize
 from tallyseq.queries import exploration, layers
-from tallyseq.sources.inputs import input_path, read_input
+from tallyseq.sources.inputs import input_path
 from tests.support import data_dir
 
 
@@ -66,5 +66,5 @@ def test_top_lists_are_cut_before_the_shuffle(plan, spark):
 
 
 def test_dealing_out_a_small_input_keeps_filters_and_pruning_at_the_scan(plan, spark):
-    text = plan(read_input(spark, data_dir("sf0.001"), "read_counts").where("run_id > 7").select("gene_id"))
+    text = plan(layers.counts(spark, data_dir("sf0.001")).where("run_id > 7").select("gene_id"))
     assert "GreaterThan(run_id,7)" in text and "sample_id" not in text

@@ -13,6 +13,7 @@ from tallyseq.scaling.components import with_component
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.scaling.medians import grouped_median, overall_median
 from tallyseq.scaling.ordering import running_max, running_min, running_sum, with_position, with_preceding
+from tallyseq.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.support import frame, rows_of
 
 COLUMNS = "key string, id int, value double"
@@ -30,13 +31,19 @@ def by_key(rows: list[tuple]) -> dict[str, list[tuple]]:
     return {key: list(group) for key, group in itertools.groupby(sorted(rows), lambda row: row[0])}
 
 
-def test_lookup_equals_a_plain_join(either_spark, skewed):
-    rows = frame(either_spark, [*skewed, *[(None, 0, 0.0)] * 50], COLUMNS)
-    summary = frame(either_spark, [("hot", 1), ("hot", 2), ("k1", 3), ("unused", 4), (None, 5)], "key string, n int")
+@pytest.mark.parametrize(("limit", "join"), [(1_000, "BroadcastHash"), (100, "ShuffledHash"), (10, "SortMerge")])
+def test_lookup_equals_a_plain_join_whichever_strategy_its_size_calls_for(spark, skewed, capsys, limit, join):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, limit)
+    session.conf.set(MAX_GROUP_ROWS, 7)
+    rows = frame(session, [*skewed, *[(None, 0, 0.0)] * 50], COLUMNS)
+    summary = frame(session, [("hot", 1), ("hot", 2), ("k1", 3), ("unused", 4), (None, 5)], "key string, n int")
     lookup = Lookup(summary, ["key"], total=F.sum("n"))
     assert (lookup.n_rows, lookup.measured["total"]) == (5, 15)
     for how in ("inner", "left", "left_semi", "left_anti"):
         assert rows_of(lookup.attach(rows, how)) == rows_of(rows.join(summary, "key", how))
+    lookup.attach(rows).explain()
+    assert f"{join}Join [key" in capsys.readouterr().out
 
 
 def test_lookup_too_large_to_broadcast_spreads_even_identical_rows(cramped_spark):

@@ -22,7 +22,7 @@ def test_conform_widens_numbers_and_names_every_problem(spark):
 
 
 def test_small_measurement_file_is_shared_evenly_by_the_cores(spark):
-    sizes = read_input(spark, data_dir("sf0.01"), "read_counts").groupBy(F.spark_partition_id()).count()
+    sizes = read_input(spark, data_dir("sf0.01"), "read_counts", spread=True).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in sizes.collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.5 * min(sizes)
 

@@ -17,8 +17,8 @@ from tallyseq.sources.inputs import read_input, stream_input
 from tallyseq.sources.store import TableStore
 from tallyseq.streaming import ingestion, monitors, normalization, warehouse
 from tests.made_up import delivered
+from tests.plain_decoding import decoded_lines
 from tests.support import Stopped, arrow_table, assert_same_rows, expected, frame, rows_of
-from tests.test_archives import decoded_lines
 
 
 @pytest.fixture
