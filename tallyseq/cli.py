@@ -139,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
 
     querying = add(query)
-    querying.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     querying.add_argument("data_dir")
     for printing in (querying, add(show, "table")):
         printing.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")

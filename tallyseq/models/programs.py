@@ -5,73 +5,57 @@ samples apart rather than the level they all share. Genes that a sample was not
 fit instead of being taken as 0; otherwise the programs would merely rediscover the platforms.
 """
 
-from typing import NamedTuple
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.models.profiles import Block, ProfileMatrix, as_lists
-from tallyseq.scaling.lookup import attach
 
 _MAX_PASSES = 50
 _SWEEPS = 30
 
 # The fit stops once a pass explains less than this further share of the sum of squares.
-_TOLERANCE = 5e-4
+_TOLERANCE = 1e-4
+
+# Each pass starts this far beyond the last one's result, in the direction that it moved. That saves many passes.
+_MOMENTUM = 0.7
 
 # A light penalty on both factors keeps rarely measured genes from getting huge weights.
 _RIDGE = 1.0
 
 
-class Programs(NamedTuple):
-    """``genes`` has program, gene_id and weight; ``shares`` has sample_id, program and share."""
-
-    genes: DataFrame
-    shares: DataFrame
-
+def expression_programs(values: DataFrame, n_programs: int = 5, seed: int = 0) -> DataFrame:
+    """Find programs, numbered from 1 by how much they explain, by alternating non-negative least squares.
 
-def fit_programs(values: DataFrame, n_programs: int = 5, seed: int = 0) -> Programs:
-    """Find programs, numbered from 1 by how much they are used, by alternating non-negative least squares.
-
-    A program's weights add up to 1. So do a sample's shares, unless no program is active in it.
+    Where member_kind is GENE, ``share`` is the gene's weight in the program, and a program's weights add up to 1.
+    Where it is SAMPLE, it is the program's part in the sample, and a sample's parts add up to 1 unless all are 0.
     """
     matrix = ProfileMatrix.of(values)
     if matrix.sum_of_squares == 0:
-        schemas = "program int, gene_id string, weight double", "sample_id string, program int, share double"
-        return Programs(*(values.sparkSession.createDataFrame([], schema) for schema in schemas))
+        columns = "member_kind string, member_id string, program int, share double"
+        return values.sparkSession.createDataFrame([], columns)
     weights = _fit_weights(matrix, n_programs, seed)
 
-    def shares(block: Block) -> list:
+    def parts(block: Block) -> list:
         return [as_lists(_proportions(_usages(block, weights) * weights.sum(axis=0), axis=1))]
 
-    def by_program(frame: DataFrame, member: str, name: str) -> DataFrame:
-        listed = frame.select(member, F.posexplode(name).alias("program", name))
-        return listed.withColumn("program", F.col("program") + 1)
-
-    genes = by_program(matrix.per_gene(weight=_proportions(weights, axis=0)), "gene_id", "weight")
-    return Programs(
-        genes.where(F.col("weight") > 0).select("program", "gene_id", "weight"),
-        by_program(matrix.with_columns(shares, "share array<double>"), "sample_id", "share"),
+    genes = matrix.per_gene(shares=_proportions(weights, axis=0))
+    samples = matrix.with_columns(parts, "shares array<double>")
+    members = genes.selectExpr("'GENE' AS member_kind", "gene_id AS member_id", "shares").union(
+        samples.selectExpr("'SAMPLE'", "sample_id", "shares")
     )
-
-
-def described_shares(programs: Programs, n_genes: int = 10) -> DataFrame:
-    """The shares with each program's top_genes, heaviest first, to tell what it stands for."""
-    rank = F.row_number().over(Window.partitionBy("program").orderBy(F.desc("weight"), "gene_id"))
-    leading = programs.genes.withColumn("rank", rank).where(F.col("rank") <= n_genes)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "gene_id")))["gene_id"]
-    names = leading.groupBy("program").agg(F.array_join(in_order, ", ").alias("top_genes"))
-    return attach(programs.shares, names, ["program"]).select("sample_id", "program", "share", "top_genes")
+    listed = members.select("member_kind", "member_id", F.posexplode("shares").alias("program", "share"))
+    return listed.withColumn("program", F.col("program") + 1)
 
 
 def _fit_weights(matrix: ProfileMatrix, n_programs: int, seed: int) -> np.ndarray:
     """Each pass solves for the samples' usages in the tasks, and returns every gene's normal equations."""
-    weights = np.random.default_rng(seed).random((matrix.n_genes, n_programs))
+    weights = ahead = np.random.default_rng(seed).random((matrix.n_genes, n_programs))
     explained = 0.0
     for _ in range(_MAX_PASSES):
-        gram, target = _gene_equations(matrix, weights)
-        weights = _non_negative_solutions(gram, target)
+        gram, target = _gene_equations(matrix, ahead)
+        previous, weights = weights, _non_negative_solutions(gram, target)
+        ahead = np.maximum(weights + _MOMENTUM * (weights - previous), 0)
         before, explained = explained, np.sum(weights * target)
         if abs(explained - before) < _TOLERANCE * matrix.sum_of_squares:
             break

@@ -79,5 +79,5 @@ def approx_similar_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expression_programs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of five non-negative gene programs in every sample, with each program's leading genes."""
-    return programs.described_shares(programs.fit_programs(layers.values(spark, data_dir)))
+    """Five non-negative gene programs: the weight of every gene in each, and the share of each in every sample."""
+    return programs.expression_programs(layers.values(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyseq.settings import max_broadcast_bytes, max_group_rows
 from tallyseq.sources.scratch import checkpoint_measured
 
+# More keys than this are joined instead of being listed in a filter.
 MOST_FILTER_VALUES = 1_000
 
 # A key is hot only if it holds more than this fraction of the rows, so there are fewer hot keys than this.
@@ -18,9 +19,9 @@ _ROW_OVERHEAD_BYTES = 32
 class Lookup:
     """A summary with scalar columns, computed once and measured, ready to be joined to large tables.
 
-    Summaries grow with the data, and Spark cannot estimate the size of an aggregate. If the measured size is
-    within the broadcast limit, the large table is not shuffled at all. Beyond it the join is a shuffle in
-    which hot keys are salted. Further ``measures`` of the summary are taken in the same pass.
+    Summaries grow with the data, and Spark cannot estimate the size of an aggregate. If the summary, or the part
+    of it that a table needs, is within the broadcast limit, that table is not shuffled at all. Otherwise the join
+    is a shuffle in which hot keys are salted. Further ``measures`` of the summary are taken in the same pass.
     """
 
     def __init__(self, summary: DataFrame, keys: Sequence[str], **measures: Column):
@@ -28,13 +29,20 @@ class Lookup:
         self.frame, self.measured = checkpoint_measured(
             summary, n_rows=F.count("*"), n_bytes=_total_bytes(summary), **measures
         )
-        self.n_rows = self.measured["n_rows"]
+        self.n_rows, self.n_bytes = self.measured["n_rows"], self.measured["n_bytes"]
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the summary; ``how`` is inner, left, left_semi or left_anti."""
-        if self.measured["n_bytes"] <= max_broadcast_bytes(rows.sparkSession):
-            return rows.join(F.broadcast(self.frame), self.keys, how)
-        return self._salted_join(rows, how)
+        summary, limit = self, max_broadcast_bytes(rows.sparkSession)
+        if summary.n_bytes > limit:
+            sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
+            sizes, found = checkpoint_measured(sizes, n_keys=F.count("*"), n_rows=F.sum("_size"))
+            # A catalogue, for one, lists many more samples than any table has.
+            if found["n_keys"] < self.n_rows / 2:
+                summary = Lookup(self.frame.join(sizes, self.keys, "left_semi"), self.keys)
+            if summary.n_bytes > limit:
+                return summary._salted_join(rows, how, sizes, found["n_rows"] or 0)
+        return rows.join(F.broadcast(summary.frame), self.keys, how)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose single key is in the summary. A few keys become a filter that the scan can skip by."""
@@ -43,16 +51,14 @@ class Lookup:
         (key,) = self.keys
         return rows.where(F.col(key).isin([row[key] for row in self.frame.select(key).collect()]))
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str, sizes: DataFrame, n_rows: int) -> DataFrame:
         """Spread each hot key over as many tasks as it needs, repeating only that key's summary rows.
 
         The salt is a hash of the row and of the partition that it comes from, which spreads identical copies too.
         A retried task must route its rows as the lost one did, so it involves neither random numbers nor floats,
         whose last digits depend on the order of summation.
         """
-        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
-        sizes, measured = checkpoint_measured(sizes, total=F.sum("_size"))
-        per_salt = max(max_group_rows(rows.sparkSession), (measured["total"] or 0) // _MOST_HOT_KEYS)
+        per_salt = max(max_group_rows(rows.sparkSession), n_rows // _MOST_HOT_KEYS)
         # Keys are matched by hash here, which also spreads the null keys of an outer join.
         key = F.xxhash64(*self.keys).alias("_key")
         hot = sizes.where(F.col("_size") > per_salt).groupBy(key).agg(F.max("_size").alias("_size"))
@@ -70,7 +76,7 @@ class Lookup:
     def _shuffled_strategy(self) -> str:
         """A hash join spares sorting the large table, provided that each task can hold its share of the summary."""
         spark = self.frame.sparkSession
-        bytes_per_task = self.measured["n_bytes"] / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bytes_per_task = self.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
         return "shuffle_hash" if bytes_per_task <= max_broadcast_bytes(spark) else "merge"
 
 

@@ -84,11 +84,16 @@ def test_similar_samples_are_mostly_the_true_ones(data, result):
     assert_mostly_true_neighbors(result.to_pandas(), data)
 
 
+def program_shares(found: pd.DataFrame) -> pd.DataFrame:
+    return found.pivot(index=["member_kind", "member_id"], columns="program", values="share")
+
+
 @cases("expression_programs")
-def test_program_shares_add_up_in_every_sample(data, result):
-    shares = result.to_pandas().pivot(index="sample_id", columns="program", values="share")
-    assert shares.index.equals(value_matrix(data).index) and list(shares) == [1, 2, 3, 4, 5]
-    assert (shares >= 0).all().all() and shares.sum(axis=1).round(9).isin([0, 1]).all()
+def test_shares_add_up_in_every_sample_and_every_program(data, result):
+    shares = program_shares(result.to_pandas())
+    assert list(shares.loc["SAMPLE"].index) == list(value_matrix(data).index) and list(shares) == [1, 2, 3, 4, 5]
+    assert (shares >= 0).all().all() and shares.loc["SAMPLE"].sum(axis=1).round(9).isin([0, 1]).all()
+    np.testing.assert_allclose(shares.loc["GENE"].sum(), 1)
 
 
 @cases("classify_condition")
@@ -151,11 +156,12 @@ def test_count_model_sees_through_depth_and_confounded_series(spark):
 def test_planted_programs_are_recovered_despite_absent_genes(spark):
     rng = np.random.default_rng(0)
     matrix = 4.0 * (np.arange(60)[:, None] % 3 == np.arange(24) // 8) + rng.normal(5, 0.3, (60, 24))
-    fitted = programs.fit_programs(as_values(spark, np.where(rng.random(matrix.shape) < 0.2, np.nan, matrix)), 3)
-    leading = programs.described_shares(fitted, n_genes=8).where("share > 0.8").collect()
-    assert len(leading) == 60
-    for row in leading:
-        assert {int(gene[1:]) // 8 for gene in row["top_genes"].split(", ")} == {int(row["sample_id"][1:]) % 3}
+    values = as_values(spark, np.where(rng.random(matrix.shape) < 0.2, np.nan, matrix))
+    shares = program_shares(programs.expression_programs(values, 3).toPandas())
+    assert len(shares.loc["SAMPLE"]) == 60
+    for sample, parts in shares.loc["SAMPLE"].iterrows():
+        leading_genes = shares.loc["GENE", parts.idxmax()].nlargest(8).index
+        assert parts.max() > 0.8 and {int(gene[1:]) // 8 for gene in leading_genes} == {int(sample[1:]) % 3}
 
 
 def test_neighbor_search_holds_when_cells_are_sharded(spark, data_folders, monkeypatch):

@@ -46,6 +46,15 @@ def test_lookup_equals_a_plain_join_whichever_strategy_its_size_calls_for(spark,
     assert f"{join}Join [key" in capsys.readouterr().out
 
 
+def test_large_lookup_is_still_broadcast_if_little_of_it_is_needed(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, 1_000)
+    joined = attach(session.range(-1, 2), session.range(500).selectExpr("id", "id * 2 AS twice"), ["id"], "left")
+    joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(joined) == [(-1, None), (0, 0), (1, 2)]
+
+
 def test_lookup_too_large_to_broadcast_spreads_even_identical_rows(cramped_spark):
     copies = cramped_spark.range(0, 3_000, 1, 30).select(F.when(F.col("id") >= 0, "hot").alias("key"))
     joined = attach(copies, frame(cramped_spark, [("hot", 1)], "key string, n int"), ["key"])
