@@ -2,16 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.errors import SchemaError
 from tallyseq.functions.identifiers import SAMPLE_PREFIX
 from tallyseq.functions.numbers import is_finite, is_measurement
 
-# Spark stops generating code and reading Parquet in column batches above 100 columns, so wider matrices are
-# melted in strips. Each strip reads only its own columns.
-_COLUMNS_PER_STRIP = 96
+# A task buffers thousands of values of every column that it reads, so wider matrices are melted in strips.
+_COLUMNS_PER_STRIP = 1_000
 
 
 def sample_columns(matrix: DataFrame, prefix: str = SAMPLE_PREFIX) -> list[str]:
@@ -30,16 +30,22 @@ def melt(matrix: DataFrame, prefix: str = SAMPLE_PREFIX) -> DataFrame:
 
 
 def _all_cells(matrix: DataFrame, prefix: str) -> DataFrame:
+    """Explodes an array of each row's cells, since ``unpivot`` is very slow to plan for thousands of columns."""
+
     def melt_strip(names: list[str]) -> DataFrame:
-        counts = (f"TRY_CAST({_quoted(name)} AS DOUBLE) AS {_quoted(name.upper())}" for name in names)
-        strip = matrix.selectExpr("CAST(gene_id AS STRING) AS gene_id", *counts)
-        return strip.unpivot("gene_id", None, "sample_id", "raw_count")
+        cells = ", ".join(f"TRY_CAST({_quoted(name)} AS DOUBLE)" for name in names)
+        strip = matrix.selectExpr("string(gene_id) AS gene_id", f"posexplode(array({cells})) AS (index, raw_count)")
+        return strip.select("gene_id", _sample_ids(names)[F.col("index")].alias("sample_id"), "raw_count")
 
     columns = sample_columns(matrix, prefix)
     starts = range(0, len(columns), _COLUMNS_PER_STRIP)
     return reduce(DataFrame.union, (melt_strip(columns[at : at + _COLUMNS_PER_STRIP]) for at in starts))
 
 
+def _sample_ids(columns: list[str]) -> Column:
+    return F.lit(np.array([name.upper() for name in columns]))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -57,7 +63,7 @@ def profile(matrix: DataFrame, prefix: str = SAMPLE_PREFIX) -> DataFrame:
     tallies = (F.count_if(test).alias(name) for name, test in kinds.items())
     counted = _all_cells(matrix, prefix).groupBy("sample_id").agg(F.count("*").alias("n_rows"), *tallies)
     # Starting from the column names keeps the samples of a matrix that has no rows.
-    sample_ids = F.lit([name.upper() for name in sample_columns(matrix, prefix)])
+    sample_ids = _sample_ids(sample_columns(matrix, prefix))
     samples = matrix.sparkSession.range(1).select(F.explode(sample_ids).alias("sample_id"))
     n_genes = matrix.agg(F.count_distinct("gene_id")).scalar()
     filled = samples.join(counted, "sample_id", "left").fillna(0)

@@ -17,7 +17,8 @@ TABLE_END = "!series_matrix_table_end"
 SAMPLE_LINE_PREFIX = "!Sample_"
 FIELD_SEPARATOR = "\t"
 
-_LINES_PER_BLOCK = 20_000
+# Few enough that even a file of tens of thousands of samples, with only as many lines as genes, is many blocks.
+_LINES_PER_BLOCK = 1_000
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def test_tpm_divides_by_length_and_assumes_one_where_it_is_unusable(spark, count
 
 
 def test_matrix_of_many_oddly_named_samples_melts_without_loss(spark):
-    names = [f"gsm{number}.`x" for number in range(250)]
+    names = [f"gsm{number}.`x" for number in range(2_100)]
     matrix = spark.createDataFrame(pa.table({**{name: [at] for at, name in enumerate(names)}, "gene_id": ["A"]}))
     assert rows_of(melt(matrix), "raw_count", "sample_id") == [(at, name.upper()) for at, name in enumerate(names)]
 
