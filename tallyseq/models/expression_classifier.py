@@ -5,6 +5,7 @@ tumour are the intercept plus the sum of weight * (value - train_mean), so a gen
 and scoring needs no more than a join and a sum.
 """
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -20,6 +21,10 @@ MODEL_COLUMNS = "gene_id string, weight double, train_mean double, intercept dou
 # Added to each gene's variance when markers are chosen, so that a few values that happen to agree don't win.
 _VARIANCE_FLOOR = 0.25
 
+# The fit standardises genes, which would give a huge weight to one that was hardly seen to vary. So a gene whose
+# spread is below this fraction of the typical gene's gets no weight.
+_LEAST_RELATIVE_SPREAD = 0.2
+
 
 def fit_classifier(values: DataFrame, labels: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Ridge logistic regression on all genes that vary among the labelled samples; empty if a label is missing.
@@ -32,11 +37,12 @@ def fit_classifier(values: DataFrame, labels: DataFrame, penalty: float = 1.0) -
     matrix = ProfileMatrix.of(attach(values, labels.select("sample_id"), ["sample_id"], "left_semi"))
     if matrix.n_genes == 0:
         return spark.createDataFrame([(None, 0.0, None, prior)], MODEL_COLUMNS)
-    profiles = matrix.with_columns(lambda block: [as_lists(block.dense)], "profile array<double>")
+    spreads = np.sqrt(matrix.total(lambda block: (block.dense**2).sum(axis=0), (matrix.n_genes,)))
+    is_used = spreads >= _LEAST_RELATIVE_SPREAD * np.median(spreads)
+    profiles = matrix.with_columns(lambda block: [as_lists(block.dense * is_used)], "profile array<double>")
     features = array_to_vector(F.coalesce("profile", F.array_repeat(F.lit(0.0), matrix.n_genes)))
     examples = labels.join(profiles, "sample_id", "left").select("label", features.alias("features"))
-    # All genes share one unit. Standardising would give a huge weight to one that was hardly seen to vary.
-    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(examples)
     return matrix.per_gene(weight=fitted.coefficients.toArray()).select(
         "gene_id", "weight", F.col("gene_mean").alias("train_mean"), F.lit(fitted.intercept).alias("intercept")
     )
