@@ -4,32 +4,38 @@ Uses the alternating large-star and small-star steps of Kiveris et al., "Connect
 Beyond" (2014), which finish in a polylogarithmic number of passes however long the chains are.
 """
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.functions import ColumnOrName
 from tallyseq.scaling.lookup import attach
-from tallyseq.sources.scratch import materialize
-
-_EDGES = "node string, parent string"
+from tallyseq.settings import max_group_rows
+from tallyseq.sources.scratch import checkpoint_counted, materialize
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: the smallest id that each ``node`` reaches through the two-column ``links``."""
-    edges = _downhill(links, *links.columns)
-    while True:
-        # How a batch contracts depends on row order, so the outcome is stored before any shuffle relies on it.
-        edges = materialize(edges.distinct().mapInArrow(_contract_batches, _EDGES))
-        if _is_forest_of_stars(edges):
-            break
-        edges = _small_star(materialize(_large_star(edges)))
+    edges = _contract(_downhill(links, *links.columns))
+    while not _is_forest_of_stars(edges):
+        edges = _contract(_small_star(materialize(_large_star(edges))))
     roots = edges.distinct().toDF(node, name)
     return nodes.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Add links between nodes numbered from 0 to ``roots``, which holds the smallest node that each reaches."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(further := roots[roots], roots):
+            roots[:] = further
+
+
 def _downhill(links: DataFrame, one: ColumnOrName, other: ColumnOrName) -> DataFrame:
     """Links as edges from the larger id to the smaller one, without loops."""
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
@@ -60,20 +66,19 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return torn.isEmpty()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink the edges of each batch to stars that connect the same nodes, which saves whole passes."""
-    for batch in batches:
-        parents: dict[str, str] = {}
-        for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
-            low, high = sorted(_root(parents, end) for end in ends)
-            if low != high:
-                parents[high] = low
-        children = list(parents)
-        yield pa.record_batch([children, [_root(parents, child) for child in children]], schema=batch.schema)
+def _contract(edges: DataFrame) -> DataFrame:
+    """Shrink each task's bounded share of the edges to stars that connect the same nodes, which saves whole passes."""
+    edges, n_edges = checkpoint_counted(edges.distinct())
+    shares = edges.repartition(max(math.ceil(n_edges / max_group_rows(edges.sparkSession)), 1))
+    # The outcome depends on how the edges were shared out, so it is stored before any shuffle relies on it.
+    return materialize(shares.mapInArrow(_contract_share, edges.schema))
 
 
-def _root(parents: dict[str, str], node: str) -> str:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if share := list(batches):
+        edges = pa.Table.from_batches(share)
+        ids, ends = np.unique(np.concatenate([side.to_numpy() for side in edges.columns]), return_inverse=True)
+        roots = np.arange(len(ids))
+        unite(roots, *np.split(ends, 2))
+        children = roots != np.arange(len(ids))
+        yield pa.record_batch([ids[children], ids[roots[children]]], schema=edges.schema)

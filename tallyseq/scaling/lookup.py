@@ -87,5 +87,5 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
 def _total_bytes(frame: DataFrame) -> Column:
     fixed = str(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns))
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind in ("string", "binary")]
     return F.expr(f"coalesce(sum({' + '.join([fixed, *texts])}), 0)")

@@ -52,7 +52,7 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of each group from 1 without gaps. With no keys, number the whole table."""
     if not keys:
-        return _with_global_position(rows, order, name)
+        return number_rows(rows.orderBy(*order), name)[0]
     counted = with_preceding(rows, keys, order, **{name: running_sum(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
 
@@ -79,14 +79,17 @@ def with_preceding(
     return _accumulate(sliced, _earlier(slice_keys, order), totals, carried=n_slices > 1).drop("_slice")
 
 
-def _with_global_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """After a distributed sort, a position is the row's number in its slice plus the sizes of the earlier slices."""
-    numbered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+def number_rows(rows: DataFrame, name: str, first: int = 1) -> tuple[DataFrame, int]:
+    """Checkpoint the rows, number them as they lie, and count them.
+
+    A row's number is its place in its partition plus the sizes of the earlier partitions.
+    """
+    numbered = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
     slice_no = F.shiftright("_id", _ROW_NUMBER_BITS).cast("int")
     sizes = dict(numbered.groupBy(slice_no).count().collect())
-    starts = itertools.accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    starts = itertools.accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=first)
     start = F.lit(np.fromiter(starts, np.int64))[slice_no]
-    return numbered.withColumn(name, start + F.col("_id") % 2**_ROW_NUMBER_BITS).drop("_id")
+    return numbered.withColumn(name, start + F.col("_id") % 2**_ROW_NUMBER_BITS).drop("_id"), sum(sizes.values())
 
 
 def _earlier(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
