@@ -1,7 +1,11 @@
 """A convolutional text classifier in numpy, after Kim, "Convolutional Neural Networks for Sentence Classification".
 
 A word's vector is the sum of hashed embeddings of the word and of its first letters, so that inflected forms share
-what is learnt. Filters of several widths slide over the whole text, and their maxima feed a logistic output.
+what is learnt. Filters of several widths slide over the whole text, and their few largest responses (k-max pooling)
+feed a logistic output.
+
+Pooling teaches only the words that win, and from a blank start the few telling ones in a long text rarely do. So the
+vectors also have a fixed part: how much commoner each hashed feature is in one class than in the other.
 """
 
 from dataclasses import dataclass
@@ -19,21 +23,25 @@ _STRETCH_WORDS = 4096
 
 @dataclass(frozen=True)
 class NetworkSettings:
+    """There must be more dimensions than prefix lengths, and no more maxima than the widest filter has words."""
+
     n_buckets: int = 2**19
     n_dimensions: int = 8
-    prefix_lengths: tuple[int, ...] = (4, 5)
+    prefix_lengths: tuple[int, ...] = (4, 5, 6, 7, 8)
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    n_maxima: int = 3
     n_steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 2.0
+    embedding_rate: float = 0.05
     seed: int = 0
 
 
 class Weights(NamedTuple):
-    """``filters`` are (filter, place, dimension), and zero at the places beyond their width."""
+    """``filters`` are (filter, place, dimension), and zero beyond their width. ``output`` is (filter, maximum)."""
 
+    evidence: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
     biases: np.ndarray
@@ -44,46 +52,62 @@ class Weights(NamedTuple):
 def predict(weights: Weights, settings: NetworkSettings, texts: pa.Array) -> np.ndarray:
     """The probability of class 1 for each text. One without words scores as the padding does."""
     buckets, words = _featurize(texts, settings)
-    vectors = weights.embeddings[buckets].sum(axis=1)
-    pooled = np.array([_strongest(weights.filters, vectors, codes)[0] for codes in words])
+    vectors = _word_vectors(weights.embeddings, weights.evidence, buckets)
+    pooled = np.array([_strongest(weights, vectors, codes)[0] for codes in words])
     return _probability(weights, np.maximum(pooled + weights.biases, 0))
 
 
 def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Weights:
-    """Train on batches that hold both classes equally. If only one class is given, it is always predicted; if none, 0."""
+    """Train on batches that hold both classes equally. A lone class is always predicted; without texts, class 0."""
     random, reach = np.random.default_rng(settings.seed), max(settings.widths)
     in_width = (np.arange(reach) < np.repeat(settings.widths, settings.filters_per_width)[:, None])[:, :, None]
-    weights = Weights(
-        np.zeros((settings.n_buckets, settings.n_dimensions), np.float32),
-        (random.normal(0, 0.3, (len(in_width), reach, settings.n_dimensions)) * in_width).astype(np.float32),
-        *(np.zeros(size, np.float32) for size in (len(in_width), len(in_width), 1)),
-    )
+    pooled = len(in_width), settings.n_maxima
+    shapes = [settings.n_buckets, (settings.n_buckets, settings.n_dimensions)]
+    shapes += [(len(in_width), reach, settings.n_dimensions), pooled, pooled, 1]
+    weights = Weights(*(np.zeros(shape, np.float32) for shape in shapes))
+    weights.filters[:] = random.normal(0, 0.3, weights.filters.shape) * in_width
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         weights.intercept[:] = 5 if len(classes[1]) else -5
         return weights
 
     buckets, words = _featurize(texts, settings)
-    weights.embeddings[:, 0] = _evidence(buckets, words, classes, settings.n_buckets)
-    optimiser = _Adam(weights[1:], settings.learning_rate)
+    counts, sizes = np.zeros((2, settings.n_buckets)), np.array([len(members) for members in classes])
+    for codes, label in zip(words, labels):
+        counts[label, buckets[codes]] += 1
+    weights.evidence[:] = _evidence(counts, sizes)
+    # A text is trained on the evidence of the others only. Its own would flatter its rarest words.
+    of_others = [_evidence(np.maximum(counts - own[:, None], 0), sizes) for own in np.eye(2)]
+    # Common words start apart, so that wide filters can tell their orders. Rare ones start, and may stay, at zero.
+    common = np.flatnonzero(counts.sum(axis=0) > sizes.sum() / 2)[1:]
+    weights.embeddings[common] = random.normal(0, 0.05, (len(common), settings.n_dimensions))
+
+    optimiser = _Adam(weights[2:], settings.learning_rate)
     for _ in range(settings.n_steps):
         batch = np.concatenate([random.choice(members, settings.batch_size // 2) for members in classes])
-        windows = np.array([_winning_windows(weights, buckets[words[text]]) for text in batch])
-        to_vectors, to_filters, *others = gradients(weights, windows, labels[batch])
+        winners = (_winning_windows(weights, of_others[labels[text]], buckets[words[text]]) for text in batch)
+        windows, vectors = map(np.array, zip(*winners))
+        to_vectors, to_filters, *others = gradients(weights, vectors, labels[batch])
         optimiser.step([to_filters * in_width, *others])
-        np.subtract.at(weights.embeddings, windows, settings.embedding_rate * to_vectors[:, :, :, None])
+        cells = windows[..., None] * settings.n_dimensions + np.arange(settings.n_dimensions)
+        steps = np.broadcast_to(settings.embedding_rate * to_vectors[..., None, :], cells.shape)
+        np.subtract.at(weights.embeddings.reshape(-1), cells.ravel(), steps.ravel())
         weights.embeddings[0] = 0
     return weights
 
 
-def gradients(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    """Of the mean log loss: by the vectors of each text's winning ``windows``, and by the weights after the embeddings."""
-    vectors = weights.embeddings[windows].sum(axis=3)
-    hidden = np.maximum(np.einsum("bfpd,fpd->bf", vectors, weights.filters) + weights.biases, 0)
+def gradients(weights: Weights, vectors: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """Of the mean log loss by the winning ``vectors`` (text, filter, maximum, place, dimension) and later weights."""
+    hidden = np.maximum(np.einsum("tfmpd,fpd->tfm", vectors, weights.filters) + weights.biases, 0)
     errors = ((_probability(weights, hidden) - labels) / len(labels)).astype(hidden.dtype)
-    to_hidden = errors[:, None] * weights.output * (hidden > 0)
-    to_vectors, to_filters = to_hidden[:, :, None, None] * weights.filters, np.einsum("bf,bfpd->fpd", to_hidden, vectors)
-    return [to_vectors, to_filters, to_hidden.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
+    to_hidden = errors[:, None, None] * weights.output * (hidden > 0)
+    return [
+        np.einsum("tfm,fpd->tfmpd", to_hidden, weights.filters),
+        np.einsum("tfm,tfmpd->fpd", to_hidden, vectors),
+        to_hidden.sum(axis=0),
+        np.tensordot(errors, hidden, 1),
+        errors.sum(keepdims=True),
+    ]
 
 
 def _featurize(texts: pa.Array, settings: NetworkSettings) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -99,42 +123,56 @@ def _featurize(texts: pa.Array, settings: NetworkSettings) -> tuple[np.ndarray,
     return np.pad(buckets, ((0, 1), (0, 0))), words
 
 
-def _strongest(filters: np.ndarray, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each filter's largest response along a text, and where its window starts."""
-    (n_filters, reach, _), each = filters.shape, np.arange(len(filters))
-    maxima, places = np.full(n_filters, -np.inf, np.float32), np.zeros(n_filters, np.intp)
-    for start in range(0, len(codes) - reach + 1, _STRETCH_WORDS):
-        stretch = vectors.take(codes[start : start + _STRETCH_WORDS + reach - 1], axis=0)
-        windows = np.ndarray((len(stretch) - reach + 1, filters[0].size), stretch.dtype, stretch, strides=stretch.strides)
-        responses = filters.reshape(n_filters, -1) @ windows.copy().T
-        best = responses.argmax(axis=1)
-        better = responses[each, best] > maxima
-        maxima[better], places[better] = responses[each, best][better], best[better] + start
-    return maxima, places
+def _word_vectors(embeddings: np.ndarray, evidence: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    vectors = sum(embeddings.take(feature, axis=0) for feature in buckets.T)
+    vectors[:, : buckets.shape[1]] += evidence.take(buckets)
+    return vectors
 
 
-def _winning_windows(weights: Weights, buckets: np.ndarray) -> np.ndarray:
-    """The buckets (filter, place, feature) of the words that max pooling picks from one text."""
-    vectors = sum(weights.embeddings.take(feature, axis=0) for feature in buckets.T)
-    _, places = _strongest(weights.filters, vectors, np.arange(len(vectors)))
-    return buckets[places[:, None] + np.arange(weights.filters.shape[1])]
+def _strongest(weights: Weights, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's largest responses along a text, and where their windows start."""
+    (n_filters, reach, n_dimensions), n_maxima = weights.filters.shape, weights.output.shape[1]
+    maxima, places = [], []
+    for start in range(0, len(codes) - reach + 1, _STRETCH_WORDS):
+        stretch = vectors.take(codes[start : start + _STRETCH_WORDS + reach - 1], axis=0)
+        shape = len(stretch) - reach + 1, reach * n_dimensions
+        windows = np.ndarray(shape, stretch.dtype, stretch, strides=stretch.strides).copy()
+        found, at = _largest(weights.filters.reshape(n_filters, -1) @ windows.T, n_maxima)
+        maxima.append(found)
+        places.append(at + start)
+    if len(maxima) == 1:
+        return maxima[0], places[0]
+    found, at = _largest(np.hstack(maxima), n_maxima)
+    return found, np.take_along_axis(np.hstack(places), at, axis=1)
+
+
+def _largest(responses: np.ndarray, n_maxima: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest values of each row in descending order, and their places. ``responses`` is used up."""
+    rows = np.arange(len(responses))
+    found, places = np.empty((len(rows), n_maxima), responses.dtype), np.empty((len(rows), n_maxima), np.intp)
+    for rank in range(n_maxima):
+        places[:, rank] = at = responses.argmax(axis=1)
+        found[:, rank], responses[rows, at] = responses[rows, at], -np.inf
+    return found, places
+
+
+def _winning_windows(weights: Weights, evidence: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets and the vectors of the words that pooling picks from one text, by filter, maximum and place."""
+    vectors = _word_vectors(weights.embeddings, evidence, buckets)
+    _, starts = _strongest(weights, vectors, np.arange(len(vectors)))
+    places = starts[..., None] + np.arange(weights.filters.shape[1])
+    return buckets[places], vectors[places]
 
 
 def _probability(weights: Weights, hidden: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh((hidden.astype(np.float64) @ weights.output + weights.intercept) / 2)
-
+    return 0.5 + 0.5 * np.tanh((np.tensordot(hidden.astype(np.float64), weights.output) + weights.intercept) / 2)
 
-def _evidence(buckets: np.ndarray, words: list[np.ndarray], classes: list[np.ndarray], n_buckets: int) -> np.ndarray:
-    """A cautious log ratio of the shares of class 1 and class 0 texts that have each bucket, to start learning from.
 
-    Max pooling teaches only the words that win, and from a blank start the few telling ones in a long text rarely do.
-    """
-    counts = np.full((2, n_buckets), 0.5)
-    for label, members in enumerate(classes):
-        for text in members:
-            counts[label, buckets[words[text]]] += 1
-    ratios = np.log(counts[1] / counts[0] * len(classes[0]) / len(classes[1]))
-    return np.where(counts[1] > 2, np.maximum(ratios - 1.5 * np.sqrt((1 / counts).sum(axis=0)), 0), 0) / 2
+def _evidence(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A cautious log ratio of the shares of class 1 and of class 0 texts that have each bucket, if above 0."""
+    smoothed = counts + (sizes / sizes.min())[:, None] / 2
+    ratios = np.log(smoothed[1] / smoothed[0] * sizes[0] / sizes[1])
+    return np.maximum(ratios - np.sqrt((1 / smoothed).sum(axis=0)), 0).astype(np.float32)
 
 
 class _Adam:

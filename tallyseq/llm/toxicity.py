@@ -4,6 +4,7 @@ A score depends on the text alone. The network is fitted on a bounded sample of
 calibrated on all the other labelled rows, and every document is scored whole.
 """
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyseq.llm.arrays import combine
 from tallyseq.llm.convnet import NetworkSettings, Weights, fit, predict
 from tallyseq.llm.corpus import column, document_texts, drop_documents, map_chunks, row_hash
 from tallyseq.llm.words import hash_strings, split_words
-from tallyseq.llm.arrays import combine
 from tallyseq.scaling.lookup import attach
 from tallyseq.sources.scratch import checkpoint, materialize
 
@@ -48,13 +49,16 @@ class ToxicityModel:
 
 
 def classify(
-    docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits(), settings: NetworkSettings = NetworkSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    limits: TrainingLimits = TrainingLimits(),
+    settings: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Learn from ``labels`` (doc_id, toxic) and judge all ``docs`` (doc_id, text, lang).
 
     Labels that are null, contradict each other or name no document are ignored; without toxic examples nothing is
-    rejected. A null or empty text gets the score of no words. A null language is calibrated like any other, and one with
-    too few labelled rows uses ``DEFAULT_THRESHOLD``.
+    rejected. A null or empty text gets the score of no words. A null language is calibrated like any other, and one
+    with too few labelled rows uses ``DEFAULT_THRESHOLD``.
 
     Returns per row: doc_id, score (0 to 1), threshold, rejected (the score reaches the threshold) and row_hash.
     """
@@ -62,7 +66,9 @@ def classify(
     model = train(docs, labels, limits, settings)
     scores = materialize(score(docs, model))
     fitted = F.broadcast(docs.sparkSession.createDataFrame(model.fitted_rows))
-    thresholds = calibrate(scores.join(fitted, "row_hash", "left_anti").join(labels, "doc_id"), limits.min_calibration_rows)
+    thresholds = calibrate(
+        scores.join(fitted, "row_hash", "left_anti").join(labels, "doc_id"), limits.min_calibration_rows
+    )
     judged = attach(scores, thresholds, ["lang"], "left").fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.selectExpr("doc_id", "score", "threshold", "score >= threshold AS rejected", "row_hash")
 
@@ -73,7 +79,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits(), settings: NetworkSettings = NetworkSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    limits: TrainingLimits = TrainingLimits(),
+    settings: NetworkSettings = NetworkSettings(),
 ) -> ToxicityModel:
     """Fit the network on the labelled rows of each class with the lowest hashes, which makes the draw repeatable."""
     texts = document_texts(docs, row_hash())
@@ -102,30 +111,41 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def calibrate(scored: DataFrame, min_rows: int) -> DataFrame:
-    """For each lang of ``scored`` (lang, score, toxic): the threshold with the fewest errors, nearest to the default."""
+    """For each lang of ``scored`` (lang, score, toxic): the threshold with the fewest errors that is nearest 0.5."""
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).alias("step")
-    histogram = scored.groupBy("lang", step).agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
+    histogram = scored.groupBy("lang", step).agg(
+        F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean")
+    )
     tried = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
     outcomes = tried.groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold")).agg(
-        F.expr("sum(if(step >= cut, n_clean, n_toxic)) AS n_errors"), F.expr("least(sum(n_toxic), sum(n_clean)) AS support")
+        F.expr("sum(if(step >= cut, n_clean, n_toxic)) AS n_errors"), F.expr(
+            "least(sum(n_toxic), sum(n_clean)) AS support"
+        )
+    )
+    best_first = Window.partitionBy("lang").orderBy(
+        "n_errors", F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold"
     )
-    best_first = Window.partitionBy("lang").orderBy("n_errors", F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
     ranked = outcomes.where(F.col("support") >= min_rows).withColumn("rank", F.row_number().over(best_first))
     return ranked.where("rank = 1").select("lang", "threshold")
 
 
 def _agreed(labels: DataFrame) -> DataFrame:
     toxic = (F.col("toxic").cast("int") != 0).cast("int")
-    votes = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(toxic).alias("toxic"), F.max(toxic).alias("most"))
+    votes = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.min(toxic).alias("toxic"), F.max(toxic).alias("most")
+    )
     return votes.where("toxic = most").drop("most")
 
 
 def _one_of_each_family(sample: pa.Table) -> pa.Table:
-    """Thin out copies and near copies, told by their least hash of three words, lest their rare words be learnt."""
-    signatures = []
+    """Thin out copies and near copies, lest their rare words be learnt. They share an extreme hash of five words."""
+    seen, is_first = set(), []
     for batch in sample.to_batches(max_chunksize=1024):
         words = split_words(batch["text"])
-        hashes = np.split(hash_strings(words.vocabulary)[words.codes], words.offsets[1:-1])[: len(batch)]
-        signatures += [combine(combine(text, np.roll(text, 1)), np.roll(text, 2)).min(initial=2**64 - 1) for text in hashes]
-    _, firsts = np.unique(np.array(signatures, np.uint64) ^ sample["toxic"].to_numpy().astype(np.uint64), return_index=True)
-    return sample.take(firsts)
+        texts = np.split(hash_strings(words.vocabulary)[words.codes], words.offsets[1:-1])
+        for label, hashes in zip(batch["toxic"].to_pylist(), texts):
+            shingles = np.sort(functools.reduce(combine, (np.roll(hashes, shift) for shift in range(5)))).tolist()
+            signature = {(label, value) for value in shingles[:2] + shingles[-2:]}
+            is_first.append(seen.isdisjoint(signature))
+            seen |= signature
+    return sample.filter(pa.array(is_first, pa.bool_()))

@@ -21,17 +21,14 @@ def labelled_rows():
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    weights = Weights(*(random.normal(0, 0.5, shape) for shape in [(30, 4), (5, 3, 4), 5, 5, 1]))
-    windows, labels = random.integers(0, 30, (6, 5, 3, 2)), np.array([0, 1, 1, 0, 1, 0])
+    weights = Weights(*(random.normal(0, 0.5, shape) for shape in [30, (30, 4), (5, 3, 4), (5, 2), (5, 2), 1]))
+    vectors, labels = random.normal(0, 0.5, (6, 5, 2, 3, 4)), np.array([0, 1, 1, 0, 1, 0])
 
     def loss():
-        hidden = np.maximum((weights.embeddings[windows].sum(3) * weights.filters).sum((2, 3)) + weights.biases, 0)
-        return np.logaddexp(0, (1 - 2 * labels) * (hidden @ weights.output + weights.intercept)).mean()
+        hidden = np.maximum((vectors * weights.filters[:, None]).sum((3, 4)) + weights.biases, 0)
+        return np.logaddexp(0, (1 - 2 * labels) * ((hidden * weights.output).sum((1, 2)) + weights.intercept)).mean()
 
-    to_vectors, *slopes = convnet.gradients(weights, windows, labels)
-    to_embeddings = np.zeros_like(weights.embeddings)
-    np.add.at(to_embeddings, windows, to_vectors[:, :, :, None])
-    for values, slope in zip(weights, [to_embeddings, *slopes]):
+    for values, slope in zip([vectors, *weights[2:]], convnet.gradients(weights, vectors, labels), strict=True):
         nudge, before = random.normal(0, 1e-7, values.shape), loss()
         values += nudge
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-4)
@@ -48,7 +45,9 @@ def test_odd_rows_and_labels_and_an_insult_at_the_very_end(either_spark):
     rows, labels = labelled_rows()
     rows += [*odd_documents(), (500, f"{prose(1, 30_000)} {INSULT}"), (None, INSULT.upper() + "!")]
     labels += [(None, 1), (75, None), (76, 0), (76, 1), (9999, 1), labels[0]]
-    result = rows_of(toxicity.classify(documents(either_spark, rows), frame(either_spark, labels, LABELS), settings=SMALL))
+    result = rows_of(
+        toxicity.classify(documents(either_spark, rows), frame(either_spark, labels, LABELS), settings=SMALL)
+    )
     assert len(result) == len(rows) and all(0 <= row[1] <= 1 for row in result)
     assert {row[0] for row in result if row[3]} == {doc_id for doc_id, text in rows if INSULT in (text or "").lower()}
 
@@ -63,11 +62,15 @@ def test_the_sample_keeps_to_its_bounds_whatever_the_partitioning(spark):
 
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = {"timid": (0.1, 0.305), "bold": (0.805, 0.95), "plain": (0.2, 0.9)}
-    rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 3 + [("rare", 0.1, 1), ("rare", 0.0, 0)]
+    rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 3 + [
+        ("rare", 0.1, 1), ("rare", 0.0, 0)
+    ]
     thresholds = toxicity.calibrate(frame(spark, rows, "lang string, score double, toxic int"), min_rows=3)
     assert rows_of(thresholds) == [("bold", 0.81), ("plain", 0.5), ("timid", 0.3)]
 
 
 def test_nothing_is_rejected_without_labels_or_documents(spark):
-    assert rows_of(toxicity.drop_toxic(documents(spark, [(1, INSULT), (2, None)]), frame(spark, [], LABELS)), "doc_id") == [(1,), (2,)]
+    assert rows_of(
+        toxicity.drop_toxic(documents(spark, [(1, INSULT), (2, None)]), frame(spark, [], LABELS)), "doc_id"
+    ) == [(1,), (2,)]
     assert toxicity.classify(documents(spark, []), frame(spark, [(1, 1)], LABELS)).count() == 0
