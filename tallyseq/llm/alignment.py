@@ -14,7 +14,9 @@ _MOST_CELLS = 2**27
 _STRIPE = 2**14
 
 
-def longest_common_subsequence(one: Sequence[Hashable], other: Sequence[Hashable], most_cells: int = _MOST_CELLS) -> Pairs:
+def longest_common_subsequence(
+    one: Sequence[Hashable], other: Sequence[Hashable], most_cells: int = _MOST_CELLS
+) -> Pairs:
     """An exact LCS by bit-parallel rows (Hyyro, 2004), halving large tables as Hirschberg (1975) does."""
     shared = set(one) & set(other)
     places, other_places = ([at for at, value in enumerate(side) if value in shared] for side in (one, other))
@@ -30,7 +32,9 @@ def _halve(one: list, other: list, most_cells: int) -> Pairs:
     if len(one) * len(other) <= most_cells and len(other) <= _STRIPE:
         return _trace_back(one, other)
     middle = len(one) // 2
-    cut = int(np.argmax(_prefix_lengths(one[:middle], other) + _prefix_lengths(one[: middle - 1 : -1], other[::-1])[::-1]))
+    cut = int(
+        np.argmax(_prefix_lengths(one[:middle], other) + _prefix_lengths(one[: middle - 1 : -1], other[::-1])[::-1])
+    )
     later = _halve(one[middle:], other[cut:], most_cells)
     return _halve(one[:middle], other[:cut], most_cells) + [(at + middle, other_at + cut) for at, other_at in later]
 

@@ -34,22 +34,27 @@ class BytePairCodec:
     def __init__(self, definition: dict):
         model, added = definition["model"], definition["added_tokens"]
         unsupported = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-        plain_added = not any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip", "normalized"))
+        matching_rules = ("single_word", "lstrip", "rstrip", "normalized")
+        extras = [*map(model.get, unsupported), *(token[rule] for token in added for rule in matching_rules)]
         decoder = (definition["decoder"] or {}).get("type")
-        if model["type"] != "BPE" or any(map(model.get, unsupported)) or not plain_added or decoder not in (None, "ByteLevel"):
+        if model["type"] != "BPE" or any(extras) or decoder not in (None, "ByteLevel"):
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
         ids = model["vocab"]
         self._added = {token["content"]: token["id"] for token in added}
         self._splitter = json.dumps(definition | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = MergeTable(np.array([(ids[one], ids[two], ids[one + two]) for one, two in pairs], np.int64).reshape(-1, 3))
+        self._merges = MergeTable(
+            np.array([(ids[one], ids[two], ids[one + two]) for one, two in pairs], np.int64).reshape(-1, 3)
+        )
         suffixes = ("", model.get("end_of_word_suffix") or "")
         self._symbols = np.array([[ids.get(chr(code) + suffix, -1) for code in range(512)] for suffix in suffixes])
 
         names = {number: token for token, number in (ids | self._added).items()}
         tokens = [names.get(number) for number in range(max(names) + 1)]
-        self._separator, self._spellings = b"" if decoder else b" ", pa.array(_spell(tokens, bool(decoder)), pa.binary())
+        self._separator, self._spellings = b"" if decoder else b" ", pa.array(
+            _spell(tokens, bool(decoder)), pa.binary()
+        )
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> "BytePairCodec":
@@ -76,7 +81,8 @@ class BytePairCodec:
     def _pre_split(self, words: list[str]) -> list[list[str]]:
         """The pieces of each word. An added token is marked by a leading space, which no other piece can have."""
         splitter = Tokenizer.from_str(self._splitter)
-        normalize, split = splitter.normalizer.normalize_str if splitter.normalizer else str, splitter.pre_tokenizer.pre_tokenize_str
+        normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
+        split = splitter.pre_tokenizer.pre_tokenize_str
         added = re.compile("(" + "|".join([*map(re.escape, sorted(self._added, key=len, reverse=True)), "(?!)"]) + ")")
 
         def pieces_of(word: str) -> list[str]:
@@ -95,7 +101,8 @@ class BytePairCodec:
         offsets = offsets_of(pc.utf8_length(spelt).to_numpy())
         symbols, lasts = self._symbols[0, characters], offsets[1:] - 1
         symbols[lasts] = self._symbols[1, characters[lasts]]
-        symbols[lasts[is_added.to_numpy(zero_copy_only=False)]] = [self._added[name[1:]] for name in pieces.filter(is_added).to_pylist()]
+        added_ids = [self._added[name[1:]] for name in pieces.filter(is_added).to_pylist()]
+        symbols[lasts[is_added.to_numpy(zero_copy_only=False)]] = added_ids
         known = symbols >= 0
         ids, offsets = merge_words(symbols[known], offsets_of(known)[offsets], self._merges)
         return Words(self._spellings, ids.astype(np.int32), offsets)
@@ -106,7 +113,9 @@ def encode(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = False) ->
 
     def work(chunk: pa.Table) -> pa.Table:
         ids = codec.encode(column(chunk, "text"))
-        return pa.table({"doc_id": chunk["doc_id"], "ids": ids} | ({"decoded": codec.decode(ids)} if with_decoded else {}))
+        return pa.table(
+            {"doc_id": chunk["doc_id"], "ids": ids} | ({"decoded": codec.decode(ids)} if with_decoded else {})
+        )
 
     return map_chunks(document_texts(docs), work, "doc_id long, ids array<int>" + ", decoded string" * with_decoded)
 

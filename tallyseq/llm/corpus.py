@@ -42,7 +42,8 @@ def document_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def row_hash() -> Column:
     """Tells apart the rows that share a doc_id or have none."""
-    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("row_hash")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.xxhash64(F.col("doc_id").cast("long"), text).alias("row_hash")
 
 
 def in_fold(fold: int, n_folds: int) -> Column:

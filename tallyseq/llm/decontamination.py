@@ -40,7 +40,7 @@ class LeakRules:
     """When an item counts as leaked.
 
     It is retrieved if a passage reaches ``min_score`` times the BM25 score of the item's own question. It is leaked
-    if runs of ``run_words`` shared words then cover ``min_overlap`` of its question, or of question and answer together.
+    if runs of ``run_words`` shared words then cover ``min_overlap`` of its question, or of the whole item.
     An index holds items of about ``index_words`` words in all; a larger benchmark takes several.
     """
 
@@ -57,7 +57,9 @@ def as_completions(benchmark: DataFrame, answer_share: float = 0.25) -> DataFram
     words = F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
     n_asked = F.ceil(F.size(words) * (1 - answer_share)).cast("int")
     question, answer = F.slice(words, 1, n_asked), F.slice(words, n_asked + 1, F.size(words))
-    return benchmark.select("item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    return benchmark.select(
+        "item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer")
+    )
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -79,9 +81,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 def contamination_report(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Per row: doc_id, contaminated, item_ids (sorted), and the largest question_overlap and answer_overlap, or 0."""
-    leaks = find_leaks(docs, items, rules).groupBy(F.col("doc_id").alias("leak_id"), F.col("row_hash").alias("leak_hash"))
+    leaks = find_leaks(docs, items, rules).groupBy(
+        F.col("doc_id").alias("leak_id"), F.col("row_hash").alias("leak_hash")
+    )
     overlaps = ["question_overlap", "answer_overlap"]
-    leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), *(F.max(name).alias(name) for name in overlaps))
+    leaks = leaks.agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), *(F.max(name).alias(name) for name in overlaps)
+    )
     same_row = F.expr("doc_id <=> leak_id AND row_hash = leak_hash")
     return document_texts(docs, row_hash()).join(leaks, same_row, "left").select(
         "doc_id",
@@ -107,7 +113,9 @@ def covered_words(wanted: Sequence[int], passage: Sequence[int], run_words: int)
 def _weighted_items(items: DataFrame, rules: LeakRules) -> DataFrame:
     """Each distinct item with its terms and their BM25 impacts, scaled so that those of its question add up to 1."""
     terms = F.arrow_udf(term_lists, "array<string>")
-    items = items.select(F.col("item_id").cast("long"), *(terms(whole_text(name)).alias(name) for name in ("question", "answer")))
+    items = items.select(
+        F.col("item_id").cast("long"), *(terms(whole_text(name)).alias(name) for name in ("question", "answer"))
+    )
     items = items.selectExpr(
         "item_id",
         "if(size(question) > 0, question, answer) AS question",
@@ -117,7 +125,9 @@ def _weighted_items(items: DataFrame, rules: LeakRules) -> DataFrame:
     )
     items, measured = checkpoint_measured(items.distinct().where("n_words > 0"), n=F.count("*"), mean=F.avg("n_words"))
 
-    words = items.select("item_key", "n_words", F.size("question").alias("n_asked"), F.posexplode(F.concat("question", "answer")))
+    words = items.select(
+        "item_key", "n_words", F.size("question").alias("n_asked"), F.posexplode(F.concat("question", "answer"))
+    )
     postings = words.groupBy("item_key", "n_words", F.col("col").alias("term")).agg(
         F.count("*").alias("tf"), F.bool_or(F.col("pos") < F.col("n_asked")).alias("asked")
     )

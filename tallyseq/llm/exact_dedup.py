@@ -124,7 +124,9 @@ def _bucketed(digests: DataFrame, n_buckets: int) -> DataFrame:
 def _seal(documents: DataFrame, digests: DataFrame, folder: str) -> Snapshot:
     def build(bucket: pa.Table) -> pa.Table:
         fuse = build_filter(bucket["key"].to_numpy().view(np.uint64))
-        return pa.Table.from_pylist([{"bucket": bucket["bucket"][0].as_py(), **fuse._asdict(), "fingerprints": fuse.fingerprints.tobytes()}])
+        return pa.Table.from_pylist(
+            [{"bucket": bucket["bucket"][0].as_py(), **fuse._asdict(), "fingerprints": fuse.fingerprints.tobytes()}]
+        )
 
     spark = documents.sparkSession
     counted, n_digests = checkpoint_counted(digests.groupBy("digest").agg(F.count("*").alias("n_rows")))
@@ -136,10 +138,14 @@ def _seal(documents: DataFrame, digests: DataFrame, folder: str) -> Snapshot:
     return Snapshot(documents, folder, n_buckets)
 
 
-def _with_groups(rows: DataFrame, digests: DataFrame, compared: DataFrame, nominated: DataFrame, *more: Column) -> DataFrame:
+def _with_groups(
+    rows: DataFrame, digests: DataFrame, compared: DataFrame, nominated: DataFrame, *more: Column
+) -> DataFrame:
     """Give ``rows``, of which ``digests`` is a stored copy without texts, their groups among the ``compared`` rows."""
     suspects = attach(compared, nominated.distinct(), ["digest"], "left_semi")
-    groups = suspects.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), *more)
+    groups = suspects.groupBy("digest", "text").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), *more
+    )
     # Different texts under one digest, should there be any, keep their bytes as a witness to tell them apart.
     collided = F.count("*").over(Window.partitionBy("digest")) > 1
     groups = groups.withColumn("witness", F.when(collided, F.col("text"))).drop("text")
@@ -148,7 +154,9 @@ def _with_groups(rows: DataFrame, digests: DataFrame, compared: DataFrame, nomin
         grouped = lookup.attach(rows, "left").where("witness IS NULL OR witness = text")
     else:
         grouped = lookup.attach(digests, "left")
-    grouped = grouped.withColumns({"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))})
+    grouped = grouped.withColumns(
+        {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))}
+    )
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 

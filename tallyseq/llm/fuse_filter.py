@@ -43,7 +43,9 @@ def build_filter(keys: np.ndarray) -> FuseFilter:
         layers = _peel(slots, len(fuse.fingerprints))
         if sum(len(peeled) for peeled, _ in layers) == len(keys):
             for peeled, free in reversed(layers):
-                fuse.fingerprints[free] = wanted[peeled] ^ np.bitwise_xor.reduce(fuse.fingerprints[slots[peeled]], axis=1)
+                fuse.fingerprints[free] = wanted[peeled] ^ np.bitwise_xor.reduce(
+                    fuse.fingerprints[slots[peeled]], axis=1
+                )
             return fuse
 
 

@@ -64,7 +64,9 @@ class HashArrays:
         n_slots = 2 ** max(len(hashes).bit_length() - 4, 1)
         slots, remainders = self._split(hashes, n_slots)
         directory = offsets_of(np.bincount(slots, minlength=n_slots)).astype(np.uint32)
-        narrow_codes, narrow_rows = np.minimum(codes, _OVERFLOW).astype(np.uint8), rows.astype(np.min_scalar_type(rows.max()))
+        narrow_codes, narrow_rows = np.minimum(codes, _OVERFLOW).astype(np.uint8), rows.astype(
+            np.min_scalar_type(rows.max())
+        )
         self._save(shard, _Shard(directory, remainders, narrow_codes, rare, codes[rare], narrow_rows))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -127,7 +129,8 @@ class HashArrays:
             store, path = fs.FileSystem.from_uri(f"{self.folder}/{shard}.arrow")
             if store.get_file_info(path).type == fs.FileType.NotFound:
                 return None
-            with pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path) as source:
+            open_file = pa.memory_map if isinstance(store, fs.LocalFileSystem) else store.open_input_file
+            with open_file(path) as source:
                 batch = pa.ipc.open_file(source).get_batch(0)
             self._opened[shard] = _Shard(*(values.flatten().to_numpy() for values in batch.columns))
         return self._opened[shard]
@@ -142,9 +145,9 @@ def with_lookups(
 ) -> DataFrame:
     """Work on chunks of ``texts`` with rows looked up in the tables.
 
-    ``ask(chunk)`` gives some state and the hashes wanted from each table; ``finish(chunk, state, rows found)`` gives the
-    result. Tables on a mounted file system that together fit a machine's page cache (``MAX_MAPPED_BYTES``) are mapped
-    whole by every worker, and nothing is shuffled. Otherwise the hashes travel to the tasks that map their shard.
+    ``ask(chunk)`` gives some state and the hashes wanted from each table; ``finish(chunk, state, rows found)`` gives
+    the result. Tables on a mounted file system that together fit a machine's page cache (``MAX_MAPPED_BYTES``) are
+    mapped whole by every worker, and nothing is shuffled. Otherwise hashes travel to the tasks that map their shard.
     """
     spark = texts.sparkSession
     n_bytes = sum(FileSystem(spark, table.folder).size(table.folder) for table in tables)
@@ -167,7 +170,10 @@ def _with_routed_lookups(texts: DataFrame, tables: Sequence[HashArrays], ask, fi
 
     def request(block: int, rows: pa.Table) -> pa.Table:
         wanted = [np.unique(hashes) for hashes in ask(rows)[1]]
-        routes = [table.shard_of(hashes).astype(np.int64) + first for table, hashes, first in zip(tables, wanted, first_routes)]
+        routes = [
+            table.shard_of(hashes).astype(np.int64) + first
+            for table, hashes, first in zip(tables, wanted, first_routes)
+        ]
         hashes = np.concatenate(wanted)
         return to_shards.pack(block, np.concatenate(routes), addresses(block, np.arange(len(hashes))), hashes)
 

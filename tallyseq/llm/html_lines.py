@@ -14,19 +14,36 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _UNSEEN = {"template", "svg", "canvas", "object", "audio", "video", "select", "datalist", "button"}
 _BLOCKS = set(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td "
-    "tfoot th thead tr ul".split()
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 # The open elements that the start of another one ends, where their end tags may be left out.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements, roles, and words in a class or id that mark a page's furniture.
 _CLUTTER_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
-_CLUTTER_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert", "menu"}
+_CLUTTER_ROLES = {
+    "navigation",
+    "banner",
+    "contentinfo",
+    "complementary",
+    "search",
+    "dialog",
+    "alertdialog",
+    "alert",
+    "menu",
+}
 _CLUTTER_WORDS = set(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
-    "pagination pager masthead footer sidebar widget related cookie cookies consent notice popup modal newsletter subscribe "
-    "share social comment comments replies".split()
+    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu "
+    "breadcrumb breadcrumbs pagination pager masthead footer sidebar widget related cookie cookies consent notice "
+    "popup modal newsletter subscribe share social comment comments replies".split()
 )
 # A class that starts with one of these, like has-sidebar, describes an element rather than naming it.
 _QUALIFIERS = {"has", "no", "with", "without", "is", "tag", "category"}

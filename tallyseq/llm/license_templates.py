@@ -6,49 +6,49 @@ Words in square brackets tell a licence from its siblings, and a match must have
 _BSD_OPENING = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
-list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution.
 """
 
 _BSD_ENDORSEMENT = """
-Neither the name of the copyright holder nor the names of its contributors may be used to [endorse] or promote products
-derived from this software without specific prior written permission.
+Neither the name of the copyright holder nor the names of its contributors may be used to [endorse] or promote
+products derived from this software without specific prior written permission.
 """
 
 _BSD_DISCLAIMER = """
 This software is provided by the copyright holders and contributors "as is" and any express or implied warranties,
 including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are
 disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental,
-special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services;
-loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether in
-contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this
-software, even if advised of the possibility of such damage.
+special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or
+services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability,
+whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use
+of this software, even if advised of the possibility of such damage.
 """
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
-this permission notice shall be included in all copies or substantial portions of the Software. The Software is provided
-"as is", without warranty of any kind, express or implied, including but not limited to the warranties of
-merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or copyright holders
-be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from,
-out of or in connection with the Software or the use or other dealings in the Software.
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
+and this permission notice shall be included in all copies or substantial portions of the Software. The Software is
+provided "as is", without warranty of any kind, express or implied, including but not limited to the warranties of
+merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or copyright
+holders be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise,
+arising from, out of or in connection with the Software or the use or other dealings in the Software.
 """
 
 _ISC = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-provided that the above copyright notice and this permission notice appear in all copies.
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
 
 _APACHE_NOTICE = """
-Licensed under the [Apache] License, Version 2.0 (the "License"); you may not use this file except in compliance with the
-License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
-law or agreed to in writing, software distributed under the License is distributed on an "as is" basis, without
-warranties or conditions of any kind, either express or implied. See the License for the specific language governing
-permissions and limitations under the License.
+Licensed under the [Apache] License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+applicable law or agreed to in writing, software distributed under the License is distributed on an "as is" basis,
+without warranties or conditions of any kind, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.
 """
 
 _MOZILLA_NOTICE = """
@@ -57,14 +57,14 @@ distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
 _UNLICENSE = """
-This is free and [unencumbered] software released into the public domain. Anyone is free to copy, modify, publish, use,
-compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+This is free and [unencumbered] software released into the public domain. Anyone is free to copy, modify, publish,
+use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
 commercial or non-commercial, and by any means.
 """
 
 _GNU_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the
-Free Software Foundation, either version [{version}] of the License, or (at your option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
+the Free Software Foundation, either version [{version}] of the License, or (at your option) any later version.
 """
 
 # Identifier, name and version of the GNU licences.
@@ -99,7 +99,10 @@ TEMPLATES = (
     *((spdx, _GNU_NOTICE.format(name=name, version=version)) for spdx, name, version in _GNU),
     *((spdx, f"Licensed under the {name}, version [{version}]") for spdx, name, version in _GNU),
     *((f"CC-{short}-4.0", f"Licensed under [CC {short} 4].0") for short, _ in _COMMONS),
-    *((f"CC-{short}-4.0", f"Licensed under a [Creative Commons {name} 4].0 International License") for short, name in _COMMONS),
+    *(
+        (f"CC-{short}-4.0", f"Licensed under a [Creative Commons {name} 4].0 International License")
+        for short, name in _COMMONS
+    ),
     ("CC0-1.0", "Dedicated to the public domain under [CC0] 1.0 Universal"),
     ("LicenseRef-All-Rights-Reserved", "[All rights reserved]"),
 )

@@ -40,7 +40,9 @@ class _Match(NamedTuple):
     end: int
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = 0.8
+) -> DataFrame:
     """Find every stretch of a text that aligns with ``min_coverage`` of a template's words, bracketed ones included.
 
     Case, punctuation and layout do not matter, and a match may drift by a quarter of the template's length through
@@ -91,7 +93,9 @@ def _prepare(templates: Sequence[tuple[str, str]], min_coverage: float) -> tuple
     return pa.array(ids, pa.string()), prepared
 
 
-def _align(template: _Template, words: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, _Match]]:
+def _align(
+    template: _Template, words: np.ndarray, offsets: np.ndarray, places: np.ndarray
+) -> Iterator[tuple[int, _Match]]:
     """Align around each seed word that has enough of the template's words near it. ``places`` hold all such words."""
     size, at_places = len(template.words), words[places]
     slack = max(size // 4, _LEAST_SLACK_WORDS)
@@ -101,7 +105,8 @@ def _align(template: _Template, words: np.ndarray, offsets: np.ndarray, places:
     starts, ends = np.maximum(origins - slack, offsets[texts]), np.minimum(origins + size + slack, offsets[texts + 1])
     promising = np.searchsorted(places, ends) - np.searchsorted(places, starts) >= template.n_needed
 
-    for text, origin, start, end in np.unique(np.column_stack([texts, origins, starts, ends])[promising], axis=0).tolist():
+    stretches = np.unique(np.column_stack([texts, origins, starts, ends])[promising], axis=0)
+    for text, origin, start, end in stretches.tolist():
         # The exact stretch is tried too, because a neighbouring notice in the slack can make its words ambiguous.
         for first, last in {(start, end), (max(origin, start), min(origin + size, end))}:
             pairs = patience_alignment(words[first:last].tolist(), template.words)

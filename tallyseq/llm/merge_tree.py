@@ -52,7 +52,8 @@ def _merge_rows(grid: np.ndarray, height: int, table: MergeTable) -> None:
     """Merge in place. Every row ends in an empty cell, which also stands before the first cell of the next row."""
     n_rows, width = len(grid), 2**height
     trees = np.empty((n_rows, 2 * width), np.int64)
-    trees[:, width:] = table.leaves(grid[:, :-1].ravel(), grid[:, 1:].ravel(), np.tile(np.arange(width), n_rows)).reshape(-1, width)
+    leaves = table.leaves(grid[:, :-1].ravel(), grid[:, 1:].ravel(), np.tile(np.arange(width), n_rows))
+    trees[:, width:] = leaves.reshape(-1, width)
     for level in reversed(range(height)):
         children = trees[:, 2 << level : 4 << level]
         trees[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])

@@ -53,7 +53,9 @@ def near_duplicates(
     grouped = materialize(with_component(rows, "fingerprint", links, "group"))
     candidate = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
     leaders = grouped.groupBy("group").agg(F.min(candidate).alias("leader"), F.count("*").alias("size"))
-    leaders = leaders.where("size > 1").selectExpr("group", "leader.doc_id AS leader_id", "leader.row_hash AS leader_hash")
+    leaders = leaders.where("size > 1").selectExpr(
+        "group", "leader.doc_id AS leader_id", "leader.row_hash AS leader_hash"
+    )
     return attach(grouped, leaders, ["group"], "left").select(
         "doc_id",
         "fingerprint",
@@ -102,7 +104,9 @@ def _links(distinct: DataFrame, n_distinct: int, radius: int, bucket_rows: int,
     """Enough links to connect all fingerprints within the radius: a task returns no more than it has fingerprints."""
     masks = np.array(pigeonhole_masks(n_distinct, radius, bucket_rows), np.uint64).view(np.int64).tolist()
     n_buckets, prints = max(math.ceil(n_distinct / bucket_rows), 1), F.col("fingerprint")
-    buckets = (F.pmod(F.xxhash64(prints.bitwiseAND(mask)), F.lit(n_buckets)) + at * n_buckets for at, mask in enumerate(masks))
+    buckets = (
+        F.pmod(F.xxhash64(prints.bitwiseAND(mask)), F.lit(n_buckets)) + at * n_buckets for at, mask in enumerate(masks)
+    )
     placed = distinct.select(prints, F.explode(F.array(*buckets)).alias("bucket"))
 
     # A family of near copies can fill a bucket. It is then cut into slabs, and each pair of slabs is a task's work.

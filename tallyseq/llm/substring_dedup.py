@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyseq.llm.arrays import changes, combine, merge_spans, mix, offsets_of, owners, ranges, run_offsets
+from tallyseq.llm.arrays import combine, merge_spans, mix, offsets_of, owners, ranges, run_offsets
 from tallyseq.llm.blocks import ADDRESS, Blocks, addresses, block_of, place_of
 from tallyseq.llm.corpus import column, document_texts
 from tallyseq.llm.exchange import PARCELS, Exchange, Field
@@ -22,7 +22,9 @@ _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start:
 _CELL_KEY_BITS = 32
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 35, depth: int = 3, cells_per_window: float = 4) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 35, depth: int = 3, cells_per_window: float = 4
+) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also occur elsewhere, in any document.
 
     Words are the runs between ASCII white space, compared unchanged. All occurrences go, the first too, and so do

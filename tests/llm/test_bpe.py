@@ -15,12 +15,34 @@ from tallyseq.llm.merge_tree import MergeTable, merge_words
 from tests.llm.made_up import documents, in_order, odd_documents
 from tests.support import frame, rows_of
 
-FRAGMENTS = [" ", "  ", "\n", " ", " ", "\x85", "\x1f", "'s", "'LL", "Σ", "ΑΣ", "İ", "́", "e", "aaaa", "12", "!", "<|endoftext|>", "<|"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    " ",
+    " ",
+    "\x85",
+    "\x1f",
+    "'s",
+    "'LL",
+    "Σ",
+    "ΑΣ",
+    "İ",
+    "́",
+    "e",
+    "aaaa",
+    "12",
+    "!",
+    "<|endoftext|>",
+    "<|",
+]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def tokenizers(request) -> tuple[bpe.BytePairCodec, Tokenizer]:
-    return bpe.BytePairCodec.from_file(request.param), Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], request.param)))
+    return bpe.BytePairCodec.from_file(request.param), Tokenizer.from_file(
+        str(Path(os.environ["TOKENIZER_DIR"], request.param))
+    )
 
 
 def library_round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
@@ -35,11 +57,17 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@for_all(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join), min_size=1, max_size=5))
+@for_all(
+    texts=st.lists(
+        st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join), min_size=1, max_size=5
+    )
+)
 def test_any_text_is_encoded_and_decoded_as_the_library_does(tokenizers, texts):
     codec, library = tokenizers
     ids = codec.encode(pa.array(texts))
-    assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [library_round_trip(library, text) for text in texts]
+    assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [
+        library_round_trip(library, text) for text in texts
+    ]
 
 
 def test_odd_rows_and_very_long_words(either_spark, tokenizers):

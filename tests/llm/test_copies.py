@@ -22,7 +22,9 @@ def plain_copies(rows):
         groups[text or ""].append(doc_id)
     for text, ids in groups.items():
         keep_id = max((doc_id for doc_id in ids if doc_id is not None), default=None)
-        yield from ((doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id in ids)
+        yield from (
+            (doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id in ids
+        )
 
 
 def plain_fingerprint(text):
@@ -57,7 +59,9 @@ def test_copies_match_brute_force_on_odd_rows(either_spark):
 
 
 def test_bytes_decide_when_digests_collide(spark):
-    result = exact_dedup.find_copies(documents(spark, odd_documents()), digest=lambda text: F.sha2(text, 256).substr(1, 1))
+    result = exact_dedup.find_copies(
+        documents(spark, odd_documents()), digest=lambda text: F.sha2(text, 256).substr(1, 1)
+    )
     assert rows_of(result.drop("row_hash", "digest")) == in_order(row[:4] for row in plain_copies(odd_documents()))
 
 
@@ -82,19 +86,28 @@ def test_near_copies_match_brute_force_on_odd_rows(spark, cramped_spark, bucket_
     family = [(100 + number, edited(prose(11, 300), 60 + number, f"v{number}")) for number in range(70)]
     rows = [(doc_id, plain_fingerprint(text)) for doc_id, text in odd_documents() + family]
     groups = plain_groups([value for _, value in rows], 3)
-    smallest = {group: min((i for i, value in rows if value in group and i is not None), default=None) for group in groups.values()}
+    smallest = {
+        group: min((i for i, value in rows if value in group and i is not None), default=None)
+        for group in groups.values()
+    }
     assert max(map(len, smallest)) > 16
 
     docs = documents(cramped_spark if bucket_rows == 1 else spark, odd_documents() + family)
-    result = rows_of(simhash.near_duplicates(docs, bucket_rows=bucket_rows, tile_rows=4), "doc_id", "fingerprint", "component_id")
-    assert in_order((i, value % 2**64, first) for i, value, first in result) == in_order((i, value, smallest[groups[value]]) for i, value in rows)
+    result = rows_of(
+        simhash.near_duplicates(docs, bucket_rows=bucket_rows, tile_rows=4), "doc_id", "fingerprint", "component_id"
+    )
+    assert in_order((i, value % 2**64, first) for i, value, first in result) == in_order(
+        (i, value, smallest[groups[value]]) for i, value in rows
+    )
 
 
 @pytest.mark.parametrize("radius", [0, 3, 5])
 def test_tiles_lose_no_link(radius):
     bits = np.random.default_rng(radius).random((400, 64)) < np.linspace(0, 0.15, 400)[:, None]
     prints = np.unique(np.packbits(bits, axis=1).view(np.uint64))
-    roots, groups = simhash.connect_tiles(prints, np.zeros(len(prints), int), radius, 8), plain_groups(prints.tolist(), radius)
+    roots, groups = simhash.connect_tiles(prints, np.zeros(len(prints), int), radius, 8), plain_groups(
+        prints.tolist(), radius
+    )
     assert all(set(prints[roots == root].tolist()) == groups[value] for value, root in zip(prints.tolist(), roots))
 
 

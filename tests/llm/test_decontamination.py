@@ -36,29 +36,53 @@ def test_question_and_answer_are_verified_apart(spark):
         (5, edited(QUESTION, 9) + " " + ANSWER),
     ]
     leaks = find_leaks(documents(spark, rows), frame(spark, [(7, QUESTION, ANSWER), (8, prose(3, 20), "x")], ITEMS))
-    assert rows_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == [(1, 7, 1, 1), (2, 7, 1, 0), (5, 7, 16 / 17, 1)]
+    assert rows_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == [
+        (1, 7, 1, 1), (2, 7, 1, 0), (5, 7, 16 / 17, 1)
+    ]
     assert dict(rows_of(leaks, "doc_id", "score"))[2] == pytest.approx(1)
 
 
 def test_items_of_any_length_are_found_at_any_place_across_several_indexes(either_spark):
     lengths = [8, 30, 64, 65, 300]
     items = [(length, " ".join(f"w{length}x{at}" for at in range(length)), None) for length in lengths]
-    rows = [(1000 * item + place, f"{prose(place, place)} {text} {prose(1, place % 7)}") for item, text, _ in items for place in range(0, 300, 13)]
-    report = contamination_report(documents(either_spark, rows), frame(either_spark, items, ITEMS), LeakRules(index_words=60))
-    assert rows_of(report, "doc_id", "item_ids", "question_overlap") == [(doc_id, [doc_id // 1000], 1) for doc_id, _ in rows]
+    rows = [
+        (1000 * item + place, f"{prose(place, place)} {text} {prose(1, place % 7)}")
+        for item, text, _ in items
+        for place in range(0, 300, 13)
+    ]
+    report = contamination_report(
+        documents(either_spark, rows), frame(either_spark, items, ITEMS), LeakRules(index_words=60)
+    )
+    assert rows_of(report, "doc_id", "item_ids", "question_overlap") == [
+        (doc_id, [doc_id // 1000], 1) for doc_id, _ in rows
+    ]
 
 
 def test_odd_documents_and_items(spark):
-    items = [(1, QUESTION, None), (1, QUESTION, None), (2, None, QUESTION), (3, None, None), (4, "?!", ""), (None, ANSWER, None)]
+    items = [
+        (1, QUESTION, None),
+        (1, QUESTION, None),
+        (2, None, QUESTION),
+        (3, None, None),
+        (4, "?!", ""),
+        (None, ANSWER, None),
+    ]
     rows = [*odd_documents(), (79, QUESTION), (None, QUESTION), (90, ANSWER), (90, ANSWER)]
     report = contamination_report(documents(spark, rows), frame(spark, items, ITEMS))
     assert report.count() == len(rows)
-    assert rows_of(report.where("contaminated"), "doc_id", "item_ids") == [(None, [1, 2]), (79, [1, 2]), (90, []), (90, [])]
+    assert rows_of(report.where("contaminated"), "doc_id", "item_ids") == [
+        (None, [1, 2]),
+        (79, [1, 2]),
+        (90, []),
+        (90, []),
+    ]
 
 
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), frame(spark, [(1, QUESTION, ANSWER)], ITEMS)).count() == 0
-    assert rows_of(contamination_report(documents(spark, [(1, QUESTION)]), frame(spark, [], ITEMS))) == [(1, False, [], 0, 0)]
+    assert rows_of(contamination_report(documents(spark, [(1, QUESTION)]), frame(spark, [], ITEMS))) == [
+        (1, False, [], 0, 0)
+    ]
 
 
 def test_plain_texts_become_completions(spark):

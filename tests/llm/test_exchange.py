@@ -27,7 +27,9 @@ def test_every_record_reaches_its_bucket_once(either_spark):
 
 def test_a_row_repeated_throughout_is_spread_over_bounded_blocks(cramped_spark):
     blocks = Blocks(document_texts(documents(cramped_spark, [(1, "x" * 984)] * 100)))
-    sizes = rows_of(blocks.apply(lambda number, rows: pa.table({"number": [number], "n": [len(rows)]}), "number long, n long"))
+    sizes = rows_of(
+        blocks.apply(lambda number, rows: pa.table({"number": [number], "n": [len(rows)]}), "number long, n long")
+    )
     assert [number for number, _ in sizes] == list(range(blocks.count))
     assert max(n for _, n in sizes) == 4 and sum(n for _, n in sizes) == 100
 
@@ -36,7 +38,9 @@ def test_a_row_repeated_throughout_is_spread_over_bounded_blocks(cramped_spark):
 def test_hash_arrays_return_each_row_and_zeros_for_strangers(tmp_path, stored_bits):
     random, table = np.random.default_rng(1), HashArrays(str(tmp_path), 3, 2, stored_bits)
     hashes = np.unique(np.append(random.integers(0, 2**64, 20_000, np.uint64), np.array([0, 2**64 - 1], np.uint64)))
-    rows = np.column_stack([random.zipf(1.3, len(hashes)) % 2**40, random.integers(0, 3, len(hashes))]).astype(np.uint64)
+    rows = np.column_stack(
+        [random.zipf(1.3, len(hashes)) % 2**40, random.integers(0, 3, len(hashes))]
+    ).astype(np.uint64)
     for shard in range(3):
         table.write(shard, hashes[table.shard_of(hashes) == shard], list(rows[table.shard_of(hashes) == shard].T))
     assert (table.find(hashes[::-1]) == rows[::-1]).all()

@@ -14,7 +14,9 @@ from tests.support import frame, rows_of
 
 
 def pages(spark, rows):
-    return frame(spark, rows, "page_id long, url string, html string").withColumns({name: F.lit(1) for name in CLASHING})
+    return frame(spark, rows, "page_id long, url string, html string").withColumns(
+        {name: F.lit(1) for name in CLASHING}
+    )
 
 
 def unmarked_page(site: str, *paragraphs: str) -> str:
@@ -28,7 +30,9 @@ def text_of(page: str) -> list[str]:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@for_all(st.text("abc", max_size=30), st.text("abcd", max_size=30), st.sampled_from([1, 40, 10**6]), st.sampled_from([4, 64]))
+@for_all(
+    st.text("abc", max_size=30), st.text("abcd", max_size=30), st.sampled_from([1, 40, 10**6]), st.sampled_from([4, 64])
+)
 def test_the_common_subsequence_is_a_longest_one(one, other, most_cells, stripe):
     lengths = [[0] * (len(other) + 1)]
     for value in one:
@@ -48,13 +52,19 @@ def test_the_common_subsequence_is_a_longest_one(one, other, most_cells, stripe)
     [
         ("<p>a <b>b</b>c\n  &amp;lt; &#233;&nbsp;d<p>e < f", ["a bc &lt; é d", "e < f"]),
         ('<title>t</title><style>p{}</style><script>x="</p><p>";</SCRIPT ><!-- <p>no --><p title="a>b">yes', ["yes"]),
-        ("<header>site</header><article><header><h1>Title</h1></header>body<footer>tags</footer></article>x", ["Title", "body"]),
+        (
+            "<header>site</header><article><header><h1>Title</h1></header>body<footer>tags</footer></article>x",
+            ["Title", "body"],
+        ),
         ('<main><p>story</p><div id="comments"><article>a much longer comment</article></div></main>', ["story"]),
         ('<div class="has-sidebar"><div class="left-sidebar">s</div><div class="shadow">text</div></div>', ["text"]),
         ('<p class="ad">buy<p>read <span hidden>not </span>on<form><label>name</label></form>', ["read on"]),
         ("<ul><li class=ad>buy<li>two</ul><table><tr><td>a<td>b</table>", ["two", "a", "b"]),
         ("<b><p>one</b> line</p></div></p>tail<script>never closed", ["one line", "tail"]),
-        ("<article>tease</article><div>the story is told out here at length</div>", ["tease", "the story is told out here at length"]),
+        (
+            "<article>tease</article><div>the story is told out here at length</div>",
+            ["tease", "the story is told out here at length"],
+        ),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";" + "<a " * 50_000, ["deep �"]),
     ],
     ids=range(10),
@@ -67,14 +77,25 @@ def test_markup_becomes_lines(page, lines):
 def test_differencing_alone_removes_each_section_s_template(either_spark, slice_pages):
     sections = ["a.example/news", "a.example/shop", "b.example/news"]
     stories = {number: [f"Title of story {number}", f"Story {number} goes on for a while"] for number in range(12)}
-    rows = [(n, f"https://{sections[n % 3]}/{n}", unmarked_page(sections[n % 3], *story)) for n, story in stories.items()]
+    rows = [
+        (n, f"https://{sections[n % 3]}/{n}", unmarked_page(sections[n % 3], *story)) for n, story in stories.items()
+    ]
     result = extract_main_text(pages(either_spark, rows), slice_pages)
-    assert rows_of(result, "page_id", "text", "n_shared_lines") == [(n, "\n".join(story), 4) for n, story in stories.items()]
+    assert rows_of(result, "page_id", "text", "n_shared_lines") == [
+        (n, "\n".join(story), 4) for n, story in stories.items()
+    ]
 
 
 def test_copies_of_a_page_do_not_erase_each_other(spark):
-    story, other = unmarked_page("a", "The one story that is told twice"), unmarked_page("a", "Another story altogether")
-    rows = [(1, "http://a/1", story), (1, "http://a/1", story), (2, "http://a/1?print", story), (3, "HTTP://A:80/2#top", other)]
+    story, other = unmarked_page("a", "The one story that is told twice"), unmarked_page(
+        "a", "Another story altogether"
+    )
+    rows = [
+        (1, "http://a/1", story),
+        (1, "http://a/1", story),
+        (2, "http://a/1?print", story),
+        (3, "HTTP://A:80/2#top", other),
+    ]
     texts = [text for _, text in rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")]
     assert texts == ["The one story that is told twice"] * 3 + ["Another story altogether"]
 
@@ -89,5 +110,7 @@ def test_odd_pages(spark):
     rows = [(1, None, "<nav>menu</nav><p>😀 é"), (2, "http://a/1", None), (None, "http://a/2", ""), (4, "::", "plain")]
     rows += [(5, f"http://b/{at}", unmarked_page("b", *lines)) for at, lines in enumerate(long)]
     wanted = [(None, ""), (1, "😀 é"), (2, ""), (4, "plain"), *((5, "\n".join(lines)) for lines in long)]
-    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "n_chars") == [(*row, len(row[1])) for row in wanted]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "n_chars") == [
+        (*row, len(row[1])) for row in wanted
+    ]
     assert extract_main_text(pages(spark, [])).count() == 0

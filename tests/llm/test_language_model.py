@@ -45,7 +45,10 @@ class PlainKneserNey:
     def row(self, text):
         counts = [self.words[token] for token in tokens_of(text)]
         score = sum(math.log10(self.probability(ngram)) for ngram in self.ngrams(text))
-        base = sum(math.log10((count + 1) / (self.words.total() + len(self.words) + 1)) * times for count, times in Counter(counts).items())
+        base = sum(
+            math.log10((count + 1) / (self.words.total() + len(self.words) + 1)) * times
+            for count, times in Counter(counts).items()
+        )
         return len(counts), sum(map(bool, counts)), score, 10 ** (-score / len(counts)), base
 
 
@@ -53,7 +56,9 @@ def assert_scores_match(spark, folder, training, scored, order):
     language_model.train(documents(spark, training), folder, order)
     result = language_model.score(documents(spark, enumerate(scored)), LanguageModel.load(spark, folder))
     plain = PlainKneserNey([text for _, text in training], order)
-    assert rows_of(result) == [pytest.approx((number, *plain.row(text)), rel=1e-9) for number, text in enumerate(scored)]
+    assert rows_of(result) == [
+        pytest.approx((number, *plain.row(text)), rel=1e-9) for number, text in enumerate(scored)
+    ]
 
 
 def test_scores_match_the_textbook_on_odd_rows(either_spark, folder):
@@ -80,7 +85,9 @@ def test_discounts_by_hand():
 
 def test_held_out_text_beats_the_unigram_yardstick_and_its_own_reversal(spark, folder):
     rows = given("documents", "doc_id", "text", scale="sf0.01")
-    model, held_out = language_model.train(documents(spark, rows[:850]), folder), " ".join(text for _, text in rows[850:])
+    model, held_out = language_model.train(documents(spark, rows[:850]), folder), " ".join(
+        text for _, text in rows[850:]
+    )
     scored = language_model.score(documents(spark, [(1, held_out), (2, " ".join(held_out.split()[::-1]))]), model)
     (_, forward, base), (_, backward, _) = rows_of(scored, "doc_id", "score", "base_score")
     assert forward > base and forward > backward
@@ -88,7 +95,9 @@ def test_held_out_text_beats_the_unigram_yardstick_and_its_own_reversal(spark, f
 
 def test_a_model_of_nothing_knows_nothing_and_its_folder_is_not_reused(either_spark, folder):
     model = language_model.train(documents(either_spark, []), folder)
-    assert rows_of(language_model.score(documents(either_spark, [(None, "a b")]), model)) == [(None, 3, 0, 0.0, 1.0, 0.0)]
+    assert rows_of(language_model.score(documents(either_spark, [(None, "a b")]), model)) == [
+        (None, 3, 0, 0.0, 1.0, 0.0)
+    ]
     assert language_model.score(documents(either_spark, []), model).count() == 0
     with pytest.raises(ValueError, match="empty folder"):
         language_model.train(documents(either_spark, []), folder)

@@ -47,7 +47,12 @@ def test_edited_partial_shuffled_and_adjacent_licences(spark):
     found = dict(rows_of(scan_licenses(documents(spark, rows)), "doc_id", "matches"))
     assert [match.license for match in found[1]] == ["MIT"] and 0.88 < found[1][0].coverage < 0.95
     assert found[2] == found[3] == found[4] == []
-    assert found[5] == [("Apache-2.0", 1, 10, 18), ("MIT", 1, 0, 5), ("MIT", 1, 5, 10), ("LicenseRef-All-Rights-Reserved", 1, 18, 21)]
+    assert found[5] == [
+        ("Apache-2.0", 1, 10, 18),
+        ("MIT", 1, 0, 5),
+        ("MIT", 1, 5, 10),
+        ("LicenseRef-All-Rights-Reserved", 1, 18, 21),
+    ]
 
 
 def test_odd_rows_and_a_notice_split_between_documents(either_spark):

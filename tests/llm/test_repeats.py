@@ -17,7 +17,12 @@ from tests.support import rows_of
 
 
 def runs_of(removed: set[int]) -> list[tuple[int, int]]:
-    return list(zip(sorted(at for at in removed if at - 1 not in removed), sorted(at + 1 for at in removed if at + 1 not in removed)))
+    return list(
+        zip(
+            sorted(at for at in removed if at - 1 not in removed),
+            sorted(at + 1 for at in removed if at + 1 not in removed),
+        )
+    )
 
 
 def plain_window_removal(rows, window):
@@ -31,14 +36,18 @@ def plain_window_removal(rows, window):
 
 
 def plain_byte_removal(rows, length):
-    texts, first = [(doc_id, math.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows], {}
+    texts, first = [
+        (doc_id, math.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows
+    ], {}
     for _, rank, data in sorted(texts, key=lambda text: text[1]):
         for at in range(len(data) - length + 1):
             first.setdefault(data[at : at + length], rank)
     for doc_id, rank, data in texts:
         starts = (at for at in range(len(data) - length + 1) if first[data[at : at + length]] < rank)
         removed = {place for at in starts for place in range(at, at + length)}
-        yield doc_id, len(data), len(removed), runs_of(removed), bytes(byte for at, byte in enumerate(data) if at not in removed)
+        yield doc_id, len(data), len(removed), runs_of(removed), bytes(
+            byte for at, byte in enumerate(data) if at not in removed
+        )
 
 
 def test_windows_match_brute_force_on_odd_rows(either_spark):
@@ -56,7 +65,9 @@ def test_windows_match_brute_force_however_crowded_the_sketch(spark, window, cel
 def test_a_window_needs_its_full_length_within_one_document(spark):
     words = prose(9, 35).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:34])), (3, words[34]), (4, "\n".join(words))]
-    assert rows_of(remove_repeated_windows(documents(spark, rows)), "doc_id", "n_removed") == [(1, 35), (2, 0), (3, 0), (4, 35)]
+    assert rows_of(
+        remove_repeated_windows(documents(spark, rows)), "doc_id", "n_removed"
+    ) == [(1, 35), (2, 0), (3, 0), (4, 35)]
 
 
 def test_count_min_never_underestimates_and_clears_most_single_keys():
@@ -81,7 +92,12 @@ def test_bytes_match_brute_force_on_the_given_documents(spark, length):
 def test_a_match_needs_fifty_bytes_within_one_document(spark):
     text = "".join(chr(ord("A") + at) for at in range(50))
     rows = [(1, text), (2, text[:49]), (3, text[49:]), (4, f"é{text}é")]
-    assert rows_of(remove_repeated_bytes(documents(spark, rows)), "doc_id", "spans") == [(1, []), (2, []), (3, []), (4, [(2, 52)])]
+    assert rows_of(remove_repeated_bytes(documents(spark, rows)), "doc_id", "spans") == [
+        (1, []),
+        (2, []),
+        (3, []),
+        (4, [(2, 52)]),
+    ]
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_windows, remove_repeated_bytes])
@@ -91,7 +107,9 @@ def test_tables_without_rows_or_without_text(spark, operator):
 
 
 @settings(deadline=None, database=None)
-@for_all(st.lists(st.lists(st.text("ab", max_size=25), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 30))
+@for_all(
+    st.lists(st.lists(st.text("ab", max_size=25), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 30)
+)
 def test_merged_transforms_order_all_suffixes_and_give_their_common_prefixes(shards, depth):
     collections = ["".join(f"{string}\0" for string in shard) for shard in shards]
     transforms = [bwt.transform(np.frombuffer(text.encode(), np.uint8)) for text in collections]
@@ -99,5 +117,7 @@ def test_merged_transforms_order_all_suffixes_and_give_their_common_prefixes(sha
     interleave, common = bwt.merge([made.symbols for made in transforms], depth)
     merged = [suffixes[row][:depth] for row in interleave]
     assert sorted(interleave) == list(range(len(suffixes))) and merged == sorted(merged)
-    shared = [max(n for n in range(min(len(one), len(two)) + 1) if one[:n] == two[:n]) for one, two in zip(merged, merged[1:])]
+    shared = [
+        max(n for n in range(min(len(one), len(two)) + 1) if one[:n] == two[:n]) for one, two in zip(merged, merged[1:])
+    ]
     assert common.tolist() == [0, *shared]
