@@ -31,7 +31,7 @@ class NetworkSettings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     n_maxima: int = 3
-    n_steps: int = 600
+    n_steps: int = 500
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.05
@@ -67,8 +67,8 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Weigh
     weights = Weights(*(np.zeros(shape, np.float32) for shape in shapes))
     weights.filters[:] = random.normal(0, 0.3, weights.filters.shape) * in_width
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    weights.intercept[:] = 5 if len(classes[1]) and not len(classes[0]) else -5
     if not all(map(len, classes)):
-        weights.intercept[:] = 5 if len(classes[1]) else -5
         return weights
 
     buckets, words = _featurize(texts, settings)
@@ -85,10 +85,15 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Weigh
     optimiser = _Adam(weights[2:], settings.learning_rate)
     for _ in range(settings.n_steps):
         batch = np.concatenate([random.choice(members, settings.batch_size // 2) for members in classes])
-        winners = (_winning_windows(weights, of_others[labels[text]], buckets[words[text]]) for text in batch)
+        # Maxima creep up with length, so the batch's texts of class 0 are also shown joined into one.
+        examples = [words[text] for text in batch]
+        examples, truths = [*examples, np.concatenate(examples[: len(batch) // 2])], np.append(labels[batch], 0)
+        winners = (_winning_windows(weights, of_others[truth], buckets[text]) for text, truth in zip(examples, truths))
         windows, vectors = map(np.array, zip(*winners))
-        to_vectors, to_filters, *others = gradients(weights, vectors, labels[batch])
+        to_vectors, to_filters, *others = gradients(weights, vectors, truths)
         optimiser.step([to_filters * in_width, *others])
+        # With no negative output weight, adding harmless text to a document cannot hide what is in it.
+        np.maximum(weights.output, 0, out=weights.output)
         cells = windows[..., None] * settings.n_dimensions + np.arange(settings.n_dimensions)
         steps = np.broadcast_to(settings.embedding_rate * to_vectors[..., None, :], cells.shape)
         np.subtract.at(weights.embeddings.reshape(-1), cells.ravel(), steps.ravel())
