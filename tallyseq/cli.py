@@ -1,6 +1,6 @@
 """Gene-expression counts on Spark, from archive text files to ranked tumour-normal signatures.
 
-An input table is a Parquet file or folder, or FOLDER/TABLE for a table that another command wrote.
+An input table is a Parquet file or folder, such as FOLDER/TABLE for a table that another command wrote.
 """
 
 import argparse
@@ -15,7 +15,6 @@ from tallyseq.plans import ingestion, normalization, validation, warehouse
 from tallyseq.queries import all_queries
 from tallyseq.session import build_session
 from tallyseq.sources import archives, schemas
-from tallyseq.sources.store import TableStore, read_table
 from tallyseq.streaming.warehouse import maintain_signatures
 
 logger = logging.getLogger("tallyseq")
@@ -47,8 +46,8 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def normalize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a wide count matrix, or long counts, into the tables expression_normalized and sample_qc."""
-    counts = read_table(spark, options.counts)
-    lengths = read_table(spark, options.lengths) if options.lengths else None
+    counts = spark.read.parquet(options.counts)
+    lengths = spark.read.parquet(options.lengths) if options.lengths else None
     limits = QcLimits(options.min_library_size, options.min_detected_genes, options.max_mito_fraction)
     if "raw_count" in counts.columns:
         normalization.normalize_counts(counts, options.output, lengths, limits)
@@ -58,27 +57,29 @@ def normalize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the acceptance checks on a normalised table and its QC table."""
-    expression, qc = read_table(spark, options.normalized), read_table(spark, options.qc)
-    validation.validate_normalized(expression, qc, equal_lengths=not options.real_lengths).show()
+    expression, qc = spark.read.parquet(options.normalized), spark.read.parquet(options.qc)
+    lengths = spark.read.parquet(options.lengths) if options.lengths else None
+    validation.validate_normalized(expression, qc, lengths).show()
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a normalised table to a warehouse's expression_raw as one load, and stage it."""
-    stamp = warehouse.add_load(read_table(spark, options.normalized), options.warehouse, load_id=options.load_id)
+    stamp = warehouse.add_load(spark.read.parquet(options.normalized), options.warehouse, load_id=options.load_id)
     logger.info("The load is stamped %s", stamp)
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage newly delivered rows, then rebuild the tables gene_expression and signatures."""
     job = warehouse.build_warehouse if options.full else warehouse.refresh_warehouse
-    store = job(read_table(spark, options.loads), read_table(spark, options.metadata), options.warehouse)
+    store = job(spark.read.parquet(options.loads), spark.read.parquet(options.metadata), options.warehouse)
     store.read(warehouse.SIGNATURES).groupBy("direction").count().show()
 
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the signatures current as Parquet files of delivered rows appear in a folder."""
     loads = spark.readStream.schema(schemas.DELIVERED).parquet(options.loads)
-    maintain_signatures(loads, read_table(spark, options.metadata), options.warehouse, options.every).awaitTermination()
+    metadata = spark.read.parquet(options.metadata)
+    maintain_signatures(loads, metadata, options.warehouse, options.every).awaitTermination()
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,14 +89,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the first rows of a table, or copy it to a plain Parquet folder."""
-    _deliver(read_table(spark, options.table), options.output)
-
-
-def tables(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the tables of an output folder, with the Parquet paths that now make up each."""
-    store = TableStore(spark, options.folder)
-    for table in store.tables():
-        print(table, *store.paths(table), sep="\n  ")
+    _deliver(spark.read.parquet(options.table), options.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -127,10 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     normalizing.add_argument("--max-mito-fraction", type=float, default=DEFAULT_LIMITS.max_mito_fraction)
 
     validating = add(validate, "normalized", "qc")
-    validating.add_argument("--real-lengths", action="store_true", help="the table was normalised with --lengths")
+    validating.add_argument("--lengths", help="the table of gene lengths that the counts were normalised with")
 
     loading = add(load, "normalized", "warehouse")
-    loading.add_argument("--load-id", type=int, help="by default a hash of the counts; a known id changes nothing")
+    loading.add_argument("--load-id", type=int, help="by default a hash of the rows; a known id changes nothing")
 
     refreshing = add(refresh, "loads", "metadata", "warehouse")
     refreshing.add_argument("--full", action="store_true", help="stage all rows anew, late ones included")
@@ -145,6 +139,4 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("data_dir")
     for printing in (querying, add(show, "table")):
         printing.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
-
-    add(tables, "folder")
     return parser

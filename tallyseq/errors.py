@@ -11,3 +11,7 @@ class DataQualityError(RuntimeError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to an output folder while this one was working on it."""
+
+
+class UnsettledFitError(RuntimeError):
+    """An iterative fit was still changing when it ran out of passes."""

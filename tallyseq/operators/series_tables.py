@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseq.functions.identifiers import SAMPLE_PREFIX, unquote
+from tallyseq.functions.lists import as_columns
 from tallyseq.functions.numbers import parse_number
+from tallyseq.scaling.lookup import Lookup
 from tallyseq.settings import max_group_rows
+from tallyseq.sources.scratch import materialize
 
 # The series text format.
 TABLE_BEGIN = "!series_matrix_table_begin"
@@ -22,7 +25,23 @@ _LINES_PER_BLOCK = 1_000
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of every file, with its ``header`` fields and their own ``surplus_fields``.
+    """The data lines of every file, with its ``header`` fields and their own ``surplus_fields``."""
+    return _table_lines(lines).where("NOT is_header").drop("is_header")
+
+
+def stored_data_lines(lines: DataFrame) -> tuple[DataFrame, Lookup]:
+    """``data_lines`` for several uses: the lines stored without their header, and one header per file to attach."""
+    stored = materialize(_table_lines(lines).drop("header"))
+    headers = stored.where("is_header").select("file_name", _header_fields("line_text"))
+    return stored.where("NOT is_header").drop("is_header"), Lookup(headers, ["file_name"])
+
+
+def _header_fields(line: str) -> Column:
+    return F.transform(F.split(line, FIELD_SEPARATOR), unquote).alias("header")
+
+
+def _table_lines(lines: DataFrame) -> DataFrame:
+    """The header line and the data lines of every file.
 
     Whether a line is inside the table depends on the nearest marker before it. To find that without sorting
     a whole file in one task, files are cut into blocks of lines. Markers settle what follows them in their
@@ -51,8 +70,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
     placed = marked.join(_block_context(marked).hint("merge"), ["file_name", "block"])
     in_table = F.col("marker").isNull() & F.coalesce("is_open", "starts_open")
     n_fields = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(FIELD_SEPARATOR))) + 1
-    return placed.where(in_table & (F.col("line_no") > F.col("header_no"))).select(
-        "file_name", "line_no", "line_text", "header", (n_fields - F.size("header")).alias("surplus_fields")
+    return placed.where(in_table).select(
+        "file_name",
+        "line_no",
+        "line_text",
+        "header",
+        (n_fields - F.size("header")).alias("surplus_fields"),
+        (F.col("line_no") == F.col("header_no")).eqNullSafe(True).alias("is_header"),
     )
 
 
@@ -76,7 +100,7 @@ def _block_context(marked: DataFrame) -> DataFrame:
             "block",
             "starts_open",
             F.col("first.line_no").alias("header_no"),
-            F.transform(F.split("first.line_text", FIELD_SEPARATOR), unquote).alias("header"),
+            _header_fields("first.line_text"),
         )
     )
 
@@ -141,15 +165,7 @@ def file_matrix(wide: DataFrame, file_name: str) -> DataFrame:
     """
     rows = wide.where(F.col("file_name") == file_name)
     first = rows.select("sample_ids").first()
-    columns, taken = [], set()
-    for index, sample_id in enumerate(first["sample_ids"] if first else []):
-        name, repeat = sample_id, 1
-        while name.lower() in taken:
-            repeat += 1
-            name = f"{sample_id}_{repeat}"
-        taken.add(name.lower())
-        columns.append(F.col("raw_counts")[index].alias(name))
-    return rows.select("gene_id", *columns)
+    return rows.select("gene_id", *as_columns("raw_counts", first["sample_ids"] if first else [], ["gene_id"]))
 
 
 def _sample_fields(data: DataFrame) -> DataFrame:

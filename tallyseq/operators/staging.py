@@ -53,6 +53,19 @@ def keep_winners(rows: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> Dat
     return rows.groupBy("sample_id", "gene_id").agg(winner).select(*KEY, "winner.*").select(*rows.columns)
 
 
+def needed_repairs(staged: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of ``stage(loads)`` that ``staged`` lacks (INSERTED) or has otherwise (UPDATED), and the old values."""
+    stored = staged.select(*KEY, F.struct(*PRECEDENCE).alias("previous"))
+    wanted, previous = stage(loads), F.col("previous")
+    differing = wanted.join(stored, ["sample_id", "gene_id"], "left").where(~previous.eqNullSafe(F.struct(*PRECEDENCE)))
+    return differing.select(
+        *wanted.columns,
+        F.when(previous.isNull(), "INSERTED").otherwise("UPDATED").alias("action"),
+        previous["tpm"].alias("previous_tpm"),
+        previous["loaded_at"].alias("previous_loaded_at"),
+    )
+
+
 def trace_keys(loads: DataFrame) -> DataFrame:
     """Like ``stage``, but keeping every delivered key, with its n_delivered rows and whether it is_staged."""
     traced = _cleaned(loads).groupBy("sample_id", "gene_id").agg(

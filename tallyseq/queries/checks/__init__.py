@@ -27,6 +27,22 @@ def validate_normalized_outputs(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.validate_normalized(expression, qc)
 
 
+def validate_length_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether TPM follows count per gene length in each sample of our own normalised table and of each delivery."""
+    lengths = layers.annotation(spark, data_dir)
+    store = normalization.normalize_counts(layers.counts(spark, data_dir), scratch_folder(spark, "normalized"), lengths)
+    normalized = spark.read.parquet(store.path(normalization.EXPRESSION_NORMALIZED))
+    sources = {
+        "NORMALIZED": normalized.withColumn("load_id", F.lit(0).cast("bigint")),
+        "DELIVERED": layers.loads(spark, data_dir).where(F.col("sample_id").isNotNull()),
+    }
+    audits = (
+        validation.audit_rates(rows, lengths, checks.DELIVERY, name).samples.select(F.lit(name).alias("source"), "*")
+        for name, rows in sources.items()
+    )
+    return reduce(DataFrame.union, audits)
+
+
 def check_tpm_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the TPM values of each delivery add up to one million."""
     return checks.tpm_totals(read_input(spark, data_dir, "expression_loads"))

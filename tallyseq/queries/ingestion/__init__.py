@@ -93,6 +93,12 @@ def metadata_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_samples.metadata_columns(_sample_lines(spark, data_dir))
 
 
+def series_sample_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each series file's samples with every metadata key that the file has, and their inferred condition."""
+    store = ingestion.export_sample_sheets(_lines(spark, data_dir), scratch_folder(spark, "sheets"))
+    return store.read(ingestion.SAMPLE_SHEETS)
+
+
 def sample_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traits that submitters gave their samples, with how many samples and files have each."""
     return series_samples.trait_catalogue(_sample_lines(spark, data_dir))

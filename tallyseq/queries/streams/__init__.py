@@ -35,8 +35,8 @@ def stream_sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised table, in which a sample's values are revised whenever it gains reads."""
     folder, counts = scratch_folder(spark, "stream"), stream_input(spark, data_dir, "read_counts")
-    query = normalization.maintain_normalized(counts, folder, layers.annotation(spark, data_dir))
-    return normalization.read_normalized(_caught_up(spark, query, folder))
+    normalization.maintain_normalized(counts, folder, layers.annotation(spark, data_dir)).awaitTermination()
+    return normalization.read_normalized(spark, folder)
 
 
 def stream_stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,15 @@ MOST_FILTER_VALUES = 1_000
 # A key is hot only if it holds more than this fraction of the rows, so there are fewer hot keys than this.
 _MOST_HOT_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
+_SIZES = {
+    "string": "octet_length({0})",
+    "binary": "octet_length({0})",
+    "array<string>": "octet_length(concat_ws('', {0})) + 16 * size({0})",
+}
 
 
 class Lookup:
-    """A summary with scalar columns, computed once and measured, ready to be joined to large tables.
+    """A summary of scalars and lists of strings, computed once and measured, ready to be joined to large tables.
 
     Summaries grow with the data, and Spark cannot estimate the size of an aggregate. If the summary, or the part
     of it that a table needs, is within the broadcast limit, that table is not shuffled at all. Otherwise the join
@@ -31,16 +36,20 @@ class Lookup:
         )
         self.n_rows, self.n_bytes = self.measured["n_rows"], self.measured["n_bytes"]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= max_broadcast_bytes(self.frame.sparkSession)
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the summary; ``how`` is inner, left, left_semi or left_anti."""
-        summary, limit = self, max_broadcast_bytes(rows.sparkSession)
-        if summary.n_bytes > limit:
+        summary = self
+        if not summary.fits_broadcast:
             sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
             sizes, found = checkpoint_measured(sizes, n_keys=F.count("*"), n_rows=F.sum("_size"))
             # A catalogue, for one, lists many more samples than any table has.
             if found["n_keys"] < self.n_rows / 2:
                 summary = Lookup(self.frame.join(sizes, self.keys, "left_semi"), self.keys)
-            if summary.n_bytes > limit:
+            if not summary.fits_broadcast:
                 return summary._salted_join(rows, how, sizes, found["n_rows"] or 0)
         return rows.join(F.broadcast(summary.frame), self.keys, how)
 
@@ -87,5 +96,5 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
 def _total_bytes(frame: DataFrame) -> Column:
     fixed = str(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns))
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind in ("string", "binary")]
-    return F.expr(f"coalesce(sum({' + '.join([fixed, *texts])}), 0)")
+    sizes = [f"coalesce({_SIZES[kind].format(f'`{name}`')}, 0)" for name, kind in frame.dtypes if kind in _SIZES]
+    return F.expr(f"coalesce(sum({' + '.join([fixed, *sizes])}), 0)")

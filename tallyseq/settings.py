@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.tallyseq.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.tallyseq.maxGroupRows"
+BUCKET_BYTES = "spark.tallyseq.bucketBytes"
+TASK_ARRAY_BYTES = "spark.tallyseq.taskArrayBytes"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -17,3 +19,13 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """Most rows of one group that a single task may sort or hold."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
+
+
+def bucket_bytes(spark: SparkSession) -> int:
+    """Intended size of a bucket of a table that is merged into, and so the least that a correction rewrites."""
+    return int(spark.conf.get(BUCKET_BYTES, str(128 * 1024 * 1024)))
+
+
+def task_array_bytes(spark: SparkSession) -> int:
+    """Size of the sums that a task may keep in memory while it works through its input."""
+    return int(spark.conf.get(TASK_ARRAY_BYTES, str(256 * 1024 * 1024)))

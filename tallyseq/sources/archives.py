@@ -1,11 +1,15 @@
 """Downloaded series files, plain or gzip, as numbered lines of text."""
 
-import gzip
+import codecs
+import functools
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +22,20 @@ GZIP_SUFFIX = ".gz"
 _GZIP_FRAMING = zlib.MAX_WBITS | 16
 _COMPRESSED_BYTES_PER_STEP = 16 * 1024
 _CHARACTERS_PER_BATCH = 8 * 1024 * 1024
-_DECODED = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())])
+# A gzip file that inflates to more than this is checked in a first pass and read in a second.
+_MOST_HELD_BYTES = 64 * 1024 * 1024
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of downloads as rows of file_name, series_id, fetched_at and file_bytes."""
+def read_archive_folder(spark: SparkSession, folder: str, largest_loaded: int = 64 * 1024 * 1024) -> DataFrame:
+    """A folder of downloads as rows of file_name, series_id, fetched_at, file_bytes and file_uri.
+
+    A file of more than ``largest_loaded`` bytes has only its file_uri, from which ``decode_files`` streams it.
+    """
     scan = spark.read.format("binaryFile").load(folder)
-    filled = scan.select(
-        file_name_of("_metadata.file_path").alias("file_name"),
-        utc_time_of("modificationTime").alias("fetched_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    about = file_name_of("_metadata.file_path").alias("file_name"), utc_time_of("modificationTime").alias("fetched_at")
+    loaded = scan.where(F.col("length") <= largest_loaded).select(*about, F.col("content").alias("file_bytes"))
+    named = scan.where(F.col("length") > largest_loaded).select(*about, F.col("_metadata.file_path").alias("file_uri"))
+    filled = loaded.unionByName(named, allowMissingColumns=True)
     # Spark lists files of zero bytes but does not scan them, and a download that wrote nothing must show.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     empty = listed.select(file_name_of("uri").alias("file_name"), F.lit(b"").alias("file_bytes"))
@@ -74,13 +81,14 @@ def utc_time_of(instant: str) -> Column:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Turn rows of file_name and file_bytes into rows of file_name, line_no and line_text.
+    """Turn rows of file_name and file_bytes, or else file_uri, into rows of file_name, line_no and line_text.
 
     Bytes that aren't UTF-8 become U+FFFD, and lines end at LF, CRLF or CR. A damaged gzip file gives a
     single row whose line_no is null; ``readable_lines`` and ``corrupt_files`` tell the two apart.
     """
     schema = "file_name string, line_no bigint, line_text string"
-    return files.select("file_name", "file_bytes").mapInArrow(_decode_batches, schema)
+    uri = F.col("file_uri") if "file_uri" in files.columns else F.lit(None).cast("string").alias("file_uri")
+    return files.select("file_name", "file_bytes", uri).mapInArrow(_decode_batches, schema)
 
 
 def readable_lines(decoded: DataFrame) -> DataFrame:
@@ -92,46 +100,82 @@ def corrupt_files(decoded: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Emit lines in batches of bounded size, so that no file is ever held decompressed."""
-    rows, characters = [], 0
+    """Emit lines in batches of bounded size, however large a file is."""
+    passages, characters = [], 0
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-            for line_no, text in _numbered_lines(name, content.as_py() or b""):
-                rows.append((name, line_no, text))
-                characters += len(name) + len(text or "")
+        for name, content, uri in zip(
+            batch["file_name"].to_pylist(), batch["file_bytes"], batch["file_uri"].to_pylist()
+        ):
+            open_file = functools.partial(_open, content, uri)
+            steps = _checked_inflation(open_file) if name.endswith(GZIP_SUFFIX) else _steps(open_file)
+            for first_line_no, text in [(None, "")] if steps is None else _passages(steps):
+                passages.append((name, first_line_no, text))
+                characters += len(text) + len(name) * (text.count("\n") + 1)
                 if characters >= _CHARACTERS_PER_BATCH:
-                    yield pa.record_batch(list(zip(*rows)), schema=_DECODED)
-                    rows, characters = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=_DECODED)
-
-
-def _numbered_lines(name: str, content: bytes) -> Iterator[tuple[int | None, str | None]]:
-    stream = io.BytesIO(content)
-    if name.endswith(GZIP_SUFFIX):
-        if not _is_whole_gzip(content):
-            yield None, None
-            return
-        stream = gzip.GzipFile(fileobj=stream)
-    for line_no, line in enumerate(io.TextIOWrapper(stream, encoding="utf-8", errors="replace"), start=1):
-        yield line_no, line.removesuffix("\n")
-
-
-def _is_whole_gzip(content: bytes) -> bool:
-    """Whether the bytes are complete gzip members with correct checksums, and nothing else.
+                    yield _split_lines(passages)
+                    passages, characters = [], 0
+    if passages:
+        yield _split_lines(passages)
+
+
+def _split_lines(passages: list[tuple[str, int | None, str]]) -> pa.RecordBatch:
+    names, first_line_nos, texts = zip(*passages)
+    lines = pc.split_pattern(pa.array(texts), "\n")
+    passage = lines.value_parent_indices().to_numpy()
+    in_passage = np.arange(len(passage)) - lines.offsets.to_numpy()[passage]
+    line_nos = pc.add(pa.array(first_line_nos, pa.int64()).take(passage), in_passage)
+    columns = [pa.array(names).take(passage), line_nos, lines.flatten()]
+    return pa.record_batch(columns, ["file_name", "line_no", "line_text"])
+
+
+def _passages(steps: Iterable[bytes]) -> Iterator[tuple[int, str]]:
+    """Whole lines joined by line feeds, with the number of the first."""
+    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), translate=True)
+    line_no, unended = 1, []
+    for step in steps:
+        ended, line_feed, rest = decoder.decode(step).rpartition("\n")
+        if line_feed:
+            yield line_no, "".join([*unended, ended])
+            line_no, unended = line_no + ended.count("\n") + 1, []
+        unended.append(rest)
+    if last := "".join([*unended, decoder.decode(b"", final=True)]):
+        yield line_no, last.removesuffix("\n")
+
+
+def _open(content: pa.Scalar, uri: str | None) -> pa.NativeFile:
+    if uri is None:
+        return pa.BufferReader(content.as_buffer() or b"")
+    store, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return store.open_input_stream(path, compression=None, buffer_size=1024 * 1024)
+
+
+def _steps(open_file: Callable[[], pa.NativeFile]) -> Iterator[bytes]:
+    with open_file() as stream:
+        yield from iter(functools.partial(stream.read, _COMPRESSED_BYTES_PER_STEP), b"")
+
+
+def _checked_inflation(open_file: Callable[[], pa.NativeFile]) -> Iterable[bytes] | None:
+    """The content of a gzip file, or None if it is damaged anywhere."""
+    held, n_bytes = [], 0
+    try:
+        for step in _inflate(_steps(open_file)):
+            n_bytes += len(step)
+            held += [step] if n_bytes <= _MOST_HELD_BYTES else []
+    except zlib.error:
+        return None
+    return held if n_bytes <= _MOST_HELD_BYTES else _inflate(_steps(open_file))
+
+
+def _inflate(steps: Iterable[bytes]) -> Iterator[bytes]:
+    """Raises unless the bytes are complete gzip members with correct checksums, and nothing else.
 
     This is stricter than the gzip module, which accepts no bytes at all and padding after a member.
     """
-    position = 0
-    while position < len(content):
-        member = zlib.decompressobj(_GZIP_FRAMING)
-        while not member.eof:
-            step = content[position : position + _COMPRESSED_BYTES_PER_STEP]
-            if not step:
-                return False
-            try:
-                member.decompress(step)
-            except zlib.error:
-                return False
-            position += len(step) - len(member.unused_data)
-    return position > 0
+    member = zlib.decompressobj(_GZIP_FRAMING)
+    for step in steps:
+        while step:
+            member = zlib.decompressobj(_GZIP_FRAMING) if member.eof else member
+            yield member.decompress(step)
+            step = member.unused_data
+    if not member.eof:
+        raise zlib.error("The file ends within a member")

@@ -13,9 +13,20 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot rename {source} to {target}")
+
     def names(self, folder: str) -> list[str]:
         """What a folder holds; nothing if it does not exist."""
-        if not self._hadoop.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return [status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))]
 
@@ -30,7 +41,7 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> bool:
         """Make a new file appear with its whole content at once. False if the path is taken."""
-        if self._hadoop.exists(self._path(path)):
+        if self.exists(path):
             return False
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         with closing(self._hadoop.create(draft, False)) as stream:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -22,15 +23,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute a frame once and keep it as Parquet.
 
     Suits large frames, whose readers then skip the columns they don't need, and loops that join a frame
-    with itself, where the size estimates that a checkpoint inherits would multiply without end.
+    with itself, where the size estimates that a checkpoint inherits would multiply without end. With
+    ``large_rows``, of megabytes each, row groups are kept small enough to be read in one batch.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "rows")
-    frame.write.parquet(folder)
+    frame.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

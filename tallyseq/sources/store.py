@@ -1,50 +1,53 @@
-"""The output folder of a job: Parquet tables that change together or not at all.
+"""The output folder of a job: plain Parquet tables at ``FOLDER/TABLE`` that change together or not at all.
 
-Spark's overwrite mode deletes a table before writing it again, so a job that stops midway loses it. Here
-each write goes to a new Parquet folder, ``TABLE/vNUMBER-ID``, and counts only once a small numbered file in
-``_commits`` lists it. Nothing is modified or deleted, so readers are never disturbed, and a stopped job has
-changed nothing and can simply be repeated. A folder has one writer at a time.
+Spark's overwrite mode deletes a table before writing it again, so a job that stops midway loses it. Here rows are
+first written to a draft below ``_history``. A commit records which drafts go where and then renames them into place,
+setting aside what they replace. A job that stops before its commit has changed nothing, and one that stops during it is
+completed when the store is next opened. Nothing is deleted.
+
+A folder has one writer at a time, and opening a store counts as writing. Readers need only the table's path.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyseq.errors import ConcurrentWriteError, SchemaError
-from tallyseq.scaling.lookup import Lookup
+from tallyseq.settings import bucket_bytes
 from tallyseq.sources.filesystem import FileSystem
 
-# The name of the Parquet file that a row was read from, unique within a table.
-SOURCE_FILE = "_metadata.file_name"
-
+# The partition column of a table that can be merged into: a hash of its key.
+BUCKET = "bucket"
 
-class Rewrite(NamedTuple):
-    """What a merge did: the names of the files it retired, and the rows that took their place."""
-
-    retired_files: list[str]
-    written: DataFrame
+_TYPICAL_ROW_BYTES = 32
 
 
 class TableStore:
     """The tables of one output folder, as of its latest commit plus this object's own writes.
 
-    ``notes`` holds small facts that are committed with the tables, such as the last finished batch.
+    ``notes`` holds small facts that are committed with the tables, such as the last finished batch. A frame that
+    was read before a commit must be read again after it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = FileSystem(spark, self.folder)
-        commits = [name for name in self._files.names(f"{self.folder}/_commits") if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
-        state = json.loads(self._files.read_text(self._commit_path(self.version))) if commits else {}
+        records = self._files.names(f"{self.folder}/_commits")
+        self.version = max((int(name.removesuffix(".json")) for name in records if name.endswith(".json")), default=0)
+        state = json.loads(self._files.read_text(self._record("json"))) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
         self.notes: dict[str, Any] = state.get("notes", {})
+        self._drafted: dict[str, DataFrame] = {}
+        self._moves: list[tuple[str, str, bool]] = []
+        if self.version and not self._files.exists(self._record("done")):
+            self._carry_out(state["moves"])
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -52,64 +55,113 @@ class TableStore:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def paths(self, table: str) -> list[str]:
-        """The Parquet folders and files that now make up a table, for any tool that reads Parquet."""
-        return [self._part_path(table, part) for part in self._entry(table)["parts"]]
+    def path(self, table: str) -> str:
+        """Where any Parquet reader finds the table's committed rows."""
+        return f"{self.folder}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        return self._read_parts(table, self._entry(table)["parts"])
+        return self.read_buckets(table).drop(BUCKET)
+
+    def read_buckets(self, table: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of these buckets, or all rows, with the column ``BUCKET`` if the table has it."""
+        rows = self._drafted[table] if table in self._drafted else self._read(table, self._schema(table))
+        return rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from storage."""
-        part = self._write_part(table, rows, partition_by)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": [part]}
+        draft = self._write(table, rows, partition_by)
+        if partition_by and not any("=" in name for name in self._files.names(self.path(draft))):
+            # Without rows there are no partitions, and a reader needs one file to learn the columns from.
+            place = f"{draft}/{BUCKET}=0" if BUCKET in partition_by else draft
+            rows.limit(0).drop(BUCKET).write.mode("append").parquet(self.path(place))
+        self._tables[table] = {"schema": rows.schema.jsonValue()}
+        self._drafted[table] = self._read(draft, rows.schema)
+        self._moves.append((draft, table, True))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an unpartitioned table, and return just them as read back from storage."""
         if table not in self:
             return self.replace(table, rows)
-        part = self._write_part(table, self._matching(table, rows))
-        self._tables[table]["parts"].append(part)
-        return self._read_parts(table, [part])
+        draft = self._write(table, self._matching(table, rows))
+        added = self._read(draft, self._schema(table))
+        self._drafted[table] = self.read(table).union(added)
+        self._moves.append((draft, table, False))
+        return added
+
+    def replace_bucketed(self, table: str, rows: DataFrame, on: str, most_rows: int) -> DataFrame:
+        """``replace`` with buckets of the column ``on``, as many as ``most_rows`` need, to be merged into later."""
+        return self._replace_in(table, rows, on, math.ceil(most_rows * _TYPICAL_ROW_BYTES / bucket_bytes(self.spark)))
+
+    def replace_buckets(self, table: str, rows: DataFrame, buckets: Sequence[int] | None) -> None:
+        """Make ``rows``, which have the column ``BUCKET``, the content of these buckets, or of the whole table."""
+        if buckets is None:
+            self.replace(table, rows, [BUCKET])
+        elif buckets:
+            draft = self._write(table, self._matching(table, rows), [BUCKET])
+            spared = self.read_buckets(table).where(~F.col(BUCKET).isin(buckets))
+            self._drafted[table] = spared.union(self._read(draft, self._schema(table)))
+            for bucket in buckets:
+                self._files.make_folder(self.path(f"{draft}/{BUCKET}={bucket}"))
+                self._moves.append((f"{draft}/{BUCKET}={bucket}", f"{table}/{BUCKET}={bucket}", True))
 
     def merge(
         self, table: str, rows: DataFrame, on: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> Rewrite:
-        """Fold ``rows`` into an unpartitioned table, rewriting only the files that they concern.
+    ) -> list[int] | None:
+        """Fold ``rows`` into a table bucketed by ``on``. Only their own buckets are read and rewritten.
 
-        The ``stored`` rows that share a value of the non-null column ``on`` with ``rows`` give way to
-        ``combine(stored, rows)``. The other rows of their files are just copied. ``rows`` is read more than once.
+        All ``stored`` rows of those buckets give way to ``combine(stored, rows)``; ``rows`` is read twice. Returns
+        the buckets, or None if the whole table was written: at first, and whenever it has doubled in size.
         """
         if table not in self:
-            return Rewrite([], self.replace(table, combine(rows.limit(0), rows)))
-        stored, arriving = self.read(table), Lookup(rows.select(on).distinct(), [on])
-        if not arriving.n_rows:
-            return Rewrite([], stored.where(F.lit(False)))
-        located = arriving.restrict(stored.select(on, F.col(SOURCE_FILE).alias("_file")).distinct())
-        retired_files = [row["_file"] for row in located.select("_file").distinct().collect()]
-        kept, retired = self._split_parts(table, stored, set(retired_files))
-        reread = self._read_parts(table, retired) if retired else stored.limit(0)
-        merged = self._matching(table, combine(arriving.attach(reread, "left_semi"), rows))
-        part = self._write_part(table, merged.unionByName(arriving.attach(reread, "left_anti")))
-        self._tables[table]["parts"] = [*kept, part]
-        return Rewrite(retired_files, self._read_parts(table, [part]))
+            self.replace_bucketed(table, combine(rows.limit(0), rows), on, rows.count())
+            return None
+        n_buckets, target = self._tables[table]["n_buckets"], bucket_bytes(self.spark)
+        buckets = sorted(rows.agg(F.collect_set(_bucket_of(on, n_buckets))).first()[0])
+        n_moves, merged = len(self._moves), combine(self.read_buckets(table, buckets).drop(BUCKET), rows)
+        self.replace_buckets(table, _in_buckets(merged, on, n_buckets), buckets)
+
+        written = sum(self._files.size(self.path(draft)) for draft, _, _ in self._moves[n_moves:])
+        if written > 2 * target * len(buckets):
+            needed = math.ceil(max(written, self._files.size(self.path(table))) / target)
+            if needed > 2 * n_buckets:
+                self._replace_in(table, self.read(table), on, needed)
+                return None
+        return buckets
 
     def commit(self, **notes: Any) -> None:
-        """Publish all writes since the last commit at once, together with ``notes``."""
+        """Publish all writes since the last commit, together with ``notes``."""
         self.notes.update(notes)
-        state = json.dumps({"tables": self._tables, "notes": self.notes})
-        if not self._files.publish_text(self._commit_path(self.version + 1), state):
+        state = json.dumps({"tables": self._tables, "notes": self.notes, "moves": self._moves})
+        if not self._files.publish_text(self._record("json", ahead=1), state):
             raise ConcurrentWriteError(f"{self.folder} changed after this job read it; run the job again")
         self.version += 1
+        moves, self._moves, self._drafted = self._moves, [], {}
+        self._carry_out(moves)
+
+    def _carry_out(self, moves: Sequence[tuple[str, str, bool]]) -> None:
+        """Put each draft in place of its target, or its files into it. Repeating this after a stop is harmless."""
+        for draft, target, replaces in moves:
+            draft, target = self.path(draft), self.path(target)
+            if not replaces:
+                for name in self._files.names(draft):
+                    if name.endswith(".parquet"):
+                        self._files.rename(f"{draft}/{name}", f"{target}/{name}")
+            elif self._files.exists(draft):
+                if self._files.exists(target):
+                    self._files.rename(target, f"{draft}.replaced")
+                self._files.rename(draft, target)
+        self._files.publish_text(self._record("done"), "")
+
+    def _replace_in(self, table: str, rows: DataFrame, on: str, n_buckets: int) -> DataFrame:
+        written = self.replace(table, _in_buckets(rows, on, max(n_buckets, 1)), [BUCKET])
+        self._tables[table]["n_buckets"] = max(n_buckets, 1)
+        return written
 
-    def _entry(self, table: str) -> dict[str, Any]:
+    def _schema(self, table: str) -> StructType:
         if table not in self:
             raise KeyError(f"{self.folder} has no table {table}; it has {self.tables()}")
-        return self._tables[table]
-
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._entry(table)["schema"])
+        return StructType.fromJson(self._tables[table]["schema"])
 
     def _matching(self, table: str, rows: DataFrame) -> DataFrame:
         expected = {field.name: field.dataType.simpleString() for field in self._schema(table)}
@@ -117,33 +169,24 @@ class TableStore:
             raise SchemaError(f"Cannot add rows of {dict(rows.dtypes)} to {table}, which has {expected}")
         return rows.select(*expected)
 
-    def _split_parts(self, table: str, stored: DataFrame, names: set[str]) -> tuple[list[str], list[str]]:
-        """The table without the named files, and those files. A folder that loses none stays a single part."""
-        files = [tuple(uri.split("/")[-2:]) for uri in stored.inputFiles()] if names else []
-        opened = {folder for folder, name in files if name in names}
-        whole = [part for part in self._entry(table)["parts"] if part.split("/")[0] not in opened]
-        spared = [f"{folder}/{name}" for folder, name in files if folder in opened and name not in names]
-        return whole + spared, [f"{folder}/{name}" for folder, name in files if name in names]
+    def _read(self, place: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(place)).select(*schema.names)
 
-    def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
-        schema = self._schema(table)
-        paths = (self._part_path(table, part) for part in parts)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        draft = f"_history/{self.version + 1:06d}-{table}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(self.path(draft), partitionBy=list(partition_by) or None)
+        return draft
 
-    def _write_part(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._part_path(table, part), partitionBy=list(partition_by) or None)
-        return part
+    def _record(self, kind: str, ahead: int = 0) -> str:
+        return f"{self.folder}/_commits/{self.version + ahead:06d}.{kind}"
 
-    def _part_path(self, table: str, part: str) -> str:
-        return f"{self.folder}/{table}/{part}"
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.folder}/_commits/{version:06d}.json"
+def _bucket_of(on: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(on), F.lit(n_buckets)).cast("int")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``FOLDER/TABLE`` from a job's output folder, or else the plain Parquet file or folder at that path."""
-    folder, _, table = str(path).rstrip("/").rpartition("/")
-    store = TableStore(spark, folder or ".")
-    return store.read(table) if table in store else spark.read.parquet(str(path))
+def _in_buckets(rows: DataFrame, on: str, n_buckets: int) -> DataFrame:
+    """Gather each bucket in few files. A rebalance splits a large one across tasks."""
+    if n_buckets == 1:
+        return rows.withColumn(BUCKET, F.lit(0))
+    return rows.withColumn(BUCKET, _bucket_of(on, n_buckets)).hint("rebalance", BUCKET)

@@ -1,6 +1,6 @@
 """Quality verdicts and TPM values that stay current while a sample's counts are still arriving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyseq.operators.normalization import length_lookup, rate_totals, scale_to_tpm, with_rates
@@ -9,7 +9,7 @@ from tallyseq.plans.normalization import SAMPLE_QC, checked_lengths
 from tallyseq.scaling.lookup import Lookup
 from tallyseq.sources import schemas
 from tallyseq.sources.schemas import conform
-from tallyseq.sources.scratch import materialize
+from tallyseq.sources.scratch import checkpoint
 from tallyseq.sources.store import TableStore
 from tallyseq.streaming.sink import accumulate, start_into_store
 
@@ -22,8 +22,11 @@ def maintain_sample_qc(
 ) -> StreamingQuery:
     """Keep one current row per sample in ``sample_qc``. The streaming state is three numbers per sample."""
 
+    def supersede(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, "sample_id", "left_anti").unionByName(changed)
+
     def publish(store: TableStore, changed: DataFrame) -> None:
-        store.merge(SAMPLE_QC, materialize(changed), "sample_id", lambda _, current: current)
+        store.merge(SAMPLE_QC, checkpoint(changed), "sample_id", supersede)
 
     verdicts = sample_qc(conform(counts, schemas.COUNTS, "the counts"), limits)
     return start_into_store(verdicts, folder, publish, every, output_mode="update")
@@ -51,6 +54,7 @@ def maintain_normalized(
     return start_into_store(conform(counts, schemas.COUNTS, "the counts"), folder, extend, every)
 
 
-def read_normalized(store: TableStore) -> DataFrame:
+def read_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that ``maintain_normalized`` has received, normalised by all that their sample has so far."""
-    return scale_to_tpm(store.read(RATES), Lookup(store.read(SAMPLE_TOTALS), ["sample_id"]))
+    rates, totals = (spark.read.parquet(f"{folder}/{table}") for table in (RATES, SAMPLE_TOTALS))
+    return scale_to_tpm(rates, Lookup(totals, ["sample_id"]))

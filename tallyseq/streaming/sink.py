@@ -51,7 +51,7 @@ def accumulate(
 ) -> None:
     """Add one batch's ``totals`` to the stored ones, and ``derive`` the table's other columns anew.
 
-    The first of the ``keys`` decides which stored files are rewritten.
+    The first of the ``keys`` decides which buckets are rewritten.
     """
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:

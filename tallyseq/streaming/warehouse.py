@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyseq.operators import signatures, staging
 from tallyseq.operators.genes import passing_rows
 from tallyseq.plans.warehouse import STAGING, merge_staging, utc_now, write_signatures
-from tallyseq.scaling.lookup import Lookup
 from tallyseq.sources import schemas
 from tallyseq.sources.schemas import conform
-from tallyseq.sources.store import SOURCE_FILE, Rewrite, TableStore
+from tallyseq.sources.store import BUCKET, TableStore
 from tallyseq.streaming.sink import add_up, start_into_store
 
-FILE_TOTALS = "staging_file_totals"
+BUCKET_TOTALS = "staging_bucket_totals"
 
 
 def maintain_staging(loads: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -26,10 +25,10 @@ def maintain_signatures(
 ) -> StreamingQuery:
     """Maintain the staging table, and publish a complete signature table with it after every batch.
 
-    Sums per gene are kept for each staging file. A batch drops the sums of the files that it retires and adds
-    those of the files that it writes, so the other staged rows are not read again, and no correction is ever
-    subtracted, which would leave floating-point residue. If the labels changed, or a batch job staged rows, while
-    the query was stopped, all sums are taken anew with its next batch.
+    Sums per gene are kept for each bucket of the staging table. A batch takes those of the buckets that it rewrites
+    anew, so the other staged rows are not read again, and no correction is ever subtracted, which would leave
+    floating-point residue. If the labels changed, or a batch job staged rows, while the query was stopped, all sums
+    are taken anew with its next batch.
     """
     sides = signatures.sample_sides(conform(metadata, schemas.CONDITIONS, "the sample metadata"))
     labels_digest = sides.frame.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*sides.frame.columns)))).first()[0]
@@ -39,23 +38,16 @@ def maintain_signatures(
 
     def publish(store: TableStore, batch: DataFrame) -> None:
         were_current = store.notes.get("totals_basis") == basis(store)
-        rewrite = _merge(store, batch)
-        if were_current:
-            still_valid = store.read(FILE_TOTALS).where(~F.col("staging_file").isin(rewrite.retired_files))
-            totals = still_valid.unionByName(_file_totals(rewrite.written, sides))
-        else:
-            totals = _file_totals(store.read(STAGING), sides)
+        rewritten = _merge(store, batch)
+        stale = rewritten if were_current else None
+        totals = signatures.side_totals(passing_rows(store.read_buckets(STAGING, stale)), sides, BUCKET)
+        store.replace_buckets(BUCKET_TOTALS, totals.hint("rebalance", BUCKET), stale)
         store.notes["totals_basis"] = basis(store)
-        per_gene = add_up(store.replace(FILE_TOTALS, totals).drop("staging_file"), ["gene_id"])
+        per_gene = add_up(store.read(BUCKET_TOTALS), ["gene_id"])
         write_signatures(store, signatures.expressed_genes(signatures.side_means(per_gene)), utc_now())
 
     return start_into_store(conform(loads, schemas.DELIVERED, "the delivered rows"), folder, publish, every)
 
 
-def _merge(store: TableStore, batch: DataFrame) -> Rewrite:
+def _merge(store: TableStore, batch: DataFrame) -> list[int] | None:
     return merge_staging(store, batch, utc_now(), staging.PRECEDENCE)
-
-
-def _file_totals(staged: DataFrame, sides: Lookup) -> DataFrame:
-    located = staged.withColumn("staging_file", F.col(SOURCE_FILE))
-    return signatures.side_totals(passing_rows(located), sides, "staging_file")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyseq.plans import ingestion
-from tallyseq.sources import schemas
+from tallyseq.sources import archives, schemas
 from tallyseq.sources.archives import decode_files, read_plain_files
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.store import TableStore
@@ -63,6 +63,19 @@ def test_file_larger_than_a_batch_is_read_whole(spark):
     assert tuple(lines.agg(F.count("*"), F.bool_and(is_in_place)).first()) == (40_000, True)
 
 
+def test_large_downloads_are_streamed_from_their_paths(spark, data_folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_MOST_HELD_BYTES", 10)
+    monkeypatch.setattr(archives, "_COMPRESSED_BYTES_PER_STEP", 1)
+    data, downloads = data_folders["made_up"], Path(tmp_path, "my downloads")
+    downloads.mkdir()
+    for file in cached_files(data):
+        (downloads / file["file_name"]).write_bytes(file["file_bytes"])
+    files = archives.read_archive_folder(spark, str(downloads), largest_loaded=0)
+    assert files.where("length(file_bytes) > 0").isEmpty()
+    lines = archives.readable_lines(decode_files(files))
+    assert_same_rows(lines, decoded_lines(data).select(lines.columns))
+
+
 def test_plain_files_split_into_blocks_give_the_same_numbered_lines(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 997)
@@ -89,7 +102,7 @@ def test_folder_of_downloads_is_ingested_like_a_table(spark, data_folders, tmp_p
     wanted = file_reports(data).drop_columns("series_id")
     assert_same_rows(store.read(ingestion.FILES).select(*wanted.column_names), wanted)
     damaged = [(file["file_name"], file["file_bytes"]) for file in cached_files(data) if content_of(file) is None]
-    assert rows_of(store.read(ingestion.CORRUPT_FILES)) == sorted(damaged)
+    assert rows_of(store.read(ingestion.CORRUPT_FILES), "file_name", "file_bytes") == sorted(damaged)
 
 
 def test_requested_ingestion_resumes_without_losing_or_doubling_a_file(spark, data_folders, folder, stop_before_commit):

@@ -7,7 +7,6 @@ import pytest
 
 from tallyseq.cli import main
 from tallyseq.queries import all_queries
-from tallyseq.sources.store import read_table
 from tests.made_up import BEGIN, END
 from tests.support import assert_same_rows
 
@@ -29,7 +28,7 @@ def run(spark, tmp_path):
     return lambda command: main([word.replace("~", str(tmp_path)) for word in command.split()])
 
 
-def test_downloads_become_signatures_step_by_step(run, tmp_path, capsys):
+def test_downloads_become_signatures_step_by_step(run, tmp_path):
     (tmp_path / "downloads").mkdir()
     (tmp_path / "downloads/GSE1_series_matrix.txt.gz").write_bytes(gzip.compress("\n".join(SERIES).encode()))
     (tmp_path / "downloads/GSE1-1_series_matrix.txt").write_text("\n".join(SERIES))
@@ -40,20 +39,19 @@ def test_downloads_become_signatures_step_by_step(run, tmp_path, capsys):
         "load ~/normalized/expression_normalized ~/warehouse",
         "refresh ~/warehouse/expression_raw ~/ingested/sample_metadata ~/warehouse",
         "show ~/warehouse/signatures --output ~/signatures.parquet",
-        "tables ~/warehouse",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
 
     ranked = pq.read_table(tmp_path / "signatures.parquet").sort_by("rank_by_change").to_pydict()
     assert (ranked["gene_id"], ranked["direction"]) == (["SMAD4", "KRAS"], ["DOWN", "UP"])
     assert ranked["mean_tpm_tumor"] == pytest.approx([1e6 * 5 / 195, 1e6 * 90 / 195])
-    assert "warehouse/gene_expression/v" in capsys.readouterr().out
+    assert len(pq.read_table(tmp_path / "warehouse/gene_expression")) == 6
 
 
 def test_wide_matrix_is_normalised_with_real_lengths(run, data_folders):
     data = data_folders["made_up"]
     assert run(f"normalize {data}/count_matrix.parquet ~/out --lengths {data}/gene_annotation.parquet") == 0
-    assert run("validate ~/out/expression_normalized ~/out/sample_qc --real-lengths") == 0
+    assert run(f"validate ~/out/expression_normalized ~/out/sample_qc --lengths {data}/gene_annotation.parquet") == 0
     assert run("validate ~/out/expression_normalized ~/out/sample_qc") == 1
 
 
@@ -62,7 +60,7 @@ def test_following_a_folder_gives_the_signatures_of_a_full_build(spark, run, dat
     pq.write_to_dataset(pq.read_table(f"{data}/expression_loads.parquet"), tmp_path / "inbox")
     assert run(f"follow ~/inbox {data}/sample_metadata.parquet ~/followed") == 0
     assert run(f"refresh ~/inbox {data}/sample_metadata.parquet ~/built --full") == 0
-    followed, built = (read_table(spark, tmp_path / name / "signatures") for name in ("followed", "built"))
+    followed, built = (spark.read.parquet(f"{tmp_path}/{name}/signatures") for name in ("followed", "built"))
     assert_same_rows(followed.drop("updated_at"), built.drop("updated_at"))
 
 

@@ -77,7 +77,9 @@ def test_matrix_job_reports_its_input_and_a_rerun_replaces_both_tables(spark, tm
 def test_counts_job_stores_the_quality_table(spark, data_folders, folder):
     data = data_folders["made_up"]
     store = normalization.normalize_counts(read_input(spark, data, "read_counts"), folder)
-    assert_same_rows(store.read(normalization.SAMPLE_QC), expected("sample_qc", data))
+    wanted = expected("sample_qc", data)
+    assert_same_rows(store.read(normalization.SAMPLE_QC), wanted)
+    assert store.notes["normalization"] == {"n_samples": len(wanted), "n_passed": sum(wanted["qc_pass"].to_pylist())}
 
 
 def test_normalisation_does_not_need_adaptive_execution(spark, data_folders):
@@ -97,9 +99,26 @@ def test_acceptance_checks_catch_each_kind_of_damage(spark):
         ("TPM_ORDER", 3, 1),
         ("TPM_TOTAL", 2, 1),
     ]
-    with pytest.raises(DataQualityError, match=r"QC_COMPLETE \(2 of 3\)") as raised:
-        validation.validate_normalized(expression, qc, equal_lengths=False)
-    assert "TPM_ORDER" not in str(raised.value)
+    with pytest.raises(DataQualityError, match=r"QC_COMPLETE \(2 of 3\)"):
+        validation.validate_normalized(expression, qc)
+
+
+@pytest.mark.parametrize("with_lengths", [False, True])
+def test_order_check_sees_every_row(either_spark, with_lengths):
+    rows = [("S", "A", 1.0, 1_000_010.0, 20.0), ("S", "B", 5.0, -10.0, None)]
+    tables = frame(either_spark, rows, schemas.EXPRESSION), frame(either_spark, [("S", 0.0)], schemas.MITO_FRACTIONS)
+    with pytest.raises(DataQualityError, match=r"fail TPM_ORDER \(1 of 2\)$"):
+        validation.validate_normalized(*tables, frame(either_spark, [], schemas.GENE_LENGTHS) if with_lengths else None)
+
+
+def test_tables_with_real_lengths_are_ordered_by_rate(spark, counts):
+    right, wrong = (frame(spark, [(gene, 15_000.0)], schemas.GENE_LENGTHS) for gene in "AB")
+    expression, qc = normalize(counts, right, LENIENT)
+    assert ("TPM_ORDER", 7, 0) in rows_of(validation.validate_normalized(expression, qc, right))
+    with pytest.raises(DataQualityError, match="TPM_ORDER"):
+        validation.validate_normalized(expression, qc, wrong)
+    assert validation.audit_rates(expression, right)[1:] == (3, 1, True)
+    assert not validation.audit_rates(expression, wrong).all_valid
 
 
 def test_duplicate_samples_stay_exact_when_all_hashes_collide(spark, monkeypatch):

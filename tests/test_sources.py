@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyseq.errors import ConcurrentWriteError, SchemaError
-from tallyseq.scaling import lookup
+from tallyseq.settings import BUCKET_BYTES
 from tallyseq.sources import schemas
+from tallyseq.sources.filesystem import FileSystem
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
-from tallyseq.sources.store import TableStore, read_table
-from tests.support import data_dir, frame, rows_of
+from tallyseq.sources.store import BUCKET, TableStore
+from tests.support import Stopped, data_dir, frame, rows_of
 
 
 def test_conform_widens_numbers_and_names_every_problem(spark):
@@ -46,11 +47,33 @@ def test_writes_appear_together_at_the_commit(spark, folder):
 
     store.commit(reason="test")
     assert TableStore(spark, folder).notes == {"reason": "test"}
-    assert rows_of(read_table(spark, f"{folder}/other")) == [(0,), (0,)]
-    assert rows_of(read_table(spark, store.paths("one")[0])) == [(0,), (1,)]
+    assert rows_of(spark.read.parquet(f"{folder}/other")) == [(0,), (0,)]
+    assert rows_of(spark.read.parquet(f"{folder}/one")) == [(0,), (1,)]
 
 
-def test_replacing_a_table_does_not_disturb_its_readers(spark, folder):
+@pytest.mark.parametrize("n_renames", range(4))
+def test_a_commit_that_stopped_midway_is_completed_by_the_next_job(spark, folder, monkeypatch, n_renames):
+    def write(store: TableStore, number: int) -> None:
+        store.replace("latest", spark.range(number, number + 1, 1, 1))
+        store.append("all", spark.range(2 * number, 2 * number + 2, 1, 2))
+        store.commit()
+
+    rename, allowed = FileSystem.rename, iter(range(n_renames))
+
+    def failing_rename(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise Stopped
+        rename(*arguments)
+
+    write(TableStore(spark, folder), 0)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "rename", failing_rename)
+        write(TableStore(spark, folder), 1)
+    store = TableStore(spark, folder)
+    assert (rows_of(store.read("latest")), rows_of(store.read("all"))) == ([(1,)], list(zip(range(4))))
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, folder):
     store = TableStore(spark, folder)
     old = store.replace("numbers", spark.range(2))
     new = store.replace("numbers", old.selectExpr("id + 10"))
@@ -67,20 +90,17 @@ def test_second_writer_and_mismatched_rows_are_refused(spark, folder):
         one.append("numbers", spark.range(1).selectExpr("string(id) AS id"))
 
 
-@pytest.mark.parametrize("most_filter_values", [1, 1_000])
-def test_merge_rewrites_only_the_files_that_it_concerns(spark, folder, monkeypatch, most_filter_values):
-    monkeypatch.setattr(lookup, "MOST_FILTER_VALUES", most_filter_values)
-    store = TableStore(spark, folder)
-    store.append("numbers", spark.range(0, 6, 1, 3))
-    store.append("numbers", spark.range(10, 12))
-    untouched_folder = store.paths("numbers")[1]
-
-    def merge(start: int, end: int):
-        return store.merge("numbers", spark.range(start, end), "id", lambda old, new: old.union(new).distinct())
-
-    rewrite = merge(5, 8)
-    assert (len(rewrite.retired_files), rows_of(rewrite.written)) == (1, [(4,), (5,), (6,), (7,)])
-    assert rows_of(merge(0, 1).written) == [(0,), (1,)]
-    paths = store.paths("numbers")
-    assert merge(0, 0).written.isEmpty() and store.paths("numbers") == paths and untouched_folder in paths
-    assert rows_of(store.read("numbers")) == list(zip([*range(8), 10, 11]))
+def test_merge_rewrites_only_its_buckets_and_a_grown_table_gets_more(spark, folder):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES, 2_000)
+    store = TableStore(session, folder)
+
+    def merge(start: int, end: int) -> list[int] | None:
+        buckets = store.merge("numbers", session.range(start, end), "id", lambda old, new: old.union(new).distinct())
+        store.commit()
+        return buckets
+
+    assert (merge(0, 0), merge(0, 6), merge(5, 8), merge(0, 0), merge(8, 5_000)) == (None, [0], [0], [], None)
+    assert store.read_buckets("numbers").select(BUCKET).distinct().count() > 4
+    assert len(merge(5_000, 5_001)) == 1
+    assert rows_of(session.read.parquet(store.path("numbers")), "id") == list(zip(range(5_001)))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyseq.plans.ingestion import CORRUPT_FILES, EXPRESSION
 from tallyseq.plans.normalization import SAMPLE_QC
 from tallyseq.plans.warehouse import SIGNATURES, STAGING, stage_increment
+from tallyseq.settings import BUCKET_BYTES
 from tallyseq.sources import schemas
 from tallyseq.sources.inputs import read_input, stream_input
 from tallyseq.sources.store import TableStore
@@ -72,8 +73,8 @@ def test_sample_qc(follow, data, folder):
 
 def test_normalized_table(spark, follow, data, folder):
     lengths = read_input(spark, data, "gene_annotation")
-    store = follow("read_counts", lambda counts: normalization.maintain_normalized(counts, folder, lengths))
-    assert_holds(normalization.read_normalized(store), "normalize_counts", data)
+    follow("read_counts", lambda counts: normalization.maintain_normalized(counts, folder, lengths))
+    assert_holds(normalization.read_normalized(spark, folder), "normalize_counts", data)
 
 
 def test_staging_and_signatures(spark, follow, data, folder):
@@ -110,3 +111,20 @@ def test_signatures_follow_new_samples_withdrawals_changed_labels_and_batch_jobs
 
     stage_increment(frame(spark, [delivered("A", "S2", 3, day=2)], schemas.DELIVERED), folder)
     assert after("normal tumor tumor", delivered("B", "S4", 3)) == [(-2,)]
+
+
+def test_a_correction_rewrites_the_totals_of_its_own_bucket_only(spark, tmp_path, folder):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES, 3_200)
+    metadata = frame(session, [(f"S{at}", ["normal", "tumor"][at % 2]) for at in range(40)], schemas.CONDITIONS)
+
+    def totals_after(rows: list[dict]) -> set[Path]:
+        pq.write_to_dataset(arrow_table(rows, schemas.RAW_LOADS), tmp_path / "expression_loads.parquet")
+        loads = stream_input(session, tmp_path, "expression_loads")
+        warehouse.maintain_signatures(loads, metadata, folder).awaitTermination()
+        return set(Path(folder, warehouse.BUCKET_TOTALS).rglob("*.parquet"))
+
+    before = totals_after([delivered(f"G{at % 20}", f"S{at // 20}", 1) for at in range(800)])
+    after = totals_after([delivered("G3", "S7", 2**21 - 1, day=1)])
+    assert (len({file.parent for file in before}), len({file.parent for file in before ^ after})) == (8, 1)
+    assert rows_of(TableStore(session, folder).read(SIGNATURES), "gene_id", "log2_fold_change") == [("G3", 1)]

@@ -4,6 +4,8 @@ import math
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -12,6 +14,7 @@ from tallyseq.operators import genes, staging
 from tallyseq.operators.quality import QcLimits
 from tallyseq.plans import end_to_end, validation, warehouse
 from tallyseq.plans.warehouse import INTERMEDIATE, MOVEMENTS, RAW, SIGNATURES, STAGING
+from tallyseq.settings import BUCKET_BYTES
 from tallyseq.sources import schemas
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.store import TableStore
@@ -35,6 +38,10 @@ def gene(gene_id: str, tumor_tpm: float, normal_tpm: float, day: int = 0) -> lis
     return [delivered(gene_id, "GSM1", tumor_tpm, day), delivered(gene_id, "GSM2", normal_tpm, day)]
 
 
+def files_of(store: TableStore, table: str) -> set[Path]:
+    return set(Path(store.path(table)).rglob("*.parquet"))
+
+
 def test_latest_valid_row_wins_as_a_whole(loads):
     rows = loads(
         delivered("A", "S", 9) | {"loaded_at": None},
@@ -66,7 +73,7 @@ def test_build_stores_every_layer_stamped_and_partitions_the_signatures(loads, m
         (2, "B", "UP", "STRONG (≥4x)"),
         (3, "C", "UP", "MODERATE (≥2x)"),
     ]
-    assert Path(*store.paths(SIGNATURES), "direction=UP", "expression_class=HIGH").is_dir()
+    assert Path(store.path(SIGNATURES), "direction=UP", "expression_class=HIGH").is_dir()
     layers = map(store.read, (STAGING, INTERMEDIATE, SIGNATURES))
     (stamp,) = {row["updated_at"] for layer in layers for row in layer.collect()}
     assert started <= stamp <= warehouse.utc_now()
@@ -137,8 +144,9 @@ def test_series_job_resumes_after_its_last_finished_stage(spark, data_folders, f
     stopped = TableStore(spark, folder)
     assert stopped.tables() == ["expression", "expression_normalized", "sample_metadata", "sample_qc"]
 
+    finished = {table: files_of(stopped, table) for table in stopped.tables()}
     resumed = end_to_end.series_to_signatures(lines, folder, NO_LIMITS)
-    assert all(resumed.paths(table) == stopped.paths(table) for table in stopped.tables())
+    assert all(files_of(resumed, table) == files for table, files in finished.items())
     change = math.log2(1e6 * 100 / 101.5 + 1) - math.log2(1e6 * 20 / 22.5 + 1)
     assert rows_of(resumed.read(SIGNATURES), "gene_id", "log2_fold_change") == [("KRAS", pytest.approx(change))]
 
@@ -152,6 +160,64 @@ def test_job_with_other_input_starts_over_after_a_stop(spark, metadata, folder,
     assert rows_of(store.read(SIGNATURES), "gene_id", "direction") == [("B", "DOWN"), ("Y", "UP")]
 
 
+@pytest.mark.parametrize("change", ["file corrected in place", "another filter"])
+def test_job_starts_over_if_the_same_path_gives_other_rows(
+    spark, metadata, tmp_path, folder, stop_before_commit, change
+):
+    def matrix(genes: str, left_out: str):
+        pq.write_table(pa.table({"gene_id": list(genes), "GSM1": [9, 9, 1], "GSM2": [1, 1, 9]}), tmp_path / "matrix")
+        return spark.read.parquet(str(tmp_path / "matrix")).where(f"gene_id != '{left_out}'")
+
+    stop_before_commit(2)
+    with pytest.raises(Stopped):
+        end_to_end.matrix_to_signatures(matrix("XYB", "Y"), metadata, folder, NO_LIMITS)
+    changed, wanted = (matrix("XYB", "X"), "Y") if change == "another filter" else (matrix("ZYB", "Y"), "Z")
+    store = end_to_end.matrix_to_signatures(changed, metadata, folder, NO_LIMITS)
+    assert rows_of(store.read(SIGNATURES), "gene_id", "direction") == [("B", "DOWN"), (wanted, "UP")]
+
+
+def test_equal_counts_with_new_tpm_are_a_new_load_and_a_skipped_load_is_logged(spark, loads, folder, caplog):
+    for tpm in (5.0, 7.0, 7.0 + 1e-12):
+        warehouse.add_load(loads(delivered("A", "S", 1) | {"tpm": tpm}), folder)
+    store = TableStore(spark, folder)
+    assert (store.read(RAW).count(), rows_of(store.read(STAGING), "tpm")) == (2, [(7,)])
+    assert caplog.text.count("nothing was added") == 1
+
+
+def test_load_is_staged_after_another_feed_moved_the_watermark(spark, loads, folder):
+    warehouse.create_warehouse(loads(delivered("A", "S", 1, day=1)), folder)
+    warehouse.stage_increment(loads(delivered("B", "S", 1, day=9)), folder)
+    warehouse.add_load(loads(delivered("C", "S", 1)), folder)
+    assert rows_of(TableStore(spark, folder).read(STAGING), "gene_id") == [("A",), ("B",), ("C",)]
+
+
+def test_correcting_one_sample_after_a_full_load_rewrites_one_bucket(spark, folder):
+    session, rows = spark.newSession(), [delivered(f"G{at % 20}", f"S{at // 20}", 1) for at in range(800)]
+    session.conf.set(BUCKET_BYTES, 3_200)
+    before = files_of(warehouse.load_staging(frame(session, rows, schemas.DELIVERED), folder), STAGING)
+    store = warehouse.stage_increment(frame(session, [delivered("G3", "S7", 2, day=1)], schemas.DELIVERED), folder)
+    assert len({file.parent for file in before}) == 8
+    assert len({file.parent for file in before ^ files_of(store, STAGING)}) == 1
+    assert rows_of(store.read(STAGING).groupBy("tpm").count()) == [(1, 799), (2, 1)]
+
+
+def test_repair_backfills_skipped_rows_once_and_can_be_repeated(spark, loads, metadata, folder, stop_before_commit):
+    first = [delivered("OLD", "GSM1", 1, day=1), delivered("OLD", "GSM2", 7, day=5)]
+    everything = loads(*first, delivered("OLD", "GSM1", 31, day=2), *gene("LATE", 1, 7, day=3))
+    before = rows_of(warehouse.stage_increment(loads(*first), folder).read(STAGING))
+    stop_before_commit()
+    with pytest.raises(Stopped):
+        warehouse.repair_warehouse(everything, metadata, folder)
+    assert rows_of(TableStore(spark, folder).read(STAGING)) == before
+
+    store = warehouse.repair_warehouse(everything, metadata, folder)
+    changes = rows_of(store.read(warehouse.REPAIRS), "gene_id", "action", "previous_tpm")
+    assert changes == [("LATE", "INSERTED", None), ("LATE", "INSERTED", None), ("OLD", "UPDATED", 1)]
+    assert before[1] in rows_of(store.read(STAGING))
+    assert rows_of(store.read(SIGNATURES), "gene_id", "direction") == [("LATE", "DOWN"), ("OLD", "UP")]
+    assert warehouse.repair_warehouse(everything, metadata, folder).read(warehouse.REPAIRS).isEmpty()
+
+
 def test_result_survives_tasks_that_fail_after_doing_their_work(cramped_spark, data_folders, folder):
     def fail_first_attempt(batches):
         yield from batches
