@@ -1,40 +1,34 @@
 """K-means clusters of the sample profiles.
 
-Starting centres depend only on the data and the seed, not on how the data is partitioned, so the clusters can
-be reproduced on a cluster of any size.
+Several starts run side by side over all samples, as columns of the same products, and the tightest wins. Starting
+centres depend only on the data and the seed, so the clusters can be reproduced on a cluster of any size.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyseq.models.profiles import Block, ProfileMatrix
+from tallyseq.errors import UnsettledFitError
+from tallyseq.models.profiles import ProfileMatrix, Tile, centred
+from tallyseq.scaling.factors import MAX_WIDTH, Factor, rowwise, total
 from tallyseq.scaling.lookup import attach
 from tallyseq.sources.scratch import checkpoint
 
-_PILOT_PROFILES = 256
-_STARTS = 20
-_MAX_PASSES = 100
+_STARTS = 16
+_MAX_PASSES = 300
 
-# The fit stops once no more than this share of the samples is nearer to another cluster's mean than to its own.
+# A start has settled once no more than this share of the samples is nearer to another cluster's mean than to its own.
 _UNSETTLED_SHARE = 0.01
 
 
 def cluster_samples(values: DataFrame, n_clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each sample's cluster, named after its first member, and its squared_distance to the cluster's mean."""
-    matrix = ProfileMatrix.of(values)
-    if matrix.n_samples == 0:
-        columns = "sample_id string, cluster_id string, cluster_size bigint, squared_distance double"
-        return values.sparkSession.createDataFrame([], columns)
-    centres, means = _fit(matrix, n_clusters, seed)
-
-    def place(block: Block) -> list[pa.Array]:
-        nearest = nearest_centres(block.dense, centres)
-        return [pa.array(nearest), pa.array(((block.dense - means[nearest]) ** 2).sum(axis=1))]
-
-    placed = matrix.with_columns(place, "cluster bigint, squared_distance double")
-    placed = checkpoint(placed.select("sample_id", "cluster", "squared_distance"))
+    matrix = ProfileMatrix(centred(values))
+    if matrix.sum_of_squares == 0:
+        placed = matrix.samples.members.withColumn("place", F.lit([0.0, 0.0]))
+    else:
+        placed = _fit(matrix, n_clusters, seed).table("place")
+    placed = checkpoint(placed.selectExpr("sample_id", "int(place[0]) AS cluster", "place[1] AS squared_distance"))
     clusters = placed.groupBy("cluster").agg(
         F.min("sample_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -42,61 +36,47 @@ def cluster_samples(values: DataFrame, n_clusters: int = 4, seed: int = 0) -> Da
     return named.select("sample_id", "cluster_id", "cluster_size", "squared_distance")
 
 
-def nearest_centres(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) - 2 * profiles @ centres.T).argmin(axis=1)
+def _fit(matrix: ProfileMatrix, n_clusters: int, seed: int) -> Factor:
+    """Lloyd's algorithm. Gives each sample's cluster and its squared distance to that cluster's exact mean."""
+    n_starts, rng = max(min(_STARTS, MAX_WIDTH // n_clusters), 1), np.random.default_rng(seed)
+    candidates = matrix.distinct_profiles(n_starts * n_clusters, seed)
+    shape = n_starts, min(n_clusters, len(candidates))
+    seeds = np.concatenate([rng.choice(candidates, shape[1], replace=False) for _ in range(n_starts)])
 
+    def nearest(distances: np.ndarray) -> np.ndarray:
+        by_start = distances.reshape(-1, *shape).round(9)
+        return (by_start.argmin(axis=2)[..., None] == np.arange(shape[1])).reshape(distances.shape)
 
-def cluster_means(matrix: ProfileMatrix, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass of Lloyd's algorithm: how many profiles are nearest to each centre, and their mean."""
-    shape = len(centres), matrix.n_genes + 1
-    return _means(matrix.total(lambda block: _cluster_sums(block.dense, centres), shape), centres)
+    def tallies(members: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        return np.stack([members, members * distances, members > nearest(distances)]).sum(axis=1).reshape(3, *shape)
 
-
-def _cluster_sums(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    members = nearest_centres(profiles, centres) == np.arange(len(centres))[:, None]
-    return np.column_stack([members.sum(axis=1), members @ profiles])
-
-
-def _means(sums: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    sizes = sums[:, :1]
-    return sizes.ravel(), np.where(sizes > 0, sums[:, 1:] / np.maximum(sizes, 1), centres)
-
-
-def _fit(matrix: ProfileMatrix, n_clusters: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centres that decide membership, and the exact means of the clusters that they give."""
-    pilot = matrix.pilot(_PILOT_PROFILES, seed).dense
-    rng = np.random.default_rng(seed)
-    starts = (_settle(pilot, rng.choice(pilot, min(n_clusters, len(pilot)), replace=False)) for _ in range(_STARTS))
-    centres = means = min(starts, key=lambda start: _misfit(pilot, start).sum())
-    are_true_means = False
+    distances = _distances_to_means(matrix, matrix.samples.indicators(seeds.tolist()))
     for _ in range(_MAX_PASSES):
-        sizes, next_means, n_moved = _reassign(matrix, centres, means)
-        if are_true_means and n_moved <= _UNSETTLED_SHARE * matrix.n_samples:
-            break
-        centres, means, are_true_means = means, next_means, sizes.all()
-        if not are_true_means:
-            means[sizes.argmin()] = pilot[_misfit(pilot, means).argmax()]
-    return centres, means
-
+        members = rowwise(nearest, distances)
+        distances = _distances_to_means(matrix, members)
+        sizes, misfits, leavers = total(tallies, members, distances)
+        # A start that has lost a cluster is out of the running.
+        best = int(np.where(sizes.all(axis=1), misfits.sum(axis=1) / matrix.sum_of_squares, np.inf).round(9).argmin())
+        if sizes[best].all() and leavers[best].sum() <= _UNSETTLED_SHARE * matrix.samples.size:
+            return _placement(members, distances, slice(best * shape[1], (best + 1) * shape[1]))
+    raise UnsettledFitError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
-def _reassign(matrix: ProfileMatrix, old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The ``cluster_means`` of the new centres, and how many profiles they take away from their old cluster."""
 
-    def sums(block: Block) -> np.ndarray:
-        moved = nearest_centres(block.dense, old) != nearest_centres(block.dense, new)
-        return np.append(_cluster_sums(block.dense, new), moved.sum())
+def _distances_to_means(matrix: ProfileMatrix, members: Factor) -> Factor:
+    """The squared distance of every sample to the mean of each column's ``members``."""
 
-    total = matrix.total(sums, (new.size + len(new) + 1,))
-    return *_means(total[:-1].reshape(len(new), -1), new), total[-1]
+    def products(tile: Tile, centres: np.ndarray) -> np.ndarray:
+        return (tile.cells**2).sum(axis=1, keepdims=True) - 2 * tile.cells @ centres
 
+    sizes = np.maximum(total(lambda rows: rows.sum(axis=0), members), 1)
+    means = matrix.times(members, lambda tile, rows: tile.cells @ rows / sizes)
+    lengths = total(lambda rows: (rows**2).sum(axis=0), means)
+    # The terms cancel for a sample that is its cluster's mean, up to floating-point residue.
+    return rowwise(lambda rows: (rows + lengths) * (rows + lengths > 1e-12 * lengths), matrix.times(means, products))
 
-def _settle(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_PASSES):
-        previous, centres = centres, _means(_cluster_sums(profiles, centres), centres)[1]
-        if np.array_equal(previous, centres):
-            break
-    return centres
 
+def _placement(members: Factor, distances: Factor, start: slice) -> Factor:
+    def place(member: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        return np.column_stack([member[:, start].argmax(axis=1), (member * distance)[:, start].sum(axis=1)])
 
-def _misfit(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((profiles - centres[nearest_centres(profiles, centres)]) ** 2).sum(axis=1)
+    return rowwise(place, members, distances)

@@ -6,14 +6,15 @@ and scoring needs no more than a join and a sum.
 """
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyseq.errors import UnsettledFitError
+from tallyseq.functions.statistics import sample_std
 from tallyseq.models.holdout import prior_log_odds
-from tallyseq.models.profiles import ProfileMatrix, as_lists
+from tallyseq.models.profiles import ProfileMatrix
 from tallyseq.operators.significance import label_summaries
+from tallyseq.scaling.factors import Factor, rowwise, total
 from tallyseq.scaling.lookup import Lookup, attach
 
 MODEL_COLUMNS = "gene_id string, weight double, train_mean double, intercept double"
@@ -21,9 +22,14 @@ MODEL_COLUMNS = "gene_id string, weight double, train_mean double, intercept dou
 # Added to each gene's variance when markers are chosen, so that a few values that happen to agree don't win.
 _VARIANCE_FLOOR = 0.25
 
-# The fit standardises genes, which would give a huge weight to one that was hardly seen to vary. So a gene whose
-# spread is below this fraction of the typical gene's gets no weight.
-_LEAST_RELATIVE_SPREAD = 0.2
+# The fit standardises genes, which would give a huge weight to one that was hardly seen to vary. So no gene's scale
+# is taken to be less than this fraction of the typical gene's.
+_LEAST_RELATIVE_SCALE = 0.5
+
+_MAX_PASSES = 300
+# The fit has settled once the gradient has shrunk to this fraction of its first length.
+_TOLERANCE = 1e-3
+_NEWTON_STEPS = 3
 
 
 def fit_classifier(values: DataFrame, labels: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -34,20 +40,67 @@ def fit_classifier(values: DataFrame, labels: DataFrame, penalty: float = 1.0) -
     spark, prior = values.sparkSession, prior_log_odds(labels)
     if prior is None:
         return spark.createDataFrame([], MODEL_COLUMNS)
-    matrix = ProfileMatrix.of(attach(values, labels.select("sample_id"), ["sample_id"], "left_semi"))
-    if matrix.n_genes == 0:
+    training = attach(values, labels.select("sample_id"), ["sample_id"], "left_semi")
+    spreads = training.groupBy("gene_id").agg(F.avg("value").alias("train_mean"), sample_std("value").alias("spread"))
+    genes = Lookup(spreads.where("spread > 0"), ["gene_id"], typical=F.avg("spread"))
+    if not genes.n_rows:
         return spark.createDataFrame([(None, 0.0, None, prior)], MODEL_COLUMNS)
-    spreads = np.sqrt(matrix.total(lambda block: (block.dense**2).sum(axis=0), (matrix.n_genes,)))
-    is_used = spreads >= _LEAST_RELATIVE_SPREAD * np.median(spreads)
-    profiles = matrix.with_columns(lambda block: [as_lists(block.dense * is_used)], "profile array<double>")
-    features = array_to_vector(F.coalesce("profile", F.array_repeat(F.lit(0.0), matrix.n_genes)))
-    examples = labels.join(profiles, "sample_id", "left").select("label", features.alias("features"))
-    fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(examples)
-    return matrix.per_gene(weight=fitted.coefficients.toArray()).select(
-        "gene_id", "weight", F.col("gene_mean").alias("train_mean"), F.lit(fitted.intercept).alias("intercept")
+
+    scale = F.greatest("spread", F.lit(_LEAST_RELATIVE_SCALE * genes.measured["typical"]))
+    cells = genes.attach(training).withColumn("cell", (F.col("value") - F.col("train_mean")) / scale)
+    matrix = ProfileMatrix(cells.unionByName(labels, allowMissingColumns=True), F.max("label").alias("label"))
+    weights, intercept = _ridge_logistic(matrix, penalty, prior)
+    return weights.table("weights").join(genes.frame, "gene_id").select(
+        "gene_id", (F.col("weights")[0] / scale).alias("weight"), "train_mean", F.lit(intercept).alias("intercept")
     )
 
 
+def _ridge_logistic(matrix: ProfileMatrix, penalty: float, intercept: float) -> tuple[Factor, float]:
+    """Conjugate gradients on the summed log loss. A pass multiplies with the matrix twice."""
+    ridge = penalty * matrix.samples.size
+    # A sample's row is its label and log-odds. A gene's is its weight, last gradient and last direction.
+    samples = matrix.samples.factor(F.array("label", F.lit(intercept)), 2)
+    genes, first_length, last_length = matrix.genes.factor(F.lit([0.0] * 3), 3), None, np.inf
+    for _ in range(_MAX_PASSES):
+        pull = matrix.times(samples, lambda tile, rows: tile.cells @ (_logistic(rows[:, 1:]) - rows[:, :1]))
+        gradient = rowwise(lambda rows, state: rows + ridge * state[:, :1], pull, genes)
+        length, overlap = total(lambda rows, state: rows[:, 0] @ np.hstack([rows, state[:, 1:2]]), gradient, genes)
+        first_length = length if first_length is None else first_length
+        if length <= max(_TOLERANCE**2 * first_length, 1e-18):
+            return genes, float(intercept)
+        keep, last_length = max((length - overlap) / last_length, 0), length
+        samples, genes, shift = _descend(matrix, samples, genes, gradient, keep, ridge)
+        intercept += shift
+    raise UnsettledFitError(f"The classifier did not settle in {_MAX_PASSES} passes")
+
+
+def _descend(
+    matrix: ProfileMatrix, samples: Factor, genes: Factor, gradient: Factor, keep: float, ridge: float
+) -> tuple[Factor, Factor, float]:
+    """Move down the gradient plus ``keep`` times the last direction. Newton's method finds step and intercept."""
+    direction = rowwise(lambda rows, state: keep * state[:, 2:] - rows, gradient, genes)
+    squares, along = ridge * total(lambda rows, state: rows[:, 0] @ np.hstack([rows, state[:, :1]]), direction, genes)
+    effects, move = rowwise(lambda rows: np.hstack([rows, np.ones_like(rows)]), matrix.times(direction)), np.zeros(2)
+
+    def derivatives(state: np.ndarray, effect: np.ndarray) -> np.ndarray:
+        chances = _logistic(state[:, 1] + effect @ move)
+        return np.vstack([(chances - state[:, 0]) @ effect, effect.T * (chances * (1 - chances)) @ effect])
+
+    for _ in range(_NEWTON_STEPS):
+        slope, *curvature = total(derivatives, samples, effects)
+        move = move - np.linalg.solve(curvature + np.diag([squares, 1e-9]), slope + [along + squares * move[0], 0])
+
+    def moved_genes(state: np.ndarray, slopes: np.ndarray, heading: np.ndarray) -> np.ndarray:
+        return np.hstack([state[:, :1] + move[0] * heading, slopes, heading])
+
+    samples = rowwise(lambda state, effect: state + np.outer(effect @ move, [0, 1]), samples, effects)
+    return samples, rowwise(moved_genes, genes, gradient, direction), move[1]
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def fit_marker_panel(values: DataFrame, labels: DataFrame, size: int = 20, penalty: float = 0.1) -> DataFrame:
     """A model of only the ``size`` genes with the largest moderated t statistic in the labelled samples."""
     sides = labels.select("sample_id", (F.col("label") == 1).alias("is_tumor"))

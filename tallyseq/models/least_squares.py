@@ -1,0 +1,18 @@
+"""One half-step of alternating least squares: a small regression for every sample, or for every gene, at once."""
+
+import numpy as np
+
+
+def normal_equations(measured: np.ndarray, targets: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each row of a tile, the Gram matrix of the ``factors`` that it measured and their product with its targets.
+
+    They come flattened side by side, and those of several tiles can be added up.
+    """
+    outer_products = (factors[:, :, None] * factors[:, None, :]).reshape(len(factors), -1)
+    return np.hstack([measured @ outer_products, targets @ factors])
+
+
+def grams_and_targets(equations: np.ndarray, ridge: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flattened ``normal_equations`` as matrices, with the ridge on their diagonals, and right-hand sides."""
+    size = int(equations.shape[1] ** 0.5)
+    return equations[:, :-size].reshape(-1, size, size) + ridge * np.eye(size), equations[:, -size:]

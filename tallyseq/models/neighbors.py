@@ -1,11 +1,14 @@
 """The most similar samples of every sample, without comparing all pairs.
 
-Profiles are filed in cells around k-means centres, and each sample searches only the cells nearest to it (an
-inverted-file index). How many cells that takes depends on the data, so it is measured: a few pilot samples get
-their true neighbours in one exact pass, and the search goes deep enough to find the wanted share of those.
+Profiles are projected on their leading components. These short vectors are filed in cells around k-means centres, and
+each sample takes its candidates from the cells nearest to it (an inverted-file index). Only candidates get an exact
+cosine. How many cells and candidates that takes depends on the data, so it is measured: a few pilot samples get their
+true neighbours in one exact pass, and the search goes far enough to find the wanted share of those.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,125 +16,186 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyseq.models.clustering import cluster_means
-from tallyseq.models.profiles import Block, ProfileMatrix, as_block, blocks, profile_hash
-from tallyseq.scaling.lookup import Lookup
-from tallyseq.sources.scratch import checkpoint
+from tallyseq.models.pca import leading_components
+from tallyseq.models.profiles import ProfileMatrix, centred
+from tallyseq.scaling.factors import Factor, as_matrix, total
+from tallyseq.scaling.lookup import Lookup, attach
+from tallyseq.sources.scratch import checkpoint, materialize
 
 PROFILES_PER_SHARD = 2_000
 
-_FEWEST_CELLS = 8
+_DIMENSIONS, _PROJECTION_PASSES = 80, 2
 _PILOT_SAMPLES = 200
-_INDEX_PASSES = 2
-_MATCHES = "sample_id string, neighbor_id string, similarity double"
+_INDEX_PASSES = 4
+# A shorter profile is floating-point residue around the mean, and points nowhere.
+_SHORTEST_DIRECTION = 1e-6
+_MATCHES = "seeker long, match long, similarity double"
 
 
-def similar_samples(values: DataFrame, n_neighbors: int = 5, recall: float = 0.95, seed: int = 0) -> DataFrame:
+class SearchPlan(NamedTuple):
+    """The cells' centres, how many of them a sample searches, and how many candidates it keeps."""
+
+    centres: np.ndarray
+    depth: int
+    n_candidates: int
+
+
+def similar_samples(values: DataFrame, n_neighbors: int = 5, recall: float = 0.9, seed: int = 0) -> DataFrame:
     """For every sample, ``n_neighbors`` others with their exact cosine similarity, best first.
 
     About ``recall`` of them, or more, are among the sample's true best.
     """
-    matrix = ProfileMatrix.of(values, unit_length=True)
-    if matrix.n_samples < 2:
-        return _best(values.sparkSession.createDataFrame([], _MATCHES), n_neighbors)
-    # A profile is sent to every cell that it searches, so cells far smaller than a shard cost more than they save.
-    n_cells = min(math.isqrt(matrix.n_samples), max(_FEWEST_CELLS, 2 * matrix.n_samples // PROFILES_PER_SHARD))
-    centres = matrix.pilot(n_cells, seed).dense
+    matrix = direction_matrix(values)
+    if matrix.samples.size < 2:
+        columns = "sample_id string, neighbor_rank int, neighbor_id string, similarity double"
+        return values.sparkSession.createDataFrame([], columns)
+    vectors, plan = plan_search(matrix, n_neighbors, recall, seed)
+    best = _best(_exact_cosines(matrix, _candidates(vectors, plan)), n_neighbors)
+    for number, name in (("seeker", "sample_id"), ("match", "neighbor_id")):
+        best = best.join(matrix.samples.members.selectExpr(f"number AS {number}", f"sample_id AS {name}"), number)
+    return best.select("sample_id", "neighbor_rank", "neighbor_id", "similarity")
+
+
+def direction_matrix(values: DataFrame) -> ProfileMatrix:
+    """The profiles that have a direction, scaled to length 1."""
+    cells = centred(values)
+    lengths = cells.groupBy("sample_id").agg(F.sqrt(F.sum(F.col("cell") ** 2)).alias("length"))
+    pointed = attach(cells, lengths.where(F.col("length") >= _SHORTEST_DIRECTION), ["sample_id"])
+    return ProfileMatrix(pointed.withColumn("cell", F.col("cell") / F.col("length")))
+
+
+def plan_search(matrix: ProfileMatrix, n_neighbors: int, recall: float, seed: int) -> tuple[Factor, SearchPlan]:
+    """The short vectors, and the plan under which the pilot samples meet ``recall`` of their true neighbours."""
+    vectors = leading_components(matrix, _DIMENSIONS, seed, _PROJECTION_PASSES).scores
+    listed = checkpoint(vectors.table("vector").select("number", "vector"))
+    centres = _vectors_of(listed, matrix.distinct_profiles(math.isqrt(matrix.samples.size), seed))
     for _ in range(_INDEX_PASSES):
-        centres = _unit(cluster_means(matrix, centres)[1])
-    depth = _search_depth(matrix, centres, n_neighbors, recall, seed + 1)
-    routed = checkpoint(_route(matrix, centres, depth, n_neighbors))
-    n_genes = matrix.n_genes
+        centres = _moved_centres(vectors, centres)
 
-    def search(shard: pa.Table) -> pa.Table:
-        seekers, filed = shard.filter(pc.invert(shard["is_filed"])), shard.filter(shard["is_filed"])
-        if not len(seekers) or not len(filed):
-            no_ids = pa.array([], pa.string())
-            return pa.table({"sample_id": no_ids, "neighbor_id": no_ids, "similarity": np.empty(0)})
-        return pa.table(_matches(as_block(seekers, n_genes), as_block(filed, n_genes), n_neighbors)[0])
-
-    shards = _shards(routed, n_neighbors, min(PROFILES_PER_SHARD, matrix.max_dense_rows))
-    return _best(shards.groupBy("cell", "filed_shard", "seeker_shard").applyInArrow(search, _MATCHES), n_neighbors)
+    pilot = matrix.distinct_profiles(_PILOT_SAMPLES, seed + 1)
+    cosines = matrix.times(matrix.times(matrix.samples.indicators(pilot))).table("cosines")
+    pairs = cosines.select(F.col("number").alias("match"), F.posexplode("cosines")).select(
+        F.lit(np.array(pilot))[F.col("pos")].alias("seeker"), "match", F.col("col").alias("similarity")
+    )
+    true_best = _best(pairs, n_neighbors).toArrow()
+    seekers, matches = (_vectors_of(listed, true_best[side].to_pylist()) for side in ("seeker", "match"))
 
+    depths = (_cell_order(seekers, centres) == _cell_order(matches, centres)[:, :1]).argmax(axis=1) + 1
+    needed = (seekers * matches).sum(axis=1) + 1e-9
+    ranks = total(lambda rows: sum((part @ seekers.T > needed).sum(axis=0) for part in _parts(rows)), vectors) + 1
+    # Either step may lose half of what may be lost.
+    depth, n_candidates = (math.ceil(np.quantile(needs, (1 + recall) / 2)) for needs in (depths, ranks))
+    return vectors, SearchPlan(centres, depth, max(n_candidates, n_neighbors))
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
+def _vectors_of(listed: DataFrame, numbers: list[int]) -> np.ndarray:
+    wanted = listed.sparkSession.createDataFrame(pa.table({"number": numbers, "place": np.arange(len(numbers))}))
+    return as_matrix(listed.join(F.broadcast(wanted), "number").toArrow().sort_by("place")["vector"])
 
-def _cell_order(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each profile, the cells from nearest to farthest. It is filed in the first."""
-    return np.argsort(-(profiles @ centres.T), axis=1, kind="stable")
 
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, 1 + len(rows) // 256)
 
-def _matches(seekers: Block, filed: Block, n_neighbors: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The best matches of each seeker among the filed profiles, and the row numbers of both partners."""
-    seeker_ids, filed_ids = seekers.rows["sample_id"], filed.rows["sample_id"]
-    # Rounding makes copies of one profile tie exactly, so that their ids decide.
-    cosines = np.round(seekers.dense @ filed.dense.T, 10)
-    by_id = pc.sort_indices(filed_ids).to_numpy()
-    best = by_id[np.argsort(-cosines[:, by_id], axis=1, kind="stable")[:, : n_neighbors + 1]]
-    seeker, match = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-    differ = pc.not_equal(seeker_ids.take(seeker), filed_ids.take(match)).to_numpy(zero_copy_only=False)
-    seeker, match = seeker[differ], match[differ]
-    found = [seeker_ids.take(seeker), filed_ids.take(match), cosines[seeker, match]]
-    return pa.record_batch(found, ["sample_id", "neighbor_id", "similarity"]), seeker, match
 
+def _cell_order(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector, the cells from nearest to farthest. It is filed in the first."""
+    return np.argsort(-(vectors @ centres.T).round(9), axis=1, kind="stable")
 
-def _best(matches: DataFrame, n_neighbors: int) -> DataFrame:
-    ranking = Window.partitionBy("sample_id").orderBy(F.desc("similarity"), "neighbor_id")
-    ranked = matches.select("sample_id", F.row_number().over(ranking).alias("neighbor_rank"), *matches.columns[1:])
-    return ranked.where(F.col("neighbor_rank") <= n_neighbors)
 
+def _homes(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (vectors @ centres.T).round(9).argmax(axis=1)
 
-def _search_depth(matrix: ProfileMatrix, centres: np.ndarray, n_neighbors: int, recall: float, seed: int) -> int:
-    """How many cells the pilot samples must search to meet ``recall`` of their true neighbours."""
-    pilot, n_genes = matrix.pilot(_PILOT_SAMPLES, seed), matrix.n_genes
-    depth_of_cell = np.argsort(_cell_order(pilot.dense, centres), axis=1) + 1
 
-    def exact_matches(batches):
-        for block in blocks(batches, n_genes):
-            found, seeker, match = _matches(pilot, block, n_neighbors)
-            homes = _cell_order(block.dense, centres)[:, 0]
-            yield found.append_column("depth", pa.array(depth_of_cell[seeker, homes[match]]))
+def _moved_centres(vectors: Factor, centres: np.ndarray) -> np.ndarray:
+    sums = total(lambda rows: (_homes(rows, centres) == np.arange(len(centres))[:, None]) @ rows, vectors)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
 
-    true_best = _best(matrix.rows.mapInArrow(exact_matches, f"{_MATCHES}, depth bigint"), n_neighbors)
-    return math.ceil(true_best.agg(F.percentile("depth", recall)).first()[0])
 
+def _best(matches: DataFrame, size: int) -> DataFrame:
+    """Rounding makes copies of one profile tie exactly, so that their numbers, in the order of their ids, decide."""
+    others = matches.where("seeker != match").withColumn("similarity", F.rint(F.col("similarity") * 1e10) / 1e10)
+    ranking = Window.partitionBy("seeker").orderBy(F.desc("similarity"), "match")
+    return others.withColumn("neighbor_rank", F.row_number().over(ranking)).where(F.col("neighbor_rank") <= size)
 
-def _route(matrix: ProfileMatrix, centres: np.ndarray, depth: int, n_neighbors: int) -> DataFrame:
-    """Give each profile the cells to search: ``depth`` of them, or more until they hold enough others."""
 
-    def cell_sizes(block: Block) -> np.ndarray:
-        return np.bincount(_cell_order(block.dense, centres)[:, 0], minlength=len(centres))
+def _candidates(vectors: Factor, plan: SearchPlan) -> DataFrame:
+    """Each sample's best matches by short vector, among ``depth`` cells or more until they hold enough others."""
+    centres, depth, n_candidates = plan
+    sizes = total(lambda rows: np.bincount(_homes(rows, centres), minlength=len(centres)), vectors)
 
-    sizes = matrix.total(cell_sizes, (len(centres),))
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256)):
+            order = _cell_order(as_matrix(rows["vector"]), centres)
+            wanted = (np.arange(len(centres)) < depth) | (sizes[order].cumsum(axis=1) - sizes[order] <= n_candidates)
+            searched = pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), order[wanted])
+            yield rows.append_column("searched", searched)
 
-    def searched(block: Block) -> list[pa.Array]:
-        order = _cell_order(block.dense, centres)
-        met_before = sizes[order].cumsum(axis=1) - sizes[order]
-        wanted = (np.arange(len(centres)) < depth) | (met_before <= n_neighbors)
-        return [pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), order[wanted])]
+    def search(shard: pa.Table) -> pa.Table:
+        seekers, filed = shard.filter(pc.invert(shard["is_filed"])), shard.filter(shard["is_filed"]).sort_by("number")
+        if not len(seekers) or not len(filed):
+            return pa.table({"seeker": np.empty(0, int), "match": np.empty(0, int), "similarity": np.empty(0)})
+        products = (as_matrix(seekers["vector"]) @ as_matrix(filed["vector"]).T).round(10)
+        best = np.argsort(-products, axis=1, kind="stable")[:, : n_candidates + 1]
+        seeker, match = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+        found = seekers["number"].take(seeker), filed["number"].take(match), products[seeker, match]
+        return pa.table(list(found), ["seeker", "match", "similarity"])
 
-    return matrix.with_columns(searched, "searched array<bigint>")
+    listed = vectors.table("vector").select("number", "profile_hash", "vector")
+    routed = listed.mapInArrow(route, "number long, profile_hash long, vector array<double>, searched array<long>")
+    shards = _shards(checkpoint(routed), n_candidates).groupBy("cell", "filed_shard", "seeker_shard")
+    return materialize(_best(shards.applyInArrow(search, _MATCHES), n_candidates).select("seeker", "match"))
 
 
-def _shards(routed: DataFrame, n_neighbors: int, shard_size: int) -> DataFrame:
-    """Pair the profiles filed in each cell with those that search it, in shards of bounded size.
+def _shards(routed: DataFrame, n_candidates: int) -> DataFrame:
+    """Pair the vectors filed in each cell with those that search it, in shards of bounded size.
 
-    Of profiles with one direction only the first few by id are filed, since no later one could win a tie.
+    Of profiles with one direction only the first few are filed, since no later one could win a tie.
     """
     seekers = routed.select("*", F.explode("searched").alias("cell"), F.lit(False).alias("is_filed"))
-    copy_no = F.row_number().over(Window.partitionBy(profile_hash()).orderBy("sample_id"))
-    filed = routed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_neighbors + 1)
+    copy_no = F.row_number().over(Window.partitionBy("profile_hash").orderBy("number"))
+    filed = routed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_candidates + 1)
     both = seekers.union(filed.select(*routed.columns, F.col("searched")[0], F.lit(True)))
     is_filed = F.col("is_filed")
     cells = both.groupBy("cell").agg(
-        F.ceil(F.count_if(is_filed) / shard_size).alias("n_filed"),
-        F.ceil(F.count_if(~is_filed) / shard_size).alias("n_seeker"),
+        F.ceil(F.count_if(is_filed) / PROFILES_PER_SHARD).alias("n_filed"),
+        F.ceil(F.count_if(~is_filed) / PROFILES_PER_SHARD).alias("n_seeker"),
     )
     sharded = Lookup(cells.where(F.col("n_filed") > 0), ["cell"]).attach(both)
     for side, is_own in (("filed", is_filed), ("seeker", ~is_filed)):
         n_shards = F.col(f"n_{side}")
-        own, every = F.array(F.pmod(F.xxhash64("sample_id"), n_shards)), F.sequence(F.lit(0), n_shards - 1)
+        own, every = F.array(F.pmod(F.xxhash64("number"), n_shards)), F.sequence(F.lit(0), n_shards - 1)
         sharded = sharded.withColumn(f"{side}_shard", F.explode(F.when(is_own, own).otherwise(every)))
-    return sharded.select("cell", "filed_shard", "seeker_shard", "is_filed", "sample_id", "slots", "cells")
+    return sharded.select("cell", "filed_shard", "seeker_shard", "is_filed", "number", "vector")
+
+
+def _exact_cosines(matrix: ProfileMatrix, pairs: DataFrame) -> DataFrame:
+    """Send each stretch of a seeker's profile to the tiles that hold its candidates, and add up their products."""
+    spread, block_size = matrix.spreader(), matrix.samples.block_size
+
+    def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (row,) in (batch.slice(at, 1).to_pylist() for batch in batches for at in range(len(batch))):
+            cells = spread(row).cells
+            seekers = row["sample_block"] * block_size + np.arange(len(cells))
+            columns = [seekers, np.full(len(cells), row["gene_block"]), [strip.tobytes() for strip in cells]]
+            yield pa.record_batch(columns, ["seeker", "gene_block", "strip"]).filter(cells.any(axis=1))
+
+    def multiply(tile: pa.Table, asked: pa.Table) -> pa.Table:
+        lists = asked["matches"].combine_chunks()
+        asker, matches = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        products = np.zeros(len(matches))
+        if len(tile) and len(matches):
+            cells, sent = spread(*tile.to_pylist()).cells, asked["strip"].to_pylist()
+            products[:] = [np.frombuffer(sent[at]) @ cells[match % block_size] for at, match in zip(asker, matches)]
+        return pa.table({"seeker": asked["seeker"].take(asker), "match": matches, "similarity": products})
+
+    wishes = pairs.groupBy("seeker", F.expr(f"match DIV {block_size} AS sample_block"))
+    wishes = wishes.agg(F.collect_list("match").alias("matches"))
+    # A much-wanted block of samples is copied, so that no task serves more than a shard of seekers.
+    demand = wishes.groupBy("sample_block").agg(F.ceil(F.count("*") / PROFILES_PER_SHARD).alias("n_copies"))
+    demand, keys = Lookup(demand, ["sample_block"]), ["sample_block", "gene_block", "copy"]
+    tiles = demand.attach(matrix.tiles.toDF(*matrix.tiles.columns))
+    tiles = tiles.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+    asked = demand.attach(wishes).withColumn("copy", F.pmod(F.xxhash64("seeker"), "n_copies")).drop("n_copies")
+    asked = asked.join(matrix.tiles.mapInArrow(strips, "seeker long, gene_block long, strip binary"), "seeker")
+    parts = tiles.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(multiply, _MATCHES)
+    return parts.groupBy("seeker", "match").agg(F.sum("similarity").alias("similarity"))

@@ -1,15 +1,21 @@
 """Principal components of the sample profiles.
 
-The gene-by-gene covariance is never formed. Each pass multiplies it with a block of directions, and the best
-axes within all directions tried so far give the next block (a block Krylov method with Rayleigh-Ritz
+The sample-by-sample product of the matrix is never formed. Each pass multiplies it with a block of directions, and
+the best axes within all directions tried so far give the next block (a block Krylov method with Rayleigh-Ritz
 extraction). That takes a handful of passes where one direction at a time would take dozens.
 """
 
+import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyseq.models.profiles import ProfileMatrix, as_lists
+from tallyseq.errors import UnsettledFitError
+from tallyseq.models.profiles import ProfileMatrix, centred
+from tallyseq.scaling.factors import Factor, rowwise, total
 
 _DIRECTIONS_PER_PASS = 48
 _TOLERANCE = 1e-5
@@ -19,45 +25,81 @@ _MAX_PASSES = 200
 _RESIDUE = 1e-12
 
 
+class Components(NamedTuple):
+    """The leading components that have any variance: their sums of squared scores, and the samples' scores."""
+
+    variances: np.ndarray
+    scores: Factor
+    are_settled: bool
+
+
 def principal_scores(values: DataFrame, n_components: int = 3, seed: int = 0) -> DataFrame:
     """Each sample's score on the leading components that have any variance, with their variance_share."""
-    matrix = ProfileMatrix.of(values)
+    matrix = ProfileMatrix(centred(values))
     if matrix.sum_of_squares == 0:
         columns = "sample_id string, component int, score double, variance_share double"
         return values.sparkSession.createDataFrame([], columns)
-    variances, axes = principal_axes(matrix, n_components, seed)
-    shares = F.lit((variances / matrix.sum_of_squares).tolist())
-    scored = matrix.with_columns(lambda block: [as_lists(block.dense @ axes)], "scores array<double>")
-    index = F.col("index")
-    return scored.select("sample_id", F.posexplode("scores").alias("index", "score")).select(
-        "sample_id", (index + 1).alias("component"), "score", shares[index].alias("variance_share")
+    found = leading_components(matrix, n_components, seed, _MAX_PASSES)
+    if not found.are_settled:
+        raise UnsettledFitError(f"The principal components did not settle in {_MAX_PASSES} passes")
+
+    # The sign of an axis is arbitrary. Pointing it at its longer tail keeps plots from flipping between runs.
+    signs = np.where(total(lambda scores: (scores**3).sum(axis=0), found.scores) < 0, -1.0, 1.0)
+    index, shares = F.col("index"), F.lit(found.variances / matrix.sum_of_squares)
+    return found.scores.table("scores").select("sample_id", F.posexplode("scores").alias("index", "score")).select(
+        "sample_id",
+        (index + 1).alias("component"),
+        (F.col("score") * F.lit(signs)[index]).alias("score"),
+        shares[index].alias("variance_share"),
     )
 
 
-def principal_axes(matrix: ProfileMatrix, n_components: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sums of squared scores of the leading components, and their unit axes as columns."""
-    width = min(matrix.n_genes, max(n_components, min(_DIRECTIONS_PER_PASS, matrix.max_dense_rows)))
+def leading_components(matrix: ProfileMatrix, n_components: int, seed: int, most_passes: int) -> Components:
+    """The components once they have settled, or as they stand after ``most_passes``."""
     floor = _RESIDUE * matrix.sum_of_squares
-    axes = images = np.empty((matrix.n_genes, 0))
-    residuals = np.random.default_rng(seed).standard_normal((matrix.n_genes, width))
-    for _ in range(_MAX_PASSES):
-        fresh = np.linalg.qr(np.hstack([axes, residuals]))[0][:, axes.shape[1] :]
-        axes, images = np.hstack([axes, fresh]), np.hstack([images, _times_covariance(matrix, fresh)])
-        variances, rotation = np.linalg.eigh(axes.T @ images)
-        best = np.argsort(-variances)[: 3 * width]
-        variances, axes, images = variances[best], axes @ rotation[:, best], images @ rotation[:, best]
-        residuals = (images - axes * variances)[:, :width]
-        errors = np.linalg.norm(residuals[:, :n_components], axis=0)
-        if np.all(errors <= np.maximum(_TOLERANCE * variances[: len(errors)], floor)):
-            n_kept = np.count_nonzero(variances[:n_components] > floor)
-            return variances[:n_kept], _largest_loading_positive(axes[:, :n_kept])
-    raise RuntimeError(f"The principal components did not settle in {_MAX_PASSES} passes")
-
-
-def _times_covariance(matrix: ProfileMatrix, directions: np.ndarray) -> np.ndarray:
-    return matrix.total(lambda block: block.dense.T @ (block.dense @ directions), directions.shape)
-
-
-def _largest_loading_positive(axes: np.ndarray) -> np.ndarray:
-    """Fix the arbitrary sign of each axis, so that plots don't flip between runs."""
-    return axes * np.sign(axes[abs(axes).argmax(axis=0), np.arange(axes.shape[1])])
+    passes = _refinements(matrix, max(n_components, _DIRECTIONS_PER_PASS), seed)
+    for variances, errors, images in itertools.islice(passes, most_passes):
+        if are_settled := np.all((errors <= np.maximum(_TOLERANCE * variances, floor))[:n_components]):
+            break
+    variances = variances[:n_components][variances[:n_components] > floor]
+    return Components(variances, rowwise(lambda rows: rows[:, : len(variances)] / variances**0.5, images), are_settled)
+
+
+def _refinements(matrix: ProfileMatrix, width: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, Factor]]:
+    """After each pass: the best axes' variances and errors, and their images under the matrix's product."""
+    axes = _orthonormal(matrix.samples.random(width, seed))
+    images = matrix.times(matrix.times(axes))
+    while True:
+        variances, rotation = np.linalg.eigh(total(lambda one, other: one.T @ other, axes, images))
+        variances, rotation = variances[::-1][: 3 * width], rotation[:, ::-1][:, : 3 * width]
+        axes, images = (_rotated(factor, rotation) for factor in (axes, images))
+        residuals = rowwise(lambda one, other, scales=variances: (other - one * scales)[:, :width], axes, images)
+        yield variances[:width], total(lambda rows: (rows**2).sum(axis=0), residuals) ** 0.5, images
+
+        fresh = _orthonormal(_without(_orthonormal(_without(residuals, axes)), axes))
+        axes, images = _beside(axes, fresh), _beside(images, matrix.times(matrix.times(fresh)))
+
+
+def _rotated(factor: Factor, rotation: np.ndarray) -> Factor:
+    return rowwise(lambda rows: rows @ rotation, factor)
+
+
+def _beside(left: Factor, right: Factor) -> Factor:
+    return rowwise(lambda one, other: np.hstack([one, other]), left, right)
+
+
+def _without(directions: Factor, axes: Factor) -> Factor:
+    """The directions less their parts along the axes. One that lay within them becomes zero."""
+    products = total(lambda one, other: np.vstack([one.T @ other, (other**2).sum(axis=0)]), axes, directions)
+    along, squares = products[:-1], products[-1]
+    remains = squares - (along**2).sum(axis=0) > 1e-10 * squares
+    return rowwise(lambda one, other: (other - one @ along) * remains, axes, directions)
+
+
+def _orthonormal(directions: Factor) -> Factor:
+    """Orthonormal columns with the same span, found from the small Gram matrix."""
+    gram = total(lambda rows: rows.T @ rows, directions)
+    scales = np.where(gram.diagonal() > 0, gram.diagonal(), 1) ** -0.5
+    squares, rotation = np.linalg.eigh(gram * scales * scales[:, None])
+    independent = squares > 1e-10
+    return _rotated(directions, scales[:, None] * rotation[:, independent] / squares[independent] ** 0.5)

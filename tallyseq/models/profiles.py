@@ -1,160 +1,165 @@
-"""The sample-by-gene matrix that the unsupervised and supervised models work on.
+"""The sparse sample-by-gene matrix that the fitted models work on.
 
-Samples grow without limit and genes do not. So the matrix is distributed by sample, and only parameters with a
-few numbers per gene travel to the tasks and back.
+Both samples and genes may grow without limit. The matrix is stored in tiles of a block of samples by a block of genes,
+so no row or task holds a whole profile, and a model touches it only by multiplying it with a factor.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.functions.statistics import varies
 from tallyseq.scaling.array_sums import add_packed, reduce_parts
-from tallyseq.scaling.lookup import Lookup
-from tallyseq.scaling.ordering import with_position
+from tallyseq.scaling.concurrency import side_by_side
+from tallyseq.scaling.factors import BLOCKS, Axis, Factor, stored_blocks, unpacked
+from tallyseq.scaling.lookup import attach
+from tallyseq.settings import task_array_bytes
 from tallyseq.sources.scratch import checkpoint_measured
 
-# Several times the transcripts of any annotated genome. It bounds a profile and every model parameter.
-MAX_GENES = 1_000_000
+SAMPLES_PER_BLOCK = 256
+GENES_PER_BLOCK = 4_096
 
-# Most numbers in a dense array of profiles, whether a task works on it or it is sent to all tasks.
-MAX_DENSE_CELLS = 8_000_000
 
-# A shorter profile is floating-point residue around the mean, and points nowhere.
-_SHORTEST_DIRECTION = 1e-6
+class Tile(NamedTuple):
+    """A tile spread out for arithmetic: its cells, 0 where absent, and 1 where they were measured."""
 
-
-class Block(NamedTuple):
-    """Some rows of the matrix, with their profiles as a dense array and which of its cells were measured."""
-
-    rows: pa.RecordBatch
-    dense: np.ndarray
+    cells: np.ndarray
     measured: np.ndarray
 
 
-@dataclass(frozen=True)
-class ProfileMatrix:
-    """One profile per sample: each value minus its gene's mean, and 0 for a gene that it lacks.
-
-    ``rows`` has sample_id, the gene ``slots`` and ``cells`` of the profile, and its squared length
-    ``squares``. ``genes`` maps gene_id to slot and gene_mean. A gene that never varies, such as a feature that
-    only one sample has, is 0 in every profile and gets no slot.
-    """
-
-    rows: DataFrame
-    genes: Lookup
-    n_samples: int
-    sum_of_squares: float
-    n_partitions: int
-
-    @classmethod
-    def of(cls, values: DataFrame, unit_length: bool = False) -> "ProfileMatrix":
-        """Build the matrix from ``genes.log_values``. With ``unit_length``, it holds only the profiles' directions."""
-        means = values.groupBy("gene_id").agg(F.avg("value").alias("gene_mean"), varies("value").alias("varies"))
-        numbered = with_position(means.where("varies").drop("varies"), [], ["gene_id"], "slot")
-        genes = Lookup(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")), ["gene_id"])
-        if genes.n_rows > MAX_GENES:
-            raise ValueError(f"Profiles hold up to {MAX_GENES} varying genes, not {genes.n_rows}; select genes first")
-        cell = F.col("value") - F.col("gene_mean")
-        profile = F.sort_array(F.collect_list(F.when(cell.isNotNull(), F.struct("slot", cell.alias("cell")))))
-        rows = genes.attach(values, "left").groupBy("sample_id").agg(
-            profile["slot"].alias("slots"),
-            profile["cell"].alias("cells"),
-            F.zeroifnull(F.sum(cell * cell)).alias("squares"),
-        )
-        rows, found = checkpoint_measured(
-            _directions(rows) if unit_length else rows,
-            n_samples=F.count("*"),
-            sum_of_squares=F.coalesce(F.sum("squares"), F.lit(0.0)),
-        )
-        return cls(rows, genes, n_partitions=rows.rdd.getNumPartitions(), **found)
-
-    @property
-    def n_genes(self) -> int:
-        return self.genes.n_rows
-
-    @property
-    def max_dense_rows(self) -> int:
-        return _rows_per_block(self.n_genes)
-
-    def total(self, term: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of ``term`` over all blocks, in one pass."""
-        n_genes = self.n_genes
-
-        def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = sum(map(term, blocks(batches, n_genes)), np.zeros(shape))
-            yield pa.record_batch({"packed": [partial.tobytes()]})
-
-        parts = self.rows.mapInArrow(add_partition, "packed binary").withColumn("part", F.spark_partition_id())
-        last_parts = reduce_parts(parts, [], self.n_partitions, math.prod(shape)).toArrow()
-        return add_packed(last_parts["packed"].to_pylist()).reshape(shape)
+Kernel = Callable[[Tile, np.ndarray], np.ndarray]
 
-    def with_columns(self, compute: Callable[[Block], Iterable[pa.Array]], columns: str) -> DataFrame:
-        """``rows`` with further ``columns``, declared in DDL, whose values ``compute`` gives for a block."""
-        n_genes = self.n_genes
-        added = [column.split()[0] for column in columns.split(",")]
 
-        def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches, n_genes):
-                yield pa.record_batch([*block.rows.columns, *compute(block)], block.rows.schema.names + added)
+def centred(values: DataFrame) -> DataFrame:
+    """``genes.log_values`` with a ``cell``: the value less its gene's mean, or null if the gene never varies."""
+    means = values.groupBy("gene_id").agg(F.when(varies("value"), F.avg("value")).alias("gene_mean"))
+    return attach(values, means, ["gene_id"]).withColumn("cell", F.col("value") - F.col("gene_mean"))
 
-        kept = ", ".join(f"{name} {kind}" for name, kind in self.rows.dtypes)
-        return self.rows.mapInArrow(extend, f"{kept}, {columns}")
 
-    def pilot(self, size: int, seed: int) -> Block:
-        """Up to ``size`` different profiles picked by the seed, to start or tune a fit that uses all rows."""
-        firsts = self.rows.groupBy(profile_hash()).agg(F.min("sample_id").alias("sample_id"))
-        shuffled = firsts.select("sample_id").orderBy(F.xxhash64(F.lit(seed), "sample_id"), "sample_id")
-        picked = [row["sample_id"] for row in shuffled.take(min(size, self.max_dense_rows))]
-        rows = self.rows.where(F.array_contains(F.lit(picked), F.col("sample_id"))).toArrow()
-        return as_block(rows.sort_by("sample_id"), self.n_genes)
+def _plain_product(tile: Tile, rows: np.ndarray) -> np.ndarray:
+    return tile.cells @ rows
 
-    def per_gene(self, **parameters: np.ndarray) -> DataFrame:
-        """gene_id and gene_mean beside model parameters that are indexed by slot."""
-        columns = {name: as_lists(array) if array.ndim > 1 else array for name, array in parameters.items()}
-        table = pa.table({"slot": np.arange(self.n_genes, dtype=np.int32), **columns})
-        return self.genes.frame.join(self.rows.sparkSession.createDataFrame(table), "slot").drop("slot")
-
-
-def _directions(rows: DataFrame) -> DataFrame:
-    """The profiles that have a direction, scaled to length 1. Twelve decimals make parallel ones equal."""
-    scaled = F.transform("cells", lambda cell: F.rint(cell / F.sqrt("squares") * 1e12) / 1e12)
-    return rows.where(F.sqrt("squares") >= _SHORTEST_DIRECTION).withColumns({"cells": scaled, "squares": F.lit(1.0)})
-
-
-def profile_hash() -> Column:
-    """A hash on which equal profiles agree; a cell of 0 is the same as an absent one."""
-    return F.expr("xxhash64(filter(arrays_zip(slots, cells), entry -> entry.cells != 0))")
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as an Arrow column of lists."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def blocks(batches: Iterable[pa.RecordBatch], n_genes: int) -> Iterator[Block]:
-    step = _rows_per_block(n_genes)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            yield as_block(batch.slice(start, step), n_genes)
 
+class ProfileMatrix:
+    """The non-null ``cell`` of each gene_id and sample_id. A sample whose cells are all null has a profile of zeros.
 
-def as_block(rows: pa.RecordBatch | pa.Table, n_genes: int) -> Block:
-    """Spread one or more rows of the matrix out into dense arrays."""
-    if isinstance(rows, pa.Table):
-        (rows,) = rows.combine_chunks().to_batches()
-    at = np.repeat(np.arange(len(rows)), rows["slots"].value_lengths()), rows["slots"].flatten().to_numpy()
-    dense, measured = np.zeros((len(rows), n_genes)), np.zeros((len(rows), n_genes), bool)
-    dense[at] = rows["cells"].flatten().to_numpy()
-    measured[at] = True
-    return Block(rows, dense, measured)
+    The members of ``samples`` have a profile_hash, on which equal profiles agree, and the aggregates ``per_sample``.
+    """
 
+    def __init__(self, cells: DataFrame, *per_sample: Column, genes_per_block: int | None = None):
+        genes_per_block = genes_per_block or GENES_PER_BLOCK
+        self._spark, known = cells.sparkSession, cells.where(F.col("cell").isNotNull())
+        self.samples, self.genes = side_by_side(
+            self._spark,
+            lambda: Axis(cells.groupBy("sample_id").agg(_profile_hash(), *per_sample), "sample_id", SAMPLES_PER_BLOCK),
+            lambda: Axis(known.select("gene_id").distinct(), "gene_id", genes_per_block),
+        )
+        placed = self.genes.numbers("gene").attach(self.samples.numbers("sample").attach(known)).selectExpr(
+            f"sample DIV {SAMPLES_PER_BLOCK} AS sample_block",
+            f"gene DIV {genes_per_block} AS gene_block",
+            f"smallint(sample % {SAMPLES_PER_BLOCK}) AS sample",
+            f"smallint(gene % {genes_per_block}) AS gene",
+            "cell",
+        )
+        schema = "sample_block long, gene_block long, sample binary, gene binary, cell binary, squares double"
+        tiles = placed.groupBy("sample_block", "gene_block").applyInArrow(_pack_tile, schema)
+        self.tiles, measured = checkpoint_measured(tiles, squares=F.sum("squares"))
+        self.sum_of_squares = measured["squares"] or 0.0
+
+    def distinct_profiles(self, size: int, seed: int) -> list[int]:
+        """The numbers of up to ``size`` samples with different profiles, picked by the seed."""
+        firsts = self.samples.members.groupBy("profile_hash").agg(F.min("number").alias("number"))
+        return [row["number"] for row in firsts.orderBy(F.xxhash64(F.lit(seed), "number")).take(size)]
+
+    def spreader(self) -> Callable[[dict], Tile]:
+        """A function for tasks that spreads out one row of ``tiles``."""
+        axes = [(name, axis.size, axis.block_size) for name, axis in (("sample", self.samples), ("gene", self.genes))]
+
+        def spread(row: dict) -> Tile:
+            shape = [min(block_size, size - row[f"{name}_block"] * block_size) for name, size, block_size in axes]
+            tile, at = Tile(np.zeros(shape), np.zeros(shape)), tuple(
+                np.frombuffer(row[name], np.int16) for name, *_ in axes
+            )
+            tile.cells[at], tile.measured[at] = np.frombuffer(row["cell"]), 1
+            return tile
+
+        return spread
+
+    def times(self, factor: Factor, kernel: Kernel = _plain_product) -> Factor:
+        """The matrix times a factor of the genes, or its transpose times a factor of the samples.
+
+        A ``kernel`` can replace the product of a tile with its block of the factor; its results are added up likewise.
+        """
+        transposed = factor.axis is self.samples
+        source, target, axis = ("sample", "gene", self.genes) if transposed else ("gene", "sample", self.samples)
+        spread, block_size, width = self.spreader(), factor.axis.block_size, factor.width
+        whole, limit = factor.rows if factor.axis.is_local else None, task_array_bytes(self._spark)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for at in range(len(batch)):
+                    (row,) = batch.slice(at, 1).to_pylist()
+                    first, tile = row[f"{source}_block"] * block_size, spread(row)
+                    rows = unpacked(batch["packed"][at], width) if whole is None else whole[first : first + block_size]
+                    product = kernel(Tile(tile.cells.T, tile.measured.T) if transposed else tile, rows)
+                    sums[row[f"{target}_block"]] = sums.get(row[f"{target}_block"], 0) + product
+                    if len(sums) * product.nbytes > limit:
+                        yield from _emptied(sums)
+            yield from _emptied(sums)
+
+        tiles = self.tiles if factor.axis.is_local else self._tiles_with(factor, f"{source}_block")
+        n_tasks = max(self.tiles.rdd.getNumPartitions(), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        new_width = kernel(Tile(np.ones((1, 1)), np.ones((1, 1))), np.ones((1, width))).shape[1]
+        parts = tiles.mapInArrow(multiply, f"part long, {BLOCKS}")
+        n_parts = min(n_tasks, factor.axis.n_blocks)
+        parts = reduce_parts(parts, ["block"], n_parts, new_width * (axis.size if axis.is_local else axis.block_size))
+        return _added_up(parts, axis, new_width)
+
+    def _tiles_with(self, factor: Factor, block: str) -> DataFrame:
+        """The factor's blocks are first repeated for their tiles, so that the large join has a key per tile."""
+        both = ["sample_block", "gene_block"]
+        return self.tiles.join(self.tiles.select(*both).join(factor.rows.toDF(block, "packed"), block), both)
+
+
+def _profile_hash() -> Column:
+    """A cell of 0 is the same as an absent one, and the last digits of a mean depend on the order of summation."""
+    cell = F.rint(F.col("cell") * 1e9)
+    return F.bit_xor(F.when(cell != 0, F.xxhash64("gene_id", cell))).alias("profile_hash")
+
+
+def _pack_tile(cells: pa.Table) -> pa.Table:
+    packed = {name: [cells[name].to_numpy().tobytes()] for name in ("sample", "gene", "cell")}
+    blocks = {name: cells[name][:1] for name in ("sample_block", "gene_block")}
+    return pa.table({**blocks, **packed, "squares": [np.square(cells["cell"].to_numpy()).sum()]})
+
+
+def _emptied(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while sums:
+        block, rows = sums.popitem()
+        yield pa.record_batch({"part": [TaskContext.get().partitionId()], "block": [block], "packed": [rows.tobytes()]})
+
+
+def _added_up(parts: DataFrame, axis: Axis, width: int) -> Factor:
+    """The factor whose blocks are the sums of their few ``parts``; zeros for a block that no tile touches."""
+    size, block_size = axis.size, axis.block_size
+    if axis.is_local:
+        rows, gathered = np.zeros((size, width)), parts.toArrow()
+        for block, packed in zip(gathered["block"].to_pylist(), gathered["packed"]):
+            rows[block * block_size : (block + 1) * block_size] += unpacked(packed, width)
+        return Factor(axis, width, rows)
+
+    def add(group: pa.Table) -> pa.Table:
+        block = group["block"][0].as_py()
+        zeros = np.zeros(min(block_size, size - block * block_size) * width)
+        return pa.table(
+            {"block": [block], "packed": [(zeros + add_packed(group["packed"].drop_null().to_pylist())).tobytes()]}
+        )
 
-def _rows_per_block(n_genes: int) -> int:
-    return MAX_DENSE_CELLS // max(n_genes, 1)
+    every_block = parts.unionByName(axis.spark.range(axis.n_blocks).toDF("block"), allowMissingColumns=True)
+    return Factor(axis, width, stored_blocks(every_block.groupBy("block").applyInArrow(add, BLOCKS)))

@@ -9,9 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyseq.models.profiles import Block, ProfileMatrix, as_lists
+from tallyseq.errors import UnsettledFitError
+from tallyseq.models.least_squares import grams_and_targets, normal_equations
+from tallyseq.models.profiles import ProfileMatrix, Tile, centred
+from tallyseq.scaling.factors import Factor, rowwise, total
 
-_MAX_PASSES = 50
+_MAX_PASSES = 300
 _SWEEPS = 30
 
 # The fit stops once a pass explains less than this further share of the sum of squares.
@@ -30,59 +33,49 @@ def expression_programs(values: DataFrame, n_programs: int = 5, seed: int = 0) -
     Where member_kind is GENE, ``share`` is the gene's weight in the program, and a program's weights add up to 1.
     Where it is SAMPLE, it is the program's part in the sample, and a sample's parts add up to 1 unless all are 0.
     """
-    matrix = ProfileMatrix.of(values)
+    matrix = ProfileMatrix(centred(values))
     if matrix.sum_of_squares == 0:
         columns = "member_kind string, member_id string, program int, share double"
         return values.sparkSession.createDataFrame([], columns)
     weights = _fit_weights(matrix, n_programs, seed)
-
-    def parts(block: Block) -> list:
-        return [as_lists(_proportions(_usages(block, weights) * weights.sum(axis=0), axis=1))]
-
-    genes = matrix.per_gene(shares=_proportions(weights, axis=0))
-    samples = matrix.with_columns(parts, "shares array<double>")
+    sizes = total(lambda rows: rows.sum(axis=0), weights)
+    genes = rowwise(lambda rows: _share(rows, sizes), weights).table("shares")
+    samples = rowwise(lambda rows: _share(rows * sizes, (rows @ sizes)[:, None]), _usages(matrix, weights))
     members = genes.selectExpr("'GENE' AS member_kind", "gene_id AS member_id", "shares").union(
-        samples.selectExpr("'SAMPLE'", "sample_id", "shares")
+        samples.table("shares").selectExpr("'SAMPLE'", "sample_id", "shares")
     )
     listed = members.select("member_kind", "member_id", F.posexplode("shares").alias("program", "share"))
     return listed.withColumn("program", F.col("program") + 1)
 
 
-def _fit_weights(matrix: ProfileMatrix, n_programs: int, seed: int) -> np.ndarray:
-    """Each pass solves for the samples' usages in the tasks, and returns every gene's normal equations."""
-    weights = ahead = np.random.default_rng(seed).random((matrix.n_genes, n_programs))
-    explained = 0.0
+def _fit_weights(matrix: ProfileMatrix, n_programs: int, seed: int) -> Factor:
+    """Each pass solves for the samples' usages, and then for the genes' weights."""
+    weights = ahead = matrix.genes.random(n_programs, seed)
+    explained = np.zeros(n_programs)
     for _ in range(_MAX_PASSES):
-        gram, target = _gene_equations(matrix, ahead)
-        previous, weights = weights, _non_negative_solutions(gram, target)
-        ahead = np.maximum(weights + _MOMENTUM * (weights - previous), 0)
-        before, explained = explained, np.sum(weights * target)
-        if abs(explained - before) < _TOLERANCE * matrix.sum_of_squares:
+        equations = matrix.times(_usages(matrix, ahead), _equations)
+        previous, weights = weights, rowwise(_non_negative_solutions, equations)
+        ahead = rowwise(lambda new, old: np.maximum(new + _MOMENTUM * (new - old), 0), weights, previous)
+        before = explained
+        explained = total(lambda rows, sums: (rows * sums[:, -n_programs:]).sum(axis=0), weights, equations)
+        if abs(explained.sum() - before.sum()) < _TOLERANCE * matrix.sum_of_squares:
             break
-    return weights[:, np.argsort(-(weights * target).sum(axis=0), kind="stable")]
-
-
-def _gene_equations(matrix: ProfileMatrix, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    def equations(block: Block) -> np.ndarray:
-        usages = _usages(block, weights)
-        return np.dstack([_grams(block.measured.T, usages), np.maximum(block.dense, 0).T @ usages])
-
-    summed = matrix.total(equations, (*weights.shape, weights.shape[1] + 1))
-    return summed[:, :, :-1], summed[:, :, -1]
+    else:
+        raise UnsettledFitError(f"The gene programs did not settle in {_MAX_PASSES} passes")
+    return rowwise(lambda rows: rows[:, np.argsort(-explained, kind="stable")], weights)
 
 
-def _usages(block: Block, weights: np.ndarray) -> np.ndarray:
-    return _non_negative_solutions(_grams(block.measured, weights), np.maximum(block.dense, 0) @ weights)
+def _usages(matrix: ProfileMatrix, weights: Factor) -> Factor:
+    return rowwise(_non_negative_solutions, matrix.times(weights, _equations))
 
 
-def _grams(measured: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """For each row of ``measured``, the Gram matrix of the rows of ``factors`` that it marks."""
-    return np.tensordot(measured.astype(float), factors[:, :, None] * factors[:, None, :], axes=1)
+def _equations(tile: Tile, factors: np.ndarray) -> np.ndarray:
+    return normal_equations(tile.measured, np.maximum(tile.cells, 0), factors)
 
 
-def _non_negative_solutions(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _non_negative_solutions(equations: np.ndarray) -> np.ndarray:
     """Solve many small non-negative least-squares problems at once, by coordinate descent."""
-    gram = gram + _RIDGE * np.eye(target.shape[1])
+    gram, target = grams_and_targets(equations, _RIDGE)
     solution = np.zeros_like(target)
     for _ in range(_SWEEPS):
         for at in range(target.shape[1]):
@@ -91,5 +84,5 @@ def _non_negative_solutions(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     return solution
 
 
-def _proportions(amounts: np.ndarray, axis: int) -> np.ndarray:
-    return amounts / np.maximum(amounts.sum(axis=axis, keepdims=True), np.finfo(float).tiny)
+def _share(amounts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return amounts / np.maximum(totals, np.finfo(float).tiny)

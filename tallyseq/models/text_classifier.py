@@ -1,13 +1,14 @@
 """Learning a sample's condition from the wording of its metadata.
 
 Unlike the keyword rule, a model of words and word pairs can learn that "non-tumor" means normal and that
-"tumour" is a tumour. A model is an ordinary table of term, weight and intercept.
+"tumour" is a tumour. Every term is hashed to one of a fixed number of slots, which bounds the model without leaving
+any term out. A model is an ordinary table of slot, weight and intercept.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from tallyseq.models.holdout import prior_log_odds, split_samples, training_labe
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.sources.scratch import checkpoint
 
-MODEL_COLUMNS = "term string, weight double, intercept double"
+MODEL_COLUMNS = "slot bigint, weight double, intercept double"
+N_SLOTS = 2**20
 
 # Words with digits are not matched: they are ids and serial numbers.
 _WORD = r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"
@@ -32,44 +34,41 @@ def label_from_text(metadata_values: DataFrame, catalogue: DataFrame) -> DataFra
 
 
 def sample_terms(metadata_values: DataFrame) -> DataFrame:
-    """The distinct words, and pairs of neighbouring words, of each sample; null for a value without any."""
+    """The distinct slots of each sample's words and pairs of neighbouring words; null for a value without any."""
     words = F.regexp_extract_all(F.lower("meta_value"), F.lit(_WORD), 0)
-    word, following = F.col("word"), F.get("words", F.col("position") + 1)
+    word, following, term = F.col("word"), F.get("words", F.col("position") + 1), F.col("term")
     return (
         metadata_values.select(F.upper("sample_id").alias("sample_id"), words.alias("words"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .select("sample_id", F.explode(F.array(word, F.concat(word, F.lit(" "), following))).alias("term"))
+        .select("sample_id", F.when(term.isNotNull(), F.pmod(F.xxhash64(term), F.lit(N_SLOTS))).alias("slot"))
         .distinct()
     )
 
 
-def fit_terms(terms: DataFrame, labels: DataFrame, n_terms: int = 50_000, penalty: float = 0.02) -> DataFrame:
-    """Logistic regression on the ``n_terms`` commonest terms of the labelled samples.
+def fit_terms(terms: DataFrame, labels: DataFrame, penalty: float = 0.02) -> DataFrame:
+    """Logistic regression on all terms of the labelled samples.
 
-    The model is empty if a label is missing. Otherwise it has a row without a term, so that it carries the
-    intercept even if no word tells the conditions apart.
+    The model is empty if a label is missing. Otherwise it has a row for a slot that no term has, so that it carries
+    the intercept even if no word tells the conditions apart.
     """
     spark = terms.sparkSession
     if prior_log_odds(labels) is None:
         return spark.createDataFrame([], MODEL_COLUMNS)
-    training = attach(terms, labels, ["sample_id"])
-    commonest = training.dropna().groupBy("term").count().orderBy(F.desc("count"), "term").limit(n_terms)
-    vocabulary = Lookup(commonest, ["term"])
-    known = ["", *sorted(row["term"] for row in vocabulary.frame.collect())]
-    bags = vocabulary.attach(training, "left").groupBy("sample_id", "label").agg(
-        F.collect_list(F.when(F.col("count").isNotNull(), F.col("term"))).alias("terms")
-    )
-    examples = CountVectorizerModel.from_vocabulary(known, "terms", "features").transform(checkpoint(bags))
+    slots = F.array_append(F.collect_list("slot"), N_SLOTS).cast("array<string>").alias("slots")
+    bags = checkpoint(attach(terms, labels, ["sample_id"]).groupBy("sample_id", "label").agg(slots))
+    # Numbering the slots in use spares the optimiser the empty ones.
+    used = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=N_SLOTS + 1).fit(bags)
     # Most words say nothing about the condition, and the lasso part of the penalty silences them.
-    fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.5, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.5, tol=1e-4).fit(used.transform(bags))
     weights = np.round(fitted.coefficients.toArray() / _WEIGHT_STEP) * _WEIGHT_STEP
-    model = spark.createDataFrame(pa.table({"term": known, "weight": weights}))
-    return model.where("weight != 0 OR term = ''").withColumn("intercept", F.lit(fitted.intercept))
+    model = spark.createDataFrame(pa.table({"slot": np.array(used.vocabulary, np.int64), "weight": weights}))
+    return model.where(f"weight != 0 OR slot = {N_SLOTS}").withColumn("intercept", F.lit(fitted.intercept))
 
 
 def tumor_probabilities(terms: DataFrame, model: DataFrame) -> DataFrame:
     """The tumor_probability of every sample of ``terms``; null under an empty model."""
-    weights = Lookup(model, ["term"], intercept=F.max("intercept"))
+    weights = Lookup(model, ["slot"], intercept=F.max("intercept"))
     log_odds = F.lit(weights.measured["intercept"]).cast("double") + F.zeroifnull(F.sum("weight"))
     probability = 1 / (1 + F.exp(-log_odds))
     return weights.attach(terms, "left").groupBy("sample_id").agg(probability.alias("tumor_probability"))

@@ -1,26 +1,34 @@
 """Genes whose expression moves together across samples.
 
 Joining the values to themselves by sample would make a row for every pair of genes in every sample. Instead
-the sums behind all correlations are computed as products of matrix tiles: two blocks of genes by one chunk of
-samples. Only the strongly correlated pairs ever become rows, and none of them is missed.
+the sums behind all correlations are computed as products of matrix tiles: a task holds those of two blocks of genes,
+and adds up many blocks of samples. Only the strongly correlated pairs ever become rows, and none of them is missed.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.functions.statistics import varies
+from tallyseq.models.profiles import ProfileMatrix, Tile
 from tallyseq.scaling.array_sums import add_packed, reduce_parts
 from tallyseq.scaling.components import with_component
 from tallyseq.scaling.lookup import Lookup, attach
-from tallyseq.scaling.ordering import with_position
+from tallyseq.settings import task_array_bytes
 from tallyseq.sources.scratch import checkpoint
 
-GENES_PER_BLOCK = 512
-SAMPLES_PER_CHUNK = 8_192
+SAMPLES_PER_TASK = 65_536
+
+_N_SUMS = 6
+# Sums travel, and become correlations, in stripes of this many genes.
+_GENES_PER_STRIPE = 128
+# Fewer blocks than this would leave cores idle, and save little.
+_FEWEST_BLOCKS = 4
 
 # Variation below this fraction of a gene's sum of squares is floating-point residue: the gene is constant.
 _RESIDUE = 1e-12
@@ -32,84 +40,93 @@ def correlated_pairs(values: DataFrame, min_correlation: float = 0.8, min_sample
     stats = values.groupBy("gene_id").agg(
         F.avg("value").alias("mean"), (varies("value") & (F.count("*") >= min_samples)).alias("eligible")
     )
-    numbered = with_position(stats.where("eligible").drop("eligible"), [], ["gene_id"], "number")
-    genes = Lookup(numbered.withColumn("number", F.col("number") - 1), ["gene_id"])
-    n_chunks = max(1, math.ceil(values.select("sample_id").distinct().count() / SAMPLES_PER_CHUNK))
-    tiles = _tiles(genes.attach(values), math.ceil(genes.n_rows / GENES_PER_BLOCK), n_chunks)
-    by_tile = tiles.groupBy("left", "right", "part")
-
-    def from_tile(key: tuple[int, ...], tile: pd.DataFrame) -> pd.DataFrame:
-        return _strong_pairs(key, _pair_sums(key, tile), min_correlation, min_samples)
+    genes = Lookup(stats.where("eligible"), ["gene_id"])
+    block_size = genes_per_block(genes.n_rows, task_array_bytes(values.sparkSession))
+    cells = genes.attach(values).withColumn("cell", F.col("value") - F.col("mean"))
+    matrix = ProfileMatrix(cells, genes_per_block=block_size)
+    spread, n_parts = matrix.spreader(), max(math.ceil(matrix.samples.size / SAMPLES_PER_TASK), 1)
+
+    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        sums = None
+        for (row,) in (batch.slice(at, 1).to_pylist() for batch in batches for at in range(len(batch))):
+            sums = _add_pair_sums(sums, spread(row["left_tile"]), spread(row["right_tile"]))
+        for start in range(0, sums.shape[1], _GENES_PER_STRIPE):
+            yield row["left"] * block_size + start, row["right"] * block_size, sums[
+                :, start : start + _GENES_PER_STRIPE
+            ]
+
+    def from_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stripe in stripes(batches):
+            yield pa.record_batch(_strong_pairs(*stripe, min_correlation, min_samples))
+
+    def packed(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first_a, first_b, sums in stripes(batches):
+            row = {"first_a": first_a, "first_b": first_b, "height": sums.shape[1], "part": key[2].as_py()}
+            yield pa.RecordBatch.from_pylist([row | {"packed": sums.tobytes()}])
 
     def from_parts(key: tuple[int, ...], parts: pd.DataFrame) -> pd.DataFrame:
-        return _strong_pairs(key, add_packed(parts["packed"]), min_correlation, min_samples)
+        sums = add_packed(parts["packed"]).reshape(_N_SUMS, key[2], -1)
+        return pd.DataFrame(_strong_pairs(*key[:2], sums, min_correlation, min_samples))
 
-    if n_chunks == 1:
-        pairs = by_tile.applyInPandas(from_tile, _PAIRS)
+    by_blocks = _tile_pairs(matrix, n_parts).groupBy("left", "right", "part")
+    if n_parts == 1:
+        pairs = by_blocks.applyInArrow(from_tiles, _PAIRS)
     else:
-        parts = by_tile.applyInPandas(_packed_sums, "left bigint, right bigint, part bigint, packed binary")
-        parts = reduce_parts(parts, ["left", "right"], n_chunks, n_cells=6 * GENES_PER_BLOCK**2)
-        pairs = parts.groupBy("left", "right").applyInPandas(from_parts, _PAIRS)
+        stripe = ["first_a", "first_b", "height"]
+        parts = by_blocks.applyInArrow(
+            packed, "first_a bigint, first_b bigint, height bigint, part bigint, packed binary"
+        )
+        parts = reduce_parts(parts, stripe, n_parts, n_cells=_N_SUMS * _GENES_PER_STRIPE * block_size)
+        pairs = parts.groupBy(*stripe).applyInPandas(from_parts, _PAIRS)
 
     pairs = checkpoint(pairs)
     for end in "ab":
-        names = genes.frame.selectExpr(f"number AS number_{end}", f"gene_id AS gene_{end}")
+        names = matrix.genes.members.selectExpr(f"number AS number_{end}", f"gene_id AS gene_{end}")
         pairs = attach(pairs, names, [f"number_{end}"])
     return pairs.select("gene_a", "gene_b", "n_samples", "correlation")
 
 
-def _tiles(numbered: DataFrame, n_blocks: int, n_chunks: int) -> DataFrame:
-    """Each sample's centred values in each block of genes, sent to every tile that has that block."""
-    strips = numbered.groupBy("sample_id", F.expr(f"number DIV {GENES_PER_BLOCK}").alias("block")).agg(
-        F.expr(f"collect_list(struct(int(number % {GENES_PER_BLOCK}) AS slot, value - mean AS value)) AS cells")
+def genes_per_block(n_genes: int, n_bytes: int) -> int:
+    """As many as let the sums of two blocks fit ``n_bytes``, because a value is shuffled once for every block."""
+    return max(min(math.isqrt(n_bytes // (8 * _N_SUMS)), math.ceil(n_genes / _FEWEST_BLOCKS)), 1)
+
+
+def _tile_pairs(matrix: ProfileMatrix, n_parts: int) -> DataFrame:
+    """The tiles of each block of samples, two at a time, and in which of the parts they are added up."""
+    left, right = (
+        matrix.tiles.select("sample_block", F.col("gene_block").alias(side), F.struct("*").alias(f"{side}_tile"))
+        for side in ("left", "right")
     )
-    return strips.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).select(
-        F.least("block", "other").alias("left"),
-        F.greatest("block", "other").alias("right"),
-        F.pmod(F.xxhash64("sample_id"), F.lit(n_chunks)).alias("part"),
-        "block",
-        "sample_id",
-        "cells.slot",
-        "cells.value",
+    return left.join(right, "sample_block").where("`left` <= `right`").withColumn(
+        "part", F.col("sample_block") % n_parts
     )
 
 
-def _pair_sums(key: tuple[int, ...], tile: pd.DataFrame) -> np.ndarray:
+def _add_pair_sums(sums: np.ndarray | None, left: Tile, right: Tile) -> np.ndarray:
     """For every x in the left block and y in the right: n, Σx, Σy, Σx², Σy² and Σxy over shared samples."""
-    sample_rows, sample_ids = pd.factorize(tile["sample_id"])
-
-    def dense(block: int) -> np.ndarray:
-        filled = np.zeros((2, len(sample_ids), GENES_PER_BLOCK))
-        chosen = (tile["block"] == block).to_numpy()
-        for row, slots, cells in zip(sample_rows[chosen], tile["slot"][chosen], tile["value"][chosen]):
-            filled[0, row, slots] = cells
-            filled[1, row, slots] = 1
-        return filled
+    (x, has_x), (y, has_y) = left, right
+    sums = np.zeros((_N_SUMS, x.shape[1], y.shape[1])) if sums is None else sums
+    for so_far, (one, other) in zip(
+        sums, [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+    ):
+        so_far += one.T @ other
+    return sums
 
-    (x, has_x), (y, has_y) = dense(key[0]), dense(key[1])
-    return np.stack([has_x.T @ has_y, x.T @ has_y, has_x.T @ y, (x * x).T @ has_y, has_x.T @ (y * y), x.T @ y])
 
-
-def _packed_sums(key: tuple[int, ...], tile: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([(*key, _pair_sums(key, tile).tobytes())], columns=["left", "right", "part", "packed"])
-
-
-def _strong_pairs(key: tuple[int, ...], sums: np.ndarray, min_correlation: float, min_samples: int) -> pd.DataFrame:
-    n, x, y, xx, yy, xy = sums.reshape(6, GENES_PER_BLOCK, GENES_PER_BLOCK)
+def _strong_pairs(first_a: int, first_b: int, sums: np.ndarray, min_correlation: float, min_samples: int) -> dict:
+    n, x, y, xx, yy, xy = sums
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = xx - x * x / n, yy - y * y / n
         correlation = np.clip((xy - x * y / n) / np.sqrt(spread_x * spread_y), -1, 1)
     both_vary = (spread_x > _RESIDUE * xx) & (spread_y > _RESIDUE * yy)
     strong = (n >= min_samples) & both_vary & (abs(correlation) >= min_correlation)
-    a, b = np.nonzero(np.triu(strong, 1) if key[0] == key[1] else strong)
-    return pd.DataFrame(
-        {
-            "number_a": key[0] * GENES_PER_BLOCK + a,
-            "number_b": key[1] * GENES_PER_BLOCK + b,
-            "n_samples": n[a, b].astype(np.int64),
-            "correlation": correlation[a, b],
-        }
-    )
+    a, b = np.nonzero(np.triu(strong, first_a - first_b + 1))
+    return {
+        "number_a": first_a + a,
+        "number_b": first_b + b,
+        "n_samples": n[a, b].astype(np.int64),
+        "correlation": correlation[a, b],
+    }
 
 
 def gene_modules(expression: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Fitted models, checked against exact linear algebra, planted effects and held-out samples."""
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tallyseq.models import clustering, count_model, neighbors, pca, programs, text_classifier
+from tallyseq.errors import UnsettledFitError
+from tallyseq.models import clustering, count_model, imputation, neighbors, pca, programs, text_classifier
+from tallyseq.models.expression_classifier import fit_classifier
 from tallyseq.operators.quality import QcLimits
-from tallyseq.plans import classification
+from tallyseq.plans import classification, exports
 from tallyseq.queries import layers
 from tallyseq.sources import schemas
 from tests.made_up import BAD_NUMBERS
@@ -203,6 +206,7 @@ def test_saved_classifier_scores_later_samples_and_never_sees_held_out_ones(spar
     metadata = frame(spark, [(f"S{at:02d}", ["normal", "tumor"][at % 2]) for at in range(12)], schemas.CONDITIONS)
     matrix = np.array([[5 * (at % 2), at] for at in range(12)], float)
     model = classification.train_classifier(as_values(spark, matrix), metadata, tmp_path).read(classification.MODEL)
+    model = model.toArrow()
 
     later = as_values(spark, [[0, np.nan, 9], [5, np.nan, 9]])
     (_, normal), (_, tumor) = rows_of(classification.score_samples(later, tmp_path))
@@ -233,3 +237,75 @@ def test_nothing_is_predicted_when_training_lacks_a_label(spark, folder):
     wanted = [("S00", "TUMOR", "TRAIN", None, None), ("S01", None, "UNLABELLED", None, None)]
     assert rows_of(by_values.read(classification.PREDICTIONS)) == wanted
     assert rows_of(text_classifier.label_from_text(texts, metadata)) == wanted
+
+
+def test_a_telling_word_is_learnt_among_sixty_thousand_commoner_ones(spark):
+    filler = " ".join("".join(letters) for letters in itertools.product("abcdefghijklmn", repeat=4))
+    texts = [(f"S{at}", text) for at in range(8) for text in (filler, "zebra" * (at % 2))]
+    metadata = frame(spark, [(f"S{at}", ["normal", "tumor"][at % 2]) for at in range(6)], schemas.CONDITIONS)
+    labelled = text_classifier.label_from_text(frame(spark, texts, "sample_id string, meta_value string"), metadata)
+    assert rows_of(labelled, "sample_id", "predicted_condition")[6:] == [("S6", "NORMAL"), ("S7", "TUMOR")]
+
+
+def test_a_gene_measured_in_few_samples_keeps_its_weight(spark):
+    matrix = np.random.default_rng(0).normal(size=(200, 4))
+    matrix[:, 0] = [0, 2, *[np.nan] * 198]
+    labels = frame(spark, [(f"S{at:02d}", at % 2) for at in range(200)], "sample_id string, label double")
+    assert dict(rows_of(fit_classifier(as_values(spark, matrix), labels), "gene_id", "weight"))["G00"] > 0
+
+
+def fitted_classifier(values):
+    labels = frame(values.sparkSession, [(f"S{at:02d}", at % 2) for at in range(12)], "sample_id string, label double")
+    return fit_classifier(values, labels, penalty=30)
+
+
+@pytest.mark.parametrize(
+    "model", [pca.principal_scores, clustering.cluster_samples, neighbors.similar_samples, fitted_classifier]
+)
+def test_models_are_the_same_when_their_parameters_lie_in_many_stored_blocks(spark, cramped_spark, monkeypatch, model):
+    rng = np.random.default_rng(0)
+    matrix = np.where(
+        rng.random((12, 30)) < 0.2, np.nan, rng.normal(0, 1, (4, 30))[np.arange(12) % 4] + rng.random((12, 30))
+    )
+    in_one_block = model(as_values(spark, matrix)).toArrow()
+    monkeypatch.setattr("tallyseq.models.profiles.SAMPLES_PER_BLOCK", 5)
+    monkeypatch.setattr("tallyseq.models.profiles.GENES_PER_BLOCK", 7)
+    assert_same_rows(model(as_values(cramped_spark, matrix)), in_one_block)
+
+
+@pytest.mark.parametrize(
+    ("module", "model"),
+    [
+        (programs, programs.expression_programs),
+        (clustering, clustering.cluster_samples),
+        (imputation, imputation.estimate_cells),
+    ],
+    ids=["programs", "clusters", "imputation"],
+)
+def test_an_unsettled_fit_raises(spark, monkeypatch, module, model):
+    monkeypatch.setattr(module, "_MAX_PASSES", 1)
+    with pytest.raises(UnsettledFitError):
+        model(as_values(spark, np.random.default_rng(0).normal(size=(300, 3))))
+
+
+@cases("impute_expression")
+def test_estimates_cover_the_gaps_and_beat_the_gene_means(data, result):
+    matrix = value_matrix(data).pipe(lambda values: values.loc[:, values.count() * 2 >= len(values)])
+    hidden = (np.add.outer(*map(np.arange, matrix.shape)) + 2) % 10 == 0
+    wanted = matrix.stack(future_stack=True)[(matrix.isna() | hidden).stack()].sort_index()
+    found = result.to_pandas().set_index(["sample_id", "gene_id"]).sort_index()
+    pd.testing.assert_series_equal(found["measured_log2"], wanted, check_names=False)
+    assert (found["estimated_log2"] >= 0).all() and ((found["cell_kind"] == "ABSENT") == wanted.isna()).all()
+    naive = wanted.sub(matrix.mask(hidden).mean(), level="gene_id")
+    assert ((wanted - found["estimated_log2"]) ** 2).sum() <= 0.8 * (naive**2).sum()
+
+
+def test_held_out_values_sway_no_estimate_and_stay_in_the_completed_table(spark, folder):
+    matrix, estimates = np.outer(np.arange(1.0, 13), [1, 2, 3]), []
+    matrix[0, 0] = np.nan
+    for matrix[8, 0] in (9, 99):
+        store = exports.complete_expression(as_values(spark, matrix), folder)
+        estimates.append(rows_of(store.read(exports.ESTIMATES).drop("measured_log2")))
+    completed = store.read(exports.COMPLETED)
+    assert estimates[0] == estimates[1] and rows_of(completed.where("is_estimated"), "sample_id") == [("S00",)]
+    assert rows_of(completed.where("NOT is_estimated").drop("is_estimated")) == rows_of(as_values(spark, matrix))

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyseq.models import profiles
 from tallyseq.operators import coexpression, libraries, resampling, sketches
 from tallyseq.queries import layers
 from tallyseq.sources import schemas
@@ -184,8 +185,10 @@ def test_chunks_of_a_replicate_add_up_without_talking_to_each_other(monkeypatch)
 
 
 def test_no_correlated_pair_is_lost_between_tiles(values, data_folders, monkeypatch):
-    monkeypatch.setattr(coexpression, "GENES_PER_BLOCK", 13)
-    monkeypatch.setattr(coexpression, "SAMPLES_PER_CHUNK", 5)
+    monkeypatch.setattr(coexpression, "genes_per_block", lambda *_: 13)
+    monkeypatch.setattr(coexpression, "_GENES_PER_STRIPE", 5)
+    monkeypatch.setattr(coexpression, "SAMPLES_PER_TASK", 5)
+    monkeypatch.setattr(profiles, "SAMPLES_PER_BLOCK", 2)
     wanted = expected("gene_coexpression", data_folders["made_up"])
     assert len(wanted) > 5
     assert_same_rows(coexpression.correlated_pairs(values), wanted)
