@@ -45,10 +45,9 @@ def student_p_value(t: ColumnOrName, degrees_of_freedom: ColumnOrName) -> Column
     return reported_p_value(tail)
 
 
-def log_choose(n: Column, k: Column) -> Column:
-    """The natural logarithm of the binomial coefficient, for ``0 <= k <= n``."""
-    whole, chosen, rest = (_special("Gamma", "logGamma", size + 1) for size in (n, k, n - k))
-    return whole - chosen - rest
+def log_factorial(n: Column) -> Column:
+    """The natural logarithm of the factorial."""
+    return _special("Gamma", "logGamma", n + 1)
 
 
 def _special(family: str, method: str, *arguments: Column) -> Column:

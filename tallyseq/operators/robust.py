@@ -16,7 +16,7 @@ from tallyseq.functions.statistics import pearson, sample_std
 from tallyseq.operators.catalogue import first_listed
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.scaling.medians import grouped_median, overall_median
-from tallyseq.scaling.ordering import largest_group, running_sum, with_position, with_preceding
+from tallyseq.scaling.ordering import largest_group, running_max, running_min, running_sum, with_preceding
 from tallyseq.settings import max_group_rows
 from tallyseq.sources.scratch import checkpoint, checkpoint_measured
 
@@ -58,28 +58,41 @@ def center_series(values: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def quantile_normalize(values: DataFrame, n_quantiles: int = 10_000) -> DataFrame:
+def quantile_normalize(values: DataFrame) -> DataFrame:
     """Give all samples one distribution, that of their pooled values, keeping the order of genes within each.
 
-    The pooled values are cut into ``n_quantiles`` equal parts. A value becomes the mean of the part that lies at
-    its mid-rank in its own sample, so samples may differ in size and tied values stay tied.
+    A value's quantile is its mid-rank in its own sample, so samples may differ in size and tied values stay tied. It
+    becomes what lies at that quantile of the pool, interpolated between the mid-ranks of the distinct pooled values.
+    Different values thus stay different, except below the pool's first mid-rank and above its last.
     """
-    pooled = with_position(values, [], ["value", "sample_id", "gene_id"], "position")
-    n_values = max(pooled.count(), 1)
-    n_parts = min(n_quantiles, n_values)
-    part = F.expr(f"(position - 1) * {n_parts} DIV {n_values} AS part")
-    targets = pooled.groupBy(part).agg(F.avg("value").alias("normalized_log2"))
-
     levels = values.groupBy("sample_id", "value").agg(F.count("*").alias("tied"))
     levels = with_preceding(levels, ["sample_id"], ["value"], below=running_sum("tied"))
-    sizes = levels.groupBy("sample_id").agg(F.sum("tied").alias("size"))
-    ranks = attach(levels, sizes, ["sample_id"]).selectExpr(
-        "sample_id", "value", f"(2 * below + tied) * {n_parts} DIV (2 * size) AS part"
+    sizes = Lookup(values.groupBy("sample_id").agg(F.count("*").alias("size")), ["sample_id"], total=F.sum("size"))
+    ranks = sizes.attach(levels).selectExpr("sample_id", "value", "(below + tied / 2) / size AS quantile")
+
+    # In one ordering, each quantile comes after the stretch between two pooled values in which it lies.
+    stretches = _pooled_stretches(values, sizes.measured["total"] or 1)
+    events = stretches.unionByName(ranks.select("quantile").distinct(), allowMissingColumns=True)
+    events = with_preceding(events, [], ["quantile", F.col("stretch").isNull()], at=running_max("stretch"))
+    targets = events.where("stretch IS NULL").selectExpr(
+        "quantile", "at.value + greatest(quantile - at.start, 0) * at.slope AS normalized_log2"
     )
-    placed = attach(attach(values, ranks, ["sample_id", "value"]), targets, ["part"])
+    placed = attach(values, attach(ranks, targets, ["quantile"]), ["sample_id", "value"])
     return placed.select("gene_id", "sample_id", "normalized_log2")
 
 
+def _pooled_stretches(values: DataFrame, n_values: int) -> DataFrame:
+    """For each distinct value, the line from its mid-rank to the next one's, and the quantile from which that holds."""
+    pool = values.groupBy("value").agg(F.count("*").alias("tied"))
+    higher = running_min(F.struct("value", "tied"))
+    pool = with_preceding(pool, [], [F.desc("value")], above=running_sum("tied"), higher=higher)
+    below = n_values - F.col("above") - F.col("tied")
+    start = (below + F.col("tied") / 2) / n_values
+    slope = F.zeroifnull(F.expr("(higher.value - value) / (higher.tied + tied)") * 2 * n_values)
+    stretch = F.struct(start.alias("start"), "value", slope.alias("slope"))
+    return pool.select(F.when(below > 0, start).otherwise(0.0).alias("quantile"), stretch.alias("stretch"))
+
+
 def median_polish(values: DataFrame, sweeps: int = 5) -> DataFrame:
     """Tukey's median polish: a level per GENE and an offset per SAMPLE whose sum approximates each value."""
     largest = {member: largest_group(values, [member]) for member in ("gene_id", "sample_id")}

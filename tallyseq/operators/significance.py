@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseq.functions.labels import DOWN, UNKNOWN, UP, change_direction
-from tallyseq.functions.statistics import clamp, log_choose, reported_p_value, sample_std, student_p_value
+from tallyseq.functions.statistics import clamp, log_factorial, reported_p_value, sample_std, student_p_value
 from tallyseq.operators.annotation import with_annotation
 from tallyseq.operators.catalogue import labelled_samples
 from tallyseq.scaling.lookup import attach
 from tallyseq.scaling.ordering import running_min, running_sum, with_position, with_preceding
 from tallyseq.sources.scratch import checkpoint_counted
 
+_TERMS_PER_STRETCH = 1_000
+
 
 def with_labels(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """The rows of samples that have exactly one condition, with is_tumor."""
@@ -105,12 +107,18 @@ def category_enrichment(comparison: DataFrame, annotation: DataFrame) -> DataFra
     kind = Window.partitionBy("direction", "category_kind")
     tables = categories.withColumns({"all_genes": F.sum("n_genes").over(kind), "all_hits": F.sum("n_hits").over(kind)})
     drawn, hits, all_genes, all_hits, k = map(F.col, ("n_genes", "n_hits", "all_genes", "all_hits", "k"))
-    log_mass = log_choose(all_hits, k) + log_choose(all_genes - all_hits, drawn - k) - log_choose(all_genes, drawn)
+    # Of the nine factorials in a term only four depend on k. The tail is cut into stretches, which are spread out.
+    factors = (all_hits, all_genes - all_hits, drawn, all_genes - drawn)
+    cells = (k, all_hits - k, drawn - k, all_genes - all_hits - drawn + k)
+    last, start = F.least(drawn, all_hits), F.col("start")
     return (
         tables.where(all_hits > 0)
         .withColumn("fold_enrichment", (hits / drawn) / (all_hits / all_genes))
-        .withColumn("k", F.explode(F.sequence(hits, F.least(drawn, all_hits))))
-        .withColumn("mass", F.exp(log_mass))
+        .withColumn("log_margins", sum(map(log_factorial, factors)) - log_factorial(all_genes))
+        .withColumn("start", F.explode(F.sequence(hits, last, F.lit(_TERMS_PER_STRETCH))))
+        .repartition(comparison.sparkSession.sparkContext.defaultParallelism, "direction", "category", "start")
+        .withColumn("k", F.explode(F.sequence(start, F.least(start + _TERMS_PER_STRETCH - 1, last))))
+        .withColumn("mass", F.exp(F.col("log_margins") - sum(map(log_factorial, cells))))
         .groupBy("direction", "category_kind", "category", "n_genes", "n_hits", "fold_enrichment")
         .agg(F.when(hits == 0, 1.0).otherwise(reported_p_value(F.sum("mass"))).alias("p_value"))
     )

@@ -1,11 +1,15 @@
 -- uses: log_values
-WITH ranked AS (
-    SELECT *, least(10000, count(*) OVER ()) AS n_parts, count(*) OVER () AS n_values,
-           row_number() OVER (ORDER BY value) - 1 AS pooled_before,
-           rank() OVER in_sample - 1 + count(*) OVER in_sample AS doubled_mid_rank,
-           count(*) OVER (PARTITION BY sample_id) AS size
+WITH pool AS (
+    SELECT value AS low, (sum(count(*)) OVER (ORDER BY value) - count(*) / 2) / sum(count(*)) OVER () AS low_at
+    FROM log_values GROUP BY value
+), stretches AS (
+    SELECT *, lead(low) OVER (ORDER BY low) AS high, lead(low_at) OVER (ORDER BY low) AS high_at FROM pool
+), ranked AS (
+    SELECT gene_id, sample_id,
+           (rank() OVER in_sample - 1 + count(*) OVER in_sample) / 2 / count(*) OVER (PARTITION BY sample_id) AS mid_rank
     FROM log_values WINDOW in_sample AS (PARTITION BY sample_id ORDER BY value)
-), targets AS (
-    SELECT pooled_before * n_parts // n_values AS part, avg(value) AS normalized_log2 FROM ranked GROUP BY ALL
 )
-SELECT gene_id, sample_id, normalized_log2 FROM ranked JOIN targets ON part = doubled_mid_rank * n_parts // (2 * size)
+SELECT gene_id, sample_id,
+       coalesce(low + (high - low) * (mid_rank - low_at) / (high_at - low_at), low, (SELECT min(low) FROM pool))
+           AS normalized_log2
+FROM ranked ASOF LEFT JOIN stretches ON mid_rank >= low_at
