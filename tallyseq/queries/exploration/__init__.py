@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyseq.models import clustering, neighbors, pca, programs, variance_trend
 from tallyseq.operators import coexpression, genes, robust, strata
+from tallyseq.plans import exports
 from tallyseq.queries import layers
+from tallyseq.sources.scratch import scratch_folder
 
 
 def gene_variability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,12 @@ def quantile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust.quantile_normalize(layers.values(spark, data_dir))
 
 
+def impute_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for the common genes that a sample was not measured on, and for held-out values that test them."""
+    store = exports.complete_expression(layers.values(spark, data_dir), scratch_folder(spark, "completed"))
+    return store.read(exports.ESTIMATES)
+
+
 def variance_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each gene's variance is biology (condition, tissue) and how much is batch (series, platform)."""
     return strata.variance_by_factor(layers.values(spark, data_dir), layers.metadata(spark, data_dir))

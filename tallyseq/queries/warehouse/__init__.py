@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseq.operators import genes, signature_reports, signatures, staging
-from tallyseq.plans import end_to_end, warehouse
+from tallyseq.plans import end_to_end, exports, warehouse
 from tallyseq.queries import layers
 from tallyseq.sources.inputs import read_input
 from tallyseq.sources.scratch import scratch_folder
@@ -24,6 +24,13 @@ def _content(store: TableStore, table: str) -> DataFrame:
     return store.read(table).drop("updated_at")
 
 
+def _stage_on_schedule(loads: DataFrame) -> TableStore:
+    folder = _folder(loads.sparkSession)
+    for cutoff in layers.STAGING_CUTOFFS:
+        warehouse.stage_increment(staging.arrived_before(loads, cutoff), folder)
+    return warehouse.stage_increment(loads, folder)
+
+
 def stage_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging table in full: one valid, cleaned row per gene and sample, the latest winning."""
     store = warehouse.load_staging(layers.loads(spark, data_dir), _folder(spark))
@@ -32,10 +39,14 @@ def stage_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the scheduled incremental runs, with the run that last wrote each row."""
-    loads, folder = layers.loads(spark, data_dir), _folder(spark)
-    for cutoff in layers.STAGING_CUTOFFS:
-        warehouse.stage_increment(staging.arrived_before(loads, cutoff), folder)
-    return _content(warehouse.stage_increment(loads, folder), warehouse.STAGING)
+    return _content(_stage_on_schedule(layers.loads(spark, data_dir)), warehouse.STAGING)
+
+
+def repair_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the deliveries that the scheduled runs skipped, and return the staged rows that this adds or changes."""
+    loads = layers.loads(spark, data_dir)
+    store = warehouse.repair_warehouse(loads, layers.metadata(spark, data_dir), _stage_on_schedule(loads).folder)
+    return store.read(warehouse.REPAIRS)
 
 
 def load_matrix_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +68,15 @@ def build_gene_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _content(store, warehouse.INTERMEDIATE)
 
 
+def export_cohort_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the intermediate table as a matrix per series: a row per gene, with its counts and TPM values as lists."""
+    expression = warehouse.build_intermediate(layers.loads(spark, data_dir), _folder(spark)).read(
+        warehouse.INTERMEDIATE
+    )
+    store = exports.export_cohorts(expression, layers.metadata(spark, data_dir), scratch_folder(spark, "cohorts"))
+    return store.read(exports.COHORT_MATRICES)
+
+
 def condition_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean expression of every gene in tumour samples and in normal samples."""
     return signatures.condition_means(layers.comparison(spark, data_dir))
