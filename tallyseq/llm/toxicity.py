@@ -29,14 +29,10 @@ _CALIBRATION_FOLDS = 10
 
 @dataclass(frozen=True)
 class TrainingLimits:
-    """The network is fitted on at most this many rows and bytes of each class; texts are never shortened.
-
-    A language gets its own threshold once it has ``min_calibration_rows`` further labelled rows of each class.
-    """
+    """The network is fitted on at most this many rows and bytes of each class; texts are never shortened."""
 
     rows_per_class: int = 6000
     bytes_per_class: int = 16 * 1024 * 1024
-    min_calibration_rows: int = 20
 
 
 @dataclass(frozen=True)
@@ -58,7 +54,7 @@ def classify(
 
     Labels that are null, contradict each other or name no document are ignored; without toxic examples nothing is
     rejected. A null or empty text gets the score of no words. A null language is calibrated like any other, and one
-    with too few labelled rows uses ``DEFAULT_THRESHOLD``.
+    without labelled rows uses ``DEFAULT_THRESHOLD``.
 
     Returns per row: doc_id, score (0 to 1), threshold, rejected (the score reaches the threshold) and row_hash.
     """
@@ -66,9 +62,7 @@ def classify(
     model = train(docs, labels, limits, settings)
     scores = materialize(score(docs, model))
     fitted = F.broadcast(docs.sparkSession.createDataFrame(model.fitted_rows))
-    thresholds = calibrate(
-        scores.join(fitted, "row_hash", "left_anti").join(labels, "doc_id"), limits.min_calibration_rows
-    )
+    thresholds = calibrate(scores.join(fitted, "row_hash", "left_anti").join(labels, "doc_id"))
     judged = attach(scores, thresholds, ["lang"], "left").fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.selectExpr("doc_id", "score", "threshold", "score >= threshold AS rejected", "row_hash")
 
@@ -87,7 +81,8 @@ def train(
     """Fit the network on the labelled rows of each class with the lowest hashes, which makes the draw repeatable."""
     texts = document_texts(docs, row_hash())
     sizes = texts.select("doc_id", "row_hash", F.octet_length("text").alias("size")).join(_agreed(labels), "doc_id")
-    sizes, drawn = checkpoint(sizes.where(F.col("size") <= limits.bytes_per_class).distinct()), []
+    is_eligible = (F.col("size") <= limits.bytes_per_class) & (F.col("row_hash") % _CALIBRATION_FOLDS != 0)
+    sizes, drawn = checkpoint(sizes.where(is_eligible).distinct()), []
     for label in (0, 1):
         lowest = sizes.where(F.col("toxic") == label).orderBy("row_hash").limit(limits.rows_per_class).toArrow()
         drawn.append(lowest.filter(np.cumsum(lowest["size"].to_numpy(), dtype=np.int64) <= limits.bytes_per_class))
@@ -110,22 +105,20 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_chunks(texts, work, "doc_id long, row_hash long, lang string, score double", share=0.5)
 
 
-def calibrate(scored: DataFrame, min_rows: int) -> DataFrame:
-    """For each lang of ``scored`` (lang, score, toxic): the threshold with the fewest errors that is nearest 0.5."""
+def calibrate(scored: DataFrame) -> DataFrame:
+    """For each lang of ``scored`` (lang, score, toxic): the threshold with the fewest errors.
+
+    Leaving the default counts as half an error per unit of log-odds, so that a stray label cannot move it far.
+    """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).alias("step")
     histogram = scored.groupBy("lang", step).agg(
         F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean")
     )
     tried = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
-    outcomes = tried.groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold")).agg(
-        F.expr("sum(if(step >= cut, n_clean, n_toxic)) AS n_errors"), F.expr(
-            "least(sum(n_toxic), sum(n_clean)) AS support"
-        )
-    )
-    best_first = Window.partitionBy("lang").orderBy(
-        "n_errors", F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold"
-    )
-    ranked = outcomes.where(F.col("support") >= min_rows).withColumn("rank", F.row_number().over(best_first))
+    n_errors = F.expr("sum(if(step >= cut, n_clean, n_toxic)) AS n_errors")
+    outcomes = tried.groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold")).agg(n_errors)
+    cost = F.expr("n_errors + abs(ln(threshold / (1 - threshold))) / 2")
+    ranked = outcomes.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(cost, "threshold")))
     return ranked.where("rank = 1").select("lang", "threshold")
 
 

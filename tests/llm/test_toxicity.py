@@ -65,8 +65,8 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 3 + [
         ("rare", 0.1, 1), ("rare", 0.0, 0)
     ]
-    thresholds = toxicity.calibrate(frame(spark, rows, "lang string, score double, toxic int"), min_rows=3)
-    assert rows_of(thresholds) == [("bold", 0.81), ("plain", 0.5), ("timid", 0.3)]
+    thresholds = toxicity.calibrate(frame(spark, rows, "lang string, score double, toxic int"))
+    assert rows_of(thresholds) == [("bold", 0.81), ("plain", 0.5), ("rare", 0.5), ("timid", 0.3)]
 
 
 def test_nothing_is_rejected_without_labels_or_documents(spark):
