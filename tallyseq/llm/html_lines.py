@@ -45,7 +45,7 @@ _CLUTTER_WORDS = set(
     "breadcrumb breadcrumbs pagination pager masthead footer sidebar widget related cookie cookies consent notice "
     "popup modal newsletter subscribe share social comment comments replies".split()
 )
-# A class that starts with one of these, like has-sidebar, describes an element rather than naming it.
+# A class with one of these, like has-sidebar, describes an element rather than naming it.
 _QUALIFIERS = {"has", "no", "with", "without", "is", "tag", "category"}
 
 _MARKUP = re.compile(
@@ -133,7 +133,7 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     if tag not in ("html", "body", "main"):
         for name in f"{values.get('class', '')} {values.get('id', '')}".split():
             parts = re.split("[-_]", name)
-            words.update(() if parts[0] in _QUALIFIERS else parts)
+            words.update(parts if _QUALIFIERS.isdisjoint(parts) else ())
     # A header within the content holds its title; any other is the site's.
     site_header = (tag == "header" or "header" in words) and parent.zone == UNMARKED
     clutter = site_header or tag in _CLUTTER_TAGS or role in _CLUTTER_ROLES or not words.isdisjoint(_CLUTTER_WORDS)
@@ -142,4 +142,4 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
         return _Element(tag, parent.zone, parent.seen and not hidden and not clutter)
     is_article = tag == "article" or role == "article" or values.get("itemprop") == "articlebody"
     zone = CLUTTER if clutter else ARTICLE if is_article else MAIN if "main" in (tag, role) else UNMARKED
-    return _Element(tag, max(zone, parent.zone), parent.seen and not hidden)
+    return _Element(tag, zone if tag == "main" else max(zone, parent.zone), parent.seen and not hidden)
