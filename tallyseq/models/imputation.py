@@ -1,7 +1,7 @@
 """Estimating the genes that a sample's platform did not measure, by low-rank matrix completion.
 
-A value is modelled as its gene's level plus a few gene loadings times the sample's scores, fitted to the measured
-cells only by alternating ridge regressions. A tenth of the values is hidden from the fit, to show how good it is.
+A value is modelled as its gene's mean plus the gene's loadings times the sample's scores, fitted to the measured cells
+by Soft-Impute (Hastie, Mazumder, Lee and Zadeh, 2015). A tenth of the values is hidden, to show how good the fit is.
 """
 
 import numpy as np
@@ -9,22 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.errors import UnsettledFitError
-from tallyseq.models.least_squares import grams_and_targets, normal_equations
 from tallyseq.models.profiles import GENES_PER_BLOCK, ProfileMatrix, Tile
 from tallyseq.scaling.factors import Factor, rowwise, total
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.scaling.ordering import with_position
-from tallyseq.sources.scratch import materialize
+from tallyseq.sources.scratch import checkpoint, materialize
 
 ABSENT, HELD_OUT = "ABSENT", "HELD_OUT"
 HELD_OUT_EVERY = 10
 
 _MAX_PASSES = 200
-# The fit has settled once a pass explains less than this further share of the sum of squares.
-_TOLERANCE = 2e-3
+# The fit has settled once a step moves it by less than this share of the sum of squares.
+_TOLERANCE = 1e-4
+# Every singular value shrinks by this fraction of the largest that the matrix would have if it were all noise.
+_SHRINKAGE = 0.375
 
 
-def estimate_cells(values: DataFrame, rank: int = 14, seed: int = 0) -> DataFrame:
+def estimate_cells(values: DataFrame, rank: int = 128, seed: int = 0) -> DataFrame:
     """An estimated_log2 for every ABSENT or HELD_OUT cell of the genes that at least half the samples have.
 
     Samples and those genes are each numbered by id, and a value is held out if its two numbers add up to a multiple
@@ -43,19 +44,16 @@ def estimate_cells(values: DataFrame, rank: int = 14, seed: int = 0) -> DataFram
     in_block = F.explode(F.sequence("first", F.least(F.col("first") + GENES_PER_BLOCK - 1, F.lit(targets.n_rows))))
     grid = samples.frame.select("sample_id", blocks).select("sample_id", in_block.alias("gene_no"))
     wanted = grid.join(cells.drop("gene_id"), ["sample_id", "gene_no"], "left").where("is_held_out IS NOT FALSE")
-    wanted = attach(wanted, targets.frame, ["gene_no"])
+    wanted = checkpoint(attach(wanted, targets.frame, ["gene_no"]))
 
     evidence = cells.where("NOT is_held_out")
-    means = Lookup(
-        evidence.groupBy("gene_id").agg(F.avg("value").alias("gene_mean")), ["gene_id"], overall=F.avg("gene_mean")
-    )
+    means = evidence.groupBy("gene_id").agg(F.avg("value").alias("gene_mean"))
+    means = Lookup(means, ["gene_id"], overall=F.avg("gene_mean"))
     estimate = F.coalesce("gene_mean", F.lit(means.measured["overall"] or 0.0))
-    matrix = ProfileMatrix(means.attach(evidence).withColumn("cell", F.col("value") - F.col("gene_mean")))
+    matrix = ProfileMatrix(_damped(means.attach(evidence).withColumn("cell", F.col("value") - F.col("gene_mean"))))
     if matrix.sum_of_squares > 0:
-        loadings, scores = _fit(matrix, rank, evidence.count(), seed)
-        wanted = wanted.join(loadings.table("loadings").drop("number"), "gene_id", "left")
-        wanted = wanted.join(scores.table("scores"), "sample_id", "left")
-        estimate += F.zeroifnull(F.expr("aggregate(zip_with(loadings, scores, (x, y) -> x * y), 0D, (x, y) -> x + y)"))
+        deviations = matrix.products_at(wanted, *_fit(matrix, rank, seed))
+        wanted, estimate = wanted.join(deviations, ["gene_id", "sample_id"], "left"), estimate + F.zeroifnull("product")
     return means.attach(wanted, "left").select(
         "gene_id",
         "sample_id",
@@ -71,31 +69,35 @@ def completed_values(values: DataFrame, estimates: DataFrame) -> DataFrame:
     return values.selectExpr("gene_id", "sample_id", "value AS log2_tpm_plus1", "false AS is_estimated").union(absent)
 
 
-def _fit(matrix: ProfileMatrix, rank: int, n_cells: int, seed: int) -> tuple[Factor, Factor]:
-    """The genes' loadings and the samples' scores. The first score is 1, so the first loading corrects the level."""
-    # A ridge on both factors shrinks every singular value by that much. Half the largest that noise of the cells'
-    # whole variance would have silences most of the noise and little of the structure.
-    sizes = np.array([matrix.samples.size, matrix.genes.size])
-    ridge = 0.5 * (matrix.sum_of_squares / n_cells) ** 0.5 * np.sqrt(n_cells / sizes).sum() / 2
-
-    def sample_equations(tile: Tile, loadings: np.ndarray) -> np.ndarray:
-        return normal_equations(tile.measured, tile.cells - tile.measured * loadings[:, 0], loadings[:, 1:])
+def _damped(cells: DataFrame) -> DataFrame:
+    """Scale samples that scatter more than usual down to the usual, so that their noise cannot steer the fit."""
+    scatters = cells.groupBy("sample_id").agg(F.avg(F.col("cell") ** 2).alias("scatter"))
+    scatters = Lookup(scatters, ["sample_id"], usual=F.avg("scatter"))
+    scale = F.sqrt(F.least(F.try_divide(F.lit(scatters.measured["usual"] or 0.0), "scatter"), F.lit(1.0)))
+    return scatters.attach(cells).withColumn("cell", F.col("cell") * scale)
 
-    def solve(equations: np.ndarray, ridges: float | np.ndarray) -> np.ndarray:
-        grams, sides = grams_and_targets(equations, ridges)
-        return np.linalg.solve(grams, sides[..., None])[..., 0]
 
-    def with_level(scores: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(scores)), scores])
-
-    scores, explained = rowwise(lambda rows: with_level(rows - 0.5), matrix.samples.random(rank, seed)), -np.inf
+def _fit(matrix: ProfileMatrix, rank: int, seed: int) -> tuple[Factor, Factor]:
+    """The samples' scores and the genes' loadings."""
+    lengths = np.array([matrix.samples.size, matrix.genes.size])
+    ridge = _SHRINKAGE * np.sqrt(matrix.sum_of_squares / lengths).sum()
+    scores = rowwise(lambda rows: rows - 0.5, matrix.samples.random(rank, seed))
+    loadings = matrix.genes.factor(F.array_repeat(F.lit(0), rank), rank)
     for _ in range(_MAX_PASSES):
-        equations = matrix.times(scores, lambda tile, rows: normal_equations(tile.measured, tile.cells, rows))
-        loadings = rowwise(lambda rows: solve(rows, np.append(1.0, np.full(rank, ridge))), equations)
-        before, explained = explained, total(
-            lambda one, other: np.sum(one * other[:, -1 - rank :]), loadings, equations
-        )
-        if abs(explained - before) < _TOLERANCE * matrix.sum_of_squares:
-            return loadings, scores
-        scores = rowwise(lambda rows: with_level(solve(rows, ridge)), matrix.times(loadings, sample_equations))
+        loadings, _ = _refit(matrix, loadings, scores, ridge)
+        scores, change = _refit(matrix, scores, loadings, ridge)
+        if change < _TOLERANCE * matrix.sum_of_squares:
+            return scores, loadings
     raise UnsettledFitError(f"The imputation model did not settle in {_MAX_PASSES} passes")
+
+
+def _refit(matrix: ProfileMatrix, moving: Factor, fixed: Factor, ridge: float) -> tuple[Factor, float]:
+    """A ridge regression on the matrix with its gaps filled by the present fit, and how far that moved the fit."""
+
+    def misfit(tile: Tile, others: np.ndarray, own: np.ndarray) -> np.ndarray:
+        return (tile.cells - tile.measured * (own @ others.T)) @ others
+
+    gram = total(lambda rows: rows.T @ rows, fixed)
+    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    moved = rowwise(lambda pull, own: (pull + own @ gram) @ inverse, matrix.times(fixed, misfit, moving), moving)
+    return moved, total(lambda new, old: np.sum((new - old) @ gram * (new - old)), moved, moving)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseq.models.pca import leading_components
-from tallyseq.models.profiles import ProfileMatrix, centred
+from tallyseq.models.profiles import ProfileMatrix, centred, each_row
 from tallyseq.scaling.factors import Factor, as_matrix, total
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.sources.scratch import checkpoint, materialize
@@ -173,7 +173,7 @@ def _exact_cosines(matrix: ProfileMatrix, pairs: DataFrame) -> DataFrame:
     spread, block_size = matrix.spreader(), matrix.samples.block_size
 
     def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (row,) in (batch.slice(at, 1).to_pylist() for batch in batches for at in range(len(batch))):
+        for row in each_row(batches):
             cells = spread(row).cells
             seekers = row["sample_block"] * block_size + np.arange(len(cells))
             columns = [seekers, np.full(len(cells), row["gene_block"]), [strip.tobytes() for strip in cells]]

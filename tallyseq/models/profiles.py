@@ -4,7 +4,7 @@ Both samples and genes may grow without limit. The matrix is stored in tiles of
 so no row or task holds a whole profile, and a model touches it only by multiplying it with a factor.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +19,13 @@ from tallyseq.scaling.concurrency import side_by_side
 from tallyseq.scaling.factors import BLOCKS, Axis, Factor, stored_blocks, unpacked
 from tallyseq.scaling.lookup import attach
 from tallyseq.settings import task_array_bytes
-from tallyseq.sources.scratch import checkpoint_measured
+from tallyseq.sources.scratch import checkpoint, checkpoint_measured
 
 SAMPLES_PER_BLOCK = 256
 GENES_PER_BLOCK = 4_096
 
+_TILE = ["sample_block", "gene_block"]
+
 
 class Tile(NamedTuple):
     """A tile spread out for arithmetic: its cells, 0 where absent, and 1 where they were measured."""
@@ -32,7 +34,7 @@ class Tile(NamedTuple):
     measured: np.ndarray
 
 
-Kernel = Callable[[Tile, np.ndarray], np.ndarray]
+Kernel = Callable[..., np.ndarray]
 
 
 def centred(values: DataFrame) -> DataFrame:
@@ -59,17 +61,14 @@ class ProfileMatrix:
             lambda: Axis(cells.groupBy("sample_id").agg(_profile_hash(), *per_sample), "sample_id", SAMPLES_PER_BLOCK),
             lambda: Axis(known.select("gene_id").distinct(), "gene_id", genes_per_block),
         )
-        placed = self.genes.numbers("gene").attach(self.samples.numbers("sample").attach(known)).selectExpr(
-            f"sample DIV {SAMPLES_PER_BLOCK} AS sample_block",
-            f"gene DIV {genes_per_block} AS gene_block",
-            f"smallint(sample % {SAMPLES_PER_BLOCK}) AS sample",
-            f"smallint(gene % {genes_per_block}) AS gene",
-            "cell",
-        )
+        placed = self._placed(known).select(*_TILE, "sample", "gene", "cell")
         schema = "sample_block long, gene_block long, sample binary, gene binary, cell binary, squares double"
-        tiles = placed.groupBy("sample_block", "gene_block").applyInArrow(_pack_tile, schema)
+        tiles = placed.groupBy(*_TILE).applyInArrow(_pack_tile, schema)
         self.tiles, measured = checkpoint_measured(tiles, squares=F.sum("squares"))
         self.sum_of_squares = measured["squares"] or 0.0
+        self._n_tasks = max(
+            self.tiles.rdd.getNumPartitions(), int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        )
 
     def distinct_profiles(self, size: int, seed: int) -> list[int]:
         """The numbers of up to ``size`` samples with different profiles, picked by the seed."""
@@ -90,41 +89,81 @@ class ProfileMatrix:
 
         return spread
 
-    def times(self, factor: Factor, kernel: Kernel = _plain_product) -> Factor:
+    def times(self, factor: Factor, kernel: Kernel = _plain_product, *more: Factor) -> Factor:
         """The matrix times a factor of the genes, or its transpose times a factor of the samples.
 
-        A ``kernel`` can replace the product of a tile with its block of the factor; its results are added up likewise.
+        A ``kernel`` can replace the product of a tile with its block of the factor, and is also given its blocks of
+        ``more`` factors of either axis. Its results are added up likewise.
         """
-        transposed = factor.axis is self.samples
-        source, target, axis = ("sample", "gene", self.genes) if transposed else ("gene", "sample", self.samples)
-        spread, block_size, width = self.spreader(), factor.axis.block_size, factor.width
-        whole, limit = factor.rows if factor.axis.is_local else None, task_array_bytes(self._spark)
+        transposed, factors = factor.axis is self.samples, [factor, *more]
+        axis, spread, limit = self.genes if transposed else self.samples, self.spreader(), task_array_bytes(self._spark)
+        target, (tiles, blocks_of) = self._block_column(axis), self._with_blocks(self.tiles, factors)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for at in range(len(batch)):
-                    (row,) = batch.slice(at, 1).to_pylist()
-                    first, tile = row[f"{source}_block"] * block_size, spread(row)
-                    rows = unpacked(batch["packed"][at], width) if whole is None else whole[first : first + block_size]
-                    product = kernel(Tile(tile.cells.T, tile.measured.T) if transposed else tile, rows)
-                    sums[row[f"{target}_block"]] = sums.get(row[f"{target}_block"], 0) + product
-                    if len(sums) * product.nbytes > limit:
-                        yield from _emptied(sums)
+            for row in each_row(batches):
+                tile = spread(row)
+                product = kernel(Tile(tile.cells.T, tile.measured.T) if transposed else tile, *blocks_of(row))
+                sums[row[target]] = sums.get(row[target], 0) + product
+                if len(sums) * product.nbytes > limit:
+                    yield from _emptied(sums)
             yield from _emptied(sums)
 
-        tiles = self.tiles if factor.axis.is_local else self._tiles_with(factor, f"{source}_block")
-        n_tasks = max(self.tiles.rdd.getNumPartitions(), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
-        new_width = kernel(Tile(np.ones((1, 1)), np.ones((1, 1))), np.ones((1, width))).shape[1]
-        parts = tiles.mapInArrow(multiply, f"part long, {BLOCKS}")
-        n_parts = min(n_tasks, factor.axis.n_blocks)
-        parts = reduce_parts(parts, ["block"], n_parts, new_width * (axis.size if axis.is_local else axis.block_size))
-        return _added_up(parts, axis, new_width)
+        width = kernel(Tile(*np.ones((2, 1, 1))), *(np.ones((1, each.width)) for each in factors)).shape[1]
+        parts, n_parts = tiles.mapInArrow(multiply, f"part long, {BLOCKS}"), min(self._n_tasks, factor.axis.n_blocks)
+        parts = reduce_parts(parts, ["block"], n_parts, width * (axis.size if axis.is_local else axis.block_size))
+        return _added_up(parts, axis, width)
 
-    def _tiles_with(self, factor: Factor, block: str) -> DataFrame:
-        """The factor's blocks are first repeated for their tiles, so that the large join has a key per tile."""
-        both = ["sample_block", "gene_block"]
-        return self.tiles.join(self.tiles.select(*both).join(factor.rows.toDF(block, "packed"), block), both)
+    def products_at(self, cells: DataFrame, scores: Factor, loadings: Factor) -> DataFrame:
+        """For the ``cells`` (gene_id, sample_id) within the matrix: the ``product`` of their rows in two factors."""
+        grouped = self._placed(cells.select("gene_id", "sample_id")).groupBy(*_TILE)
+        listed = grouped.agg(F.collect_list(F.struct("gene_id", "sample_id", "sample", "gene")).alias("cells"))
+        tiles, blocks_of = self._with_blocks(checkpoint(listed), [scores, loadings])
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, wanted in zip(each_row([batch.drop_columns("cells")]), batch["cells"]):
+                    (by_sample, by_gene), (*ids, samples, genes) = blocks_of(row), wanted.values.flatten()
+                    products = (by_sample @ by_gene.T)[samples.to_numpy(), genes.to_numpy()]
+                    yield pa.record_batch([*ids, products], ["gene_id", "sample_id", "product"])
+
+        return tiles.mapInArrow(multiply, "gene_id string, sample_id string, product double")
+
+    def _placed(self, cells: DataFrame) -> DataFrame:
+        """The cells with their tile, and their sample and gene counted within it."""
+        for name, axis in (("sample", self.samples), ("gene", self.genes)):
+            place = {f"{name}_block": f"{name} DIV {axis.block_size}", name: f"smallint({name} % {axis.block_size})"}
+            cells = axis.numbers(name).attach(cells).withColumns({key: F.expr(sql) for key, sql in place.items()})
+        return cells
+
+    def _block_column(self, axis: Axis) -> str:
+        return "sample_block" if axis is self.samples else "gene_block"
+
+    def _with_blocks(self, tiles: DataFrame, factors: list[Factor]) -> tuple[DataFrame, Callable[[dict], list]]:
+        """The tiles with their blocks of the stored factors, and a function for a row's blocks of all factors."""
+        joined, sources = tiles, []
+        for at, factor in enumerate(factors):
+            block, axis = self._block_column(factor.axis), factor.axis
+            sources.append((factor.rows if axis.is_local else None, block, axis.block_size, factor.width))
+            if not axis.is_local:
+                # The blocks are first repeated for their tiles, so that the large join has a key per tile.
+                repeated = tiles.select(*_TILE).join(factor.rows.toDF(block, f"packed_{at}"), block)
+                joined = joined.join(repeated, _TILE)
+
+        def blocks_of(row: dict) -> list[np.ndarray]:
+            return [
+                unpacked(row[f"packed_{at}"], width) if whole is None else whole[row[block] * size :][:size]
+                for at, (whole, block, size, width) in enumerate(sources)
+            ]
+
+        return joined, blocks_of
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows as dictionaries, one at a time."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield from batch.slice(at, 1).to_pylist()
 
 
 def _profile_hash() -> Column:
@@ -151,7 +190,7 @@ def _added_up(parts: DataFrame, axis: Axis, width: int) -> Factor:
     if axis.is_local:
         rows, gathered = np.zeros((size, width)), parts.toArrow()
         for block, packed in zip(gathered["block"].to_pylist(), gathered["packed"]):
-            rows[block * block_size : (block + 1) * block_size] += unpacked(packed, width)
+            rows[block * block_size : (block + 1) * block_size] += unpacked(packed.as_py(), width)
         return Factor(axis, width, rows)
 
     def add(group: pa.Table) -> pa.Table:

@@ -5,12 +5,13 @@ samples apart rather than the level they all share. Genes that a sample was not
 fit instead of being taken as 0; otherwise the programs would merely rediscover the platforms.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.errors import UnsettledFitError
-from tallyseq.models.least_squares import grams_and_targets, normal_equations
 from tallyseq.models.profiles import ProfileMatrix, Tile, centred
 from tallyseq.scaling.factors import Factor, rowwise, total
 
@@ -70,12 +71,15 @@ def _usages(matrix: ProfileMatrix, weights: Factor) -> Factor:
 
 
 def _equations(tile: Tile, factors: np.ndarray) -> np.ndarray:
-    return normal_equations(tile.measured, np.maximum(tile.cells, 0), factors)
+    """For each row: the flattened Gram matrix of the ``factors`` that it measured, and their product with it."""
+    outer_products = (factors[:, :, None] * factors[:, None, :]).reshape(len(factors), -1)
+    return np.hstack([tile.measured @ outer_products, np.maximum(tile.cells, 0) @ factors])
 
 
 def _non_negative_solutions(equations: np.ndarray) -> np.ndarray:
     """Solve many small non-negative least-squares problems at once, by coordinate descent."""
-    gram, target = grams_and_targets(equations, _RIDGE)
+    size = math.isqrt(equations.shape[1])
+    gram, target = equations[:, :-size].reshape(-1, size, size) + _RIDGE * np.eye(size), equations[:, -size:]
     solution = np.zeros_like(target)
     for _ in range(_SWEEPS):
         for at in range(target.shape[1]):

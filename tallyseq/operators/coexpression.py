@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseq.functions.statistics import varies
-from tallyseq.models.profiles import ProfileMatrix, Tile
+from tallyseq.models.profiles import ProfileMatrix, Tile, each_row
 from tallyseq.scaling.array_sums import add_packed, reduce_parts
 from tallyseq.scaling.components import with_component
 from tallyseq.scaling.lookup import Lookup, attach
@@ -48,7 +48,7 @@ def correlated_pairs(values: DataFrame, min_correlation: float = 0.8, min_sample
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         sums = None
-        for (row,) in (batch.slice(at, 1).to_pylist() for batch in batches for at in range(len(batch))):
+        for row in each_row(batches):
             sums = _add_pair_sums(sums, spread(row["left_tile"]), spread(row["right_tile"]))
         for start in range(0, sums.shape[1], _GENES_PER_STRIPE):
             yield row["left"] * block_size + start, row["right"] * block_size, sums[

@@ -74,7 +74,7 @@ class Factor:
             return pa.record_batch({"number": first + np.arange(len(rows)), name: as_lists(rows)})
 
         def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, (rows,) in each_block(batches, [width]):
+            for block, (rows,) in _each_block(batches, [width]):
                 yield listed(block * block_size, rows)
 
         if self.axis.is_local:
@@ -92,7 +92,7 @@ def rowwise(compute: Callable[..., np.ndarray], *factors: Factor) -> Factor:
         return Factor(axis, rows.shape[1], rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, arrays in each_block(batches, widths):
+        for block, arrays in _each_block(batches, widths):
             yield pa.record_batch({"block": [block], "packed": [np.asarray(compute(*arrays), float).tobytes()]})
 
     width = compute(*(np.ones((1, width)) for width in widths)).shape[1]
@@ -106,7 +106,7 @@ def total(term: Callable[..., np.ndarray], *factors: Factor) -> np.ndarray:
         return np.asarray(term(*(factor.rows for factor in factors)), float)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, arrays in each_block(batches, widths):
+        for block, arrays in _each_block(batches, widths):
             yield pa.record_batch({"part": [block], "packed": [np.asarray(term(*arrays), float).tobytes()]})
 
     shape = np.shape(term(*(np.ones((1, width)) for width in widths)))
@@ -130,14 +130,14 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pa.chunked_array(lists).combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def unpacked(packed: pa.Scalar, width: int) -> np.ndarray:
-    return np.frombuffer(packed.as_py()).reshape(-1, width)
+def unpacked(packed: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(packed).reshape(-1, width)
 
 
-def each_block(batches: Iterator[pa.RecordBatch], widths: list[int]) -> Iterator[tuple[int, list[np.ndarray]]]:
+def _each_block(batches: Iterator[pa.RecordBatch], widths: list[int]) -> Iterator[tuple[int, list[np.ndarray]]]:
     for batch in batches:
         for block, *packed in zip(*batch.columns):
-            yield block.as_py(), [unpacked(rows, width) for rows, width in zip(packed, widths)]
+            yield block.as_py(), [unpacked(rows.as_py(), width) for rows, width in zip(packed, widths)]
 
 
 def _aligned(factors: tuple[Factor, ...]) -> DataFrame:
