@@ -1,9 +1,14 @@
 """Every query that SQL can state returns what its DuckDB statement does."""
 
+from pathlib import Path
+
+from pyspark.sql.pandas.types import from_arrow_schema
+
 from tallyseq.queries import all_queries
 from tallyseq.queries.statements import has_statement
 from tests.support import assert_same_rows, cases, expected
 
+DECLARED = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
 STATED = [name for name in all_queries() if has_statement(name)]
 
 # The queries whose operators take another form when groups or lookup tables are large.
@@ -54,3 +59,9 @@ def test_split_form_gives_the_same_rows(case, data, result):
 @cases(*all_queries(), data=["empty"])
 def test_empty_tables_are_no_error(case, result):
     assert len(result) == ROWS_WITHOUT_DATA.get(case.query, 0)
+
+
+@cases(*all_queries(), data=["empty", "made_up"])
+def test_columns_have_their_declared_names_and_types(case, result):
+    columns = (f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(result.schema, True))
+    assert f"{case.query}: {', '.join(columns)}" in DECLARED
