@@ -27,6 +27,7 @@ from tallyseq.sources.scratch import freeing_shuffles, materialize
 
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _PIECES = "merge_group long, piece binary, doc_id long, holder long, start long"
+_OUTCOMES = "holder binary, doc_id long, start long, end long, piece binary"
 
 _WORD_BYTES = 8
 _GROUPS_PER_BLOCK = 8
@@ -146,24 +147,28 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """The spans (holder, start, end) to remove from whatever holds the pieces.
 
     Identical pieces enter a transform once, under their smallest doc_id, however many copies there are. A group that
-    is too large for a task even so is cut into single strings, which are dealt out anew by their own hash.
+    is too large for a task even so is merged in parts. That settles nearly all of a family of near copies; the strings
+    that stay in their part are then dealt out singly, by their own hash, to meet those of the other parts.
     """
     digest = F.unhex(F.sha2("piece", 256)).substr(1, 16).alias("digest")
     distinct = pieces.groupBy("merge_group", "piece").agg(F.min("doc_id").alias("doc_id"))
     distinct = materialize(distinct.select("*", digest))
 
-    sizes = distinct.groupBy("merge_group").agg(F.sum(F.length("piece")).alias("size"), F.count("*").alias("n"))
-    too_large = (F.col("size") > chunk_bytes(pieces.sparkSession) // 2) & (F.col("size") > F.col("n") * min_bytes)
-    crowded = Lookup(sizes.where(too_large), ["merge_group"], n_piece_bytes=F.sum("size"))
+    size, part_bytes = F.sum(F.length("piece")), chunk_bytes(pieces.sparkSession) // 8
+    sizes = distinct.groupBy("merge_group").agg(
+        F.ceil(size / part_bytes).alias("n_parts"), (size > F.count("*") * min_bytes).alias("can_be_cut")
+    )
+    crowded = Lookup(sizes.where("n_parts > 4 AND can_be_cut"), ["merge_group"], n_parts=F.sum("n_parts"))
+    parts = crowded.attach(distinct, "left").withColumn("part", F.pmod(F.xxhash64("digest"), "n_parts"))
 
-    def merge_group(group: pa.Table) -> pa.Table:
-        return _later_occurrences(group, min_bytes)
+    def merge_part(part: pa.Table) -> pa.Table:
+        return _later_occurrences(part, min_bytes)
 
-    ordinary = crowded.attach(distinct, "left_anti").groupBy("merge_group")
-    within = ordinary.applyInArrow(merge_group, "holder binary, start long, end long")
+    within = parts.groupBy("merge_group", "part").applyInArrow(merge_part, _OUTCOMES)
     if crowded.n_rows:
-        n_groups = 1 + crowded.measured["n_piece_bytes"] * min_bytes // (8 * _SHARD_BYTES)
-        strings = _single_strings(crowded.attach(distinct, "left_semi"), min_bytes, n_groups)
+        within, n_groups = materialize(within), crowded.measured["n_parts"] * min_bytes
+        strings = _single_strings(within.where("piece IS NOT NULL"), min_bytes, n_groups)
+        within = within.where("piece IS NULL").select("holder", "start", "end")
         within = within.union(_repeated_spans(strings, min_bytes))
 
     found = within.groupBy(F.col("holder").alias("digest")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -178,14 +183,14 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _single_strings(pieces: DataFrame, min_bytes: int, n_groups: int) -> DataFrame:
-    start = F.explode(F.sequence(F.lit(0), F.length("piece") - min_bytes)).alias("start")
-    strings = pieces.select("*", start).withColumn("piece", F.substring("piece", F.col("start") + 1, F.lit(min_bytes)))
+    shift = F.explode(F.sequence(F.lit(0), F.length("piece") - min_bytes)).alias("shift")
+    strings = pieces.select("*", shift).withColumn("piece", F.substring("piece", F.col("shift") + 1, F.lit(min_bytes)))
     group = F.pmod(F.xxhash64("piece"), F.lit(n_groups)).alias("merge_group")
-    return strings.select(group, "piece", "doc_id", F.col("digest").alias("holder"), "start")
+    return strings.select(group, "piece", "doc_id", "holder", F.expr("start + shift AS start"))
 
 
 def _later_occurrences(group: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans of a group's pieces that a piece with a smaller doc_id has too."""
+    """The spans that a piece with a smaller doc_id has too. A mere part of a group adds what stays, as new pieces."""
     # Pieces of like length are often near copies. Dealt to different shards, they leave each shard easy to sort.
     lengths = np.diff(text_bytes(column(group, "piece"))[1])
     n_shards = min(2 + lengths.sum() // _SHARD_BYTES, len(group))
@@ -203,12 +208,22 @@ def _later_occurrences(group: pa.Table, min_bytes: int) -> pa.Table:
     ids = np.repeat(group["doc_id"].to_numpy(), np.diff(offsets))[positions]
     opens = common < min_bytes
     smallest = np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    starts = np.sort(positions[ids > smallest])
-    starts, ends = merge_spans(starts, starts + min_bytes, owners(offsets, starts))
-    holders = owners(offsets, starts)
-    return pa.table(
-        {"holder": group["digest"].take(holders), "start": starts - offsets[holders], "end": ends - offsets[holders]}
-    )
+    later = np.sort(positions[ids > smallest])
+
+    def outcomes(starts: np.ndarray, ends: np.ndarray, pieces: pa.Array) -> pa.Table:
+        holders = owners(offsets, starts)
+        spans = {"start": starts - offsets[holders], "end": ends - offsets[holders], "piece": pieces}
+        return pa.table({"holder": group["digest"].take(holders), "doc_id": group["doc_id"].take(holders), **spans})
+
+    starts, ends = merge_spans(later, later + min_bytes, owners(offsets, later))
+    removed = outcomes(starts, ends, pa.nulls(len(starts), pa.binary()))
+    if group["part"].null_count:
+        return removed
+    staying = np.setdiff1d(ranges(offsets[:-1], np.diff(offsets) - min_bytes), later, assume_unique=True)
+    starts, ends = merge_spans(staying, staying + 1, owners(offsets, staying))
+    lengths = ends - starts + min_bytes - 1
+    pieces = as_binary(collection[ranges(starts, lengths)] - 1, offsets_of(lengths))
+    return pa.concat_tables([removed, outcomes(starts, starts + lengths, pieces)])
 
 
 def _cut_spans(_block: int, rows: pa.Table, spans: pa.Table) -> pa.Table:
