@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyseq.llm.corpus import map_chunks
-from tallyseq.llm.exchange import Field
+from tallyseq.llm.exchange import Field, by_number
 from tallyseq.scaling.ordering import number_rows
 
 # An address has the block's number above this many bits, and a place within the block below them.
@@ -59,7 +59,7 @@ class Blocks:
             return work(block["block"][0].as_py(), _unpack(block["content"][0]), its_answers)
 
         rows = self._rows.select(*(F.col(name).alias(name) for name in ("block", "content")))
-        return rows.groupBy("block").cogroup(answers).applyInArrow(run, schema)
+        return by_number(rows, "block", self.count).cogroup(answers).applyInArrow(run, schema)
 
 
 def _pack(chunk: pa.Table) -> pa.Table:

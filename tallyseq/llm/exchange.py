@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from tallyseq.llm.arrays import bucket_order, offsets_of, run_offsets
 
 FAN_OUT = "spark.tallyseq.llm.fanOut"
-PARCELS = "route long, n_records long, planes array<binary>"
+PARCELS = "route int, n_records long, planes array<binary>"
 
 
 class Field(NamedTuple):
@@ -25,6 +25,11 @@ class Field(NamedTuple):
     ascending: bool = False
 
 
+def by_number(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Give each of some equally large, numbered groups a task of its own. Hashing would pile several on one."""
+    return rows.withColumn(number, rows[number].cast("int")).repartitionById(n_groups, number).groupBy(number)
+
+
 class Exchange:
     """Carries records with the given fields to buckets numbered from 0. Higher bytes than a field has are cut off."""
 
@@ -41,8 +46,8 @@ class Exchange:
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The parcels grouped by their bucket, which is then their ``route``."""
         for stride in self._strides[1:]:
-            parcels = parcels.groupBy("route").applyInArrow(self._relay(stride), PARCELS)
-        return parcels.groupBy("route")
+            parcels = by_number(parcels, "route", self.n_buckets).applyInArrow(self._relay(stride), PARCELS)
+        return by_number(parcels, "route", self.n_buckets)
 
     def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
         """The records of delivered parcels, as an unsigned 64-bit column per field."""
@@ -78,7 +83,7 @@ def _encode(digits: np.ndarray, stride: int, lane: int, columns, fields) -> pa.T
     packed = [[compress(plane[start:end]) for plane in planes] for start, end in zip(offsets, offsets[1:])]
     return pa.table(
         {
-            "route": digits[offsets[:-1]].astype(np.int64) * stride + lane,
+            "route": digits[offsets[:-1]].astype(np.int32) * stride + lane,
             "n_records": np.diff(offsets),
             "planes": pa.array(packed, pa.list_(pa.binary())),
         }

@@ -20,7 +20,7 @@ from tallyseq.llm import bwt
 from tallyseq.llm.arrays import changes, combine, merge_spans, mix, offsets_of, owners, ranges, run_offsets
 from tallyseq.llm.blocks import ADDRESS, Blocks, addresses, block_of, place_of
 from tallyseq.llm.corpus import chunk_bytes, column, document_texts
-from tallyseq.llm.exchange import PARCELS, Exchange, Field
+from tallyseq.llm.exchange import PARCELS, Exchange, Field, by_number
 from tallyseq.llm.words import as_binary, span_lists, text_bytes
 from tallyseq.scaling.lookup import Lookup
 from tallyseq.sources.scratch import freeing_shuffles, materialize
@@ -51,7 +51,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     spark, blocks = docs.sparkSession, Blocks(document_texts(docs))
     with freeing_shuffles(spark):
         spans = _repeated_spans(materialize(_shared_pieces(spark, blocks, min_bytes)), min_bytes)
-    return blocks.meet(spans.groupBy("holder"), _cut_spans, _RESULT)
+    return blocks.meet(by_number(spans, "holder", blocks.count), _cut_spans, _RESULT)
 
 
 def _shared_pieces(spark: SparkSession, blocks: Blocks, min_bytes: int) -> DataFrame:
