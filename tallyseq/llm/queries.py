@@ -124,6 +124,20 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(_documents(spark, data_dir), codec, with_decoded=True).select("doc_id", *token_summary())
 
 
+QUERIES = (
+    benchmark_leaks,
+    main_texts,
+    license_matches,
+    exact_copies,
+    repeated_bytes,
+    language_model_scores,
+    repeated_windows,
+    toxicity_scores,
+    simhash_groups,
+    token_digests,
+)
+
+
 def token_summary() -> list[Column]:
     """The count and the digests of the columns ids and decoded."""
     decimal_ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyseq.llm import queries
+from tallyseq.llm.__main__ import main
 from tallyseq.sources.scratch import materialize
 from tests.llm.made_up import documents, edited, given, prose
 from tests.llm.test_toxicity import INSULT, labelled_rows
@@ -111,6 +112,11 @@ def test_token_digests_match_the_library(spark, texts):
     assert rows_of(queries.token_digests(spark, data_dir("sf0.01"))) == wanted
 
 
+def test_a_query_runs_from_the_command_line(spark, folder):
+    main(["license_matches", data_dir("sf0.001"), folder])
+    assert len(pq.read_table(folder)) == len(given("documents", "doc_id"))
+
+
 @pytest.fixture
 def side_tables(tmp_path) -> str:
     ids, toxic = zip(*labelled_rows()[1])
