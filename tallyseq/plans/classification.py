@@ -22,4 +22,4 @@ def train_classifier(values: DataFrame, metadata: DataFrame, folder: str) -> Tab
 
 def score_samples(values: DataFrame, folder: str) -> DataFrame:
     """The tumor_probability of each sample of ``values`` under the model saved in ``folder``."""
-    return tumor_probabilities(values, TableStore(values.sparkSession, folder).read(MODEL))
+    return tumor_probabilities(values, values.sparkSession.read.parquet(f"{folder}/{MODEL}"))

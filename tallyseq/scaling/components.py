@@ -24,7 +24,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     while not _is_forest_of_stars(edges):
         edges = _contract(_small_star(materialize(_large_star(edges))))
     roots = edges.distinct().toDF(node, name)
-    return nodes.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+    return attach(nodes, roots, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:

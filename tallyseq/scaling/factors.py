@@ -1,7 +1,7 @@
 """Tall, narrow matrices with a row per sample or per gene: the parameters and scores of the fitted models.
 
 An axis numbers its members and cuts them into blocks. If it is measured to be short enough for its widest factor to
-be broadcast, its factors are numpy arrays on the driver. Otherwise they are tables of blocks that no one place ever
+be broadcast, its factors are plain numpy arrays. Otherwise they are tables of blocks that no one place ever
 holds whole. ``rowwise`` and ``total`` work alike on both, so a model is written once.
 """
 

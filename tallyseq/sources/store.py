@@ -113,8 +113,9 @@ class TableStore:
         All ``stored`` rows of those buckets give way to ``combine(stored, rows)``; ``rows`` is read twice. Returns
         the buckets, or None if the whole table was written: at first, and whenever it has doubled in size.
         """
-        if table not in self:
-            self.replace_bucketed(table, combine(rows.limit(0), rows), on, rows.count())
+        if "n_buckets" not in self._tables.get(table, {}):
+            stored = self.read(table) if table in self else rows.limit(0)
+            self.replace_bucketed(table, combine(stored, rows), on, rows.count())
             return None
         n_buckets, target = self._tables[table]["n_buckets"], bucket_bytes(self.spark)
         buckets = sorted(rows.agg(F.collect_set(_bucket_of(on, n_buckets))).first()[0])
