@@ -117,7 +117,8 @@ def encode(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = False) ->
             {"doc_id": chunk["doc_id"], "ids": ids} | ({"decoded": codec.decode(ids)} if with_decoded else {})
         )
 
-    return map_chunks(document_texts(docs), work, "doc_id long, ids array<int>" + ", decoded string" * with_decoded)
+    schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
+    return map_chunks(document_texts(docs), work, schema, share=0.5)
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyseq.llm.words import hash_strings, split_terms
 
 # A long text is convolved in stretches of this many words.
 _STRETCH_WORDS = 4096
+_TEXTS_PER_BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Weigh
     if not all(map(len, classes)):
         return weights
 
-    buckets, words = _featurize(texts, settings)
+    buckets, words = _featurize_in_batches(texts, settings)
     counts, sizes = np.zeros((2, settings.n_buckets)), np.array([len(members) for members in classes])
     for codes, label in zip(words, labels):
         counts[label, buckets[codes]] += 1
@@ -128,6 +129,16 @@ def _featurize(texts: pa.Array, settings: NetworkSettings) -> tuple[np.ndarray,
     return np.pad(buckets, ((0, 1), (0, 0))), words
 
 
+def _featurize_in_batches(texts: pa.Array, settings: NetworkSettings) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Like ``_featurize``, whose working memory is many times the size of its texts."""
+    tables, words = [], []
+    for start in range(0, len(texts), _TEXTS_PER_BATCH):
+        (buckets, codes), first = _featurize(texts[start : start + _TEXTS_PER_BATCH], settings), sum(map(len, tables))
+        tables.append(buckets)
+        words += [text + first for text in codes]
+    return np.concatenate(tables), words
+
+
 def _word_vectors(embeddings: np.ndarray, evidence: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     vectors = sum(embeddings.take(feature, axis=0) for feature in buckets.T)
     vectors[:, : buckets.shape[1]] += evidence.take(buckets)

@@ -15,13 +15,15 @@ from tallyseq.sources.inputs import input_path
 CHUNK_BYTES = "spark.tallyseq.llm.chunkBytes"
 
 ROW_OVERHEAD_BYTES = 16
+_DEFAULT_CHUNK_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_TO_FILL_A_CORE = 4 * 1024 * 1024
 _ROW_KEY = ["id", "row_hash"]
 
 
 def chunk_bytes(spark: SparkSession) -> int:
     """Bytes of text that a task works on at once. Its memory is a few dozen times this, or the longest text."""
-    return int(spark.conf.get(CHUNK_BYTES, str(8 * 1024 * 1024)))
+    return int(spark.conf.get(CHUNK_BYTES, str(_DEFAULT_CHUNK_BYTES)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,16 +60,28 @@ def column(chunk: pa.Table, name: str) -> pa.Array:
 def map_chunks(
     rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, text: str = "text", share: float = 1
 ) -> DataFrame:
-    """Apply ``work`` to consecutive rows whose texts fill a chunk, or that ``share`` of one."""
-    limit = chunk_bytes(rows.sparkSession) * share
+    """Apply ``work`` to consecutive rows whose texts fill a chunk, or that ``share`` of one.
+
+    Unless the session has its own Arrow batch size, it gets that of a chunk: larger batches only hold memory.
+    """
+    spark, limit = rows.sparkSession, chunk_bytes(rows.sparkSession) * share
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _DEFAULT_CHUNK_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, text, limit):
             yield from work(chunk).to_batches()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed, which a long-lived Python process would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], text: str, limit: float) -> Iterator[pa.Table]:
     gathered, room = [], limit
     for batch in batches:

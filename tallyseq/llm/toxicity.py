@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyseq.llm.arrays import combine
 from tallyseq.llm.convnet import NetworkSettings, Weights, fit, predict
-from tallyseq.llm.corpus import column, document_texts, drop_documents, map_chunks, row_hash
+from tallyseq.llm.corpus import column, document_texts, drop_documents, map_chunks, release_memory, row_hash
 from tallyseq.llm.words import hash_strings, split_words
 from tallyseq.scaling.lookup import attach
 from tallyseq.sources.scratch import checkpoint, materialize
@@ -90,6 +90,7 @@ def train(
     chosen = texts.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "row_hash")
     sample = _one_of_each_family(chosen.distinct().toArrow().sort_by("row_hash"))
     weights = fit(column(sample, "text"), sample["toxic"].to_numpy(), settings)
+    release_memory()
     return ToxicityModel(weights, settings, drawn.select(["row_hash"]))
 
 
