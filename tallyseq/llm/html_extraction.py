@@ -5,6 +5,9 @@ share in the same order are menus and notices rather than content. Differencing
 that vary from page to page, nor treat a host with a single page, so the markup is heeded as well: what it calls
 clutter goes too, and a line within an article stays even if the neighbour has it.
 
+A host may mix several templates in one folder. So each page is paired twice, among all pages of its host and among
+those that open with the same line, and the pairing that explains more of it counts.
+
 Only outlines, a hash and a length per line, are sorted and aligned. They are cut into equal slices of the global URL
 order, so a host with a third of all pages is as well spread as any other.
 """
@@ -17,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyseq.llm.alignment import longest_common_subsequence
 from tallyseq.llm.corpus import map_chunks, whole_text
@@ -25,6 +29,7 @@ from tallyseq.scaling.lookup import attach
 from tallyseq.scaling.ordering import with_position
 
 _OUTLINE = np.dtype([("hash", "<u8"), ("n_chars", "<u4")])
+_SHARED = pa.schema({"url_hash": pa.int64(), "html_hash": pa.int64(), "merit": pa.int64(), "shared": pa.binary()})
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)(\?[^#]*)?"
 
 # Neighbours considered on either side of a page.
@@ -53,14 +58,17 @@ def extract_main_text(pages: DataFrame, slice_pages: int = 1024) -> DataFrame:
 
     schema = "url_hash long, html_hash long, host string, path string, outline binary"
     outlines = map_chunks(located.where("host != ''"), _outline, schema, text="html").distinct()
-    ordered = with_position(outlines, [], ["host", "path", "url_hash", "html_hash"], "position")
+    layouts = F.array(F.lit(0).cast("long"), F.xxhash64(F.substring("outline", 1, _OUTLINE.itemsize)))
+    outlines = outlines.withColumn("layout", F.explode(layouts))
+    ordered = with_position(outlines, [], ["host", "layout", "path", "url_hash", "html_hash"], "position")
     nearby = (F.expr(f"greatest(position + {shift}, 0) DIV {slice_pages}") for shift in (-_REACH, _REACH))
     sliced = ordered.withColumn("slice", F.explode(F.sequence(*nearby)))
 
     def difference(rows: pa.Table) -> pa.Table:
         return _difference_slice(rows.sort_by("position").to_pylist(), slice_pages)
 
-    shared = sliced.groupBy("slice").applyInArrow(difference, "url_hash long, html_hash long, shared binary")
+    found = sliced.groupBy("slice").applyInArrow(difference, from_arrow_schema(_SHARED))
+    shared = found.groupBy("url_hash", "html_hash").agg(F.max(F.struct("merit", "shared"))["shared"].alias("shared"))
     marked = attach(pages, shared, ["url_hash", "html_hash"], "left").select("page_id", "url", "html", "shared")
     kept = ", ".join(f"{name} {kind}" for name, kind in marked.dtypes[:2])
     return map_chunks(marked, _extract, f"{kept}, text string, n_chars long, n_shared_lines long", text="html")
@@ -94,27 +102,29 @@ def _difference_slice(pages: list[dict], slice_pages: int) -> pa.Table:
         if page["position"] // slice_pages == page["slice"]:
             around = (at + side * step for step in range(1, _REACH + 1) for side in (-1, 1))
             others = (pages[other] for other in around if 0 <= other < len(pages))
-            neighbours = [other for other in others if other["host"] == page["host"] and other["path"] != page["path"]]
-            if shared := _shared_lines(page, neighbours):
-                found.append((page["url_hash"], page["html_hash"], np.array(shared, "<u4").tobytes()))
-    schema = pa.schema([("url_hash", pa.int64()), ("html_hash", pa.int64()), ("shared", pa.binary())])
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+            alike = (other for other in others if (other["host"], other["layout"]) == (page["host"], page["layout"]))
+            merit, shared = _shared_lines(page, [other for other in alike if other["path"] != page["path"]])
+            if shared:
+                found.append(page | {"merit": merit, "shared": np.array(shared, "<u4").tobytes()})
+    return pa.Table.from_pylist(found, _SHARED)
+
 
+def _shared_lines(page: dict, neighbours: list[dict]) -> tuple[int, list[int]]:
+    """Align with the nearest neighbour that is not a copy; failing that, with the one that leaves the most.
 
-def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    """Align with the nearest neighbour that is not a copy; failing that, with the one that leaves the most."""
+    Also gives a merit: the number of characters shared, counted against the pairing if it looks like a copy.
+    """
     outline = np.frombuffer(page["outline"], _OUTLINE)
-    hashes, n_chars = outline["hash"].tolist(), int(outline["n_chars"].sum())
-    best, most_left = [], 0
+    hashes, n_chars, doubtful = outline["hash"].tolist(), int(outline["n_chars"].sum()), []
     for other in sorted(neighbours, key=lambda other: _nearness(page["path"], other["path"]), reverse=True):
         pairs = longest_common_subsequence(hashes, np.frombuffer(other["outline"], _OUTLINE)["hash"].tolist())
         shared = [at for at, _ in pairs]
-        n_left = n_chars - int(outline["n_chars"][shared].sum())
-        if shared and n_left > most_left:
-            best, most_left = shared, n_left
-            if n_left >= _LEAST_SHARE_LEFT * n_chars:
-                break
-    return best
+        n_shared = int(outline["n_chars"][shared].sum())
+        if 0 < n_shared <= (1 - _LEAST_SHARE_LEFT) * n_chars:
+            return n_shared, shared
+        if 0 < n_shared < n_chars:
+            doubtful.append((-n_shared, shared))
+    return max(doubtful, default=(0, []))
 
 
 def _nearness(path: str, other: str) -> tuple[int, int]:

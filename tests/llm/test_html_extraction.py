@@ -86,6 +86,14 @@ def test_differencing_alone_removes_each_section_s_template(either_spark, slice_
     ]
 
 
+def test_templates_that_alternate_within_a_folder_are_told_apart(spark):
+    story = "Story {} is told here, and it goes on for a while"
+    rows = [(n, f"http://a/{n:02d}", unmarked_page(f"theme {n % 7}", story.format(n))) for n in range(14)]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == [
+        (n, story.format(n)) for n in range(14)
+    ]
+
+
 def test_copies_of_a_page_do_not_erase_each_other(spark):
     story, other = unmarked_page("a", "The one story that is told twice"), unmarked_page(
         "a", "Another story altogether"
