@@ -67,20 +67,25 @@ class Exchange:
 
 
 def _encode(digits: np.ndarray, stride: int, lane: int, columns, fields) -> pa.Table:
-    """Each byte of a field is compressed apart from the others, since the high ones are mostly alike."""
+    """Each byte of a field is compressed apart from the others, and left out if it is 0 throughout."""
     order = bucket_order(digits)
     digits = digits[order]
     offsets = run_offsets(digits)
     planes = []
     for values, field in zip(columns, fields, strict=True):
-        values = values[order].astype("<u8", copy=False)
+        n_used = field.n_bytes if field.ascending else (int(values.max(initial=0)).bit_length() + 7) // 8
+        values = values.astype(np.min_scalar_type(256**n_used - 1).newbyteorder("<"), copy=False).take(order)
         if field.ascending:
             firsts = values[offsets[:-1]]
             values[1:] = np.diff(values)
             values[offsets[:-1]] = firsts
-        planes += [np.ascontiguousarray(values.view(np.uint8)[byte::8]) for byte in range(field.n_bytes)]
+        used = [values.view(np.uint8)[byte :: values.itemsize].copy() for byte in range(min(n_used, field.n_bytes))]
+        planes += used + [None] * (field.n_bytes - len(used))
     compress = functools.partial(pa.Codec("zstd", 1).compress, asbytes=True)
-    packed = [[compress(plane[start:end]) for plane in planes] for start, end in zip(offsets, offsets[1:])]
+    packed = [
+        [None if plane is None else compress(plane[start:end]) for plane in planes]
+        for start, end in zip(offsets, offsets[1:])
+    ]
     return pa.table(
         {
             "route": digits[offsets[:-1]].astype(np.int32) * stride + lane,
@@ -92,15 +97,17 @@ def _encode(digits: np.ndarray, stride: int, lane: int, columns, fields) -> pa.T
 
 def _decode(parcels: pa.Table, fields) -> list[np.ndarray]:
     sizes, packed = parcels["n_records"].to_pylist(), parcels["planes"].to_pylist()
-    codec, columns, plane = pa.Codec("zstd"), [], 0
+    codec, firsts, columns, plane = pa.Codec("zstd"), offsets_of(sizes)[:-1], [], 0
     for field in fields:
         values = np.zeros(sum(sizes), "<u8")
         for byte in range(field.n_bytes):
-            parts = (codec.decompress(planes[plane], size, asbytes=True) for planes, size in zip(packed, sizes))
-            values.view(np.uint8)[byte::8] = np.frombuffer(b"".join(parts), np.uint8)
+            for planes, start, size in zip(packed, firsts.tolist(), sizes):
+                if planes[plane]:
+                    part = np.frombuffer(codec.decompress(planes[plane], size), np.uint8)
+                    values[start : start + size].view(np.uint8)[byte::8] = part
             plane += 1
         if field.ascending and sizes:
-            totals, firsts = np.cumsum(values), offsets_of(sizes)[:-1]
+            totals = np.cumsum(values)
             values = totals - np.repeat(totals[firsts] - values[firsts], sizes)
             values &= np.uint64(256**field.n_bytes - 1)
         columns.append(values)

@@ -11,6 +11,7 @@ import dataclasses
 import json
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +92,13 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary = model.vocabulary()
 
-    def ask(chunk: pa.Table):
-        ids, counts, predicted, offsets = _token_stream(chunk, vocabulary, model.order)
-        return (counts, predicted, offsets), _ngram_hashes(ids, model.order)
+    def ask(chunk: pa.Table) -> tuple[_Tokens, list[np.ndarray]]:
+        tokens = _read_tokens(chunk, vocabulary, model.order)
+        return tokens, _ngram_hashes(tokens, model.order)
 
-    def finish(chunk: pa.Table, state, found: list[np.ndarray]) -> pa.Table:
-        counts, predicted, offsets = state
+    def finish(chunk: pa.Table, tokens: _Tokens, found: list[np.ndarray]) -> pa.Table:
+        _, counts, stream, predicted, offsets = tokens
+        counts, found = counts.take(stream.take(predicted)), [found[0].take(stream, axis=0), *found[1:]]
         scores = np.add.reduceat(np.log10(_probabilities(model, found, predicted)), offsets[:-1])
         base = np.log10((counts + 1) / (model.n_tokens + model.n_types + 1))
         return pa.table(
@@ -127,8 +129,8 @@ def _probabilities(model: LanguageModel, found: list[np.ndarray], predicted: np.
     """Interpolate from the uniform distribution upwards. ``found[n]`` has the rows of the (n + 1)-grams."""
     probabilities = np.full(len(predicted), 1 / (model.n_types + 1))
     for n, discounts in enumerate(model.discounts):
-        contexts = found[n - 1][:, 1:].take(predicted - 1, axis=0) if n else np.array([model.empty_context])
-        counts, totals = found[n][:, 0].take(predicted), contexts[:, 0]
+        contexts = found[n - 1].take(predicted - 1, axis=0)[:, 1:] if n else np.array([model.empty_context])
+        counts, totals = found[n][predicted, 0], contexts[:, 0]
         own = counts - np.array([0, *discounts]).take(counts, mode="clip")
         spared = sum(contexts[:, count + 1] * discount for count, discount in enumerate(discounts))
         probabilities = np.where(totals > 0, (own + spared * probabilities) / np.maximum(totals, 1), probabilities)
@@ -142,14 +144,26 @@ def _tokenize(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, np.insert(words.codes, words.offsets[1:], len(hashes) - 1), offsets_of(np.diff(words.offsets) + 1)
 
 
-def _token_stream(chunk: pa.Table, vocabulary: HashArrays, order: int):
-    """All ids with start tokens before each text; the real tokens' counts and places; and where texts begin."""
+class _Tokens(NamedTuple):
+    """A chunk's ``stream`` of indices into its distinct tokens' ``ids`` and ``counts``, start tokens included.
+
+    The real tokens are at the places ``predicted``, among which the texts begin at ``offsets``.
+    """
+
+    ids: np.ndarray
+    counts: np.ndarray
+    stream: np.ndarray
+    predicted: np.ndarray
+    offsets: np.ndarray
+
+
+def _read_tokens(chunk: pa.Table, vocabulary: HashArrays, order: int) -> _Tokens:
     hashes, codes, offsets = _tokenize(chunk)
-    word_ids, word_counts = vocabulary.find(hashes).T
+    ids, counts = np.vstack([vocabulary.find(hashes), [_START_ID, 0]]).T
     predicted = ranges(offsets[:-1] + (order - 1) * np.arange(1, len(offsets)), np.diff(offsets))
-    ids = np.full(predicted[-1] + 1, _START_ID, np.uint64)
-    ids[predicted] = word_ids[codes]
-    return ids, word_counts[codes], predicted, offsets
+    stream = np.full(predicted[-1] + 1, len(hashes))
+    stream[predicted] = codes
+    return _Tokens(ids.astype(np.uint64), counts.copy(), stream, predicted, offsets)
 
 
 def _hash_ids(ids: list[np.ndarray]) -> np.ndarray:
@@ -159,11 +173,12 @@ def _hash_ids(ids: list[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def _ngram_hashes(ids: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each order, the hash of the n-gram that ends at every id."""
-    hashes = [_hash_ids([ids])]
+def _ngram_hashes(tokens: _Tokens, order: int) -> list[np.ndarray]:
+    """The hashes of the distinct unigrams and, for each higher order, of the n-gram that ends at every token."""
+    hashes, ids = [_hash_ids([tokens.ids])], tokens.ids.take(tokens.stream)
+    shorter = hashes[0].take(tokens.stream)
     while len(hashes) < order:
-        hashes.append(combine(np.roll(hashes[-1], 1), ids))
+        hashes.append(shorter := combine(np.roll(shorter, 1), ids))
     return hashes
 
 
@@ -171,7 +186,9 @@ def _add_up(hashes: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray,
     """An example of each distinct hash, in order of hash, and its sums."""
     order = np.argsort(hashes)
     runs = run_offsets(hashes[order])
-    return order[runs[:-1]], [part_sums(values[order], runs).view(np.uint64) for values in columns]
+    # Narrow columns fit the processor's cache, which makes them quicker to reorder.
+    narrow = (values.astype(np.min_scalar_type(values.max())) for values in columns)
+    return order[runs[:-1]], [part_sums(values.take(order), runs).view(np.uint64) for values in narrow]
 
 
 def _count_vocabulary(texts: DataFrame, vocabulary: HashArrays) -> list[int]:
@@ -217,7 +234,8 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel, id_bytes: int) -> list
         return exchanges[len(ids)].pack(_sender(hashes), shards, *(position[examples] for position in ids), *row)
 
     def count(chunk: pa.Table) -> pa.Table:
-        ids, _, predicted, _ = _token_stream(chunk, vocabulary, order)
+        ids, _, stream, predicted, _ = _read_tokens(chunk, vocabulary, order)
+        ids = ids.take(stream)
         return send([ids[predicted - back] for back in reversed(range(order))], [np.ones(len(predicted), bool)], 0)
 
     def store(n: int):
@@ -239,7 +257,7 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel, id_bytes: int) -> list
     parcels = map_chunks(texts, count, PARCELS)
     for n in range(order, 0, -1):
         parcels = exchanges[n].deliver(parcels).applyInArrow(store(n), PARCELS)
-    parcels.write.format("noop").mode("overwrite").save()
+    parcels.write.format("noop").mode("append").save()
     return _tally_counts(spark, list(tables.values()))
 
 

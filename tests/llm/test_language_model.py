@@ -85,9 +85,8 @@ def test_discounts_by_hand():
 
 def test_held_out_text_beats_the_unigram_yardstick_and_its_own_reversal(spark, folder):
     rows = given("documents", "doc_id", "text", scale="sf0.01")
-    model, held_out = language_model.train(documents(spark, rows[:850]), folder), " ".join(
-        text for _, text in rows[850:]
-    )
+    model = language_model.train(documents(spark, rows[:850]), folder)
+    held_out = " ".join(text for _, text in rows[850:])
     scored = language_model.score(documents(spark, [(1, held_out), (2, " ".join(held_out.split()[::-1]))]), model)
     (_, forward, base), (_, backward, _) = rows_of(scored, "doc_id", "score", "base_score")
     assert forward > base and forward > backward
