@@ -6,6 +6,7 @@ the refinement as in Egidi and Manzini, "Lightweight BWT and LCP merging via the
 A collection is an array of 8-bit symbols in which 0 ends each string. Ends never match each other.
 """
 
+import functools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -46,15 +47,17 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
 
     interleave = np.arange(len(symbols))
     intervals, common = np.zeros(len(symbols), np.int32), np.zeros(len(symbols), np.min_scalar_type(depth))
+    take = functools.partial(np.take, mode="wrap")
     for _ in range(depth):
-        dealt = np.argsort(symbols.take(interleave), kind="stable")
-        interleave = longer.take(interleave).take(dealt)
+        dealt = np.argsort(take(symbols, interleave), kind="stable")
+        interleave = take(take(longer, interleave), dealt)
         interleave[: len(end_rows)] = end_rows
-        differs = always_differs | changes(intervals.take(dealt))
+        differs = always_differs | changes(take(intervals, dealt))
         if differs.all():
             break
-        common += ~differs
-        intervals = np.cumsum(differs, dtype=np.int32)
+        common += (~differs).view(np.uint8)
+        intervals[:] = differs
+        np.cumsum(intervals, out=intervals)
     return interleave, common
 
 

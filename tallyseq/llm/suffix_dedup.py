@@ -30,7 +30,7 @@ _PIECES = "merge_group long, piece binary, doc_id long, holder long, start long"
 _OUTCOMES = "holder binary, doc_id long, start long, end long, piece binary"
 
 _WORD_BYTES = 8
-_GROUPS_PER_BLOCK = 8
+_GROUPS_PER_BLOCK = 16
 # Runs of 2 ** this many consecutive anchors, some 40 kB of text, lead to the same group.
 _ANCHOR_RUN_BITS = 12
 # Sizes that keep the working arrays in the processor's cache.
