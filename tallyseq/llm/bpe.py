@@ -7,6 +7,7 @@ Merging is done by ``merge_tree``, and the texts' ids and the decoded texts are
 import json
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,9 @@ from tallyseq.llm.corpus import column, document_texts, map_chunks
 from tallyseq.llm.merge_tree import MergeTable, merge_words
 from tallyseq.llm.words import Words, as_binary, as_lists, encode_lists, text_bytes
 
+_END_OF_LATIN = 0x250
+_STOPS = ".,"
+
 
 def _byte_characters() -> list[str]:
     """Byte-level vocabularies write printable bytes as themselves, and the others as the characters from U+0100 on."""
@@ -42,6 +46,7 @@ class BytePairCodec:
         ids = model["vocab"]
         self._added = {token["content"]: token["id"] for token in added}
         self._splitter = json.dumps(definition | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
+        self._plain_word, self._plain_spelling = self._learn_plain_words()
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = MergeTable(
@@ -64,7 +69,7 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without special tokens added; those written in a text are recognised."""
         words = _cut_before_spaces(texts)
-        pieces = encode_lists(pa.array(self._pre_split(words.vocabulary.to_pylist()), pa.list_(pa.string())))
+        pieces = encode_lists(self._pre_split(words.vocabulary))
         ids = words.subdivide(pieces.subdivide(self._merge(pieces.vocabulary)))
         return as_lists(ids.codes, ids.offsets)
 
@@ -78,8 +83,17 @@ class BytePairCodec:
         joined = pc.binary_join(as_lists(spelt, offsets), pa.scalar(self._separator))
         return pa.array((text.decode(errors="replace") for text in joined.to_pylist()), pa.string())
 
-    def _pre_split(self, words: list[str]) -> list[list[str]]:
-        """The pieces of each word. An added token is marked by a leading space, which no other piece can have."""
+    def _pre_split(self, words: pa.Array) -> pa.Array:
+        """The pieces of each word. Most words are Latin letters and perhaps a stop, and are spelt out in bulk."""
+        is_plain = pc.match_substring_regex(words, self._plain_word)
+        spelt = "\n".join(words.filter(is_plain).to_pylist()).translate(self._plain_spelling)
+        plain = pc.split_pattern(pa.array(spelt.split("\n") if spelt else [], pa.string()), "\t")
+        others = pa.array(map(self._piece_finder(), words.filter(pc.invert(is_plain)).to_pylist()), plain.type)
+        order = np.argsort(is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([others, plain]).take(np.argsort(order))
+
+    def _piece_finder(self) -> Callable[[str], list[str]]:
+        """Splits a word as the library does. An added token gets a leading space, which no other piece can have."""
         splitter = Tokenizer.from_str(self._splitter)
         normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         split = splitter.pre_tokenizer.pre_tokenize_str
@@ -91,7 +105,19 @@ class BytePairCodec:
             parts = enumerate(added.split(word))
             return [piece for number, part in parts for piece in ([f" {part}"] if number % 2 else pieces_of(part))]
 
-        return [pieces_of(word) for word in words]
+        return pieces_of
+
+    def _learn_plain_words(self) -> tuple[str, dict[int, str]]:
+        """Ask the library how it spells each Latin letter. Gives a pattern of plain words, and their translation."""
+        pieces_of = self._piece_finder()
+        lead = pieces_of(" xx")[0].removesuffix("xx")
+        keeps_to_rule = all(pieces_of(f"xx xx{stop}") == ["xx", f"{lead}xx", stop] for stop in _STOPS)
+        if not keeps_to_rule or any(re.fullmatch(rf"[\w {_STOPS}]*", token) for token in self._added):
+            return "^$", {}
+        probes = {letter: pieces_of(f"x{letter}x") for letter in map(chr, range(_END_OF_LATIN)) if letter.isalpha()}
+        letters = {letter: pieces[0][1:-1] for letter, pieces in probes.items() if len(pieces) == 1}
+        spelling = letters | {" ": lead} | {stop: f"\t{stop}" for stop in _STOPS}
+        return f"^ ?[{''.join(letters)}]+[{_STOPS}]?$", str.maketrans(spelling)
 
     def _merge(self, pieces: pa.Array) -> Words:
         """The token ids of each distinct piece."""
@@ -99,7 +125,7 @@ class BytePairCodec:
         spelt = pc.if_else(is_added, " ", pieces)
         characters = np.frombuffer("".join(spelt.to_pylist()).encode("utf-32-le"), "<u4")
         offsets = offsets_of(pc.utf8_length(spelt).to_numpy())
-        symbols, lasts = self._symbols[0, characters], offsets[1:] - 1
+        symbols, lasts = self._symbols[0].take(characters), offsets[1:] - 1
         symbols[lasts] = self._symbols[1, characters[lasts]]
         added_ids = [self._added[name[1:]] for name in pieces.filter(is_added).to_pylist()]
         symbols[lasts[is_added.to_numpy(zero_copy_only=False)]] = added_ids

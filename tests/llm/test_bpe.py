@@ -70,6 +70,12 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(tokenizers, texts):
     ]
 
 
+def test_every_latin_character_is_spelt_as_the_library_does(tokenizers):
+    codec, library = tokenizers
+    texts = [f"{one}, a{one} {one}{one}. {one}" for one in map(chr, range(0x300))]
+    assert codec.encode(pa.array(texts)).to_pylist() == [library_round_trip(library, text)[0] for text in texts]
+
+
 def test_odd_rows_and_very_long_words(either_spark, tokenizers):
     codec, library = tokenizers
     rows = [*odd_documents(), (90, "a" * 20_001), (91, "".join(random.Random(0).choices("etaoinshr", k=20_000)))]
