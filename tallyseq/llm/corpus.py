@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyseq.scaling.lookup import Lookup
+from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.sources.filesystem import FileSystem
 from tallyseq.sources.inputs import input_path
 
@@ -58,7 +59,11 @@ def column(chunk: pa.Table, name: str) -> pa.Array:
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, text: str = "text", share: float = 1
+    rows: DataFrame,
+    work: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    text: str = "text",
+    share: float = 1,
 ) -> DataFrame:
     """Apply ``work`` to consecutive rows whose texts fill a chunk, or that ``share`` of one.
 
@@ -99,7 +104,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], text: str, limit: float) -> Itera
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs``, with all their columns, less those that ``rejected`` names by doc_id and row_hash."""
-    return _key_set(rejected).attach(_keyed(docs), "left_anti").select("row.*")
+    return attach(_keyed(docs), rejected.select(_id(), "row_hash").distinct(), _ROW_KEY, "left_anti").select("row.*")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -124,7 +129,3 @@ def _id() -> Column:
 def _keyed(docs: DataFrame) -> DataFrame:
     """The caller's columns travel in a struct, where their names cannot clash with ours."""
     return docs.select(_id(), row_hash(), F.struct("*").alias("row"))
-
-
-def _key_set(named: DataFrame) -> Lookup:
-    return Lookup(named.select(_id(), "row_hash").distinct(), _ROW_KEY)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyseq.llm.arrays import changes, ranges
 from tallyseq.llm.bm25 import InvertedIndex
@@ -22,16 +23,9 @@ from tallyseq.scaling.lookup import attach
 from tallyseq.sources.scratch import checkpoint, checkpoint_measured
 
 _LEAK = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("row_hash", pa.int64()),
-        ("item_id", pa.int64()),
-        ("score", pa.float64()),
-        ("question_overlap", pa.float64()),
-        ("answer_overlap", pa.float64()),
-    ]
+    dict.fromkeys(["doc_id", "row_hash", "item_id"], pa.int64())
+    | dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64())
 )
-_LEAKS = "doc_id long, row_hash long, item_id long, score double, question_overlap double, answer_overlap double"
 _SHORTEST_STRIDE = 64
 
 
@@ -71,12 +65,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     Returns doc_id, row_hash, item_id, score (relative to the question's own), question_overlap and answer_overlap
     (null without an answer).
     """
-    spark, texts = docs.sparkSession, document_texts(docs, row_hash())
-    found = [spark.createDataFrame(_LEAK.empty_table(), _LEAKS)]
-    for stride, part in _index_parts(_weighted_items(items, rules), rules):
-        shared = spark.sparkContext.broadcast(part)
-        found.append(map_chunks(texts, _Searcher(shared, stride, rules), _LEAKS, share=0.5))
-    return functools.reduce(DataFrame.union, found[1:] or found)
+    spark, texts, schema = docs.sparkSession, document_texts(docs, row_hash()), from_arrow_schema(_LEAK)
+    found = [
+        map_chunks(texts, _Searcher(spark.sparkContext.broadcast(part), stride, rules), schema, share=0.5)
+        for stride, part in _index_parts(_weighted_items(items, rules), rules)
+    ]
+    return functools.reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

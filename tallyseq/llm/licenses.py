@@ -46,7 +46,8 @@ def scan_licenses(
     """Find every stretch of a text that aligns with ``min_coverage`` of a template's words, bracketed ones included.
 
     Case, punctuation and layout do not matter, and a match may drift by a quarter of the template's length through
-    added or missing words. Of overlapping matches the fullest stays. Null, empty and unlicensed texts have no matches.
+    added or missing words. Of overlapping matches the fullest stays. Null, empty and unlicensed texts have no matches,
+    and every row is scanned on its own, whatever its id.
 
     Returns per row: doc_id, license and coverage (of the fullest match; null and 0 without one), licenses (sorted
     and distinct) and matches (license, coverage, and start and end in words; the fullest first).

@@ -117,9 +117,8 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple
         anchors.append(least[opening])
         starts.append(opening + at)
     anchors, starts = np.concatenate(anchors), np.concatenate(starts)
-    ends = np.minimum(
-        np.append(starts[1:] - 1 + min_bytes, len(data))[: len(starts)], offsets[owners(offsets, starts) + 1]
-    )
+    ends = offsets[owners(offsets, starts) + 1]
+    ends[:-1] = np.minimum(ends[:-1], starts[1:] - 1 + min_bytes)
     whole = ends - starts >= min_bytes
     return anchors[whole], starts[whole], ends[whole]
 
