@@ -1,25 +1,32 @@
 """A corpus frozen into numbered blocks, for operators that pass over it several times.
 
 A place in the corpus is then one integer, its address, so a question about a word or byte can be sent away and
-its answer brought back without ids or texts attached. Blocks are compressed and checkpointed: every pass, and
-every retry of a lost task, sees the same bytes under the same address.
+its answer brought back without ids or texts attached. Each block is a compressed Arrow file in the shared folder, and a
+checkpointed table lists the files: every pass, and every retry of a lost task, sees the same bytes under the same
+address. Answers are shuffled to that table, so the texts themselves never are. Only where Arrow cannot open the
+shared folder's file system does the table hold the blocks itself.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyseq.llm.corpus import map_chunks
 from tallyseq.llm.exchange import Field, by_number
 from tallyseq.scaling.ordering import number_rows
+from tallyseq.sources.scratch import scratch_folder
 
 # An address has the block's number above this many bits, and a place within the block below them.
 _PLACE_BITS = 32
 ADDRESS = Field(8, ascending=True)
 
+_ENTRY = pa.schema({"file": pa.string(), "content": pa.binary()})
+
 
 def addresses(block: int, places: np.ndarray) -> np.ndarray:
     return places.astype(np.uint64) + np.uint64(block << _PLACE_BITS)
@@ -34,10 +41,19 @@ def place_of(found: np.ndarray) -> np.ndarray:
 
 
 class Blocks:
-    """The rows of ``texts`` in ``count`` blocks of a chunk each. They are cut by size, so no key can skew them."""
+    """The rows of ``texts`` in ``count`` blocks of a chunk each. They are cut by size, so no key can skew them.
+
+    The column ``text`` gives the size. If there is a ``prepare``, a block holds what it makes of the chunk.
+    """
+
+    def __init__(self, texts: DataFrame, text: str = "text", prepare: Callable[[pa.Table], pa.Table] | None = None):
+        folder = _create_with_arrow(scratch_folder(texts.sparkSession, "blocks"))
 
-    def __init__(self, texts: DataFrame):
-        self._rows, n_blocks = number_rows(map_chunks(texts, _pack, "content binary"), "block", first=0)
+        def store(chunk: pa.Table) -> pa.Table:
+            return _store(prepare(chunk) if prepare else chunk, folder)
+
+        entries = map_chunks(texts, store, "file string, content binary", text)
+        self._entries, n_blocks = number_rows(entries, "block", first=0)
         self.count = max(n_blocks, 1)
 
     def apply(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -45,29 +61,53 @@ class Blocks:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number, content in zip(batch["block"].to_pylist(), batch["content"]):
-                    yield from work(number, _unpack(content)).to_batches()
+                for entry in batch.to_pylist():
+                    yield from work(entry["block"], _load(entry)).to_batches()
 
-        return self._rows.mapInArrow(run, schema)
+        return self._entries.mapInArrow(run, schema)
 
     def meet(
         self, answers: GroupedData, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``work(number, rows, its answers)`` for every block; ``answers`` are grouped by block number."""
 
-        def run(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-            return work(block["block"][0].as_py(), _unpack(block["content"][0]), its_answers)
-
-        rows = self._rows.select(*(F.col(name).alias(name) for name in ("block", "content")))
-        return by_number(rows, "block", self.count).cogroup(answers).applyInArrow(run, schema)
-
-
-def _pack(chunk: pa.Table) -> pa.Table:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
-        writer.write_table(chunk.combine_chunks())
-    return pa.table({"content": [sink.getvalue().to_pybytes()]})
-
-
-def _unpack(content: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+        def run(entries: pa.Table, its_answers: pa.Table) -> pa.Table:
+            (entry,) = entries.to_pylist()
+            return work(entry["block"], _load(entry), its_answers)
+
+        # Fresh column identities, because the answers derive from the same table.
+        entries = self._entries.select(*(F.col(name).alias(name) for name in self._entries.columns))
+        return by_number(entries, "block", self.count).cogroup(answers).applyInArrow(run, schema)
+
+
+def _create_with_arrow(folder: str) -> str | None:
+    """Create the folder and return it, or None if Arrow has no access to its file system."""
+    try:
+        files, path = fs.FileSystem.from_uri(folder)
+        files.create_dir(path)
+    except (pa.ArrowException, OSError):
+        return None
+    return folder
+
+
+def _store(rows: pa.Table, folder: str | None) -> pa.Table:
+    """A block's entry. Every attempt of a task writes new files, and only those of the one that succeeds are listed."""
+    buffer, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(buffer, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    if folder is None:
+        return pa.Table.from_pylist([{"content": buffer.getvalue().to_pybytes()}], _ENTRY)
+    file = f"{folder}/{uuid.uuid4().hex}.arrows"
+    files, path = fs.FileSystem.from_uri(file)
+    with files.open_output_stream(path) as sink:
+        sink.write(buffer.getvalue())
+    return pa.Table.from_pylist([{"file": file}], _ENTRY)
+
+
+def _load(entry: dict) -> pa.Table:
+    content = entry["content"]
+    if content is None:
+        files, path = fs.FileSystem.from_uri(entry["file"])
+        with files.open_input_file(path) as source:
+            content = source.read_buffer()
+    return pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
