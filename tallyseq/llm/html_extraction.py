@@ -8,7 +8,8 @@ clutter goes too, and a line within an article stays even if the neighbour has i
 A host may mix several templates in one folder. So each page is paired twice, among all pages of its host and among
 those that open with the same line, and the pairing that explains more of it counts.
 
-Only outlines, a hash and a length per line, are sorted and aligned. They are cut into equal slices of the global URL
+Each page is parsed once, and its lines wait in a stored block. Only outlines, a hash and a length per line, are sorted
+and aligned, and only the places of shared lines travel back. Outlines are cut into equal slices of the global URL
 order, so a host with a third of all pages is as well spread as any other.
 """
 
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyseq.llm.alignment import longest_common_subsequence
-from tallyseq.llm.corpus import map_chunks, whole_text
+from tallyseq.llm.blocks import Blocks
+from tallyseq.llm.corpus import whole_text
+from tallyseq.llm.exchange import by_number
 from tallyseq.llm.html_lines import ARTICLE, CLUTTER, MAIN, Line, page_lines
 from tallyseq.scaling.lookup import attach
 from tallyseq.scaling.ordering import with_position
 
+_PAGE_KEY = ["url_hash", "html_hash"]
 _OUTLINE = np.dtype([("hash", "<u8"), ("n_chars", "<u4")])
 _SHARED = pa.schema({"url_hash": pa.int64(), "html_hash": pa.int64(), "merit": pa.int64(), "shared": pa.binary()})
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)(\?[^#]*)?"
@@ -49,29 +53,13 @@ def extract_main_text(pages: DataFrame, slice_pages: int = 1024) -> DataFrame:
 
     Returns per row: page_id, url, text, n_chars, and n_shared_lines, the lines that differencing deleted.
     """
-    url = whole_text("url")
-    pages = pages.select("page_id", "url", whole_text("html").alias("html"))
-    pages = pages.withColumns({"url_hash": F.xxhash64(url), "html_hash": F.xxhash64("html")})
-    host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
-    address = F.concat(F.regexp_replace(path, "/+$", ""), query)
-    located = pages.select("url_hash", "html_hash", F.lower(host).alias("host"), address.alias("path"), "html")
-
-    schema = "url_hash long, html_hash long, host string, path string, outline binary"
-    outlines = map_chunks(located.where("host != ''"), _outline, schema, text="html").distinct()
-    layouts = F.array(F.lit(0).cast("long"), F.xxhash64(F.substring("outline", 1, _OUTLINE.itemsize)))
-    outlines = outlines.withColumn("layout", F.explode(layouts))
-    ordered = with_position(outlines, [], ["host", "layout", "path", "url_hash", "html_hash"], "position")
-    nearby = (F.expr(f"greatest(position + {shift}, 0) DIV {slice_pages}") for shift in (-_REACH, _REACH))
-    sliced = ordered.withColumn("slice", F.explode(F.sequence(*nearby)))
-
-    def difference(rows: pa.Table) -> pa.Table:
-        return _difference_slice(rows.sort_by("position").to_pylist(), slice_pages)
-
-    found = sliced.groupBy("slice").applyInArrow(difference, from_arrow_schema(_SHARED))
-    shared = found.groupBy("url_hash", "html_hash").agg(F.max(F.struct("merit", "shared"))["shared"].alias("shared"))
-    marked = attach(pages, shared, ["url_hash", "html_hash"], "left").select("page_id", "url", "html", "shared")
-    kept = ", ".join(f"{name} {kind}" for name, kind in marked.dtypes[:2])
-    return map_chunks(marked, _extract, f"{kept}, text string, n_chars long, n_shared_lines long", text="html")
+    blocks = Blocks(_located(pages), text="html", prepare=_parse)
+    outlines = blocks.apply(_outlines, "url_hash long, html_hash long, host string, path string, outline binary")
+    shared = _difference(outlines.where("host != ''").distinct(), slice_pages)
+    homes = blocks.apply(_homes, "url_hash long, html_hash long, home long")
+    verdicts = by_number(attach(homes, shared, _PAGE_KEY), "home", blocks.count)
+    given = ", ".join(f"{name} {kind}" for name, kind in pages.select("page_id", "url").dtypes)
+    return blocks.meet(verdicts, _extract, f"{given}, text string, n_chars long, n_shared_lines long")
 
 
 def main_lines(lines: Sequence[Line], shared: set[int]) -> tuple[list[str], int]:
@@ -87,12 +75,57 @@ def main_lines(lines: Sequence[Line], shared: set[int]) -> tuple[list[str], int]
     return [line.text for line in content], len(lines) - len(own)
 
 
-def _outline(chunk: pa.Table) -> pa.Table:
-    outlines = (
-        np.array([(xxhash.xxh64_intdigest(line.text.encode()), len(line.text)) for line in page_lines(page)], _OUTLINE)
-        for page in chunk["html"].to_pylist()
+def _located(pages: DataFrame) -> DataFrame:
+    url, html = whole_text("url"), whole_text("html")
+    host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
+    return pages.select(
+        "page_id",
+        "url",
+        F.xxhash64(url).alias("url_hash"),
+        F.xxhash64(html).alias("html_hash"),
+        F.lower(host).alias("host"),
+        F.concat(F.regexp_replace(path, "/+$", ""), query).alias("path"),
+        html.alias("html"),
     )
-    return chunk.drop_columns("html").append_column("outline", pa.array(outline.tobytes() for outline in outlines))
+
+
+def _parse(chunk: pa.Table) -> pa.Table:
+    """Replace each page's HTML by its outline, its lines' zones and their texts. Clutter needs no text."""
+    outlines, zones, texts = [], [], []
+    for lines in map(page_lines, chunk["html"].to_pylist()):
+        outline = [(xxhash.xxh64_intdigest(line.text.encode()), len(line.text)) for line in lines]
+        outlines.append(np.array(outline, _OUTLINE).tobytes())
+        zones.append(bytes(line.zone for line in lines))
+        texts.append("\n".join("" if line.zone == CLUTTER else line.text for line in lines))
+    parsed = chunk.drop_columns("html")
+    for name, values in {"outline": outlines, "zones": zones, "lines": texts}.items():
+        parsed = parsed.append_column(name, pa.array(values))
+    return parsed
+
+
+def _outlines(_block: int, pages: pa.Table) -> pa.Table:
+    return pages.select([*_PAGE_KEY, "host", "path", "outline"])
+
+
+def _homes(block: int, pages: pa.Table) -> pa.Table:
+    """The distinct pages of a block, with its number."""
+    keys = pages.group_by(_PAGE_KEY, use_threads=False).aggregate([])
+    return keys.append_column("home", pa.array(np.full(len(keys), block)))
+
+
+def _difference(outlines: DataFrame, slice_pages: int) -> DataFrame:
+    """The places of each page's shared lines, from the better of its two pairings."""
+    layouts = F.array(F.lit(0).cast("long"), F.xxhash64(F.substring("outline", 1, _OUTLINE.itemsize)))
+    outlines = outlines.withColumn("layout", F.explode(layouts))
+    ordered = with_position(outlines, [], ["host", "layout", "path", *_PAGE_KEY], "position")
+    nearby = (F.expr(f"greatest(position + {shift}, 0) DIV {slice_pages}") for shift in (-_REACH, _REACH))
+    sliced = ordered.withColumn("slice", F.explode(F.sequence(*nearby)))
+
+    def align(rows: pa.Table) -> pa.Table:
+        return _difference_slice(rows.sort_by("position").to_pylist(), slice_pages)
+
+    found = sliced.groupBy("slice").applyInArrow(align, from_arrow_schema(_SHARED))
+    return found.groupBy(*_PAGE_KEY).agg(F.max(F.struct("merit", "shared"))["shared"].alias("shared"))
 
 
 def _difference_slice(pages: list[dict], slice_pages: int) -> pa.Table:
@@ -133,11 +166,14 @@ def _nearness(path: str, other: str) -> tuple[int, int]:
     return prefix.count("/"), len(prefix)
 
 
-def _extract(chunk: pa.Table) -> pa.Table:
+def _extract(_block: int, pages: pa.Table, verdicts: pa.Table) -> pa.Table:
+    shared_of = {(row["url_hash"], row["html_hash"]): row["shared"] for row in verdicts.to_pylist()}
     texts, n_shared = [], []
-    for page, shared in zip(chunk["html"].to_pylist(), chunk["shared"].to_pylist()):
-        lines, n_deleted = main_lines(page_lines(page), set(np.frombuffer(shared or b"", "<u4").tolist()))
-        texts.append("\n".join(lines))
+    for page in pages.select([*_PAGE_KEY, "lines", "zones"]).to_pylist():
+        shared = np.frombuffer(shared_of.get((page["url_hash"], page["html_hash"]), b""), "<u4")
+        lines = list(map(Line, page["lines"].split("\n"), page["zones"]))
+        kept, n_deleted = main_lines(lines, set(shared.tolist()))
+        texts.append("\n".join(kept))
         n_shared.append(n_deleted)
     added = {"text": texts, "n_chars": [len(text) for text in texts], "n_shared_lines": n_shared}
-    return pa.table({"page_id": chunk["page_id"], "url": chunk["url"], **added})
+    return pa.table({"page_id": pages["page_id"], "url": pages["url"], **added})
