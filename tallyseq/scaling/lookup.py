@@ -18,11 +18,12 @@ _SIZES = {
     "string": "octet_length({0})",
     "binary": "octet_length({0})",
     "array<string>": "octet_length(concat_ws('', {0})) + 16 * size({0})",
+    "array<binary>": "aggregate({0}, 0L, (total, item) -> total + coalesce(octet_length(item), 0) + 16)",
 }
 
 
 class Lookup:
-    """A summary of scalars and lists of strings, computed once and measured, ready to be joined to large tables.
+    """A summary of scalars and lists of strings or bytes, computed once and measured, to be joined to large tables.
 
     Summaries grow with the data, and Spark cannot estimate the size of an aggregate. If the summary, or the part
     of it that a table needs, is within the broadcast limit, that table is not shuffled at all. Otherwise the join

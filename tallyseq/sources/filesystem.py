@@ -30,6 +30,10 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))]
 
+    def count(self, pattern: str) -> int:
+        """How many files and folders a path or glob names."""
+        return len(self._hadoop.globStatus(self._path(pattern)) or [])
+
     def size(self, pattern: str) -> int:
         """The bytes in the files and folders that a path or glob names."""
         found = self._hadoop.globStatus(self._path(pattern)) or []

@@ -46,6 +46,11 @@ def test_lookup_equals_a_plain_join_whichever_strategy_its_size_calls_for(spark,
     assert f"{join}Join [key" in capsys.readouterr().out
 
 
+def test_lists_of_bytes_count_towards_a_lookup_s_size(spark):
+    summary = frame(spark, [("a", [b"x" * 1000, None, b"y" * 500]), ("b", None)], "key string, parts array<binary>")
+    assert 1500 < Lookup(summary, ["key"]).n_bytes < 1700
+
+
 def test_large_lookup_is_still_broadcast_if_little_of_it_is_needed(spark, capsys):
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_BYTES, 1_000)
