@@ -10,11 +10,12 @@ those that open with the same line, and the pairing that explains more of it cou
 
 Each page is parsed once, and its lines wait in a stored block. Only outlines, a hash and a length per line, are sorted
 and aligned, and only the places of shared lines travel back. Outlines are cut into equal slices of the global URL
-order, so a host with a third of all pages is as well spread as any other.
+order, so a host with a third of all pages is as well spread as any other. An address that was fetched many times enters
+that order with one version, and its other versions are then aligned with the same neighbours wherever they lie.
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,15 @@ from tallyseq.llm.exchange import by_number
 from tallyseq.llm.html_lines import ARTICLE, CLUTTER, MAIN, Line, page_lines
 from tallyseq.scaling.lookup import attach
 from tallyseq.scaling.ordering import with_position
+from tallyseq.sources.scratch import freeing_shuffles, materialize
 
-_PAGE_KEY = ["url_hash", "html_hash"]
+_PAGE_KEY = ["address", "html_hash"]
 _OUTLINE = np.dtype([("hash", "<u8"), ("n_chars", "<u4")])
-_SHARED = pa.schema({"url_hash": pa.int64(), "html_hash": pa.int64(), "merit": pa.int64(), "shared": pa.binary()})
+_SHARED = pa.schema({"address": pa.int64(), "html_hash": pa.int64(), "merit": pa.int64(), "shared": pa.binary()})
+_PAIRED = pa.schema([*_SHARED, ("layout", pa.int64()), ("neighbours", pa.list_(pa.binary()))])
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)(\?[^#]*)?"
 
-# Neighbours considered on either side of a page.
+# Addresses considered on either side of a page's own.
 _REACH = 2
 # A neighbour that leaves less of a page than this is probably the same article under another address.
 _LEAST_SHARE_LEFT = 0.2
@@ -54,9 +57,9 @@ def extract_main_text(pages: DataFrame, slice_pages: int = 1024) -> DataFrame:
     Returns per row: page_id, url, text, n_chars, and n_shared_lines, the lines that differencing deleted.
     """
     blocks = Blocks(_located(pages), text="html", prepare=_parse)
-    outlines = blocks.apply(_outlines, "url_hash long, html_hash long, host string, path string, outline binary")
-    shared = _difference(outlines.where("host != ''").distinct(), slice_pages)
-    homes = blocks.apply(_homes, "url_hash long, html_hash long, home long")
+    outlines = blocks.apply(_outlines, "address long, html_hash long, host string, path string, outline binary")
+    shared = _difference(outlines.where("host != ''"), slice_pages)
+    homes = blocks.apply(_homes, "address long, html_hash long, home long")
     verdicts = by_number(attach(homes, shared, _PAGE_KEY), "home", blocks.count)
     given = ", ".join(f"{name} {kind}" for name, kind in pages.select("page_id", "url").dtypes)
     return blocks.meet(verdicts, _extract, f"{given}, text string, n_chars long, n_shared_lines long")
@@ -76,17 +79,16 @@ def main_lines(lines: Sequence[Line], shared: set[int]) -> tuple[list[str], int]
 
 
 def _located(pages: DataFrame) -> DataFrame:
-    url, html = whole_text("url"), whole_text("html")
-    host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
-    return pages.select(
+    """Pages with their host and path, and with hashes of that address and of their HTML."""
+    host, path, query = (F.regexp_extract(whole_text("url"), _URL, group) for group in (1, 2, 3))
+    located = pages.select(
         "page_id",
         "url",
-        F.xxhash64(url).alias("url_hash"),
-        F.xxhash64(html).alias("html_hash"),
         F.lower(host).alias("host"),
         F.concat(F.regexp_replace(path, "/+$", ""), query).alias("path"),
-        html.alias("html"),
+        whole_text("html").alias("html"),
     )
+    return located.withColumns({"address": F.xxhash64("host", "path"), "html_hash": F.xxhash64("html")})
 
 
 def _parse(chunk: pa.Table) -> pa.Table:
@@ -117,15 +119,35 @@ def _difference(outlines: DataFrame, slice_pages: int) -> DataFrame:
     """The places of each page's shared lines, from the better of its two pairings."""
     layouts = F.array(F.lit(0).cast("long"), F.xxhash64(F.substring("outline", 1, _OUTLINE.itemsize)))
     outlines = outlines.withColumn("layout", F.explode(layouts))
-    ordered = with_position(outlines, [], ["host", "layout", "path", *_PAGE_KEY], "position")
+    with freeing_shuffles(outlines.sparkSession):
+        firsts = materialize(_first_versions(outlines))
+        paired = materialize(_pair_addresses(firsts, slice_pages))
+    refetched = paired.where("neighbours IS NOT NULL").select("address", "layout", "neighbours")
+    versions = attach(outlines.drop("host", "path"), refetched, ["address", "layout"])
+    found = paired.select(_SHARED.names).union(versions.mapInArrow(_difference_versions, from_arrow_schema(_SHARED)))
+    best = F.max(F.struct("merit", "shared"))["shared"]
+    return found.where("merit != 0").groupBy(*_PAGE_KEY).agg(best.alias("shared"))
+
+
+def _first_versions(outlines: DataFrame) -> DataFrame:
+    """One page for each address and layout, and whether there are other versions of it."""
+    return outlines.groupBy("host", "layout", "path", "address").agg(
+        F.min("html_hash").alias("html_hash"),
+        F.min_by("outline", "html_hash").alias("outline"),
+        (F.min("html_hash") != F.max("html_hash")).alias("refetched"),
+    )
+
+
+def _pair_addresses(firsts: DataFrame, slice_pages: int) -> DataFrame:
+    """Difference the pages in URL order. Those with other versions also hand on their neighbours' outlines."""
+    ordered = with_position(firsts, [], ["host", "layout", "path"], "position")
     nearby = (F.expr(f"greatest(position + {shift}, 0) DIV {slice_pages}") for shift in (-_REACH, _REACH))
     sliced = ordered.withColumn("slice", F.explode(F.sequence(*nearby)))
 
     def align(rows: pa.Table) -> pa.Table:
         return _difference_slice(rows.sort_by("position").to_pylist(), slice_pages)
 
-    found = sliced.groupBy("slice").applyInArrow(align, from_arrow_schema(_SHARED))
-    return found.groupBy(*_PAGE_KEY).agg(F.max(F.struct("merit", "shared"))["shared"].alias("shared"))
+    return sliced.groupBy("slice").applyInArrow(align, from_arrow_schema(_PAIRED))
 
 
 def _difference_slice(pages: list[dict], slice_pages: int) -> pa.Table:
@@ -135,23 +157,31 @@ def _difference_slice(pages: list[dict], slice_pages: int) -> pa.Table:
         if page["position"] // slice_pages == page["slice"]:
             around = (at + side * step for step in range(1, _REACH + 1) for side in (-1, 1))
             others = (pages[other] for other in around if 0 <= other < len(pages))
-            alike = (other for other in others if (other["host"], other["layout"]) == (page["host"], page["layout"]))
-            merit, shared = _shared_lines(page, [other for other in alike if other["path"] != page["path"]])
-            if shared:
-                found.append(page | {"merit": merit, "shared": np.array(shared, "<u4").tobytes()})
-    return pa.Table.from_pylist(found, _SHARED)
+            alike = [other for other in others if (other["host"], other["layout"]) == (page["host"], page["layout"])]
+            alike.sort(key=lambda other: _nearness(page["path"], other["path"]), reverse=True)
+            neighbours = [other["outline"] for other in alike]
+            found.append(_verdict(page, neighbours) | {"neighbours": neighbours if page["refetched"] else None})
+    return pa.Table.from_pylist(found, _PAIRED)
+
+
+def _difference_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([_verdict(page, page["neighbours"]) for page in batch.to_pylist()], _SHARED)
+
+
+def _verdict(page: dict, neighbours: list[bytes]) -> dict:
+    merit, shared = _shared_lines(np.frombuffer(page["outline"], _OUTLINE), neighbours)
+    return page | {"merit": merit, "shared": np.array(shared, "<u4").tobytes()}
 
 
-def _shared_lines(page: dict, neighbours: list[dict]) -> tuple[int, list[int]]:
-    """Align with the nearest neighbour that is not a copy; failing that, with the one that leaves the most.
+def _shared_lines(outline: np.ndarray, neighbours: list[bytes]) -> tuple[int, list[int]]:
+    """Align with the first, or nearest, neighbour that is not a copy; failing that, with the one that leaves the most.
 
     Also gives a merit: the number of characters shared, counted against the pairing if it looks like a copy.
     """
-    outline = np.frombuffer(page["outline"], _OUTLINE)
     hashes, n_chars, doubtful = outline["hash"].tolist(), int(outline["n_chars"].sum()), []
-    for other in sorted(neighbours, key=lambda other: _nearness(page["path"], other["path"]), reverse=True):
-        pairs = longest_common_subsequence(hashes, np.frombuffer(other["outline"], _OUTLINE)["hash"].tolist())
-        shared = [at for at, _ in pairs]
+    for other in neighbours:
+        shared = [at for at, _ in longest_common_subsequence(hashes, np.frombuffer(other, _OUTLINE)["hash"].tolist())]
         n_shared = int(outline["n_chars"][shared].sum())
         if 0 < n_shared <= (1 - _LEAST_SHARE_LEFT) * n_chars:
             return n_shared, shared
@@ -167,10 +197,10 @@ def _nearness(path: str, other: str) -> tuple[int, int]:
 
 
 def _extract(_block: int, pages: pa.Table, verdicts: pa.Table) -> pa.Table:
-    shared_of = {(row["url_hash"], row["html_hash"]): row["shared"] for row in verdicts.to_pylist()}
+    shared_of = {(row["address"], row["html_hash"]): row["shared"] for row in verdicts.to_pylist()}
     texts, n_shared = [], []
     for page in pages.select([*_PAGE_KEY, "lines", "zones"]).to_pylist():
-        shared = np.frombuffer(shared_of.get((page["url_hash"], page["html_hash"]), b""), "<u4")
+        shared = np.frombuffer(shared_of.get((page["address"], page["html_hash"]), b""), "<u4")
         lines = list(map(Line, page["lines"].split("\n"), page["zones"]))
         kept, n_deleted = main_lines(lines, set(shared.tolist()))
         texts.append("\n".join(kept))

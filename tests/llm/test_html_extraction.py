@@ -108,6 +108,15 @@ def test_copies_of_a_page_do_not_erase_each_other(spark):
     assert texts == ["The one story that is told twice"] * 3 + ["Another story altogether"]
 
 
+@pytest.mark.parametrize("slice_pages", [1, 1024])
+def test_every_version_of_an_often_fetched_address_is_differenced(either_spark, slice_pages):
+    story = "The front page of day {}, with a story that goes on for a while"
+    rows = [(day, "http://a/front", unmarked_page("a", story.format(day))) for day in range(60)]
+    rows += [(60, "http://a/other", unmarked_page("a", story.format(60)))]
+    result = extract_main_text(pages(either_spark, rows), slice_pages)
+    assert rows_of(result, "page_id", "text") == [(day, story.format(day)) for day in range(61)]
+
+
 def test_a_line_that_two_articles_share_stays(spark):
     rows = [(n, f"http://a/{n}", f"<div>Menu</div><article><p>Story {n}<p>The end</article>") for n in (1, 2)]
     assert rows_of(extract_main_text(pages(spark, rows)), "text") == [("Story 1\nThe end",), ("Story 2\nThe end",)]
