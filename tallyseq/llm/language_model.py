@@ -35,11 +35,12 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # of its followers and how many of them have a count of 1, of 2 and of more.
 _ROW_WIDTH = 5
 _SUMMARY_FILE = "model.json"
+_SHARD_FILES = "*/*.arrow"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model stored in ``folder``. It was trained on ``n_tokens`` tokens, ``n_types`` of them distinct."""
+    """A model of ``n_files`` shards in ``folder``, trained on ``n_tokens`` tokens, ``n_types`` of them distinct."""
 
     folder: str
     order: int
@@ -48,6 +49,7 @@ class LanguageModel:
     n_types: int = 0
     discounts: tuple = ()
     empty_context: tuple = ()
+    n_files: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
@@ -75,21 +77,30 @@ def train(docs: DataFrame, folder: str, order: int = 3) -> LanguageModel:
 
     n_tokens, n_types, last_id = _count_vocabulary(texts, model.vocabulary())
     tallies = _count_ngrams(texts, model, id_bytes=max(math.ceil(last_id.bit_length() / 8), 1))
+    if tallies[-1][0] != n_tokens:
+        raise OSError(f"Only {tallies[-1][0]} of {n_tokens} n-grams were read back: do all executors share {folder}?")
     total, once, twice, *more = tallies[0]
-    discounts = tuple(estimate_discounts(*tally[1:5]) for tally in tallies)
     model = dataclasses.replace(
-        model, n_tokens=n_tokens, n_types=n_types, discounts=discounts, empty_context=(total, once, twice, sum(more))
+        model,
+        n_tokens=n_tokens,
+        n_types=n_types,
+        discounts=tuple(estimate_discounts(*tally[1:5]) for tally in tallies),
+        empty_context=(total, once, twice, sum(more)),
+        n_files=files.count(f"{folder}/{_SHARD_FILES}"),
     )
     files.publish_text(f"{folder}/{_SUMMARY_FILE}", json.dumps(dataclasses.asdict(model)))
     return model
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score every text; a null or empty one is scored as its end token.
+    """Score every text; a null or empty one is scored as its end token. A model that has lost a file is refused.
 
     Returns per row: doc_id, n_tokens, n_known (tokens seen in training), score (the log10 probability of the text),
     perplexity, and base_score (the log10 probability under add-one unigram counts, as a yardstick).
     """
+    n_files = FileSystem(docs.sparkSession, model.folder).count(f"{model.folder}/{_SHARD_FILES}")
+    if n_files != model.n_files:
+        raise FileNotFoundError(f"{model.folder} has {n_files} of the model's {model.n_files} shards")
     vocabulary = model.vocabulary()
 
     def ask(chunk: pa.Table) -> tuple[_Tokens, list[np.ndarray]]:

@@ -1,4 +1,5 @@
 import math
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
@@ -92,6 +93,14 @@ def test_held_out_text_beats_the_unigram_yardstick_and_its_own_reversal(spark, f
     assert forward > base and forward > backward
 
 
+def test_an_incomplete_copy_of_a_model_is_refused(spark, folder, tmp_path):
+    docs, copy = documents(spark, [(1, prose(1, 200))]), tmp_path / "copy"
+    language_model.train(docs, folder)
+    shutil.copytree(folder, copy, ignore=shutil.ignore_patterns("1.arrow"))
+    with pytest.raises(FileNotFoundError, match="shards"):
+        language_model.score(docs, LanguageModel.load(spark, str(copy)))
+
+
 def test_a_model_of_nothing_knows_nothing_and_its_folder_is_not_reused(either_spark, folder):
     model = language_model.train(documents(either_spark, []), folder)
     assert rows_of(language_model.score(documents(either_spark, [(None, "a b")]), model)) == [
