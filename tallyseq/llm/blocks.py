@@ -7,6 +7,7 @@ address. Answers are shuffled to that table, so the texts themselves never are.
 shared folder's file system does the table hold the blocks itself.
 """
 
+import copy
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -56,6 +57,13 @@ class Blocks:
         self._entries, n_blocks = number_rows(entries, "block", first=0)
         self.count = max(n_blocks, 1)
 
+    def split(self, n_parts: int) -> Iterator["Blocks"]:
+        """Deal all blocks out to at most ``n_parts`` sets, in which they keep their numbers."""
+        for number in range(min(n_parts, self.count)):
+            part = copy.copy(self)
+            part._entries = self._entries.where(F.col("block") % n_parts == number)
+            yield part
+
     def apply(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(number, rows)`` for every block."""
 

@@ -5,6 +5,7 @@ next bits are stored. Rows repeat a lot, so an entry holds a one-byte code into
 overflow list for the rare ones.
 """
 
+import functools
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -15,17 +16,20 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from tallyseq.llm.arrays import bucket_order, combine, mix, offsets_of, run_offsets
-from tallyseq.llm.blocks import ADDRESS, Blocks, addresses, block_of, place_of
+from tallyseq.llm.arrays import bucket_order, changes, combine, mix, offsets_of, run_offsets
+from tallyseq.llm.blocks import ADDRESS, Blocks, addresses, block_of
 from tallyseq.llm.corpus import map_chunks
 from tallyseq.llm.exchange import PARCELS, Exchange, Field
 from tallyseq.llm.words import as_lists
 from tallyseq.sources.filesystem import FileSystem
+from tallyseq.sources.scratch import freeing_shuffles, materialize
 
 MAX_MAPPED_BYTES = "spark.tallyseq.llm.maxMappedBytes"
 COUNT = Field(6)
 
 _OVERFLOW = 255
+# Lookups weigh several times their text, so they are shuffled in this many waves, each freed before the next.
+_WAVES = 4
 
 
 class _Shard(NamedTuple):
@@ -169,11 +173,14 @@ def _with_routed_lookups(texts: DataFrame, tables: Sequence[HashArrays], ask, fi
     to_blocks = Exchange(spark, blocks.count, ADDRESS, *[COUNT] * width)
 
     def request(block: int, rows: pa.Table) -> pa.Table:
-        wanted = [np.unique(hashes) for hashes in ask(rows)[1]]
-        routes = [
-            table.shard_of(hashes).astype(np.int64) + first
-            for table, hashes, first in zip(tables, wanted, first_routes)
-        ]
+        routes, wanted = [], []
+        for table, first_route, hashes in zip(tables, first_routes, map(np.sort, ask(rows)[1])):
+            distinct = hashes[changes(hashes)]
+            shards = table.shard_of(distinct)
+            # In order of shard, a parcel's addresses are consecutive and take next to no space.
+            order = bucket_order(shards)
+            routes.append(shards[order].astype(np.int64) + first_route)
+            wanted.append(distinct[order])
         hashes = np.concatenate(wanted)
         return to_shards.pack(block, np.concatenate(routes), addresses(block, np.arange(len(hashes))), hashes)
 
@@ -187,12 +194,17 @@ def _with_routed_lookups(texts: DataFrame, tables: Sequence[HashArrays], ask, fi
     def resume(_block: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         state, wanted = ask(rows)
         senders, *columns = to_blocks.unpack(answers)
-        remaining, found = np.column_stack(columns).view(np.int64)[np.argsort(place_of(senders))], []
+        answered, remaining, found = np.column_stack(columns).view(np.int64), np.argsort(senders, kind="stable"), []
         for table, hashes in zip(tables, wanted):
             distinct, inverse = np.unique(hashes, return_inverse=True)
-            found.append(remaining[inverse, : table.n_columns])
-            remaining = remaining[len(distinct) :]
+            places = np.empty(len(distinct), np.intp)
+            places[bucket_order(table.shard_of(distinct))], remaining = np.split(remaining, [len(distinct)])
+            found.append(answered[places[inverse], : table.n_columns])
         return finish(rows, state, found)
 
-    answers = to_shards.deliver(blocks.apply(request, PARCELS)).applyInArrow(answer, PARCELS)
-    return blocks.meet(to_blocks.deliver(answers), resume, schema)
+    def look_up(wave: Blocks) -> DataFrame:
+        answers = to_shards.deliver(wave.apply(request, PARCELS)).applyInArrow(answer, PARCELS)
+        with freeing_shuffles(spark):
+            return materialize(wave.meet(to_blocks.deliver(answers), resume, schema))
+
+    return functools.reduce(DataFrame.union, map(look_up, blocks.split(_WAVES)))

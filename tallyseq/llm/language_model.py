@@ -25,6 +25,7 @@ from tallyseq.llm.exchange import PARCELS, Exchange, Field
 from tallyseq.llm.hash_arrays import COUNT, HashArrays, with_lookups
 from tallyseq.llm.words import hash_strings, split_words
 from tallyseq.sources.filesystem import FileSystem
+from tallyseq.sources.scratch import freeing_shuffles
 
 # No word holds white space, so the end token cannot be mistaken for one.
 _END = "\n"
@@ -268,7 +269,8 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel, id_bytes: int) -> list
     parcels = map_chunks(texts, count, PARCELS)
     for n in range(order, 0, -1):
         parcels = exchanges[n].deliver(parcels).applyInArrow(store(n), PARCELS)
-    parcels.write.format("noop").mode("append").save()
+    with freeing_shuffles(spark):
+        parcels.write.format("noop").mode("append").save()
     return _tally_counts(spark, list(tables.values()))
 
 
