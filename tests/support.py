@@ -1,6 +1,9 @@
 """Helpers that the tests share: finding the data, building small inputs, and comparing tables."""
 
+import contextlib
+import io
 import os
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -65,6 +68,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def count_shuffles(result: DataFrame) -> int:
+    """How many shuffles the plan of a frame that has not yet run has."""
+    return len(re.findall(r"\bExchange ", plan_of(result)))
+
+
 def run_sql(sql: str, folder: str | None = None, **tables: pa.Table) -> pa.Table:
     """Run DuckDB over the input tables of a data folder, some of which ``tables`` may replace."""
     stored = {name: pq.read_table(f"{folder}/{name}.parquet") for name in TABLES if folder and name in sql}
