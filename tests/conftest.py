@@ -39,6 +39,19 @@ def cramped_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def session_with(spark: SparkSession) -> Callable[[dict[str, int]], SparkSession]:
+    """Call this for a session with other size limits."""
+
+    def start(settings: dict[str, int]) -> SparkSession:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    return start
+
+
 @pytest.fixture(params=["spark", "cramped_spark"])
 def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
