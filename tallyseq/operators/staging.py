@@ -53,15 +53,37 @@ def keep_winners(rows: DataFrame, precedence: Sequence[str] = PRECEDENCE, n_buck
     That shuffle also gathers the samples of each of a stored table's ``n_buckets``. Reads ``rows`` twice.
     """
     others = [name for name in rows.columns if name not in (*KEY, *precedence)]
-    groups = PackedGroups(rows, "sample_id", "gene_id", n_buckets)
+    brief, order = _without_implied_logs(rows, [*precedence, *others])
+    groups = PackedGroups(brief, "sample_id", "gene_id", n_buckets)
     if n_buckets > 1 or not groups.is_small:
-        winners = partial(greatest_rows, keys=["sample_id", "gene_id"], precedence=[*precedence, *others])
-        return groups.apply(winners, rows.schema, thin=winners)
+        winners = partial(greatest_rows, keys=["sample_id", "gene_id"], precedence=order)
+        return _with_implied_logs(groups.apply(winners, brief.schema, thin=winners))
     winner = F.max(F.struct(*precedence, *others)).alias("winner")
     # Rows arrive sample by sample, which makes sample_id the cheaper column for the aggregate to sort first.
     return rows.groupBy("sample_id", "gene_id").agg(winner).select(*KEY, "winner.*").select(*rows.columns)
 
 
+def _without_implied_logs(rows: DataFrame, order: list[str]) -> tuple[DataFrame, list[str]]:
+    """Blank each logarithm that its TPM gives to the last bit, as it is nearly half of a compressed row.
+
+    ``_log_side`` says how a logarithm compares with the implied one, and so keeps rows of equal TPM in their ``order``.
+    """
+    at = order.index("log2_tpm_plus1") if "log2_tpm_plus1" in order else 0
+    if "tpm" not in order[:at]:
+        return rows, order
+    log, implied = F.col("log2_tpm_plus1"), F.log2(F.col("tpm") + 1)
+    side = F.when(log < implied, -1).when((log == implied) & (log != 0), 0).when(log.isNotNull(), 1)
+    brief = rows.withColumn("_log_side", side).withColumn("log2_tpm_plus1", F.when(F.col("_log_side") != 0, log))
+    return brief, [*order[:at], "_log_side", *order[at:]]
+
+
+def _with_implied_logs(brief: DataFrame) -> DataFrame:
+    if "_log_side" not in brief.columns:
+        return brief
+    log = F.when(F.col("_log_side") == 0, F.log2(F.col("tpm") + 1)).otherwise(F.col("log2_tpm_plus1"))
+    return brief.withColumn("log2_tpm_plus1", log).drop("_log_side")
+
+
 def needed_repairs(staged: DataFrame, loads: DataFrame) -> DataFrame:
     """The rows of ``stage(loads)`` that ``staged`` lacks (INSERTED) or has otherwise (UPDATED), and the old values."""
     stored = staged.select(*KEY, F.struct(*PRECEDENCE).alias("previous"))

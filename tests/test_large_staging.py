@@ -52,3 +52,23 @@ def test_one_shuffle_both_picks_the_winners_and_fills_the_buckets(spark, tight_s
     store = warehouse.load_staging(deliveries(tight_spark, 0, 2, 1), folder)
     assert staging_shuffles == [1]
     assert staged_rows(store) == rows_of(staging.stage(deliveries(spark, 2)))
+
+
+def test_implied_logarithms_are_not_shuffled_yet_break_ties_and_come_back_exactly(spark, tight_spark):
+    variants = list(itertools.product([None, -1.0, 0.0, 1e-15, 1.0], [None, False, True]))
+    rows = [
+        (f"G{at}", f"S{tpm}", tpm, *variant)
+        for tpm in (0.0, 2.5)
+        for at, rivals in enumerate(itertools.combinations(variants, 2))
+        for variant in rivals
+    ]
+
+    def rivals(session):
+        table = frame(session, rows, "gene_id string, sample_id string, tpm double, error double, qc_pass boolean")
+        return table.withColumn("log2_tpm_plus1", F.log2(F.col("tpm") + 1) + F.col("error"))
+
+    order = ["tpm", "log2_tpm_plus1", "qc_pass"]
+    brief, _ = staging._without_implied_logs(rivals(spark).where("error = 0 AND tpm > 0"), order)
+    assert set(rows_of(brief, "log2_tpm_plus1")) == {(None,)}
+    packed, plain = (rows_of(staging.keep_winners(rivals(session), order)) for session in (tight_spark, spark))
+    assert packed == plain
