@@ -11,6 +11,8 @@ level of a series has a closed form, which leaves one number per gene to iterate
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tallyseq.operators.quality import DEFAULT_LIMITS, QcLimits, sample_qc
 from tallyseq.operators.runs import merge_runs
 from tallyseq.operators.significance import with_q_values
 from tallyseq.scaling.lookup import Lookup, attach
+from tallyseq.scaling.packed_groups import PackedGroups, group_order
 from tallyseq.sources.scratch import checkpoint, materialize
 
 # The dispersion of genes of similar depth weighs as much as this many replicates of the gene itself.
@@ -37,15 +40,25 @@ _TOLERANCE = 1e-3
 _MAX_STEP = 2.0
 _MAX_PASSES = 50
 
+_SIDES = {"tumor": True, "normal": False}
+# What a count and its sample's size factor add to each sum of their cell.
+_TERMS = {
+    "reads": lambda count, factor: count,
+    "squares": lambda count, factor: count * count,
+    "weighted_squares": lambda count, factor: count * count / factor,
+    "depth": lambda count, factor: factor,
+    "depth_squares": lambda count, factor: factor * factor,
+}
+
 
 def count_model_tests(counts: DataFrame, metadata: DataFrame, limits: QcLimits = DEFAULT_LIMITS) -> DataFrame:
     """Test every gene that has reads in a series with both conditions.
 
     Runs are merged, and the samples that pass quality control and have exactly one condition take part.
     """
-    cells = materialize(_cell_sums(_design(counts, metadata, limits)))
-    dispersions = Lookup(_shared_dispersions(cells), ["gene_id"])
-    contrasts = materialize(_contrasts(dispersions.attach(cells)))
+    paired = materialize(_cell_sums(_design(counts, metadata, limits)))
+    dispersions = Lookup(_shared_dispersions(_single_cells(paired)), ["gene_id"])
+    contrasts = materialize(_contrasts(dispersions.attach(paired)))
     designs = contrasts.groupBy("gene_id").agg(
         F.count("*").alias("n_series"), F.sum("n_tumor").alias("n_tumor"), F.sum("n_normal").alias("n_normal")
     )
@@ -78,15 +91,38 @@ def _design(counts: DataFrame, metadata: DataFrame, limits: QcLimits) -> DataFra
 
 
 def _cell_sums(design: DataFrame) -> DataFrame:
+    """One row per gene and series with the sums of its two cells side by side; null for a condition that it lacks."""
     count, factor = F.col("raw_count"), F.col("size_factor")
-    return design.groupBy("gene_id", "series_id", "is_tumor").agg(
-        F.count("*").alias("n"),
-        F.sum(count).alias("reads"),
-        F.sum(count * count).alias("squares"),
-        F.sum(count * count / factor).alias("weighted_squares"),
-        F.sum(factor).alias("depth"),
-        F.sum(factor * factor).alias("depth_squares"),
+    design = design.select("gene_id", "series_id", "is_tumor", count, factor)
+    terms = {"n": F.lit(1)} | {name: term(count, factor) for name, term in _TERMS.items()}
+    side_by_side = (
+        F.sum(F.when(F.col("is_tumor") == is_tumor, term)).alias(f"{name}_{side}")
+        for side, is_tumor in _SIDES.items()
+        for name, term in terms.items()
     )
+    paired = design.groupBy("gene_id", "series_id").agg(*side_by_side)
+    groups = PackedGroups(design, "series_id", "gene_id")
+    return paired if groups.is_small else groups.apply(_sum_cells, paired.schema)
+
+
+def _sum_cells(design: pa.Table) -> pa.Table:
+    order, is_first = group_order(design, ["series_id", "gene_id"])
+    paired, pair_no = design.select(["gene_id", "series_id"]).take(order[is_first]), is_first.cumsum() - 1
+    sides, counts, factors = (design[name].to_numpy()[order] for name in ("is_tumor", "raw_count", "size_factor"))
+    for side, is_tumor in _SIDES.items():
+        on_side = sides == is_tumor
+        pairs, count, factor = pair_no[on_side], counts[on_side], factors[on_side]
+        n = np.bincount(pairs, minlength=len(paired))
+        paired = paired.append_column(f"n_{side}", pa.array(n, mask=n == 0))
+        for name, term in _TERMS.items():
+            sums = np.bincount(pairs, term(count, factor), len(paired))
+            paired = paired.append_column(f"{name}_{side}", pa.array(sums, pa.float64(), mask=n == 0))
+    return paired
+
+
+def _single_cells(paired: DataFrame) -> DataFrame:
+    cells = (F.struct(*(F.col(f"{name}_{side}").alias(name) for name in ("n", *_TERMS))) for side in _SIDES)
+    return paired.select("gene_id", F.inline(F.array(*cells))).where(F.col("n") > 0)
 
 
 def _shared_dispersions(cells: DataFrame) -> DataFrame:
@@ -120,18 +156,11 @@ def _shared_dispersions(cells: DataFrame) -> DataFrame:
     return shrunk.select("gene_id", "base_mean", "replicates", dispersion.alias("dispersion"))
 
 
-def _contrasts(cells: DataFrame) -> DataFrame:
-    """One row per gene and series that has reads and both conditions, with its two cells side by side."""
-    spread = F.col("dispersion") * F.col("depth_squares") / F.col("depth") ** 2
-    figures = {"n": F.col("n"), "reads": F.col("reads"), "depth": F.col("depth"), "spread": spread}
-    sides = {"tumor": F.col("is_tumor"), "normal": ~F.col("is_tumor")}
-    side_by_side = (
-        F.max(F.when(on_side, figure)).alias(f"{name}_{side}")
-        for name, figure in figures.items()
-        for side, on_side in sides.items()
-    )
-    paired = cells.groupBy("gene_id", "series_id").agg(*side_by_side)
-    return paired.where(F.col("reads_tumor") + F.col("reads_normal") > 0)
+def _contrasts(paired: DataFrame) -> DataFrame:
+    """The genes and series that have reads and both conditions, with what the fit needs of their two cells."""
+    sums = (f"{name}_{side}" for name in ("n", "reads", "depth") for side in _SIDES)
+    spreads = (f"dispersion * depth_squares_{side} / pow(depth_{side}, 2) AS spread_{side}" for side in _SIDES)
+    return paired.where("reads_tumor + reads_normal > 0").selectExpr("gene_id", "series_id", *sums, *spreads)
 
 
 def _fit_effects(contrasts: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from tallyseq.operators.runs import identified_counts
 from tallyseq.scaling.lookup import Lookup, attach
 from tallyseq.scaling.medians import grouped_median
 from tallyseq.scaling.ordering import running_sum, with_preceding
+from tallyseq.scaling.tasks import task_count
+from tallyseq.settings import max_group_rows
 from tallyseq.sources.scratch import materialize
 
 _LEADING_GENES = 20
@@ -99,7 +101,11 @@ def size_factors(sums: DataFrame) -> DataFrame:
     """
     count = F.col("raw_count")
     positive = sums.where(count > 0).select("sample_id", "gene_id", "raw_count")
-    typical = Lookup(positive.groupBy("gene_id").agg(F.exp(F.avg(F.log(count))).alias("typical")), ["gene_id"])
+    genes = positive.groupBy("gene_id").agg(F.exp(F.avg(F.log(count))).alias("typical"), F.count("*").alias("n"))
+    typical, spark = Lookup(genes, ["gene_id"], n_counts=F.zeroifnull(F.sum("n"))), sums.sparkSession
+    if typical.fits_broadcast and typical.n_rows <= max_group_rows(spark) < typical.measured["n_counts"]:
+        # A median sorts its task's rows and shuffles every value anyway, so they are first dealt to small tasks.
+        positive = positive.repartition(task_count(spark, typical.measured["n_counts"]), "sample_id")
     factors = grouped_median(
         typical.attach(positive).withColumn("ratio", count / F.col("typical")),
         ["sample_id"],
