@@ -13,13 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseq.models.pca import leading_components
 from tallyseq.models.profiles import ProfileMatrix, centred, each_row
-from tallyseq.scaling.factors import Factor, as_matrix, total
+from tallyseq.scaling.factors import Factor, as_matrix, total, unpacked
 from tallyseq.scaling.lookup import Lookup, attach
+from tallyseq.settings import task_array_bytes
 from tallyseq.sources.scratch import checkpoint, materialize
 
 PROFILES_PER_SHARD = 2_000
@@ -27,6 +28,8 @@ PROFILES_PER_SHARD = 2_000
 _DIMENSIONS, _PROJECTION_PASSES = 80, 2
 _PILOT_SAMPLES = 200
 _INDEX_PASSES = 4
+_GENES_PER_STRIPE = 1_024
+_BYTES_PER_PAIR = 64
 # A shorter profile is floating-point residue around the mean, and points nowhere.
 _SHORTEST_DIRECTION = 1e-6
 _MATCHES = "seeker long, match long, similarity double"
@@ -169,33 +172,46 @@ def _shards(routed: DataFrame, n_candidates: int) -> DataFrame:
 
 
 def _exact_cosines(matrix: ProfileMatrix, pairs: DataFrame) -> DataFrame:
-    """Send each stretch of a seeker's profile to the tiles that hold its candidates, and add up their products."""
-    spread, block_size = matrix.spreader(), matrix.samples.block_size
+    """Send the pairs to the profiles, which are far larger, and add up their products over stripes of genes.
 
-    def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A stripe is narrow enough for a task to hold it for every sample. It is copied once per shard of millions of pairs.
+    """
+    spread, limit = matrix.spreader(), task_array_bytes(pairs.sparkSession)
+    n_samples, block_size, genes = matrix.samples.size, matrix.samples.block_size, matrix.genes
+    # A task holds its stripe twice: as it was sent, and put together.
+    width = max(1, min(_GENES_PER_STRIPE, limit // (2 * 8 * n_samples)))
+    per_block = math.ceil(genes.block_size / width)
+    n_stripes = genes.size // genes.block_size * per_block + math.ceil(genes.size % genes.block_size / width)
+    n_shards = max(1, math.ceil(pairs.count() * _BYTES_PER_PAIR / limit))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            cells = spread(row).cells
-            seekers = row["sample_block"] * block_size + np.arange(len(cells))
-            columns = [seekers, np.full(len(cells), row["gene_block"]), [strip.tobytes() for strip in cells]]
-            yield pa.record_batch(columns, ["seeker", "gene_block", "strip"]).filter(cells.any(axis=1))
-
-    def multiply(tile: pa.Table, asked: pa.Table) -> pa.Table:
+            cells, first = spread(row).cells, row["sample_block"] * block_size
+            for stripe, start in enumerate(range(0, cells.shape[1], width), row["gene_block"] * per_block):
+                piece = cells[:, start : start + width]
+                if piece.any():
+                    columns = [[stripe], [first], [piece.shape[1]], [piece.tobytes()]]
+                    yield pa.record_batch(columns, ["stripe", "first", "n_genes", "piece"])
+
+    def multiply(key: tuple[pa.Scalar, ...], pieces: pa.Table, asked: pa.Table) -> pa.Table:
+        cells = np.zeros((n_samples, width))
+        for row in each_row(pieces.to_batches()):
+            piece = unpacked(row["piece"], row["n_genes"])
+            cells[row["first"] : row["first"] + len(piece), : row["n_genes"]] = piece
         lists = asked["matches"].combine_chunks()
-        asker, matches = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        products = np.zeros(len(matches))
-        if len(tile) and len(matches):
-            cells, sent = spread(*tile.to_pylist()).cells, asked["strip"].to_pylist()
-            products[:] = [np.frombuffer(sent[at]) @ cells[match % block_size] for at, match in zip(asker, matches)]
-        return pa.table({"seeker": asked["seeker"].take(asker), "match": matches, "similarity": products})
-
-    wishes = pairs.groupBy("seeker", F.expr(f"match DIV {block_size} AS sample_block"))
-    wishes = wishes.agg(F.collect_list("match").alias("matches"))
-    # A much-wanted block of samples is copied, so that no task serves more than a shard of seekers.
-    demand = wishes.groupBy("sample_block").agg(F.ceil(F.count("*") / PROFILES_PER_SHARD).alias("n_copies"))
-    demand, keys = Lookup(demand, ["sample_block"]), ["sample_block", "gene_block", "copy"]
-    tiles = demand.attach(matrix.tiles.toDF(*matrix.tiles.columns))
-    tiles = tiles.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
-    asked = demand.attach(wishes).withColumn("copy", F.pmod(F.xxhash64("seeker"), "n_copies")).drop("n_copies")
-    asked = asked.join(matrix.tiles.mapInArrow(strips, "seeker long, gene_block long, strip binary"), "seeker")
-    parts = tiles.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(multiply, _MATCHES)
+        seekers, matches = asked["seeker"].take(lists.value_parent_indices()).to_numpy(), lists.flatten().to_numpy()
+        chunks = zip(_parts(seekers), _parts(matches))
+        products = np.concatenate([np.einsum("ij,ij->i", cells[own], cells[other]) for own, other in chunks])
+        # The first stripe also reports zeros, so that a pair without a gene in common is not lost.
+        is_needed = (products != 0) | (key[0].as_py() == 0)
+        return pa.table({"seeker": seekers, "match": matches, "similarity": products}).filter(is_needed)
+
+    def each_of(size: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1)))
+
+    pieces = matrix.tiles.mapInArrow(cut, "stripe long, first long, n_genes long, piece binary")
+    pieces = pieces.withColumn("shard", each_of(n_shards)).groupBy("stripe", "shard")
+    asked = pairs.groupBy("seeker").agg(F.collect_list("match").alias("matches"))
+    asked = asked.withColumn("shard", F.col("seeker") % n_shards).withColumn("stripe", each_of(n_stripes))
+    parts = pieces.cogroup(asked.groupBy("stripe", "shard")).applyInArrow(multiply, _MATCHES)
     return parts.groupBy("seeker", "match").agg(F.sum("similarity").alias("similarity"))
