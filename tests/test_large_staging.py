@@ -72,3 +72,12 @@ def test_implied_logarithms_are_not_shuffled_yet_break_ties_and_come_back_exactl
     assert set(rows_of(brief, "log2_tpm_plus1")) == {(None,)}
     packed, plain = (rows_of(staging.keep_winners(rivals(session), order)) for session in (tight_spark, spark))
     assert packed == plain
+
+
+def test_an_added_load_is_merged_into_its_buckets_in_one_shuffle(tight_spark, folder, staging_shuffles):
+    warehouse.create_warehouse(deliveries(tight_spark, 0), folder)
+    added = deliveries(tight_spark, 1)
+    stamp = warehouse.add_load(added, folder)
+    staged = TableStore(tight_spark, folder).read(STAGING)
+    assert staging_shuffles == [1, 1] and set(rows_of(staged, "loaded_at")) == {(stamp,)}
+    assert rows_of(staged, *staging.KEY, "tpm") == rows_of(added, *staging.KEY, "tpm")
