@@ -25,6 +25,8 @@ SAMPLES_PER_BLOCK = 256
 GENES_PER_BLOCK = 4_096
 
 _TILE = ["sample_block", "gene_block"]
+# Partial products are fetched as they are up to this size, which is quicker than another shuffle.
+_MOST_PARTIAL_BYTES = 4 * 1024 * 1024
 
 
 class Tile(NamedTuple):
@@ -112,6 +114,8 @@ class ProfileMatrix:
         width = kernel(Tile(*np.ones((2, 1, 1))), *(np.ones((1, each.width)) for each in factors)).shape[1]
         parts, n_parts = tiles.mapInArrow(multiply, f"part long, {BLOCKS}"), min(self._n_tasks, factor.axis.n_blocks)
         parts = reduce_parts(parts, ["block"], n_parts, width * (axis.size if axis.is_local else axis.block_size))
+        if axis.is_local and n_parts > 1 and n_parts * axis.size * width * 8 > _MOST_PARTIAL_BYTES:
+            parts = parts.groupBy("block").applyInArrow(_add_parts, BLOCKS)
         return _added_up(parts, axis, width)
 
     def products_at(self, cells: DataFrame, scores: Factor, loadings: Factor) -> DataFrame:
@@ -184,6 +188,10 @@ def _emptied(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"part": [TaskContext.get().partitionId()], "block": [block], "packed": [rows.tobytes()]})
 
 
+def _add_parts(parts: pa.Table) -> pa.Table:
+    return pa.table({"block": parts["block"][:1], "packed": [add_packed(parts["packed"].to_pylist()).tobytes()]})
+
+
 def _added_up(parts: DataFrame, axis: Axis, width: int) -> Factor:
     """The factor whose blocks are the sums of their few ``parts``; zeros for a block that no tile touches."""
     size, block_size = axis.size, axis.block_size
