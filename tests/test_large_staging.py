@@ -81,3 +81,19 @@ def test_an_added_load_is_merged_into_its_buckets_in_one_shuffle(tight_spark, fo
     staged = TableStore(tight_spark, folder).read(STAGING)
     assert staging_shuffles == [1, 1] and set(rows_of(staged, "loaded_at")) == {(stamp,)}
     assert rows_of(staged, *staging.KEY, "tpm") == rows_of(added, *staging.KEY, "tpm")
+
+
+def most_rows_of_a_task(store: TableStore) -> int:
+    """A task gives its files the same name in every bucket."""
+    files = list(Path(store.path(STAGING)).rglob("*.parquet"))
+    return max(sum(pq.read_metadata(file).num_rows for file in files if file.name == one.name) for one in files)
+
+
+def test_an_upsert_spreads_even_one_large_sample_over_bounded_tasks(spark, tight_spark, folder, monkeypatch):
+    monkeypatch.setattr("tallyseq.scaling.tasks.ROWS_PER_TASK", 100)
+    warehouse.stage_increment(deliveries(tight_spark, 1), folder)
+    store = warehouse.stage_increment(deliveries(tight_spark, 0, 1, 2), folder)
+    # A hash divides the sample's 300 rows, so the shares are only about equal.
+    assert most_rows_of_a_task(store) < 150
+    store = warehouse.stage_increment(deliveries(tight_spark, 0, 1, 2), folder)
+    assert staged_rows(store) == rows_of(staging.stage(deliveries(spark, 2)))
