@@ -97,3 +97,15 @@ def test_an_upsert_spreads_even_one_large_sample_over_bounded_tasks(spark, tight
     assert most_rows_of_a_task(store) < 150
     store = warehouse.stage_increment(deliveries(tight_spark, 0, 1, 2), folder)
     assert staged_rows(store) == rows_of(staging.stage(deliveries(spark, 2)))
+
+
+def test_a_refresh_in_bounded_tasks_reports_the_same_movements(spark, tight_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyseq.scaling.tasks.ROWS_PER_TASK", 50)
+
+    def refreshed(session, name: str) -> TableStore:
+        metadata = frame(session, [("GSM0", "TUMOR"), ("GSM1", "NORMAL")], schemas.CONDITIONS)
+        return warehouse.refresh_warehouse(deliveries(session, 0), metadata, str(tmp_path / name))
+
+    stores = refreshed(tight_spark, "bounded"), refreshed(spark, "plain")
+    bounded, plain = (rows_of(store.read(warehouse.MOVEMENTS)) for store in stores)
+    assert most_rows_of_a_task(stores[0]) <= 100 and len(plain) == 20 and bounded == plain
